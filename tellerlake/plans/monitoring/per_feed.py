@@ -1,0 +1,28 @@
+"""One report over all three bronze tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tellerlake.feeds import FEEDS, Feed
+from tellerlake.operators.frames import union_all
+from tellerlake.sources.inputs import read_all_bronze, read_bronze
+
+
+def _labelled(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.selectExpr(f"'{feed.name}' AS table_name", "*")
+
+
+def for_each_feed(
+    spark: SparkSession, data_dir: str, parse: Callable[[DataFrame, Feed], DataFrame]
+) -> DataFrame:
+    """Apply ``parse`` to each bronze table, and stack the results under their ``table_name``."""
+    tables = read_all_bronze(spark, data_dir)
+    return union_all(_labelled(parse(bronze, feed), feed) for feed, bronze in tables.items())
+
+
+def all_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three bronze tables as they are, under their ``table_name``."""
+    return union_all(_labelled(read_bronze(spark, data_dir, feed), feed) for feed in FEEDS)
