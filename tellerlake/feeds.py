@@ -45,6 +45,18 @@ class Feed:
         """The name under which the load audit knows this feed's bronze table."""
         return f"BRONZE_{self.name.upper()}_RAW"
 
+    @property
+    def silver(self) -> str:
+        return f"stg_{self.name}"
+
+    @property
+    def history(self) -> str:
+        return f"{self.name}_snapshot"
+
+    @property
+    def dimension(self) -> str:
+        return f"dim_{self.name}"
+
 
 CUSTOMERS = Feed(
     "customers",

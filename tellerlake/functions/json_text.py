@@ -40,6 +40,17 @@ def member_text(text: str, member: str) -> Column:
     return F.when(is_well_formed(text), F.from_json(text, f"`{member}` string")[member])
 
 
+def exact_amount_text(parsed: Column, text: str, path: str) -> Column:
+    """The member at ``path``, which `with_json_object` gave as ``parsed``, exact to the cent.
+
+    A JSON number passes through a double on its way to text. That can change the cents only of
+    one that comes out with an exponent or as half a cent, so only those are read a second time.
+    """
+    in_doubt = parsed.contains("E") | (F.substring(parsed, -4, 1) == ".")
+    exact = F.try_variant_get(F.try_parse_json(text), f"$.{path}", "string")
+    return F.coalesce(F.when(in_doubt, exact), parsed)
+
+
 def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the column ``text``, parsed once into the struct type ``schema``, as ``name``.
 

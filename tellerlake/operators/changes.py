@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import ID, MONEY, Feed
-from tellerlake.functions.json_text import member_text, with_json_object
+from tellerlake.functions.json_text import exact_amount_text, member_text, with_json_object
 from tellerlake.functions.times import from_epoch_millis
 from tellerlake.functions.values import lenient_cast
 
@@ -24,13 +24,9 @@ _SOURCE_MEMBERS = ("snapshot", "lsn", "txId", "table", "schema", "ts_ms")
 def with_envelope(messages: DataFrame, feed: Feed) -> DataFrame:
     """Add ``envelope``: the parsed ``payload``, null unless that is one JSON object.
 
-    Members stay unconverted, so that a bad value spoils only its own column. Money is kept as a
-    variant, because Spark would pass a JSON number through a double on its way to text.
+    Members stay text, so that a bad value spoils only its own column.
     """
-    after = ", ".join(
-        f"{name} {'variant' if data_type == MONEY else 'string'}"
-        for name, data_type in feed.fields.items()
-    )
+    after = ", ".join(f"{name} string" for name in feed.fields)
     source = ", ".join(f"`{name}` string" for name in _SOURCE_MEMBERS)
     schema = (
         f"struct<before struct<{feed.key} string>, after struct<{after}>,"
@@ -41,7 +37,15 @@ def with_envelope(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def after_text(name: str) -> Column:
     """A member of the envelope's ``after`` as text; null if it is missing or JSON null."""
-    return F.col(f"envelope.after.{name}").cast("string")
+    return F.col(f"envelope.after.{name}")
+
+
+def after_value(name: str, data_type: str) -> Column:
+    """A member of the envelope's ``after`` in its column's type; null if it does not convert."""
+    text = after_text(name)
+    if data_type == MONEY:
+        text = exact_amount_text(text, "payload", f"after.{name}")
+    return lenient_cast(text, data_type)
 
 
 def change_events(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -58,7 +62,7 @@ def change_events(messages: DataFrame, feed: Feed) -> DataFrame:
 def _typed_columns(feed: Feed) -> dict[str, Column]:
     """Cached because each operator costs a call into the JVM, and streams ask on every batch."""
     key_type = feed.fields[feed.key]
-    fields = {name: lenient_cast(after_text(name), kind) for name, kind in feed.fields.items()}
+    fields = {name: after_value(name, kind) for name, kind in feed.fields.items()}
     before_id = lenient_cast(F.col(f"envelope.before.{feed.key}"), key_type)
     message_id = lenient_cast(member_text("kafka_key", feed.key), key_type)
     metadata = {

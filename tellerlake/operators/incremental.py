@@ -30,6 +30,6 @@ def select_increment(source: DataFrame, target: DataFrame, key: str, time: str)
     return source.where(is_recent).unionByName(unseen)
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` with ``changes`` in place of the rows that share their keys."""
-    return lookup(target, changes.select(*keys), keys, "left_anti").unionByName(changes)
+def without_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``target`` that an upsert of ``changes`` leaves in place."""
+    return lookup(target, changes.select(*keys), keys, "left_anti")

@@ -1,34 +1,35 @@
-"""Exact percentiles for groups of any size."""
+"""Exact percentiles for groups of any size.
+
+Spark's own exact percentile keeps a whole group in one task's memory. Here equal values are
+counted on the map side and ranked with a `scan`, and an ordinary aggregate picks the answer.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.frames import named
 from tellerlake.operators.scan import key_total, running_sum, scan
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
-) -> DataFrame:
-    """Per key, ``value_count`` and for each percent the value at that rank, rounded up.
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *subtotals: Column) -> DataFrame:
+    """One row per key and distinct ``value``, with its ``frequency`` and further ``subtotals``.
 
-    So 50 gives the lower of two middle values. Nulls are skipped, and a key with nothing else
-    gives no row. Spark's own exact percentile keeps a whole group in one task's memory; this
-    counts equal values on the map side and finds the ranks with a `scan`.
+    Of the key's ``value_count`` non-null values, ``rank`` are at most this one.
     """
-    frequencies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = scan(
-        frequencies,
-        keys,
-        [value],
-        rank=running_sum(F.col("count")),
-        value_count=key_total(F.col("count")),
+    frequencies = rows.groupBy(*keys, value).agg(*named(frequency="count(*)"), *subtotals)
+    counted = F.expr(f"nvl2({value}, frequency, 0)")
+    return scan(
+        frequencies, keys, [value], rank=running_sum(counted), value_count=key_total(counted)
     )
-    picks = [
-        F.min(F.when(F.col("rank") * 100 >= F.col("value_count") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
-    return ranked.groupBy(*keys, "value_count").agg(*picks)
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Aggregate over `ranked_values`: the value at that rank, rounded up.
+
+    So 50 gives the lower of two middle values. It is null for a key that has only nulls.
+    """
+    return F.expr(f"min({value}) FILTER (WHERE rank * 100 >= value_count * {percent:d})")

@@ -17,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerlake.functions.values import or_zero
-from tellerlake.operators.frames import lookup
+from tellerlake.operators.frames import lookup, named
 from tellerlake.session import checkpointed, shuffle_partitions
 
 # An input of at most this many rows is too small to be worth cutting.
@@ -114,11 +114,11 @@ def scan(
 ) -> DataFrame:
     """Add ``measures``, computed per key in ascending ``order`` with nulls first.
 
-    ``order`` must tell the rows of a key apart. The input is checkpointed, as it is read repeatedly.
+    ``order`` must tell the rows of a key apart. The input is checkpointed, to be read repeatedly.
     """
-    rows = checkpointed(rows)
-    spark = rows.sparkSession
-    row_count = rows.count()
+    spark, size = rows.sparkSession, Observation()
+    rows = checkpointed(rows.observe(size, F.count("*").alias("rows")))
+    row_count = size.get["rows"]
     if row_count <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))):
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
@@ -128,10 +128,9 @@ def scan(
     carried = _carried_into_slices(sliced, keys, order, measures)
     window = Window.partitionBy(*keys, "_slice").orderBy(*order)
     partial = sliced.withColumns({name: m.within_slice(window) for name, m in measures.items()})
-    return lookup(partial, F.broadcast(carried), [*keys, "_slice"]).select(
-        *rows.columns,
-        *[m.merge(F.col(name), F.col("_carried")[name]).alias(name) for name, m in measures.items()],
-    )
+    merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
+    joined = lookup(partial, F.broadcast(carried), [*keys, "_slice"])
+    return joined.select(*rows.columns, *named(**merged))
 
 
 def _with_slice(

@@ -57,14 +57,15 @@ def backfill_history(
 
     ``arrivals`` has at most one row per key and run: the greatest in ``order`` of the events that
     the run at ``run_time`` was the first to see. So no window holds more rows than there are runs.
-    A key is in a run's state unless its greatest event so far is ``deleted``.
+    A key is in a run's state unless its greatest event so far is ``deleted``. Two more columns,
+    ``opened_in`` and ``closed_in``, hold the times of the runs that opened and closed a version.
     """
     columns = [name for name in arrivals.columns if name != run_time]
     by_run = Window.partitionBy(key).orderBy(run_time)
     earlier_runs = by_run.rowsBetween(Window.unboundedPreceding, -1)
     rank = F.struct(*order)
     overtakes = F.coalesce(rank > F.max(rank).over(earlier_runs), F.lit(True))
-    states = arrivals.withColumns({"_overtakes": overtakes, "_deleted": deleted}).where("_overtakes")
+    states = arrivals.withColumns({"_stands": overtakes, "_deleted": deleted}).where("_stands")
 
     # A life lasts from a key's appearance up to and including the delete that ends it.
     lives = states.withColumn("_life", F.count_if("_deleted").over(earlier_runs))
@@ -79,5 +80,19 @@ def backfill_history(
         "valid_from": F.col(updated_at),
         "valid_to": F.lead(turned_at).over(life),
         "closed_by_delete": F.lead("_deleted", default=False).over(life),
+        "opened_in": F.col(run_time),
+        "closed_in": F.lead(run_time).over(life),
     }
     return turns.withColumns(validity).where("NOT _deleted").select(*columns, *validity)
+
+
+def history_after(backfilled: DataFrame, run_time: datetime) -> DataFrame:
+    """A `backfill_history` as it stood when the run at ``run_time`` had ended."""
+    now = time_literal(run_time)
+    closed = F.col("closed_in") <= now
+    validity = {
+        "valid_to": F.when(closed, F.col("valid_to")),
+        "closed_by_delete": F.col("closed_by_delete") & closed,
+    }
+    opened = backfilled.where(F.col("opened_in") <= now)
+    return opened.withColumns(validity).drop("opened_in", "closed_in")

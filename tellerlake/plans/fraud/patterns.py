@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.times import seconds_between, time_bucket
 from tellerlake.functions.values import TOTAL, money_total
 from tellerlake.operators.frames import lookup, named
-from tellerlake.operators.percentiles import exact_percentiles
+from tellerlake.operators.percentiles import percentile, ranked_values
 from tellerlake.operators.scan import previous_row, scan
 from tellerlake.operators.temporal import activity_spans, covering_totals, with_session_start
 from tellerlake.plans.warehouse.marts import (
@@ -19,7 +19,6 @@ from tellerlake.plans.warehouse.marts import (
     hourly_activity,
     with_hour,
 )
-from tellerlake.session import checkpointed
 from tellerlake.sources.inputs import read_input
 
 HOUR = timedelta(hours=1)
@@ -108,19 +107,27 @@ def split_deposit_series(
 def amount_outliers(
     transactions: DataFrame, least_history: int = 10, deviations: int = 10
 ) -> DataFrame:
-    """Amounts above their account's median by more than ``deviations`` median absolute deviations."""
+    """Amounts above their account's median by over ``deviations`` median absolute deviations."""
     account = ["account_id"]
     completed = transactions.where("transaction_status = 'COMPLETED'").select(
         "transaction_id", "account_id", "amount"
     )
-    medians = exact_percentiles(completed, account, "amount", median_amount=50)
-    medians = checkpointed(medians.where(F.col("value_count") >= least_history).drop("value_count"))
+    medians = (
+        ranked_values(completed, account, "amount")
+        .where(F.col("value_count") >= least_history)
+        .groupBy("account_id")
+        .agg(*named(median_amount=percentile("amount", 50)))
+    )
     distances = lookup(completed, medians, account, "inner").withColumn(
         "distance", F.expr("abs(amount - median_amount)")
     )
-    spreads = exact_percentiles(distances, account, "distance", spread=50).where("spread > 0")
+    spreads = (
+        ranked_values(distances, medians.columns, "distance")
+        .groupBy(*medians.columns)
+        .agg(*named(spread=percentile("distance", 50)))
+    )
     return (
-        lookup(completed, medians.join(spreads, account), account, "inner")
+        lookup(completed, spreads.where("spread > 0"), account, "inner")
         .where(f"amount - median_amount > {deviations:d} * spread")
         .selectExpr(
             *completed.columns,

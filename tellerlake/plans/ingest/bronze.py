@@ -159,7 +159,7 @@ class BronzeLoader:
     def read(self, label: str | None = None) -> DataFrame:
         """All bronze rows, or those of one load, with their ``table_name``."""
         return union_all(
-            (table.read_write(label) if label else table.read()).selectExpr(
+            (table.rows_of(label) if label else table.read()).selectExpr(
                 f"'{feed.bronze_table}' AS table_name", "*"
             )
             for feed, table in self.tables.items()
@@ -173,12 +173,12 @@ class BronzeLoader:
         }
 
     def _good_files(self, label: str) -> DataFrame:
-        plan = self.plans.read_write(label)
+        plan = self.plans.rows_of(label)
         return plan.where("status = 'SUCCESS'").selectExpr("table_name", "source_path AS object_key")
 
     def _carry_out(self, store: LandingStore, label: str, now: datetime, archive: bool) -> None:
         self.append_rows(store, label, now)
-        self.audit.append(audit_rows(self.plans.read_write(label), utc_now()), label)
+        self.audit.append(audit_rows(self.plans.rows_of(label), utc_now()), label)
         if archive:
             try:
                 store.archive(self._good_files(label))
@@ -205,7 +205,7 @@ def ingestion_audit(
 ) -> DataFrame:
     """Load every pending file, and return the audit row of each attempt."""
     loader = BronzeLoader(spark, output_path(spark, output_dir, "warehouse"), data_dir)
-    return loader.audit.read_write(loader.load(LandingInventory(spark, data_dir), now))
+    return loader.audit.rows_of(loader.load(LandingInventory(spark, data_dir), now))
 
 
 def landing_archive(

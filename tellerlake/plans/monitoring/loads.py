@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.times import seconds_between
 from tellerlake.operators.frames import named
-from tellerlake.operators.percentiles import exact_percentiles
+from tellerlake.operators.percentiles import percentile, ranked_values
 from tellerlake.plans.monitoring.per_feed import all_bronze_rows
 from tellerlake.sources.inputs import read_input
 
@@ -45,7 +45,7 @@ def audit_discrepancies(bronze: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def daily_latency(bronze: DataFrame, slow_after: float = SLOW_AFTER_SECONDS) -> DataFrame:
-    """Per table and day, the exact spread of the delay from the broker to a message's first load."""
+    """Per table and day, the exact spread of the delay from the broker to the first load."""
     day = ["table_name", "load_date"]
     delays = bronze.groupBy("table_name", "kafka_partition", "kafka_offset").agg(
         *named(
@@ -53,15 +53,20 @@ def daily_latency(bronze: DataFrame, slow_after: float = SLOW_AFTER_SECONDS) ->
             delay=seconds_between(F.min("kafka_timestamp"), F.min("loaded_at")),
         )
     )
-    counts = delays.groupBy(*day).agg(
-        *named(
-            messages="count(*)",
-            untimed="count_if(delay IS NULL)",
-            slow=F.count_if(F.col("delay") > slow_after),
+    return (
+        ranked_values(delays, day, "delay")
+        .groupBy(*day)
+        .agg(
+            *named(
+                messages="sum(frequency)",
+                untimed="sum(IF(delay IS NULL, frequency, 0))",
+                slow=f"sum(IF(delay > {slow_after!r}, frequency, 0))",
+                p50_seconds=percentile("delay", 50),
+                p95_seconds=percentile("delay", 95),
+                max_seconds="max(delay)",
+            )
         )
     )
-    spread = exact_percentiles(delays, day, "delay", p50_seconds=50, p95_seconds=95, max_seconds=100)
-    return counts.join(spread.drop("value_count"), day, "left")
 
 
 def daily_retries(audit: DataFrame) -> DataFrame:

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tellerlake.feeds import TEXT, Feed
 from tellerlake.functions.json_text import is_well_formed, json_type, with_json_member
-from tellerlake.functions.values import lenient_cast
-from tellerlake.operators.changes import after_text, change_events, is_delete, with_envelope
+from tellerlake.operators.changes import (
+    after_text,
+    after_value,
+    change_events,
+    is_delete,
+    with_envelope,
+)
 from tellerlake.operators.frames import named
 from tellerlake.plans.monitoring.per_feed import for_each_feed
 from tellerlake.sources.tables import publish
@@ -39,7 +44,7 @@ def cast_outcomes(bronze: DataFrame, feed: Feed) -> DataFrame:
             *named(
                 field_name=f"'{name}'",
                 present=F.count(after_text(name)),
-                converted=F.count(lenient_cast(after_text(name), kind)),
+                converted=F.count(after_value(name, kind)),
             )
         )
         for name, kind in typed.items()

@@ -1,4 +1,8 @@
-"""The verdict of the checks on a warehouse built from bronze, and the rows behind each failure."""
+"""The verdict of the checks, and the rows behind each failure.
+
+The listings examine the warehouse in ``warehouse_dir`` as it is published. Without one, they
+examine the datasets that a backfill from the bronze tables in ``data_dir`` gives.
+"""
 
 from __future__ import annotations
 
@@ -11,24 +15,13 @@ from tellerlake.operators import checks
 from tellerlake.operators.checks import Check, Datasets
 from tellerlake.operators.frames import union_all
 from tellerlake.plans.quality import suite
-from tellerlake.plans.warehouse.store import DATASETS, Warehouse
+from tellerlake.plans.warehouse.backfill import backfilled_datasets
+from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.runs import DEFAULT_RUNS, Run
-from tellerlake.session import work_folder
 from tellerlake.sources.inputs import read_all_bronze
 from tellerlake.sources.tables import output_path
 
 
-def published_datasets(
-    spark: SparkSession, data_dir: str, names: Sequence[str], runs: Sequence[Run] = DEFAULT_RUNS
-) -> Datasets:
-    """Backfill a warehouse from bronze and read the datasets ``names`` from it."""
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.backfill(read_all_bronze(spark, data_dir), runs)
-    if any(DATASETS[name].layer == "marts" for name in names):
-        warehouse.rebuild_marts(runs[-1])
-    return {name: warehouse.read(name) for name in names}
-
-
 def business_rule_violations(datasets: Datasets) -> DataFrame:
     """One row for each customer, account version or transaction that breaks a business rule."""
     customers, accounts = datasets["dim_customers"], datasets["dim_accounts"]
@@ -61,8 +54,14 @@ def _findings(
     )
 
 
-def _violations(spark: SparkSession, data_dir: str, chosen: Sequence[Check]) -> DataFrame:
-    datasets = published_datasets(spark, data_dir, checks.datasets_read_by(chosen))
+def _datasets(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Datasets:
+    if warehouse_dir is None:
+        return backfilled_datasets(read_all_bronze(spark, data_dir), DEFAULT_RUNS)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return {name: warehouse.read(name) for name in warehouse.tables}
+
+
+def _violations(datasets: Datasets, chosen: Sequence[Check]) -> DataFrame:
     return checks.violations(datasets, chosen).drop("check_name")
 
 
@@ -73,39 +72,47 @@ def dq_report(
     runs: Sequence[Run] = DEFAULT_RUNS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run all 56 checks and say of each how often it fails. A failed run is logged, not raised."""
+    """Publish a warehouse, run all 56 checks on it, and say of each how often it fails.
+
+    A run with a failing check is logged as failed, and its report is returned all the same.
+    """
     folder = output_path(spark, output_dir, "warehouse")
-    warehouse = Warehouse(spark, folder, suite.warehouse_checks(accepted))
-    warehouse.backfill(read_all_bronze(spark, data_dir), runs)
-    warehouse.rebuild_marts(runs[-1])
-    warehouse.check(runs[-1])
+    warehouse = Warehouse(spark, folder, data_dir, suite.warehouse_checks(accepted))
+    warehouse.backfill(runs)
     return warehouse.check_report.read()
 
 
-def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List, by their own id, the rows in which a required column is null."""
-    found = _violations(spark, data_dir, suite.NOT_NULL_CHECKS)
+    found = _violations(_datasets(spark, data_dir, warehouse_dir), suite.NOT_NULL_CHECKS)
     return found.withColumnRenamed("bad_value", "row_id")
 
 
-def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_unique(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the values that repeat in a column that should be unique."""
-    return _violations(spark, data_dir, suite.UNIQUE_CHECKS)
+    return _violations(_datasets(spark, data_dir, warehouse_dir), suite.UNIQUE_CHECKS)
 
 
 def dq_accepted_values(
-    spark: SparkSession, data_dir: str, accepted: suite.AcceptedValues = suite.ACCEPTED_VALUES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    accepted: suite.AcceptedValues = suite.ACCEPTED_VALUES,
 ) -> DataFrame:
     """List the values of enumerated columns that are not on their list."""
-    return _violations(spark, data_dir, suite.accepted_value_checks(accepted))
+    datasets = _datasets(spark, data_dir, warehouse_dir)
+    return _violations(datasets, suite.accepted_value_checks(accepted))
 
 
-def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_relationships(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the child keys that no parent row holds."""
-    return _violations(spark, data_dir, suite.RELATIONSHIP_CHECKS)
+    return _violations(_datasets(spark, data_dir, warehouse_dir), suite.RELATIONSHIP_CHECKS)
 
 
-def dq_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_business_rules(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List doubly current customers, negative balances, orphan accounts and amounts up to zero."""
-    names = checks.datasets_read_by(suite.BUSINESS_RULES)
-    return business_rule_violations(published_datasets(spark, data_dir, names))
+    return business_rule_violations(_datasets(spark, data_dir, warehouse_dir))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tellerlake.feeds import TRANSACTIONS
 from tellerlake.functions.times import start_of_month
 from tellerlake.functions.values import TOTAL, money_total, or_zero
-from tellerlake.operators.frames import lookup, named
-from tellerlake.operators.percentiles import exact_percentiles
+from tellerlake.operators.frames import named
+from tellerlake.operators.percentiles import percentile, ranked_values
 from tellerlake.plans.fraud.verdicts import verdicts
 from tellerlake.plans.warehouse.facts import fact_rows, rebuilt_fact
 from tellerlake.plans.warehouse.marts import (
@@ -24,28 +24,28 @@ from tellerlake.sources.inputs import read_input
 
 def customer_kpis(customer_summary: DataFrame) -> DataFrame:
     """The customer mart summed up by month of joining, with the exact median balance."""
-    customers = checkpointed(
-        customer_summary.select(
-            start_of_month(F.col("created_at")).alias("joined_month"),
-            "total_accounts",
-            "total_transactions",
-            "current_total_balance",
-            "lifetime_transaction_amount",
-        )
+    customers = customer_summary.withColumn("joined_month", start_of_month(F.col("created_at")))
+    counts = {
+        "account_holders": "count_if(total_accounts > 0)",
+        "active_customers": "count_if(total_transactions > 0)",
+        "accounts": "sum(total_accounts)",
+    }
+    subtotals = named(
+        **counts, balance="sum(current_total_balance)", amount="sum(lifetime_transaction_amount)"
     )
-    totals = customers.groupBy("joined_month").agg(
-        *named(
-            customers="count(*)",
-            account_holders="count_if(total_accounts > 0)",
-            active_customers="count_if(total_transactions > 0)",
-            accounts="sum(total_accounts)",
-            total_balance=money_total("current_total_balance"),
-            total_amount=money_total("lifetime_transaction_amount"),
+    return (
+        ranked_values(customers, ["joined_month"], "current_total_balance", *subtotals)
+        .groupBy("joined_month")
+        .agg(
+            *named(
+                customers="sum(frequency)",
+                **{name: f"sum({name})" for name in counts},
+                total_balance=money_total("balance"),
+                total_amount=money_total("amount"),
+                median_balance=percentile("current_total_balance", 50),
+            )
         )
     )
-    month = ["joined_month"]
-    medians = exact_percentiles(customers, month, "current_total_balance", median_balance=50)
-    return lookup(totals, medians.drop("value_count"), month)
 
 
 def account_cube(account_summary: DataFrame) -> DataFrame:

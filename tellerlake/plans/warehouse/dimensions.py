@@ -42,8 +42,8 @@ def _publish_dimension(
     spark: SparkSession, data_dir: str, feed: Feed, runs: Sequence[Run], output_dir: str | None
 ) -> DataFrame:
     history = backfilled_history(spark, data_dir, feed, runs)
-    stored_history = publish(history, f"{feed.name}_snapshot", output_dir)
-    return publish(build_dimension(stored_history, feed), f"dim_{feed.name}", output_dir)
+    stored_history = publish(history, feed.history, output_dir)
+    return publish(build_dimension(stored_history, feed), feed.dimension, output_dir)
 
 
 def dim_customers(

@@ -20,8 +20,9 @@ from tellerlake.operators.changes import drop_deletes
 from tellerlake.operators.frames import lookup, named
 from tellerlake.operators.incremental import select_increment
 from tellerlake.operators.latest import latest_by_key, nulls_greatest
+from tellerlake.operators.scd2 import history_after
 from tellerlake.plans.warehouse.dimensions import backfilled_dimension, build_dimension, current
-from tellerlake.plans.warehouse.snapshots import history_from_arrivals, silver_arrivals
+from tellerlake.plans.warehouse.snapshots import silver_arrivals, versions_by_run
 from tellerlake.plans.warehouse.staging import LOG_ORDER, read_silver, staged_events
 from tellerlake.runs import DEFAULT_RUNS, DEFAULT_TIME, Run
 from tellerlake.session import in_parallel, stored
@@ -139,18 +140,19 @@ class ScheduledFact:
         self.table = Table(
             spark, output_path(spark, output_dir, "fact_transactions"), keys=["transaction_id"]
         )
+        events = staged_events(read_bronze_to_parse(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
+        arrivals = silver_arrivals(read_bronze_to_parse(spark, data_dir, ACCOUNTS), ACCOUNTS, runs)
         parsed = [
-            staged_events(read_bronze_to_parse(spark, data_dir, TRANSACTIONS), TRANSACTIONS).select(
-                *TRANSACTIONS.fields, "cdc_operation", *LOG_ORDER, "loaded_at"
+            events.select(*TRANSACTIONS.fields, "cdc_operation", *LOG_ORDER, "loaded_at"),
+            versions_by_run(
+                arrivals.select(*ACCOUNTS.fields, "cdc_operation", *LOG_ORDER, "seen_at"), ACCOUNTS
             ),
-            silver_arrivals(read_bronze_to_parse(spark, data_dir, ACCOUNTS), ACCOUNTS, runs),
         ]
-        self.staged, self._account_arrivals = in_parallel(spark, stored, parsed)
+        self.staged, self._account_versions = in_parallel(spark, stored, parsed)
 
     def accounts_after(self, run: Run) -> DataFrame:
         """The account dimension as ``run`` leaves it."""
-        seen = self._account_arrivals.where(F.col("seen_at") <= time_literal(run.time))
-        return build_dimension(history_from_arrivals(seen, ACCOUNTS), ACCOUNTS)
+        return build_dimension(history_after(self._account_versions, run.time), ACCOUNTS)
 
     def merge_runs(self) -> DataFrame:
         """Merge each run in turn, and return the stored fact after the last."""
@@ -199,7 +201,7 @@ def fact_late_account_repair(
     label = f"repair-{Run(now).label}"
     repairs = late_account_repairs(fact.merge_runs(), fact.accounts_after(runs[-1]), now)
     fact.table.upsert(repairs, label)
-    repaired = fact.table.read_write(label).selectExpr("transaction_id", "true AS repaired")
+    repaired = fact.table.rows_of(label).selectExpr("transaction_id", "true AS repaired")
     return (
         fact.table.read()
         .join(repaired, "transaction_id", "left")

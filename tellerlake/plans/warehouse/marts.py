@@ -15,7 +15,7 @@ from tellerlake.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tellerlake.functions.times import start_of_hour
 from tellerlake.operators.frames import lookup, named
 from tellerlake.plans.warehouse.dimensions import backfilled_dimension, current
-from tellerlake.plans.warehouse.facts import build_fact, fact_rows, rebuilt_fact
+from tellerlake.plans.warehouse.facts import fact_rows, rebuilt_fact
 from tellerlake.plans.warehouse.staging import read_silver
 from tellerlake.runs import DEFAULT_RUNS, Run
 from tellerlake.session import checkpointed
@@ -85,27 +85,47 @@ def summarize_accounts(accounts: DataFrame, fact: DataFrame) -> DataFrame:
 
 def summarize_customers(customers: DataFrame, accounts: DataFrame, fact: DataFrame) -> DataFrame:
     """Every current customer with holdings and activity, each totalled before it is joined."""
-    return (
+    return _customer_mart(
         current(customers)
         .join(customer_holdings(accounts), "customer_id", "left")
         .join(activity_by(fact, "customer_id"), "customer_id", "left")
-        .selectExpr(
-            "customer_sk",
-            "customer_id",
-            "first_name",
-            "last_name",
-            "email",
-            "phone",
-            "created_at",
-            "coalesce(total_accounts, 0) AS total_accounts",
-            "coalesce(total_balance, 0) AS current_total_balance",
-            "coalesce(total_transactions, 0) AS total_transactions",
-            "coalesce(total_amount, 0) AS lifetime_transaction_amount",
-            "coalesce(deposits, 0) AS total_deposits",
-            "coalesce(withdrawals, 0) AS total_withdrawals",
-            "last_transaction",
+    )
+
+
+def roll_up_customers(customers: DataFrame, account_summary: DataFrame) -> DataFrame:
+    """The customer mart from the account mart, without reading the fact again.
+
+    This holds only for a fact built in full, in which each row has its account's current owner.
+    """
+    sums = ("total_transactions", "total_amount", "deposits", "withdrawals")
+    totals = account_summary.groupBy("customer_id").agg(
+        *named(
+            total_accounts="count(*)",
+            total_balance="sum(balance)",
+            **{name: F.sum(name).cast(account_summary.schema[name].dataType) for name in sums},
+            last_transaction="max(last_transaction)",
         )
     )
+    return _customer_mart(current(customers).join(totals, "customer_id", "left"))
+
+
+def _customer_mart(with_totals: DataFrame) -> DataFrame:
+    return with_totals.selectExpr(
+        "customer_sk",
+        "customer_id",
+        "first_name",
+        "last_name",
+        "email",
+        "phone",
+        "created_at",
+        "coalesce(total_accounts, 0) AS total_accounts",
+        "coalesce(total_balance, 0) AS current_total_balance",
+        "coalesce(total_transactions, 0) AS total_transactions",
+        "coalesce(total_amount, 0) AS lifetime_transaction_amount",
+        "coalesce(deposits, 0) AS total_deposits",
+        "coalesce(withdrawals, 0) AS total_withdrawals",
+        "last_transaction",
+    )
 
 
 def with_hour(transactions: DataFrame) -> DataFrame:
@@ -144,7 +164,7 @@ def flag_transactions(
     high_value: int = HIGH_VALUE_AMOUNT,
     high_frequency: int = HIGH_FREQUENCY_COUNT,
 ) -> DataFrame:
-    """Add the hourly count and ``fraud_flag``. A busy hour flags all its rows; value comes first."""
+    """Add the hourly count and ``fraud_flag``. A busy hour flags all its rows, but value wins."""
     flag = (
         F.when(F.col("amount") >= high_value, "HIGH_VALUE")
         .when(F.col("transactions_per_hour") >= high_frequency, "HIGH_FREQUENCY")
@@ -158,6 +178,15 @@ def monitor_fraud(fact: DataFrame) -> DataFrame:
     return flag_transactions(fact.select(*MONITORED_COLUMNS))
 
 
+def build_marts(customers: DataFrame, accounts: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+    """The three marts by name, from the two dimensions and the fact."""
+    return {
+        "account_summary": summarize_accounts(accounts, fact),
+        "customer_summary": summarize_customers(customers, accounts, fact),
+        "fraud_monitoring": monitor_fraud(fact),
+    }
+
+
 def rebuilt_account_summary(
     spark: SparkSession, data_dir: str, runs: Sequence[Run] = DEFAULT_RUNS
 ) -> DataFrame:
@@ -171,9 +200,7 @@ def rebuilt_customer_summary(
 ) -> DataFrame:
     """The customer mart, computed from bronze."""
     customers = backfilled_dimension(spark, data_dir, CUSTOMERS, runs)
-    accounts = checkpointed(current(backfilled_dimension(spark, data_dir, ACCOUNTS, runs)))
-    fact = build_fact(read_silver(spark, data_dir, TRANSACTIONS), accounts, runs[-1].time)
-    return summarize_customers(customers, accounts, fact)
+    return roll_up_customers(customers, rebuilt_account_summary(spark, data_dir, runs))
 
 
 def account_summary(

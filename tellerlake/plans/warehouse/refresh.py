@@ -9,41 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.functions.times import time_literal
 from tellerlake.operators.frames import union_all
-from tellerlake.plans.ingest.bronze import BronzeLoader
-from tellerlake.plans.warehouse.store import Outcome, Warehouse
+from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.runs import DEFAULT_RUNS, DEFAULT_TIME, Run
-from tellerlake.sources.inputs import read_all_bronze
-from tellerlake.sources.landing_store import LandingInventory, LandingStore
+from tellerlake.sources.landing_store import LandingInventory
 from tellerlake.sources.tables import output_path
 
 
-def refresh_warehouse(
-    spark: SparkSession,
-    warehouse_dir: str,
-    run: Run,
-    landing: LandingStore | None = None,
-    data_dir: str | None = None,
-    archive: bool = False,
-) -> Outcome:
-    """The entry point for first, later and resumed runs alike.
-
-    Pending files of ``landing`` are loaded into bronze first, and moved away if ``archive`` is set.
-    If ``data_dir`` is given, bronze and the load audit continue the tables in it, which stay as
-    they are.
-    """
-    loader = BronzeLoader(spark, warehouse_dir, data_dir)
-    if landing is not None:
-        loader.load(landing, run.time, archive)
-    return Warehouse(spark, warehouse_dir).refresh(loader.read_to_parse(), run)
-
-
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_TIME, output_dir: str | None = None
 ) -> DataFrame:
     """Load the pending files, build and check a warehouse, and return its control totals."""
-    folder = output_path(spark, output_dir, "warehouse")
-    refresh_warehouse(spark, folder, Run(now), LandingInventory(spark, data_dir), data_dir)
-    return Warehouse(spark, folder).control_totals()
+    warehouse = Warehouse(spark, output_path(spark, output_dir, "warehouse"), data_dir)
+    warehouse.refresh(Run(now), LandingInventory(spark, data_dir))
+    return warehouse.control_totals()
 
 
 def warehouse_incremental_refresh(
@@ -52,12 +30,11 @@ def warehouse_incremental_refresh(
     runs: Sequence[Run] = DEFAULT_RUNS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh one warehouse at each of ``runs``, and return its control totals after each."""
-    folder = output_path(spark, output_dir, "warehouse")
-    warehouse = Warehouse(spark, folder)
+    """Refresh one warehouse at each of the runs, and return its control totals after each."""
+    warehouse = Warehouse(spark, output_path(spark, output_dir, "warehouse"), data_dir)
     totals = []
     for run in runs:
-        refresh_warehouse(spark, folder, run, data_dir=data_dir)
+        warehouse.refresh(run)
         run_time = time_literal(run.time).alias("run_time")
         totals.append(warehouse.control_totals().select(run_time, "*"))
     return union_all(totals)
@@ -66,27 +43,29 @@ def warehouse_incremental_refresh(
 def warehouse_refresh_restart(
     spark: SparkSession,
     data_dir: str,
-    runs: tuple[Run, Run, Run] = DEFAULT_RUNS,
+    runs: Sequence[Run] = DEFAULT_RUNS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Recovery drill: abandon two runs part-way, start each again, and return the account mart.
+    """Recovery drill: abandon two of three runs, start each again, and return the account mart.
 
     The second run is abandoned between the histories and the fact, the third between the fact and
     the marts. Each restart knows only what is on storage.
     """
     folder = output_path(spark, output_dir, "warehouse")
-    bronze = read_all_bronze(spark, data_dir)
     first, second, third = runs
-    refresh_warehouse(spark, folder, first, data_dir=data_dir)
-
-    abandoned = Warehouse(spark, folder)
-    abandoned.rebuild_silver(bronze, second)
-    abandoned.merge_histories(second)
-    refresh_warehouse(spark, folder, second, data_dir=data_dir)
 
-    abandoned.rebuild_silver(bronze, third)
-    abandoned.merge_histories(third)
-    abandoned.rebuild_dimensions(third)
-    abandoned.merge_fact(third)
-    refresh_warehouse(spark, folder, third, data_dir=data_dir)
-    return Warehouse(spark, folder).read("account_summary")
+    warehouse = Warehouse(spark, folder, data_dir)
+    warehouse.refresh(first)
+    warehouse.rebuild_silver(second)
+    warehouse.merge_histories(second)
+
+    warehouse = Warehouse(spark, folder, data_dir)
+    warehouse.refresh(second)
+    warehouse.rebuild_silver(third)
+    warehouse.merge_histories(third)
+    warehouse.rebuild_dimensions(third)
+    warehouse.merge_fact(third)
+
+    warehouse = Warehouse(spark, folder, data_dir)
+    warehouse.refresh(third)
+    return warehouse.read("account_summary")

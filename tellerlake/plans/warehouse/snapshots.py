@@ -15,7 +15,7 @@ from tellerlake.feeds import ACCOUNTS, CUSTOMERS, Feed
 from tellerlake.functions.times import time_literal
 from tellerlake.operators.changes import drop_deletes, is_delete
 from tellerlake.operators.latest import Order, latest_by_key
-from tellerlake.operators.scd2 import backfill_history, merge_history
+from tellerlake.operators.scd2 import backfill_history, history_after, merge_history
 from tellerlake.plans.warehouse.staging import staged_events, state_order
 from tellerlake.runs import DEFAULT_RUNS, Run, first_seen_at
 from tellerlake.session import checkpointed
@@ -37,8 +37,8 @@ def silver_arrivals(bronze: DataFrame, feed: Feed, runs: Sequence[Run]) -> DataF
     return arrivals_by_run(staged_events(bronze, feed), feed, state_order(), runs)
 
 
-def history_from_arrivals(arrivals: DataFrame, feed: Feed) -> DataFrame:
-    """The history after all the runs in `silver_arrivals`, without storing those in between."""
+def versions_by_run(arrivals: DataFrame, feed: Feed) -> DataFrame:
+    """The versions that the runs in `silver_arrivals` open and close, without replaying each."""
     return backfill_history(arrivals, feed.key, "updated_at", "seen_at", state_order(), is_delete())
 
 
@@ -46,8 +46,8 @@ def backfilled_history(
     spark: SparkSession, data_dir: str, feed: Feed, runs: Sequence[Run]
 ) -> DataFrame:
     """A feed's history after ``runs``, computed from bronze in one pass."""
-    bronze = read_bronze_to_parse(spark, data_dir, feed)
-    return history_from_arrivals(silver_arrivals(bronze, feed, runs), feed)
+    arrivals = silver_arrivals(read_bronze_to_parse(spark, data_dir, feed), feed, runs)
+    return history_after(versions_by_run(arrivals, feed), runs[-1].time)
 
 
 def merge_state(history: Table, state: DataFrame, feed: Feed, run: Run) -> None:
@@ -71,7 +71,7 @@ def merge_runs(
 def _snapshot(
     spark: SparkSession, data_dir: str, feed: Feed, runs: Sequence[Run], output_dir: str | None
 ) -> DataFrame:
-    history = Table(spark, output_path(spark, output_dir, f"{feed.name}_snapshot"))
+    history = Table(spark, output_path(spark, output_dir, feed.history))
     arrivals = silver_arrivals(read_bronze_to_parse(spark, data_dir, feed), feed, runs)
     return merge_runs(history, arrivals, feed, state_order(), runs).drop("closed_by_delete")
 

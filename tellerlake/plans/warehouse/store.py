@@ -9,22 +9,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.feeds import FEEDS, VERSIONED_FEEDS, Feed
-from tellerlake.functions.values import money_total
+from tellerlake.functions.values import TOTAL, money_total
 from tellerlake.operators import checks
 from tellerlake.operators.frames import literal_table, named, union_all
+from tellerlake.plans.ingest.bronze import BronzeLoader
 from tellerlake.plans.quality.suite import warehouse_checks
-from tellerlake.plans.warehouse import facts, marts
+from tellerlake.plans.warehouse import facts
+from tellerlake.plans.warehouse.backfill import backfilled_datasets
 from tellerlake.plans.warehouse.dimensions import build_dimension
-from tellerlake.plans.warehouse.snapshots import history_from_arrivals, merge_state, silver_arrivals
+from tellerlake.plans.warehouse.marts import build_marts
+from tellerlake.plans.warehouse.snapshots import merge_state
 from tellerlake.plans.warehouse.staging import latest_state, stage
 from tellerlake.runs import Run
-from tellerlake.session import checkpointed, in_parallel
+from tellerlake.session import in_parallel
+from tellerlake.sources.landing_store import LandingStore
 from tellerlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-Bronze = Mapping[Feed, DataFrame]
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -63,17 +65,23 @@ class Outcome:
 
 
 class Warehouse:
-    """The datasets under ``folder``.
+    """Bronze, the load audit, the eleven datasets and the report of their checks, under ``folder``.
 
     All state is on storage. Each stage writes under the label of its run and a table takes a label
-    only once, so a run that stopped anywhere is resumed by starting it again.
+    only once, so a run that stopped anywhere is resumed by starting it again. With ``data_dir``,
+    bronze and the load audit continue the tables of that folder, which is only ever read.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, suite: Sequence[checks.Check] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        data_dir: str | None = None,
+        suite: Sequence[checks.Check] | None = None,
     ):
         self.spark = spark
         self.suite = suite or warehouse_checks()
+        self.bronze = BronzeLoader(spark, folder, data_dir)
         self.tables = {
             name: Table(spark, f"{folder}/{dataset.layer}/{name}", keys=[dataset.id_column])
             for name, dataset in DATASETS.items()
@@ -84,32 +92,52 @@ class Warehouse:
         """A dataset as it is published now."""
         return self.tables[name].read()
 
-    def refresh(self, bronze: Bronze, run: Run) -> Outcome:
-        """Take all that ``run`` sees of bronze through every stage."""
-        self.rebuild_silver(bronze, run)
+    def refresh(
+        self, run: Run, landing: LandingStore | None = None, archive: bool = False
+    ) -> Outcome:
+        """The entry point for first, later and resumed runs alike.
+
+        Pending files of ``landing`` are loaded first, and moved away if ``archive`` is set. Each
+        stage starts only once the one before has succeeded.
+        """
+        if landing is not None:
+            self.bronze.load(landing, run.time, archive)
+        self.rebuild_silver(run)
         return self.publish_from_silver(run)
 
     def publish_from_silver(self, run: Run) -> Outcome:
-        """Run the stages after silver. Each starts only once the one before has succeeded."""
+        """Run the stages after silver."""
         self.merge_histories(run)
         self.rebuild_dimensions(run)
         self.merge_fact(run)
         self.rebuild_marts(run)
         return self.check(run)
 
-    def rebuild_silver(self, bronze: Bronze, run: Run) -> None:
-        """Replace the three silver tables."""
+    def backfill(self, runs: Sequence[Run]) -> Outcome:
+        """Fill a new warehouse in one pass, with the histories that ``runs`` would have left."""
+        last = runs[-1]
+        labels = {write.label for table in self.tables.values() for write in table.writes()}
+        if labels - {last.label}:
+            raise ValueError("a backfill would discard the history that this warehouse holds")
+
+        def publish(name: str, rows: DataFrame) -> DataFrame:
+            self.tables[name].replace(rows, last.label)
+            return self.read(name)
 
-        def rebuild(feed: Feed) -> None:
-            self._silver(feed).replace(stage(bronze[feed].where(run.sees()), feed), run.label)
+        self._replace(backfilled_datasets(self.bronze.read_to_parse(), runs, publish), last)
+        return self.check(last)
 
-        in_parallel(self.spark, rebuild, FEEDS)
+    def rebuild_silver(self, run: Run) -> None:
+        """Replace the three silver tables from all that ``run`` sees of bronze."""
+        bronze = self.bronze.read_to_parse()
+        silver = {feed.silver: stage(bronze[feed].where(run.sees()), feed) for feed in FEEDS}
+        self._replace(silver, run)
 
-    def extend_silver(self, new_rows: Bronze, run: Run) -> None:
+    def extend_silver(self, new_rows: Mapping[Feed, DataFrame], run: Run) -> None:
         """Fold bronze rows that silver has not seen into it, without parsing the old ones again."""
 
         def extend(feed: Feed) -> None:
-            table, staged = self._silver(feed), stage(new_rows[feed], feed)
+            table, staged = self.tables[feed.silver], stage(new_rows[feed], feed)
             if feed not in VERSIONED_FEEDS:
                 table.append(staged, run.label)
             elif (previous := table.read_if_written()) is None:
@@ -123,34 +151,17 @@ class Warehouse:
         """Merge the silver state of customers and accounts into their histories."""
 
         def merge(feed: Feed) -> None:
-            merge_state(self._history(feed), self._silver(feed).read(), feed, run)
+            merge_state(self.tables[feed.history], self.read(feed.silver), feed, run)
 
         in_parallel(self.spark, merge, VERSIONED_FEEDS)
 
-    def backfill(self, bronze: Bronze, runs: Sequence[Run]) -> None:
-        """Fill an empty warehouse up to the fact, with the histories that ``runs`` would leave."""
-        last = runs[-1]
-
-        def fill(feed: Feed) -> None:
-            if feed in VERSIONED_FEEDS:
-                arrivals = checkpointed(silver_arrivals(bronze[feed], feed, runs))
-                self._silver(feed).replace(latest_state(arrivals.drop("seen_at"), feed), last.label)
-                self._history(feed).replace(history_from_arrivals(arrivals, feed), last.label)
-            else:
-                self._silver(feed).replace(stage(bronze[feed].where(last.sees()), feed), last.label)
-
-        in_parallel(self.spark, fill, FEEDS)
-        self.rebuild_dimensions(last)
-        self.merge_fact(last)
-
     def rebuild_dimensions(self, run: Run) -> None:
         """Replace both dimensions from the stored histories."""
-
-        def rebuild(feed: Feed) -> None:
-            dimension = build_dimension(self._history(feed).read(), feed)
-            self.tables[f"dim_{feed.name}"].replace(dimension, run.label)
-
-        in_parallel(self.spark, rebuild, VERSIONED_FEEDS)
+        dimensions = {
+            feed.dimension: build_dimension(self.read(feed.history), feed)
+            for feed in VERSIONED_FEEDS
+        }
+        self._replace(dimensions, run)
 
     def merge_fact(self, run: Run) -> None:
         """Upsert the increment of silver transactions into the fact."""
@@ -159,24 +170,14 @@ class Warehouse:
 
     def rebuild_marts(self, run: Run) -> None:
         """Replace the three marts from the dimensions and the fact."""
-        customers, accounts = self.read("dim_customers"), self.read("dim_accounts")
-        fact = self.read("fact_transactions")
-        rebuilt = {
-            "account_summary": marts.summarize_accounts(accounts, fact),
-            "customer_summary": marts.summarize_customers(customers, accounts, fact),
-            "fraud_monitoring": marts.monitor_fraud(fact),
-        }
-
-        def replace(name: str) -> None:
-            self.tables[name].replace(rebuilt[name], run.label)
-
-        in_parallel(self.spark, replace, rebuilt)
+        gold = [self.read(name) for name in ("dim_customers", "dim_accounts", "fact_transactions")]
+        self._replace(build_marts(*gold), run)
 
     def check(self, run: Run) -> Outcome:
         """Run the checks on the published datasets, store their report and log the verdict."""
         datasets = {name: self.read(name) for name in checks.datasets_read_by(self.suite)}
         self.check_report.replace(checks.report(datasets, self.suite), run.label)
-        failed = self.check_report.read_write(run.label).where("NOT passed").take(len(self.suite))
+        failed = self.check_report.rows_of(run.label).where("NOT passed").take(len(self.suite))
         names = sorted(f"{row.check_name}({row.dataset}.{row.column_name})" for row in failed)
         if names:
             log.warning("%s failed %d of %d checks", run.label, len(names), len(self.suite))
@@ -190,19 +191,21 @@ class Warehouse:
             self.read(name).selectExpr(
                 f"'{name}' AS dataset",
                 f"CAST({dataset.id_column} AS string) AS id",
-                f"CAST({dataset.money} AS decimal(28,2)) AS money",
+                f"CAST({dataset.money} AS {TOTAL}) AS money",
                 "true AS is_row",
             )
             for name, dataset in DATASETS.items()
         ]
         every_dataset = literal_table(self.spark, dataset=list(DATASETS))
         totals = named(
-            row_count="count(is_row)", id_count="count(DISTINCT id)", money_total=money_total("money")
+            row_count="count(is_row)",
+            id_count="count(DISTINCT id)",
+            money_total=money_total("money"),
         )
         return union_all([*contents, every_dataset]).groupBy("dataset").agg(*totals)
 
-    def _silver(self, feed: Feed) -> Table:
-        return self.tables[f"stg_{feed.name}"]
+    def _replace(self, datasets: Mapping[str, DataFrame], run: Run) -> None:
+        def replace(name: str) -> None:
+            self.tables[name].replace(datasets[name], run.label)
 
-    def _history(self, feed: Feed) -> Table:
-        return self.tables[f"{feed.name}_snapshot"]
+        in_parallel(self.spark, replace, datasets)

@@ -1,11 +1,12 @@
-"""The Spark session, its shared working folder, and running independent jobs side by side."""
+"""The Spark session, its shared working folder, and results that are needed more than once."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that can only be chosen when a session starts. No result depends on them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Every run and micro-batch needs the same few hundred generated classes. Spark would keep
+    # only a hundred, and would compile them anew for each streaming query.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of a column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream that runs for months must not keep the checkpointed rows of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 # Without this, Spark leaves a hot join key in one task whenever splitting it costs a shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
@@ -30,7 +44,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tellerlake").config(map=dict(settings or {}))
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tellerlake").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     use_defaults(spark, SKEW_SETTINGS)
     return spark
@@ -81,6 +96,19 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for one block, with their size known, and leave nothing behind.
+
+    The lineage stays, so Spark computes again what a lost executor held.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

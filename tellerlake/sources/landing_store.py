@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tellerlake.feeds import ARCHIVE_PREFIX, FEEDS, RAW_PREFIX
 from tellerlake.operators.frames import literal_table, lookup
 from tellerlake.operators.latest import latest_by_key
-from tellerlake.session import shuffle_partitions
+from tellerlake.session import shuffle_partitions, stored
 from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.inputs import input_path, read_input
 from tellerlake.sources.schemas import INPUT_TABLES, LANDED_MESSAGE, LANDING_RECORD
@@ -108,7 +108,9 @@ class LandingFolder:
             self.spark, object_key=tables, size_bytes=pa.nulls(len(tables), pa.int64())
         )
         days = self._descend(tops, FOLDER_LEVELS_PER_DAY, recursive=False)
-        return self._descend(self._spread(days), 1, recursive=True).dropna(subset="size_bytes")
+        files = self._descend(self._spread(days), 1, recursive=True).dropna(subset="size_bytes")
+        # Files keep arriving, and every step of a load has to see the same ones.
+        return stored(files)
 
     def inspect(self, files: DataFrame) -> DataFrame:
         return self._read(files, INSPECTION)
@@ -180,7 +182,8 @@ class LandingFolder:
             except (OSError, KeyError, pa.ArrowException) as error:
                 if "read_error" not in wanted.names:
                     raise
-                return pa.Table.from_pylist([{"object_key": key, "read_error": repr(error)}], wanted)
+                failure = {"object_key": key, "read_error": repr(error)}
+                return pa.Table.from_pylist([failure], wanted)
             rows = rows.append_column("object_key", pa.repeat(key, len(rows)))
             rows = rows.append_column("read_error", pa.nulls(len(rows), pa.string()))
             return rows.select(wanted.names)

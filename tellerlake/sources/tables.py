@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerlake.operators.frames import union_all
-from tellerlake.operators.incremental import upsert
+from tellerlake.operators.incremental import without_keys
 from tellerlake.operators.latest import latest_by_key
 from tellerlake.session import SKEW_SETTINGS, use_defaults, work_folder
 from tellerlake.sources.filesystem import Folder
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 MARKER = "_PUBLISHED"
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
-# Upserts that may pile up before the next one rewrites the table with all of them applied.
+# Readers apply upserts on the fly. Once this many have piled up, the table is rewritten.
 MAX_PENDING_UPSERTS = 8
 
 
@@ -62,7 +64,7 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
-        live: str = "true",
+        live: str | None = None,
         seed: str | None = None,
     ):
         use_defaults(spark, SKEW_SETTINGS)
@@ -81,29 +83,36 @@ class Table:
         """Whether the write with this label has finished."""
         return bool(self.folder.find(f"*.{label}/{MARKER}"))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        rows = self.read_if_written()
+    def read(self, only: RowFilter | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame.
+
+        ``only`` is applied before pending upserts are merged in. Catalyst does that by itself for
+        a condition, but would shuffle the whole table ahead of a semi join.
+        """
+        rows = self.read_if_written(only)
         if rows is not None:
             return rows
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
         return self._scan([])
 
-    def read_if_written(self) -> DataFrame | None:
+    def read_if_written(self, only: RowFilter | None = None) -> DataFrame | None:
         """Like `read`, but ``None`` before the first write."""
+        only = only or (lambda rows: rows)
         writes = self._current_writes()
         base = self._base_paths(writes)
         if not base:
             return None
         # The first folder is scanned on its own, as it may be partitioned and later ones are not.
-        rows = union_all(self._scan(paths) for paths in (base[:1], base[1:]) if paths)
-        upserts = [write for write in writes if write.mode == UPSERT]
-        if upserts:
-            rows = upsert(rows, self._net_changes(upserts), self.keys)
-        return rows.where(self.live)
-
-    def read_write(self, label: str) -> DataFrame:
+        rows = only(union_all(self._scan(paths) for paths in (base[:1], base[1:]) if paths))
+        if upserts := [self._path(write) for write in writes if write.mode == UPSERT]:
+            changes = self._scan(upserts)
+            untouched = without_keys(rows, changes, self.keys)
+            newest = changes if len(upserts) == 1 else self._newest(changes)
+            rows = untouched.unionByName(only(newest))
+        return rows.where(self.live) if self.live else rows
+
+    def rows_of(self, label: str) -> DataFrame:
         """The rows of one write."""
         return self._scan([self.path_of(label)])
 
@@ -133,21 +142,17 @@ class Table:
         self._write(APPEND, rows, label)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace one row per key, usually by writing just those rows."""
+        """Insert or replace one row per key, by writing just those rows."""
         writes = self._current_writes()
-        if not self._base_paths(writes):
-            self.replace(changes, label)
-        elif len(writes) > MAX_PENDING_UPSERTS:
-            self.replace(upsert(self.read(), changes, self.keys).where(self.live), label)
-        else:
-            self._write(UPSERT, changes, label)
+        self._write(UPSERT if self._base_paths(writes) else REPLACE, changes, label)
+        if len(writes) >= MAX_PENDING_UPSERTS:
+            self.replace(self.read(), f"{label}-rewritten")
 
     def superseded_folders(self) -> list[str]:
         """Folders, finished or not, from before the last replacement. No new reader needs them."""
         replaced = [write.number for write in self._current_writes() if write.mode == REPLACE]
-        return [
-            self._path(write) for write in self._attempts() if replaced and write.number < replaced[0]
-        ]
+        first_needed = min(replaced, default=0)
+        return [self._path(write) for write in self._attempts() if write.number < first_needed]
 
     def _write(
         self,
@@ -184,14 +189,11 @@ class Table:
         paths = [self._path(write) for write in writes if write.mode != UPSERT]
         return [self.seed, *paths] if seeded else paths
 
-    def _net_changes(self, upserts: Sequence[Write]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan([self._path(upserts[0])])
-        changes = union_all(
-            self._scan([self._path(write)]).withColumn("_write", F.lit(write.number))
-            for write in upserts
-        )
-        return latest_by_key(changes, self.keys, ["_write"]).drop("_write")
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        folder_and_file = "substring_index(_metadata.file_path, '/', -2)"
+        number = F.expr(f"bigint(substring_index({folder_and_file}, '.', 1))")
+        numbered = changes.withColumn("_write", number)
+        return latest_by_key(numbered, self.keys, ["_write"]).drop("_write")
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read

@@ -8,7 +8,7 @@ from tellerlake.feeds import ACCOUNTS
 from tellerlake.plans.warehouse.staging import LOG_ORDER, staged_events, state_order
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, overtaking_events
+from tellerlake.streaming.job import StreamJob, advance_standing
 
 
 class AccountState(StreamJob):
@@ -22,8 +22,7 @@ class AccountState(StreamJob):
         return staged_events(stream, ACCOUNTS).select(*ACCOUNTS.fields, "cdc_operation", *LOG_ORDER)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        newer = overtaking_events(self.state, batch, state_order())
-        self.state.upsert(newer.select("new.*"), label)
+        advance_standing(self.state, batch, state_order(), label)
 
     def read(self) -> DataFrame:
         """The accounts as they stand."""

@@ -11,10 +11,10 @@ from tellerlake.functions.values import money_total
 from tellerlake.operators.frames import named
 from tellerlake.operators.temporal import activity_spans, with_session_start
 from tellerlake.plans.warehouse.marts import hourly_activity
-from tellerlake.session import STREAM_STATE_SETTINGS, stored, use_defaults
+from tellerlake.session import STREAM_STATE_SETTINGS, cached, use_defaults
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob
+from tellerlake.streaming.job import StreamJob, among
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -60,11 +60,13 @@ class AccountSessions(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         totals = named(transactions="count(*)", total_amount=money_total("amount"), is_new="true")
         spans = activity_spans(batch, ["account_id"], "transaction_date", self.gap, *totals)
-        if (known := self.sessions.read_if_written()) is not None:
-            spans = stored(spans)
-            neighbours = known.join(spans.select("account_id"), "account_id", "left_semi")
-            spans = spans.unionByName(neighbours.withColumn("is_new", F.lit(False)))
-        self.sessions.upsert(self._changed_sessions(spans), label)
+        touched = among(spans.select("account_id").distinct(), ["account_id"])
+        if (known := self.sessions.read_if_written(touched)) is None:
+            self.sessions.upsert(self._changed_sessions(spans), label)
+            return
+        with cached(spans):
+            together = spans.unionByName(known.withColumn("is_new", F.lit(False)))
+            self.sessions.upsert(self._changed_sessions(together), label)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""
@@ -73,9 +75,8 @@ class AccountSessions(StreamJob):
 
     def _changed_sessions(self, spans: DataFrame) -> DataFrame:
         # A span counts towards its session. A stored one that no longer starts it is absorbed too.
-        roles = """stack(
-            2, session_start, false, first_time, IF(is_new OR first_time = session_start, NULL, true)
-        ) AS (start, absorbed)"""
+        absorbed = "IF(is_new OR first_time = session_start, NULL, true)"
+        roles = f"stack(2, session_start, false, first_time, {absorbed}) AS (start, absorbed)"
         return (
             with_session_start(spans, ["account_id"], self.gap)
             .selectExpr("*", roles)

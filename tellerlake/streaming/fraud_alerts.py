@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.feeds import TRANSACTIONS
 from tellerlake.operators.changes import drop_deletes
 from tellerlake.operators.frames import lookup
-from tellerlake.operators.incremental import upsert
 from tellerlake.plans.warehouse.facts import standing_order
 from tellerlake.plans.warehouse.marts import flag_transactions, with_hour
 from tellerlake.plans.warehouse.staging import LOG_ORDER, staged_events
-from tellerlake.session import checkpointed, stored
+from tellerlake.session import cached
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, overtaking_events
+from tellerlake.streaming.job import StreamJob, advance_standing
 
 ALERT_FIELDS = ("transaction_id", "account_id", "amount", "transaction_date")
+ACCOUNT_HOUR = ("account_id", "transaction_hour")
 RAISED = "fraud_flag <> 'NORMAL'"
 
 
@@ -36,19 +36,22 @@ class FraudAlerts(StreamJob):
         return drop_deletes(staged_events(stream, TRANSACTIONS)).select(*ALERT_FIELDS, *LOG_ORDER)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changes = stored(overtaking_events(self.standing, batch, standing_order()))
-        # The alerts go first: a replay can work them out again only from the old standing rows.
-        self.alerts.upsert(self._revisions(flag_transactions(self._affected(changes))), label)
-        self.standing.upsert(changes.select("new.*"), label)
+        changes = advance_standing(self.standing, batch, standing_order(), label)
+        with cached(self._affected(changes)) as affected:
+            self.alerts.upsert(self._revisions(flag_transactions(affected)), label)
 
     def _affected(self, changes: DataFrame) -> DataFrame:
-        changed = changes.select("new.*").select(*ALERT_FIELDS)
-        if (previous := self.standing.read_if_written()) is None:
-            return changed
-        hour = ["account_id", "transaction_hour"]
-        touched = with_hour(changes.selectExpr("inline(array(new, old))")).select(*hour).dropna()
-        others = lookup(with_hour(previous), touched.distinct(), hour, "left_semi")
-        return checkpointed(upsert(others.select(*ALERT_FIELDS), changed, ["transaction_id"]))
+        """The standing transactions of the touched hours, and the changed ones that are in none."""
+        entered_and_left = changes.selectExpr(
+            """stack(2, account_id, transaction_date, replaced.account_id, replaced.transaction_date)
+               AS (account_id, transaction_date)"""
+        )
+        touched = with_hour(entered_and_left.dropna()).select(*ACCOUNT_HOUR).distinct()
+        in_touched_hours = self.standing.read(
+            lambda rows: lookup(with_hour(rows), touched, ACCOUNT_HOUR, "left_semi")
+        )
+        in_no_hour = changes.where("account_id IS NULL OR transaction_date IS NULL")
+        return in_touched_hours.select(*ALERT_FIELDS).union(in_no_hour.select(*ALERT_FIELDS))
 
     def _revisions(self, flagged: DataFrame) -> DataFrame:
         """The raised alerts, and the normal rows that withdraw a stored one."""

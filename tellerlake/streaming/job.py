@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tellerlake.functions.times import MILLISECOND
-from tellerlake.operators.frames import named
+from tellerlake.operators.frames import lookup, named
 from tellerlake.operators.latest import Order, latest_by_key
-from tellerlake.session import stored
-from tellerlake.sources.tables import Table
+from tellerlake.session import cached
+from tellerlake.sources.tables import RowFilter, Table
 
 
 def triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
@@ -67,24 +67,29 @@ class StreamJob(ABC):
         self.start(stream, after_batch=after_batch).awaitTermination()
 
 
-def overtaking_events(standing: Table, events: DataFrame, order: Order) -> DataFrame:
-    """For each key whose standing row ``events`` overtake: structs ``new`` and ``old``, if any.
+def among(batch: DataFrame, keys: Sequence[str]) -> RowFilter:
+    """A filter for `Table.read`: the rows whose ``keys`` occur in ``batch``, which has each once.
 
-    The batch is stored first, so Spark knows its size. While that is small it filters the standing
-    table by a broadcast of the batch's keys, and the table itself is never shuffled.
+    While Spark measures the batch as small it broadcasts it, and the table is never shuffled.
     """
-    keys = list(standing.keys)
-    whole_row, rank = F.struct(*events.columns), F.struct(*order)
+    return lambda rows: lookup(rows, batch.select(*keys), keys, "left_semi")
+
+
+def advance_standing(standing: Table, events: DataFrame, order: Order, label: str) -> DataFrame:
+    """Upsert the events that overtake their key's standing row, and return them as stored.
+
+    Each keeps the row that it ``replaced``, if any. So a replayed batch finds the same changes,
+    however much of the work that follows from them was done before the stop.
+    """
+    keys, rank = list(standing.keys), F.struct(*order)
     latest = latest_by_key(events, keys, order)
-    previous = standing.read_if_written()
-    if previous is None:
-        return latest.select(*named(new=whole_row, old=F.lit(None).cast(events.schema)))
-
-    latest = stored(latest)
-    challengers = latest.select(*keys, *named(new=whole_row, new_rank=rank))
-    holders = previous.join(latest, keys, "left_semi")
-    return (
-        challengers.join(holders.select(*keys, *named(old=whole_row, old_rank=rank)), keys, "left")
-        .where("old IS NULL OR new_rank > old_rank")
-        .select("new", "old")
-    )
+    holders = standing.read_if_written(among(latest, keys))
+    if holders is None:
+        standing.upsert(latest.withColumn("replaced", F.lit(None).cast(events.schema)), label)
+    elif not standing.has(label):
+        to_beat = holders.select(*keys, *named(replaced=F.struct(*events.columns), _rank=rank))
+        overtakes = F.isnull("replaced") | (rank > F.col("_rank"))
+        with cached(latest):
+            contests = latest.join(to_beat, keys, "left")
+            standing.upsert(contests.where(overtakes).drop("_rank"), label)
+    return standing.rows_of(label)

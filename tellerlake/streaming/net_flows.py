@@ -11,10 +11,9 @@ from tellerlake.operators.changes import change_events, drop_deletes, is_delete
 from tellerlake.operators.frames import named
 from tellerlake.plans.history.ledger import postings
 from tellerlake.plans.warehouse.staging import LOG_POSITION
-from tellerlake.session import stored
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, overtaking_events
+from tellerlake.streaming.job import StreamJob, advance_standing, among
 
 
 class NetFlows(StreamJob):
@@ -40,26 +39,25 @@ class NetFlows(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changes = stored(overtaking_events(self.standing, batch, LOG_POSITION))
-        # The totals go first: a replay can work them out again only from the old standing rows.
+        changes = advance_standing(self.standing, batch, LOG_POSITION, label)
         self.totals.upsert(self._changed_totals(changes), label)
-        self.standing.upsert(changes.select("new.*"), label)
 
     def read(self) -> DataFrame:
         """The totals of every account that has standing postings."""
         return self.totals.read().selectExpr("*", f"CAST(credits - debits AS {TOTAL}) AS net_flow")
 
     def _changed_totals(self, changes: DataFrame) -> DataFrame:
-        events = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, event)")
+        new = f"struct({', '.join(changes.drop('replaced').columns)})"
+        events = changes.selectExpr(f"stack(2, 1, {new}, -1, replaced) AS (sign, event)")
         parts = postings(drop_deletes(events.select("sign", "event.*")), "sign").selectExpr(
             "account_id",
             "sign AS postings",
             "IF(side = 'credit', sign * amount, 0) AS credits",
             "IF(side = 'debit', sign * amount, 0) AS debits",
         )
-        if (totals := self.totals.read_if_written()) is not None:
-            touched = parts.select("account_id").distinct()
-            parts = parts.unionByName(totals.join(touched, "account_id", "left_semi"))
+        touched = among(parts.select("account_id").distinct(), ["account_id"])
+        if (so_far := self.totals.read_if_written(touched)) is not None:
+            parts = parts.unionByName(so_far)
         return parts.groupBy("account_id").agg(
             *named(
                 postings="sum(postings)",

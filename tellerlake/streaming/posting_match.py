@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import ACCOUNTS, TRANSACTIONS
@@ -17,6 +17,7 @@ from tellerlake.sources.tables import Table, output_path
 from tellerlake.streaming.job import StreamJob
 
 TOLERANCE = timedelta(seconds=1)
+TOLERANCES_PER_CELL = 60
 
 POSTING = ["transaction_id", "account_id", "committed_at"]
 BALANCE_UPDATE = ["account_id", "source_lsn", "committed_at"]
@@ -61,7 +62,8 @@ class PostingMatch(StreamJob):
     """Keeps `matches` current from a stream of `matchable_events`.
 
     A stream-stream join would hold unmatched postings back until a watermark, and would emit every
-    pair of a busy account. Here a batch recounts its own postings and those near its updates.
+    pair of a busy account. Here each account's time is cut into cells, and a batch recounts the
+    postings of the cells that its events reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = TOLERANCE):
@@ -72,18 +74,23 @@ class PostingMatch(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.events.append(batch, label)
-        new, known = self.events.read_write(label), self.events.read()
-        # A posting to recount is at most one bucket from a new event, and its updates one more.
-        postings = self._near(_postings(known), new, buckets=1).distinct()
-        updates = self._near(_updates(known), new, buckets=2)
-        self.matches.upsert(match_postings(postings, updates, self.tolerance), label)
-
-    def _near(self, rows: DataFrame, events: DataFrame, buckets: int) -> DataFrame:
-        bucket = time_bucket(F.col("committed_at"), self.tolerance)
-        around = F.explode(F.sequence(bucket - buckets, bucket + buckets))
-        cells = events.select("account_id", around.alias("bucket")).distinct()
-        near = lookup(rows.withColumn("bucket", bucket), cells, cells.columns, "left_semi")
-        return near.drop("bucket")
+        cell = ["account_id", "cell"]
+        touched = self._in_reached_cells(self.events.rows_of(label)).select(*cell).distinct()
+        known = self.events.read()
+        own_cell = self._cell(F.col("committed_at"))
+        postings = lookup(_postings(known).withColumn("cell", own_cell), touched, cell, "left_semi")
+        updates = lookup(self._in_reached_cells(_updates(known)), touched, cell, "left_semi")
+        recounted = match_postings(postings.drop("cell").distinct(), updates, self.tolerance)
+        self.matches.upsert(recounted, label)
+
+    def _cell(self, time: Column) -> Column:
+        return time_bucket(time, self.tolerance * TOLERANCES_PER_CELL)
+
+    def _in_reached_cells(self, events: DataFrame) -> DataFrame:
+        """Each event once for every ``cell`` within the tolerance of it: one, or rarely two."""
+        time, reach = F.col("committed_at"), F.lit(self.tolerance)
+        cells = F.sequence(self._cell(time - reach), self._cell(time + reach))
+        return events.withColumn("cell", F.explode(cells))
 
 
 def _postings(events: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.feeds import FEEDS
+from tellerlake.feeds import FEEDS, Feed
 from tellerlake.functions.times import time_literal
 from tellerlake.operators.frames import union_all
-from tellerlake.plans.warehouse.store import Bronze, Warehouse
+from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.runs import DEFAULT_RUNS, Clock, Run, first_seen_at, utc_now
 from tellerlake.session import work_folder
 from tellerlake.sources.inputs import read_all_bronze
@@ -21,7 +21,7 @@ from tellerlake.streaming.job import StreamJob
 TAGGED_BRONZE = f"{BRONZE}, feed string"
 
 
-def tag_feeds(bronze: Bronze) -> DataFrame:
+def tag_feeds(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """The three bronze tables or streams as one, told apart by ``feed``."""
     return union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in bronze.items())
 
