@@ -21,11 +21,14 @@ _ISO_TIME = (
 )
 
 
+def as_utc(moment: datetime) -> datetime:
+    """``moment`` without a zone; one that has a zone is converted to UTC first."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime) -> Column:
-    """``moment`` as a zoneless timestamp; one that has a zone is converted to UTC first."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
+    """``moment`` as a zoneless timestamp in UTC."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'")
 
 
 def parse_iso_time(text: Column) -> Column:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.feeds import ACCOUNTS, Feed
+from tellerlake.feeds import ACCOUNTS, FEEDS, Feed
 from tellerlake.functions.values import differing_fields
 from tellerlake.operators.changes import change_events, drop_deletes, keep_deletes
-from tellerlake.operators.frames import union_all
+from tellerlake.operators.frames import named, union_all
 from tellerlake.operators.latest import Order, latest_by_key
 from tellerlake.plans.ingest.landing import decode_messages
 from tellerlake.plans.warehouse.snapshots import arrivals_by_run, merge_runs
@@ -43,21 +43,21 @@ def replicate_whole_feed(spark: SparkSession, data_dir: str, feed: Feed) -> Data
 
 
 def reconcile(source: DataFrame, replica: DataFrame, feed: Feed) -> DataFrame:
-    """The keys on which two sides disagree, how, and their rows as ``source`` and ``replica``."""
+    """Per key, whether and how two sides disagree, and their rows as ``source`` and ``replica``."""
     compared = [name for name in feed.fields if name != feed.key]
     values = F.struct(*compared)
     finding = F.expr(
         """CASE WHEN replica IS NULL THEN 'missing'
                 WHEN source IS NULL THEN 'extra'
-                WHEN differing_columns <> '' THEN 'different' END"""
+                WHEN differing_columns <> '' THEN 'different' ELSE 'equal' END"""
     )
+    if_comparable = F.expr("IF(finding = 'different', differing_columns, NULL)")
     return (
         source.select(feed.key, values.alias("source"))
         .join(replica.select(feed.key, values.alias("replica")), feed.key, "full")
         .withColumn("differing_columns", differing_fields("source", "replica", compared))
         .withColumn("finding", finding)
-        .withColumn("differing_columns", F.expr("IF(finding = 'different', differing_columns, NULL)"))
-        .dropna(subset="finding")
+        .withColumn("differing_columns", if_comparable)
     )
 
 
@@ -78,17 +78,33 @@ def scd2_hard_deletes(
     )
     history = Table(spark, output_path(spark, output_dir, "accounts_history_with_deletes"))
     arrivals = arrivals_by_run(events, ACCOUNTS, LOG_ORDER, runs)
-    return merge_runs(history, arrivals, ACCOUNTS, LOG_ORDER, runs).drop("cdc_operation", *LOG_ORDER)
+    versions = merge_runs(history, arrivals, ACCOUNTS, LOG_ORDER, runs)
+    return versions.drop("cdc_operation", *LOG_ORDER)
+
+
+def _reconciled(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    source = read_input(spark, data_dir, f"src_{feed.name}")
+    return reconcile(source, replicate_whole_feed(spark, data_dir, feed), feed)
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole account feed, and list where the replica differs from the source extract."""
-    source = read_input(spark, data_dir, "src_accounts")
-    replica = replicate_whole_feed(spark, data_dir, ACCOUNTS)
-    return reconcile(source, replica, ACCOUNTS).selectExpr(
+    differences = _reconciled(spark, data_dir, ACCOUNTS).where("finding <> 'equal'")
+    return differences.selectExpr(
         "account_id",
         "finding",
         "differing_columns",
         "source.balance AS source_balance",
         "replica.balance AS replica_balance",
     )
+
+
+def source_reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all three feeds, and count the rows that equal the source extract or differ from it."""
+    findings = union_all(
+        _reconciled(spark, data_dir, feed).selectExpr(
+            f"'{feed.name}' AS table_name", "finding", "differing_columns"
+        )
+        for feed in FEEDS
+    )
+    return findings.groupBy(*findings.columns).agg(*named(row_count="count(*)"))

@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 TIME_COLUMNS = ("ingestion_timestamp", "kafka_timestamp")
 
 
-def discover_files(listing: DataFrame) -> DataFrame:
+def discover_files(listing: DataFrame, *kept: str) -> DataFrame:
     """The ``.parquet`` objects at any depth under a feed's prefix, with their bronze table."""
     key = F.col("object_key")
     table = F.coalesce(*[F.when(key.startswith(f.landing_prefix), f.bronze_table) for f in FEEDS])
@@ -41,19 +41,24 @@ def discover_files(listing: DataFrame) -> DataFrame:
             table.alias("table_name"),
             *named(source_path="object_key", file_name="substring_index(object_key, '/', -1)"),
             "size_bytes",
+            *kept,
         )
         .dropna(subset="table_name")
     )
 
 
-def pending_files(listing: DataFrame, audit: DataFrame) -> DataFrame:
-    """The files without a successful load, and how often each has failed."""
-    attempts = audit.groupBy("source_path").agg(
+def load_attempts(audit: DataFrame) -> DataFrame:
+    """Per audited file, whether it was ever ``loaded``, and its ``failed_attempts``."""
+    return audit.groupBy("source_path").agg(
         *named(loaded="bool_or(status = 'SUCCESS')", failed_attempts="count_if(status = 'FAILED')")
     )
+
+
+def pending_files(listing: DataFrame, audit: DataFrame) -> DataFrame:
+    """The files without a successful load, and how often each has failed."""
     return (
         discover_files(listing)
-        .join(attempts, "source_path", "left")
+        .join(load_attempts(audit), "source_path", "left")
         .where("loaded IS NOT TRUE")
         .selectExpr(
             "table_name",
@@ -173,8 +178,8 @@ class BronzeLoader:
         }
 
     def _good_files(self, label: str) -> DataFrame:
-        plan = self.plans.rows_of(label)
-        return plan.where("status = 'SUCCESS'").selectExpr("table_name", "source_path AS object_key")
+        good = self.plans.rows_of(label).where("status = 'SUCCESS'")
+        return good.selectExpr("table_name", "source_path AS object_key")
 
     def _carry_out(self, store: LandingStore, label: str, now: datetime, archive: bool) -> None:
         self.append_rows(store, label, now)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import FEEDS, RAW_PREFIX
-from tellerlake.functions.times import EPOCH, iso_text, time_literal
+from tellerlake.functions.times import EPOCH, as_utc, iso_text, time_literal
 from tellerlake.functions.values import decode_utf8
 from tellerlake.operators.frames import named
 
@@ -34,6 +34,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def stamp_and_route(decoded: DataFrame, now: datetime) -> DataFrame:
     """The rows of a landing file written at ``now``, each with the ``folder`` that it goes to."""
+    now = as_utc(now)
     parts = {part: f"{getattr(now, part)}L" for part in ("year", "month", "day", "hour")}
     hour_folder = f"/year={now:%Y}/month={now:%m}/day={now:%d}/hour={now:%H}"
     return decoded.select(

@@ -16,6 +16,10 @@ from tellerlake.sources.inputs import read_input
 
 PARTITION = ["kafka_topic", "kafka_partition"]
 
+# An offset as one bit of a 64-bit word, which is named after the first offset that it can hold.
+OFFSET_WORD = "kafka_offset & -64L"
+OFFSET_BIT = "shiftleft(1L, int(kafka_offset & 63))"
+
 # A frequent-items sketch with this many counters is off by less than 0.1% of the rows.
 TRACKED_KEYS = 4096
 
@@ -29,8 +33,8 @@ def offset_runs(messages: DataFrame) -> DataFrame:
     Offsets are packed into 64-bit words on the map side, so the shuffle carries one row per 64
     messages and none for repeats. A run ends at the edge of its word at the latest.
     """
-    words = messages.groupBy(*PARTITION, *named(base="kafka_offset & -64L")).agg(
-        *named(bits="bit_or(shiftleft(1L, int(kafka_offset & 63)))")
+    words = messages.groupBy(*PARTITION, *named(base=OFFSET_WORD)).agg(
+        *named(bits=f"bit_or({OFFSET_BIT})")
     )
     starts = "filter(sequence(0, 63), bit -> getbit(bits & ~shiftleft(bits, 1), bit) = 1)"
     ends = "filter(sequence(0, 63), bit -> getbit(bits & ~shiftrightunsigned(bits, 1), bit) = 1)"

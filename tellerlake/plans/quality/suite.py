@@ -60,7 +60,7 @@ TRANSACTION_TYPES = ("DEPOSIT", "WITHDRAWAL", "TRANSFER")
 TRANSACTION_STATUSES = ("COMPLETED", "FAILED", "PENDING")
 
 # The values that each enumerated column may hold. The list for fraud_flag has neither flag that
-# the mart raises, so any flagged transaction fails the run; pass other lists to allow them.
+# the mart raises, so any flagged transaction fails the run.
 ACCEPTED_VALUES: AcceptedValues = {
     ("stg_accounts", "account_type"): ACCOUNT_TYPES,
     ("stg_accounts", "account_status"): ("Active", "Closed"),
@@ -74,6 +74,12 @@ ACCEPTED_VALUES: AcceptedValues = {
     ("fraud_monitoring", "fraud_flag"): ("NORMAL", "SUSPICIOUS", "HIGH_RISK"),
 }
 
+# The same lists for a team that does not want a flagged transaction to fail the run.
+WITH_RAISED_FLAGS: AcceptedValues = {
+    **ACCEPTED_VALUES,
+    ("fraud_monitoring", "fraud_flag"): ("NORMAL", "HIGH_VALUE", "HIGH_FREQUENCY"),
+}
+
 DUPLICATE_CURRENT = checks.unique(
     "dim_customers", "customer_id", name="duplicate_current", among="is_current"
 )

@@ -18,7 +18,7 @@ from tellerlake.functions.times import time_literal
 from tellerlake.functions.values import differing_fields, strict_cast, surrogate_key
 from tellerlake.operators.changes import drop_deletes
 from tellerlake.operators.frames import lookup, named
-from tellerlake.operators.incremental import select_increment
+from tellerlake.operators.incremental import high_water_mark, select_increment
 from tellerlake.operators.latest import latest_by_key, nulls_greatest
 from tellerlake.operators.scd2 import history_after
 from tellerlake.plans.warehouse.dimensions import backfilled_dimension, build_dimension, current
@@ -98,12 +98,30 @@ def build_fact(staged: DataFrame, accounts: DataFrame, load_time: datetime) -> D
     return _with_current_account(fact_rows(staged), accounts, load_time)
 
 
-def merge_fact(fact: Table, staged: DataFrame, accounts: DataFrame, run: Run) -> None:
-    """Upsert the newly ingested and the unseen transactions; the first run takes them all."""
-    previous = fact.read_if_written()
+def next_increment(
+    previous: DataFrame | None, staged: DataFrame, accounts: DataFrame, run: Run
+) -> DataFrame:
+    """The fact rows of the newly ingested and the unseen transactions; at first, of all."""
     if previous is not None:
         staged = select_increment(staged, previous, "transaction_id", "ingestion_timestamp")
-    fact.upsert(build_fact(staged, accounts, run.time), run.label)
+    return build_fact(staged, accounts, run.time)
+
+
+def merge_fact(fact: Table, staged: DataFrame, accounts: DataFrame, run: Run) -> None:
+    """Upsert the `next_increment` into the stored fact."""
+    fact.upsert(next_increment(fact.read_if_written(), staged, accounts, run), run.label)
+
+
+def with_change(increment: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Add ``change``: update, insert, or late_insert if only its unseen id lets a row in."""
+    if previous is None:
+        return increment.withColumn("change", F.lit("insert"))
+    is_late = F.col("ingestion_timestamp") <= high_water_mark(previous, "ingestion_timestamp")
+    change = F.when(F.col("known"), "update").when(is_late, "late_insert").otherwise("insert")
+    known = previous.selectExpr("transaction_id", "true AS known")
+    return increment.join(known, "transaction_id", "left").select(
+        *increment.columns, change.alias("change")
+    )
 
 
 def late_account_repairs(fact: DataFrame, accounts: DataFrame, load_time: datetime) -> DataFrame:
@@ -136,7 +154,6 @@ class ScheduledFact:
     def __init__(
         self, spark: SparkSession, data_dir: str, runs: Sequence[Run], output_dir: str | None
     ):
-        self.runs = runs
         self.table = Table(
             spark, output_path(spark, output_dir, "fact_transactions"), keys=["transaction_id"]
         )
@@ -154,11 +171,15 @@ class ScheduledFact:
         """The account dimension as ``run`` leaves it."""
         return build_dimension(history_after(self._account_versions, run.time), ACCOUNTS)
 
-    def merge_runs(self) -> DataFrame:
-        """Merge each run in turn, and return the stored fact after the last."""
-        for run in self.runs:
-            merge_fact(self.table, self.staged.where(run.sees()), self.accounts_after(run), run)
-        return self.table.read()
+    def increment(self, run: Run) -> DataFrame:
+        """The rows that ``run`` would upsert into the fact as it is stored now."""
+        seen = self.staged.where(run.sees())
+        return next_increment(self.table.read_if_written(), seen, self.accounts_after(run), run)
+
+    def merge(self, runs: Sequence[Run]) -> None:
+        """Upsert the increment of each run in turn."""
+        for run in runs:
+            self.table.upsert(self.increment(run), run.label)
 
 
 def rebuilt_fact(
@@ -186,7 +207,21 @@ def fact_incremental_merge(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the stored fact current by upserting only each run's increment."""
-    return ScheduledFact(spark, data_dir, runs, output_dir).merge_runs()
+    fact = ScheduledFact(spark, data_dir, runs, output_dir)
+    fact.merge(runs)
+    return fact.table.read()
+
+
+def fact_increment(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[Run] = DEFAULT_RUNS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Preview the last run's merge: the rows that it would insert or update, without doing so."""
+    fact = ScheduledFact(spark, data_dir, runs, output_dir)
+    fact.merge(runs[:-1])
+    return with_change(fact.increment(runs[-1]), fact.table.read_if_written())
 
 
 def fact_late_account_repair(
@@ -198,8 +233,9 @@ def fact_late_account_repair(
 ) -> DataFrame:
     """Complete the stored facts whose account came after them, writing only those rows."""
     fact = ScheduledFact(spark, data_dir, runs, output_dir)
+    fact.merge(runs)
     label = f"repair-{Run(now).label}"
-    repairs = late_account_repairs(fact.merge_runs(), fact.accounts_after(runs[-1]), now)
+    repairs = late_account_repairs(fact.table.read(), fact.accounts_after(runs[-1]), now)
     fact.table.upsert(repairs, label)
     repaired = fact.table.rows_of(label).selectExpr("transaction_id", "true AS repaired")
     return (
@@ -221,5 +257,6 @@ def fact_rebuild_drift(
 ) -> DataFrame:
     """List the transactions on which the merged fact differs from a full rebuild."""
     fact = ScheduledFact(spark, data_dir, runs, output_dir=None)
+    fact.merge(runs)
     rebuilt = build_fact(fact.staged, fact.accounts_after(runs[-1]), runs[-1].time)
-    return compare_facts(fact.merge_runs(), rebuilt)
+    return compare_facts(fact.table.read(), rebuilt)

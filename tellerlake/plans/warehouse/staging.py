@@ -74,6 +74,21 @@ def read_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return stage(read_bronze_to_parse(spark, data_dir, feed), feed)
 
 
+def _event_log(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    events = read_events(spark, data_dir, feed)
+    return events.select(*silver_columns(feed), "row_id", "committed_at")
+
+
+def cdc_flatten_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the whole customer feed as typed rows, superseded, deleting and broken ones included."""
+    return _event_log(spark, data_dir, CUSTOMERS)
+
+
+def cdc_flatten_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the whole account feed as typed rows, superseded, deleting and broken ones included."""
+    return _event_log(spark, data_dir, ACCOUNTS)
+
+
 def stg_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each customer's latest state."""
     return publish(read_silver(spark, data_dir, CUSTOMERS), "stg_customers", output_dir)

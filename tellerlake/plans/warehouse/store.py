@@ -14,12 +14,11 @@ from tellerlake.operators import checks
 from tellerlake.operators.frames import literal_table, named, union_all
 from tellerlake.plans.ingest.bronze import BronzeLoader
 from tellerlake.plans.quality.suite import warehouse_checks
-from tellerlake.plans.warehouse import facts
+from tellerlake.plans.warehouse import facts, silver_tables
 from tellerlake.plans.warehouse.backfill import backfilled_datasets
 from tellerlake.plans.warehouse.dimensions import build_dimension
 from tellerlake.plans.warehouse.marts import build_marts
 from tellerlake.plans.warehouse.snapshots import merge_state
-from tellerlake.plans.warehouse.staging import latest_state, stage
 from tellerlake.runs import Run
 from tellerlake.session import in_parallel
 from tellerlake.sources.landing_store import LandingStore
@@ -129,21 +128,17 @@ class Warehouse:
 
     def rebuild_silver(self, run: Run) -> None:
         """Replace the three silver tables from all that ``run`` sees of bronze."""
-        bronze = self.bronze.read_to_parse()
-        silver = {feed.silver: stage(bronze[feed].where(run.sees()), feed) for feed in FEEDS}
-        self._replace(silver, run)
+
+        def rebuild(feed: Feed) -> None:
+            silver_tables.rebuild(self.tables[feed.silver], self.bronze.tables[feed], feed, run)
+
+        in_parallel(self.spark, rebuild, FEEDS)
 
     def extend_silver(self, new_rows: Mapping[Feed, DataFrame], run: Run) -> None:
-        """Fold bronze rows that silver has not seen into it, without parsing the old ones again."""
+        """Take bronze rows that come from a stream into the three silver tables."""
 
         def extend(feed: Feed) -> None:
-            table, staged = self.tables[feed.silver], stage(new_rows[feed], feed)
-            if feed not in VERSIONED_FEEDS:
-                table.append(staged, run.label)
-            elif (previous := table.read_if_written()) is None:
-                table.replace(staged, run.label)
-            else:
-                table.replace(latest_state(previous.unionByName(staged), feed), run.label)
+            silver_tables.extend(self.tables[feed.silver], new_rows[feed], feed, run)
 
         in_parallel(self.spark, extend, FEEDS)
 
