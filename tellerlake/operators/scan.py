@@ -30,7 +30,7 @@ UNCUT_ROWS = 100_000
 
 # Slices vary in size, so each task gets several. The limit bounds both broadcasts.
 SLICES_PER_TASK = 8
-MAX_CUTS = 2**16 - 1
+MAX_SLICES = 2**15
 
 
 @dataclass(frozen=True)
@@ -123,41 +123,52 @@ def scan(
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
 
-    slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS // 2)
-    sliced = _with_slice(rows, keys, order, max(row_count // slices, 2), max_cuts=2 * slices - 1)
-    carried = _carried_into_slices(sliced, keys, order, measures)
+    slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+    max_cuts = 2 * slices - 1
+    cuts = checkpointed(_cut_points(rows, keys, order, max(row_count // slices, 2), max_cuts))
+    with_cuts = lookup(rows, F.broadcast(cuts), keys)
+
+    # This filter has to come first. One on the slice would be pushed through each step of the
+    # search, and would triple in size at every one.
+    of_cut_keys = _with_slice(with_cuts.where("_cuts IS NOT NULL"), order, max_cuts)
+    carried = _carried_into_slices(of_cut_keys, keys, order, measures)
+
     window = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    partial = sliced.withColumns({name: m.within_slice(window) for name, m in measures.items()})
+    partial = _with_slice(with_cuts, order, max_cuts).withColumns(
+        {name: m.within_slice(window) for name, m in measures.items()}
+    )
     merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
     joined = lookup(partial, F.broadcast(carried), [*keys, "_slice"])
     return joined.select(*rows.columns, *named(**merged))
 
 
-def _with_slice(
+def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int, max_cuts: int
 ) -> DataFrame:
-    """Add ``_slice``: how many of its key's cut points a row has reached, null for uncut keys."""
-    position = F.struct(*order)
+    """Per key that is cut, its sorted ``_cuts``: about one in ``slice_rows`` of its positions."""
     lot = F.xxhash64(*keys, *order)
-    cuts = checkpointed(
+    return (
         rows.where(F.pmod(lot, F.lit(slice_rows)) == 0)
         .select(*keys, *order)
-        .distinct()
         .orderBy(lot)
         .limit(max_cuts)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
-    reached = F.col("_slice")
-    sliced = lookup(rows, F.broadcast(cuts), keys).withColumn(
-        "_slice", F.when(F.col("_cuts").isNotNull(), 0)
-    )
-    # A binary search, unrolled so that it stays in generated code and never copies the array.
+
+
+def _with_slice(rows: DataFrame, order: Sequence[str], max_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_slice``, the number of them that the row has reached.
+
+    The binary search is unrolled, so that it stays in generated code and never copies the array.
+    """
+    position = f"struct({', '.join(order)})"
+    rows = rows.withColumn("_slice", F.lit(0))
     for bit in reversed(range(max_cuts.bit_length())):
-        further = reached + (1 << bit)
-        passed = F.get("_cuts", further - 1) <= position
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(reached))
-    return sliced.drop("_cuts")
+        further = f"_slice + {1 << bit}"
+        step = f"IF(get(_cuts, {further} - 1) <= {position}, {further}, _slice)"
+        rows = rows.withColumn("_slice", F.expr(step))
+    return rows.drop("_cuts")
 
 
 def _carried_into_slices(
@@ -168,8 +179,7 @@ def _carried_into_slices(
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = [m.from_other_slices(F.col(name), slices).alias(name) for name, m in measures.items()]
     return (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(*[m.slice_summary(position).alias(name) for name, m in measures.items()])
         .select(*keys, "_slice", F.struct(*carried).alias("_carried"))
     )

@@ -15,7 +15,7 @@ from tellerlake.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.operators.changes import change_events, is_delete, require_key
 from tellerlake.operators.frames import lookup, named, union_all
 from tellerlake.plans.warehouse.staging import latest_state
-from tellerlake.session import in_parallel, stored
+from tellerlake.session import in_parallel, shuffle_partitions, stored
 from tellerlake.sources.inputs import input_size, read_bronze, read_bronze_to_parse
 from tellerlake.sources.tables import publish
 
@@ -60,13 +60,12 @@ def compact(
     """
     row_count = bronze.count()
     files = max(1, math.ceil(size_bytes / target_file_bytes))
-    tasks = max(files, bronze.sparkSession.sparkContext.defaultParallelism)
     layout = ("ingestion_date", *MESSAGE_KEY)
     messages = first_deliveries(bronze)
     if files == 1:
-        arranged = messages.repartition(tasks, "ingestion_date")
+        arranged = messages.repartition(shuffle_partitions(bronze.sparkSession), "ingestion_date")
     else:
-        arranged = messages.repartitionByRange(tasks, *layout)
+        arranged = messages.repartitionByRange(files, *layout)
 
     def verify(written: DataFrame) -> None:
         (copies,) = written.selectExpr("coalesce(sum(copies), 0)").first()

@@ -38,11 +38,17 @@ def fraud_features(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def train_fraud_model(features: DataFrame, reviews: DataFrame, cutoff: datetime) -> PipelineModel:
-    """Fit on what was known at ``cutoff``: earlier verdicts on earlier transactions."""
+def known_examples(features: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+    """What was known at ``cutoff``: earlier transactions with ``is_fraud`` from earlier verdicts."""
     labels = verdicts(reviews.where(F.col("reviewed_at") < time_literal(cutoff)))
     past = features.where(F.col("transaction_date") < time_literal(cutoff))
-    return fit_chance(past.join(labels, "transaction_id"), FEATURES, "is_fraud", "fraud_score")
+    return past.join(labels, "transaction_id")
+
+
+def train_fraud_model(features: DataFrame, reviews: DataFrame, cutoff: datetime) -> PipelineModel:
+    """Fit a model on the `known_examples`."""
+    examples = known_examples(features, reviews, cutoff)
+    return fit_chance(examples, FEATURES, "is_fraud", "fraud_score")
 
 
 def score_fraud(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ MEASURES = ("accounts", "total_balance", "transactions", "total_amount")
 # K-means finds a local optimum, so it is started this often and the tightest result is kept.
 STARTS = 3
 
+# A measure with no more spread than this is the same for all customers.
+ROUNDING_NOISE = 1e-12
+
 
 def customer_profiles(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame
@@ -46,14 +49,15 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add ``segment``: a k-means cluster of the measures' standardised logarithms."""
     profiles = checkpointed(profiles)
     logs = [f"log1p(greatest({name}, 0))" for name in MEASURES]
-    moments = profiles.selectExpr(*[f"array(avg({log}), stddev_pop({log}))" for log in logs]).first()
-    if moments[0][0] is None:
-        return profiles.withColumn("segment", F.lit(0))
-
+    moments = profiles.selectExpr(*[f"array(avg({log}), stddev_pop({log}))" for log in logs])
     coordinates = [
-        F.expr(f"({log} - {mean!r}D) / {spread!r}D" if spread > 1e-12 else "0D")
-        for log, (mean, spread) in zip(logs, moments)
+        (F.expr(log) - mean) / spread
+        for log, (mean, spread) in zip(logs, moments.first())
+        if spread and spread > ROUNDING_NOISE
     ]
+    if not coordinates:
+        return profiles.withColumn("segment", F.lit(0))
+
     points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
 
     def fit(seed: int) -> KMeansModel:

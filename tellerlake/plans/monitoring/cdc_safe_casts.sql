@@ -29,5 +29,13 @@ SELECT
     count(*) FILTER (succeeded) AS converted_rows,
     count(*) FILTER (has_after AND text IS NULL) AS null_rows,
     count(text) FILTER (NOT succeeded) AS failed_rows
-FROM (SELECT *, event ->> ('$.after.' || field_name) AS text FROM converted)
+FROM (
+    SELECT 'customers', unnest(['customer_id', 'created_at', 'updated_at'])
+    UNION ALL
+    SELECT 'accounts', unnest(['account_id', 'customer_id', 'balance', 'created_at', 'updated_at'])
+    UNION ALL
+    SELECT 'transactions', unnest(['account_id', 'amount', 'related_account_id', 'transaction_date'])
+) AS typed_fields(table_name, field_name)
+LEFT JOIN (SELECT *, event ->> ('$.after.' || field_name) AS text FROM converted)
+    USING (table_name, field_name)
 GROUP BY ALL

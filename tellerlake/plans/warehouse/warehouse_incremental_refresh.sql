@@ -26,7 +26,15 @@ WITH contents(datasets, run, id, money) AS (
     FROM fraud_marts WHERE build = 'merged'
 )
 SELECT
-    run_time, dataset, count(*) AS row_count, count(DISTINCT id) AS id_count,
+    run_time, dataset, count(id) AS row_count, count(DISTINCT id) AS id_count,
     coalesce(sum(money), 0)::DECIMAL(28, 2) AS money_total
-FROM (SELECT unnest(datasets) AS dataset, * FROM contents) JOIN refresh_runs USING (run)
+FROM (
+    SELECT *, unnest([
+        'stg_customers', 'stg_accounts', 'stg_transactions', 'customers_snapshot',
+        'accounts_snapshot', 'dim_customers', 'dim_accounts', 'fact_transactions',
+        'account_summary', 'customer_summary', 'fraud_monitoring'
+    ]) AS dataset
+    FROM refresh_runs
+)
+LEFT JOIN (SELECT unnest(datasets) AS dataset, * FROM contents) USING (run, dataset)
 GROUP BY ALL

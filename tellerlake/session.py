@@ -18,6 +18,9 @@ Result = TypeVar("Result")
 # Settings that can only be chosen when a session starts. No result depends on them.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A task that chains several sorts would clear a page of up to 64 MiB for each of them.
+    "spark.buffer.pageSize": "4m",
     # Every run and micro-batch needs the same few hundred generated classes. Spark would keep
     # only a hundred, and would compile them anew for each streaming query.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -10,6 +10,7 @@ Nothing is ever deleted here; `Table.superseded_folders` tells a retention job w
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -163,6 +164,8 @@ class Table:
         rows_per_file: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label is made of letters, digits, - and _, unlike {label!r}")
         self.schema = self.schema or rows.schema
         if self.has(label):
             return

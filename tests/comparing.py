@@ -24,30 +24,47 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def records(data_dir: str, sql: str) -> list[dict]:
+    """`run_sql` as one dict per row."""
+    return run_sql(data_dir, sql).to_pylist()
+
+
+def _arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
+def tuples(table: pa.Table | DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or just their ``columns``, in rising order with nulls first."""
+    table = _arrow(table)
+    rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def bag(table: pa.Table | DataFrame) -> Counter:
     """The rows as a multiset of tuples. Doubles are compared to twelve significant digits."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return Counter(
-        tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)
-        for row in rows
-    )
+    rows = zip(*(column.to_pylist() for column in _arrow(table).columns))
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value: object) -> object:
+    if isinstance(value, dict):
+        return tuple(map(_comparable, value.values()))
+    return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both have the same column names, types and rows, in any order of rows."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _arrow(actual), _arrow(expected)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     found_rows, wanted_rows = bag(found), bag(wanted)
     surplus, missing = found_rows - wanted_rows, wanted_rows - found_rows
-    assert not surplus and not missing, (
-        f"{surplus.total()} surplus rows, such as {list(surplus)[:3]};"
-        f" {missing.total()} missing rows, such as {list(missing)[:3]}"
-    )
+    if surplus or missing:
+        raise AssertionError(
+            f"{surplus.total()} surplus rows, such as {list(surplus)[:3]};"
+            f" {missing.total()} missing rows, such as {list(missing)[:3]}"
+        )
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(actual: pa.Table | DataFrame, name: str, data_dir: str) -> None:
     """``actual`` is what the SQL definition ``name`` gives for the data folder."""
     assert_same(actual, run_sql(data_dir, definitions.sql(name)))
