@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.values import evaluated_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -25,11 +27,6 @@ def _is_intact(sealed_variant: str, text: str) -> Column:
     return F.expr(f"try_variant_get({sealed_variant}, '$[1]', 'bigint') <=> xxhash64({text})")
 
 
-def _evaluated_once(expression: Column) -> Column:
-    """Catalyst copies a projected expression into every filter on it, but never a generator."""
-    return F.explode(F.array(expression))
-
-
 def is_well_formed(text: str) -> Column:
     """Whether the column is one JSON value of any kind, without repeated member names."""
     return _is_intact(_sealed_variant(text), text)
@@ -61,7 +58,7 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
     is_one_value = F.expr(f"{name}.seal = xxhash64({text}) AND size({name}.values) = 1")
     # Spark rejects bad syntax and wrong shapes alike; only those few rows are parsed again.
     has_good_syntax = F.isnull(f"{name}.rejected") | is_well_formed(text)
-    return rows.withColumn(name, _evaluated_once(parsed)).withColumn(
+    return rows.withColumn(name, evaluated_once(parsed)).withColumn(
         name, F.when(is_one_value & has_good_syntax, F.expr(f"get({name}.values, 0)"))
     )
 
@@ -69,7 +66,7 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
 def with_json_member(rows: DataFrame, name: str, text: str, member: str) -> DataFrame:
     """Add one top-level member of the column ``text`` as the variant ``name``, in any shape."""
     value = F.try_variant_get(name, f"$[0].{member}", "variant")
-    return rows.withColumn(name, _evaluated_once(F.expr(_sealed_variant(text)))).withColumn(
+    return rows.withColumn(name, evaluated_once(F.expr(_sealed_variant(text)))).withColumn(
         name, F.when(_is_intact(name, text), value)
     )
 

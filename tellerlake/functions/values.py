@@ -13,6 +13,14 @@ TOTAL = "decimal(28,2)"
 NULL_KEY_PART = "_null_"
 
 
+def evaluated_once(expression: Column) -> Column:
+    """``expression`` as a column whose definition Catalyst cannot copy elsewhere.
+
+    It inlines a projection into the filters and join keys that use it, but never a generator.
+    """
+    return F.explode(F.array(expression))
+
+
 def decode_utf8(data: Column) -> Column:
     """Bytes as text, with U+FFFD for invalid ones. No bytes at all give null."""
     return F.when(F.length(data) > 0, F.make_valid_utf8(data.cast("string")))

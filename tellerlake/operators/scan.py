@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tellerlake.functions.values import or_zero
+from tellerlake.functions.values import evaluated_once, or_zero
 from tellerlake.operators.frames import lookup, named
 from tellerlake.session import checkpointed, shuffle_partitions
 
@@ -127,9 +127,6 @@ def scan(
     max_cuts = 2 * slices - 1
     cuts = checkpointed(_cut_points(rows, keys, order, max(row_count // slices, 2), max_cuts))
     with_cuts = lookup(rows, F.broadcast(cuts), keys)
-
-    # This filter has to come first. One on the slice would be pushed through each step of the
-    # search, and would triple in size at every one.
     of_cut_keys = _with_slice(with_cuts.where("_cuts IS NOT NULL"), order, max_cuts)
     carried = _carried_into_slices(of_cut_keys, keys, order, measures)
 
@@ -161,6 +158,7 @@ def _with_slice(rows: DataFrame, order: Sequence[str], max_cuts: int) -> DataFra
     """Replace ``_cuts`` by ``_slice``, the number of them that the row has reached.
 
     The binary search is unrolled, so that it stays in generated code and never copies the array.
+    Its result must not be inlined: the expression would triple in size with every step.
     """
     position = f"struct({', '.join(order)})"
     rows = rows.withColumn("_slice", F.lit(0))
@@ -168,7 +166,7 @@ def _with_slice(rows: DataFrame, order: Sequence[str], max_cuts: int) -> DataFra
         further = f"_slice + {1 << bit}"
         step = f"IF(get(_cuts, {further} - 1) <= {position}, {further}, _slice)"
         rows = rows.withColumn("_slice", F.expr(step))
-    return rows.drop("_cuts")
+    return rows.drop("_cuts").withColumn("_slice", evaluated_once(F.col("_slice")))
 
 
 def _carried_into_slices(

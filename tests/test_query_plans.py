@@ -1,6 +1,7 @@
 """The shapes of plans that decide whether they hold up on large, skewed data."""
 
 import re
+import time
 
 import pytest
 
@@ -55,11 +56,14 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of):
     assert "PushedFilters: [IsNotNull(transaction_status)" in plan_of(top_customers(spark, odd_dir))
 
 
-def test_a_sliced_scan_has_a_small_plan_on_a_large_cluster(spark, plan_of):
+def test_a_sliced_scan_is_planned_quickly_for_a_large_cluster(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "20000")
     rows = session.range(2 * UNCUT_ROWS).selectExpr("id % 2 AS key", "id")
-    plan = plan_of(scan(rows, ["key"], ["id"], previous=previous_row("id")))
+    scanned = scan(rows, ["key"], ["id"], previous=previous_row("id"))
+    started = time.monotonic()
+    plan = plan_of(scanned)
+    assert time.monotonic() - started < 30
     assert "_slice" in plan and len(plan) < 30_000
 
 
