@@ -55,7 +55,9 @@ def refresh(options: argparse.Namespace) -> int:
     """Load what has landed, then rebuild, merge and check the warehouse."""
     spark = _session(options)
     accepted = suite.WITH_RAISED_FLAGS if options.allow_fraud_flags else suite.ACCEPTED_VALUES
-    warehouse = Warehouse(spark, options.warehouse, options.data, suite.warehouse_checks(accepted))
+    warehouse = Warehouse(spark, options.warehouse, suite=suite.warehouse_checks(accepted))
+    if options.adopt:
+        warehouse.bronze.adopt(options.adopt)
     landing = LandingFolder(spark, options.landing) if options.landing else None
     now = as_utc(options.time) if options.time else utc_now()
     outcome = warehouse.refresh(Run(now), landing, archive=not options.no_archive)
@@ -140,14 +142,14 @@ def _parser() -> argparse.ArgumentParser:
     add = add_command(refresh).add_argument
     add("--warehouse", required=True, help="the warehouse folder")
     add("--landing", help="the landing folder to load from")
-    add("--data", help="a data folder whose bronze tables and load audit the warehouse continues")
+    add("--adopt", help="a data folder whose bronze tables and load audit are copied in first")
     add("--time", type=datetime.fromisoformat, help="the run's time; repeat it to resume a run")
     add("--no-archive", action="store_true", help="leave loaded files under raw/")
     add("--allow-fraud-flags", action="store_true", help="let flagged transactions pass the checks")
 
     add = add_command(run).add_argument
     add("job", choices=JOBS, metavar="job", help="one of those that the command 'jobs' lists")
-    add("--data", required=True, help="the data folder")
+    add("--data", required=True, help="a data folder, or a warehouse for its bronze tables")
     add("--tables", help="where a job that keeps tables keeps them")
     add("--warehouse", help="the warehouse that a quality listing examines")
     add("--save", help="a new folder for the result, as Parquet")

@@ -1,4 +1,4 @@
-"""Unions, keyed lookups and small literal tables."""
+"""Unions, keyed lookups, tallies and small literal tables."""
 
 from __future__ import annotations
 
@@ -37,6 +37,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
+def tally(key: str, groups: Sequence[str], **counted: DataFrame) -> DataFrame:
+    """Per value of ``key``, the number of rows in each frame. None of ``groups`` is left out."""
+    spark = next(iter(counted.values())).sparkSession
+    marks = [rows.selectExpr(key, f"true AS {name}") for name, rows in counted.items()]
+    counts = named(**{name: F.count(name) for name in counted})
+    return union_all([literal_table(spark, **{key: groups}), *marks]).groupBy(key).agg(*counts)
+
+
 def literal_table(spark: SparkSession, **columns: Sequence[object]) -> DataFrame:
     """A table of settings, such as the list of checks, given column by column."""
     return spark.createDataFrame(pa.table(columns))

@@ -15,7 +15,9 @@ from tellerlake.operators.frames import named
 from tellerlake.operators.scan import key_total, running_sum, scan
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *subtotals: Column) -> DataFrame:
+def ranked_values(
+    rows: DataFrame, keys: Sequence[str], value: str, *subtotals: Column
+) -> DataFrame:
     """One row per key and distinct ``value``, with its ``frequency`` and further ``subtotals``.
 
     Of the key's ``value_count`` non-null values, ``rank`` are at most this one.

@@ -41,7 +41,8 @@ def as_of_join(
     ``states`` has at most one row per key and time. A probe without a match gets nulls.
     """
     values = [name for name in states.columns if name not in (*keys, time)]
-    marks = states.dropna(subset=[*keys, time]).select(*keys, time, F.struct(*values).alias("_state"))
+    placed = states.dropna(subset=[*keys, time])
+    marks = placed.select(*keys, time, F.struct(*values).alias("_state"))
     matched = probe_timeline(probes, marks, keys, time, probe_id, _match=preceding(F.col("_state")))
     return matched.select(*probes.columns, "_match.*")
 

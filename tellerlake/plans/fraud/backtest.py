@@ -39,10 +39,11 @@ def backtest_thresholds(
         )
         .agg(*named(size="count(*)", decided="count(is_fraud)", frauds="count_if(is_fraud)"))
     )
+    hit = F.expr("amount_reached >= high_value OR count_reached >= high_frequency")
     return (
         tiers.withColumn("high_value", F.explode(F.lit(list(amounts))))
         .withColumn("high_frequency", F.explode(F.lit(list(counts))))
-        .withColumn("hit", F.expr("amount_reached >= high_value OR count_reached >= high_frequency"))
+        .withColumn("hit", hit)
         .groupBy("high_value", "high_frequency")
         .agg(
             *named(

@@ -78,7 +78,10 @@ def outflows_after_contact_change(
 ) -> DataFrame:
     """Large outflows at most ``within`` after their owner's email or phone changed."""
     large = transactions.where(DATED_OUTFLOW).where(F.col("amount") >= least_amount)
-    outflows = lookup(large, accounts.select("account_id", "customer_id"), ["account_id"], "inner")
+    owners = accounts.select("account_id", "customer_id")
+    outflows = lookup(large, owners, ["account_id"], "inner").select(
+        "transaction_id", "account_id", "customer_id", "amount", "transaction_date"
+    )
     # A change is counted from its own moment and discounted just after the period ends.
     marks = (
         trail.where("column_name IN ('email', 'phone') AND changed_at IS NOT NULL")
@@ -88,7 +91,7 @@ def outflows_after_contact_change(
         .agg(*named(step="sum(step)", changed_at="max(changed_at)"))
     )
     return probe_timeline(
-        outflows.select("transaction_id", "account_id", "customer_id", "amount", "transaction_date"),
+        outflows,
         marks,
         keys=["customer_id"],
         time="transaction_date",

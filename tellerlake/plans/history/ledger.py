@@ -85,12 +85,11 @@ def apply_postings(balances: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def settlements(events: DataFrame) -> DataFrame:
     """Each transaction's first pending event, and the first outcome that the log has after it."""
+    payment = ("transaction_id", "account_id", "amount")
     events = checkpointed(
         drop_deletes(events)
         .dropna(subset=["transaction_id", "source_lsn"])
-        .select(
-            "transaction_id", "account_id", "amount", "transaction_status", "committed_at", *LOG_POSITION
-        )
+        .select(*payment, "transaction_status", "committed_at", *LOG_POSITION)
     )
     pending = earliest_by_key(
         events.where("transaction_status = 'PENDING'"), ["transaction_id"], LOG_POSITION
@@ -105,7 +104,7 @@ def settlements(events: DataFrame) -> DataFrame:
         "transaction_id", "transaction_status AS outcome", "committed_at AS settled_at"
     )
     return (
-        pending.selectExpr("transaction_id", "account_id", "amount", "committed_at AS pending_since")
+        pending.selectExpr(*payment, "committed_at AS pending_since")
         .join(outcomes, "transaction_id", "left")
         .withColumn("wait_ms", whole_units(F.expr("settled_at - pending_since"), MILLISECOND))
     )
@@ -114,7 +113,8 @@ def settlements(events: DataFrame) -> DataFrame:
 def ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply signed postings to opening balances, and show how far the feed's balance is off."""
     balances = checkpointed(reported_balances(read_events(spark, data_dir, ACCOUNTS)))
-    return apply_postings(balances, standing_transactions(read_silver(spark, data_dir, TRANSACTIONS)))
+    transactions = standing_transactions(read_silver(spark, data_dir, TRANSACTIONS))
+    return apply_postings(balances, transactions)
 
 
 def pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all three feeds, and count the rows that equal the source extract or differ from it."""
+    """Replay all three feeds, and count the rows by how they compare with the source extract."""
     findings = union_all(
         _reconciled(spark, data_dir, feed).selectExpr(
             f"'{feed.name}' AS table_name", "finding", "differing_columns"

@@ -23,8 +23,8 @@ ATTRIBUTES = ("customer_id", "account_type", "account_status", "currency")
 
 def distinct_changes(events: DataFrame, feed: Feed) -> DataFrame:
     """One event per key and log position: of a change that was sent again, its first message."""
-    positioned = events.dropna(subset="source_lsn")
-    return earliest_by_key(positioned, [feed.key, "source_lsn"], ["kafka_partition", "kafka_offset"])
+    logged = events.dropna(subset="source_lsn")
+    return earliest_by_key(logged, [feed.key, "source_lsn"], ["kafka_partition", "kafka_offset"])
 
 
 def logged_changes(events: DataFrame) -> DataFrame:
@@ -138,9 +138,8 @@ def daily_balances(versions: DataFrame, first_day: date, last_day: date) -> Data
     window holds no more rows per account than the period has days.
     """
     start, end = F.lit(first_day), F.lit(last_day)
-    closing = F.struct(
-        "valid_from", "source_lsn", "valid_to", "balance", "customer_id", "account_status", "currency"
-    )
+    shown = ("balance", "customer_id", "account_status", "currency")
+    closing = F.struct("valid_from", "source_lsn", "valid_to", *shown)
     days = (
         versions.withColumn("day", F.greatest(F.to_date("valid_from"), start - 1))
         .where(F.col("day") <= end)

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from tellerlake.feeds import FEEDS, Feed
 from tellerlake.functions.json_text import is_well_formed
 from tellerlake.functions.times import parse_iso_time, seconds_between, time_literal
-from tellerlake.operators.frames import literal_table, named, union_all
+from tellerlake.operators.frames import named, tally, union_all
 from tellerlake.runs import DEFAULT_TIME, utc_now
 from tellerlake.session import in_parallel
-from tellerlake.sources import schemas
-from tellerlake.sources.inputs import input_path, read_input, spread_if_small
+from tellerlake.sources.inputs import read_bronze, read_input, spread_if_small, warehouse_table
 from tellerlake.sources.landing_store import LandingInventory, LandingStore
 from tellerlake.sources.tables import Table, output_path
 
@@ -124,15 +123,19 @@ class BronzeLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str, data_dir: str | None = None):
-        def table(layer: str, name: str, schema: str) -> Table:
-            seed = input_path(data_dir, name) if data_dir else None
-            return Table(spark, f"{folder}/{layer}/{name}", schema, seed=seed)
-
         self.spark = spark
-        self.tables = {f: table("bronze", f"bronze_{f.name}", schemas.BRONZE) for f in FEEDS}
-        self.audit = table("audit", "load_audit", schemas.LOAD_AUDIT)
+        self.tables = {
+            feed: warehouse_table(spark, folder, f"bronze_{feed.name}", data_dir) for feed in FEEDS
+        }
+        self.audit = warehouse_table(spark, folder, "load_audit", data_dir)
         self.plans = Table(spark, f"{folder}/audit/load_plan")
 
+    def adopt(self, data_dir: str) -> None:
+        """Copy the bronze tables and load audit of a data folder in. A repeat does nothing."""
+        for feed, table in self.tables.items():
+            table.append(read_bronze(self.spark, data_dir, feed), "adopted")
+        self.audit.append(read_input(self.spark, data_dir, "load_audit"), "adopted")
+
     def load(self, store: LandingStore, now: datetime, archive: bool = False) -> str:
         """Finish a load that stopped, then load every pending file. Returns this load's label."""
         plans = self.plans.writes()
@@ -230,22 +233,19 @@ def bronze_load_restart(
     folder = output_path(spark, output_dir, "warehouse")
     store = LandingInventory(spark, data_dir)
     abandoned = BronzeLoader(spark, folder, data_dir)
-    rows_before, audit_before = abandoned.read(), abandoned.audit.read()
+    rows_before = abandoned.read()
     abandoned.append_rows(store, abandoned.plan(store), now)
 
     loader = BronzeLoader(spark, folder, data_dir)
     loader.load(store, now)
     loader.load(store, now)
 
-    audit, succeeded = loader.audit.read(), "status = 'SUCCESS'"
-    tallies = [
-        literal_table(spark, table_name=[feed.bronze_table for feed in FEEDS]),
-        rows_before.selectExpr("table_name", "1 AS rows_before"),
-        loader.read().selectExpr("table_name", "1 AS rows_after"),
-        audit.where(succeeded).selectExpr("table_name", "1 AS files_loaded"),
-        audit_before.where(succeeded).selectExpr("table_name", "-1 AS files_loaded"),
-        pending_files(store.listing(), audit).selectExpr("table_name", "1 AS files_pending"),
-    ]
-    counts = ("rows_before", "rows_after", "files_loaded", "files_pending")
-    totals = named(**{name: f"coalesce(sum({name}), 0)" for name in counts})
-    return union_all(tallies).groupBy("table_name").agg(*totals)
+    new_audit = union_all(loader.audit.rows_of(write.label) for write in loader.audit.writes())
+    return tally(
+        "table_name",
+        [feed.bronze_table for feed in FEEDS],
+        rows_before=rows_before,
+        rows_after=loader.read(),
+        files_loaded=new_audit.where("status = 'SUCCESS'"),
+        files_pending=pending_files(store.listing(), loader.audit.read()),
+    )

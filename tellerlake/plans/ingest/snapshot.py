@@ -27,13 +27,9 @@ _READ_BACK = {
 
 def snapshot_messages(rows: DataFrame, feed: Feed) -> DataFrame:
     """One message per row of a source table: its topic, its key and an event with ``op`` r."""
+    source = f"struct('true' AS snapshot, '{SOURCE_SCHEMA}' AS schema, '{feed.name}' AS table)"
     envelope = F.struct(
-        *named(
-            before="CAST(NULL AS string)",
-            after=F.struct(*rows.columns),
-            source=f"struct('true' AS snapshot, '{SOURCE_SCHEMA}' AS schema, '{feed.name}' AS table)",
-            op="'r'",
-        )
+        *named(before="string(NULL)", after=F.struct(*rows.columns), source=source, op="'r'")
     )
     return rows.select(
         *named(
@@ -47,7 +43,7 @@ def snapshot_messages(rows: DataFrame, feed: Feed) -> DataFrame:
 def cdc_initial_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the three source tables as snapshot events, one table per topic, and read them back."""
+    """Publish the three source tables as snapshot events, topic by topic, and read them back."""
 
     def publish_topic(feed: Feed) -> DataFrame:
         messages = snapshot_messages(read_spread(spark, data_dir, f"src_{feed.name}"), feed)

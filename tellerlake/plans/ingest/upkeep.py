@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.operators.changes import change_events, is_delete, require_key
-from tellerlake.operators.frames import lookup, named, union_all
+from tellerlake.operators.frames import lookup, named, tally, union_all
+from tellerlake.plans.per_feed import stack_feeds
 from tellerlake.plans.warehouse.staging import latest_state
 from tellerlake.session import in_parallel, shuffle_partitions, stored
 from tellerlake.sources.inputs import input_size, read_bronze, read_bronze_to_parse
@@ -111,20 +112,19 @@ def bronze_compaction(
 
 def ids_to_purge(events: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
     """The ``row_id`` of each customer ever deleted, of their accounts and of their transactions."""
-    customers = events[CUSTOMERS].where(is_delete()).select("row_id").dropna().distinct()
-    accounts = lookup(
-        latest_state(require_key(events[ACCOUNTS], ACCOUNTS), ACCOUNTS),
-        customers.toDF("customer_id"),
-        ["customer_id"],
-        "left_semi",
-    ).select("row_id")
-    transactions = lookup(
-        require_key(events[TRANSACTIONS], TRANSACTIONS),
-        accounts.toDF("account_id"),
-        ["account_id"],
-        "left_semi",
-    ).select("row_id")
-    return {CUSTOMERS: customers, ACCOUNTS: accounts, TRANSACTIONS: transactions.distinct()}
+
+    def ids_of(rows: DataFrame) -> DataFrame:
+        return stored(rows.select("row_id").dropna().distinct())
+
+    def owned(rows: DataFrame, owner: str, owners: DataFrame) -> DataFrame:
+        return lookup(rows, owners.toDF(owner), [owner], "left_semi")
+
+    accounts = latest_state(require_key(events[ACCOUNTS], ACCOUNTS), ACCOUNTS)
+    transactions = require_key(events[TRANSACTIONS], TRANSACTIONS)
+    customer_ids = ids_of(events[CUSTOMERS].where(is_delete()))
+    account_ids = ids_of(owned(accounts, "customer_id", customer_ids))
+    transaction_ids = ids_of(owned(transactions, "account_id", account_ids))
+    return {CUSTOMERS: customer_ids, ACCOUNTS: account_ids, TRANSACTIONS: transaction_ids}
 
 
 def deleted_customer_purge(
@@ -144,25 +144,21 @@ def deleted_customer_purge(
     doomed = ids_to_purge(events)
 
     def purge(feed: Feed) -> DataFrame:
-        name, ids = f"bronze_{feed.name}", stored(doomed[feed])
+        name, ids = f"bronze_{feed.name}", doomed[feed]
 
         def verify(written: DataFrame) -> None:
-            remaining = change_events(written, feed).select("row_id")
-            if survivors := lookup(remaining, ids, ["row_id"], "left_semi").count():
-                raise VerificationError(f"{survivors} purged rows remain in {name}")
+            remaining = change_events(written, feed).select("row_id").distinct()
+            if survivors := remaining.join(ids, "row_id").count():
+                raise VerificationError(f"{survivors} purged ids remain in {name}")
 
         others = lookup(events[feed], ids, ["row_id"], "left_anti")
-        kept = publish(others.drop("row_id", *_PURGE_FIELDS[feed]), name, output_dir, verify=verify)
-        purged_ids, all_rows, kept_rows = (
-            rows.selectExpr("count(*)").scalar() for rows in (ids, events[feed], kept)
-        )
-        return spark.range(1).select(
-            *named(
-                table_name=F.lit(feed.name),
-                purged_ids=purged_ids,
-                removed_rows=all_rows - kept_rows,
-                kept_rows=kept_rows,
-            )
-        )
-
-    return union_all(in_parallel(spark, purge, FEEDS))
+        return publish(others.drop("row_id", *_PURGE_FIELDS[feed]), name, output_dir, verify=verify)
+
+    kept = dict(zip(FEEDS, in_parallel(spark, purge, FEEDS)))
+    return tally(
+        "table_name",
+        [feed.name for feed in FEEDS],
+        purged_ids=stack_feeds(doomed),
+        all_rows=stack_feeds(events),
+        kept_rows=stack_feeds(kept),
+    ).selectExpr("table_name", "purged_ids", "all_rows - kept_rows AS removed_rows", "kept_rows")

@@ -40,7 +40,7 @@ def with_departures(transactions: DataFrame) -> DataFrame:
         *named(
             mean="nvl(avg(log_amount), 0)",
             variance="greatest(var_pop(log_amount), 1e-6)",
-            # The length of an evenly filled period with this spread; one stray date barely moves it.
+            # The length of an evenly filled period with this spread; a stray date barely moves it.
             days=f"greatest(sqrt(12 * var_pop(slot)) / {SLOTS_PER_DAY}, 1)",
             by_hour=histogram("hour_of_day", 24),
         )

@@ -20,7 +20,9 @@ FOREST = {
 }
 
 
-def fit_chance(examples: DataFrame, features: Sequence[str], label: str, output: str) -> PipelineModel:
+def fit_chance(
+    examples: DataFrame, features: Sequence[str], label: str, output: str
+) -> PipelineModel:
     """A model that adds ``output``: the chance that the boolean column ``label`` is true.
 
     It is a random forest on labels of 0 and 1, so every prediction lies between the two. Unless

@@ -39,7 +39,7 @@ def fraud_features(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def known_examples(features: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    """What was known at ``cutoff``: earlier transactions with ``is_fraud`` from earlier verdicts."""
+    """What was known at ``cutoff``: earlier transactions, labelled by earlier verdicts."""
     labels = verdicts(reviews.where(F.col("reviewed_at") < time_literal(cutoff)))
     past = features.where(F.col("transaction_date") < time_literal(cutoff))
     return past.join(labels, "transaction_id")
@@ -62,7 +62,7 @@ def fraud_classifier(
     cutoff: datetime = datetime(2025, 4, 1),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train on verdicts from before ``cutoff``, save the model, and score all later transactions."""
+    """Train on the verdicts before a cutoff, save the model, and score all later transactions."""
     accounts = read_input(spark, data_dir, "src_accounts")
     transactions = read_input(spark, data_dir, "src_transactions")
     features = checkpointed(fraud_features(accounts, transactions))

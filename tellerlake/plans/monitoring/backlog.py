@@ -9,7 +9,7 @@ from tellerlake.feeds import ARCHIVE_PREFIX, FEEDS, RAW_PREFIX
 from tellerlake.operators.frames import named, union_all
 from tellerlake.plans.ingest.bronze import discover_files, load_attempts
 from tellerlake.plans.monitoring.delivery import OFFSET_BIT, OFFSET_WORD, PARTITION
-from tellerlake.plans.monitoring.per_feed import all_bronze_rows
+from tellerlake.plans.per_feed import all_bronze_rows
 from tellerlake.sources.inputs import read_input
 
 _HOUR_FOLDER = r"/(year=\d{4}/month=\d\d/day=\d\d/hour=\d\d)/"

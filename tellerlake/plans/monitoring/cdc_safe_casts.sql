@@ -34,7 +34,8 @@ FROM (
     UNION ALL
     SELECT 'accounts', unnest(['account_id', 'customer_id', 'balance', 'created_at', 'updated_at'])
     UNION ALL
-    SELECT 'transactions', unnest(['account_id', 'amount', 'related_account_id', 'transaction_date'])
+    SELECT
+        'transactions', unnest(['account_id', 'amount', 'related_account_id', 'transaction_date'])
 ) AS typed_fields(table_name, field_name)
 LEFT JOIN (SELECT *, event ->> ('$.after.' || field_name) AS text FROM converted)
     USING (table_name, field_name)

@@ -11,7 +11,7 @@ from tellerlake.feeds import Feed
 from tellerlake.operators.changes import change_events
 from tellerlake.operators.frames import lookup, named, union_all
 from tellerlake.operators.scan import earlier_max, preceding, scan
-from tellerlake.plans.monitoring.per_feed import all_bronze_rows, for_each_feed
+from tellerlake.plans.per_feed import all_bronze_rows, for_each_feed
 from tellerlake.sources.inputs import read_input
 
 PARTITION = ["kafka_topic", "kafka_partition"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.times import seconds_between
 from tellerlake.operators.frames import named
 from tellerlake.operators.percentiles import percentile, ranked_values
-from tellerlake.plans.monitoring.per_feed import all_bronze_rows
+from tellerlake.plans.per_feed import all_bronze_rows
 from tellerlake.sources.inputs import read_input
 
 # The longest that a change should take: the flush interval plus the refresh interval.

@@ -15,7 +15,7 @@ from tellerlake.operators.changes import (
     with_envelope,
 )
 from tellerlake.operators.frames import named
-from tellerlake.plans.monitoring.per_feed import for_each_feed
+from tellerlake.plans.per_feed import for_each_feed
 from tellerlake.sources.tables import publish
 
 

@@ -55,7 +55,7 @@ SOURCE_CONSTRAINTS = {
 
 
 def broken_constraints(replicas: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
-    """One row per row of a feed's replica, column and broken rule. Null breaks only ``required``."""
+    """One finding per replicated row, column and broken rule. Null breaks only ``required``."""
     rows, constraints = replicas[feed], SOURCE_CONSTRAINTS[feed]
     identity = (f"'{constraints.dataset}' AS dataset", f"CAST({feed.key} AS string) AS row_id")
 
@@ -64,7 +64,10 @@ def broken_constraints(replicas: Mapping[Feed, DataFrame], feed: Feed) -> DataFr
 
     row_rules = [
         *[(name, "required", f"{name} IS NULL") for name in constraints.required],
-        *[(name, "too_long", f"length({name}) > {n}") for name, n in constraints.max_lengths.items()],
+        *[
+            (name, "too_long", f"length({name}) > {limit}")
+            for name, limit in constraints.max_lengths.items()
+        ],
         *[(name, "sign", condition) for name, condition in constraints.wrong_signs.items()],
     ]
     verdicts = ", ".join(

@@ -28,6 +28,7 @@ def monthly_volume(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 def rank_customers(customers: DataFrame, volume: DataFrame, places: int) -> DataFrame:
     """The first ``places`` customers by `monthly_volume` in each month and currency."""
     league = ("activity_month", "currency")
+    customer = ("customer_id", "first_name", "last_name")
     by_amount = Window.partitionBy(*league).orderBy(F.desc("total_amount"), "customer_id")
     return (
         volume.groupBy(*league, "customer_id")
@@ -35,9 +36,7 @@ def rank_customers(customers: DataFrame, volume: DataFrame, places: int) -> Data
         .withColumn("place", F.row_number().over(by_amount))
         .where(F.col("place") <= places)
         .join(customers, "customer_id", "left")
-        .select(
-            *league, "place", "customer_id", "first_name", "last_name", "transactions", "total_amount"
-        )
+        .select(*league, "place", *customer, "transactions", "total_amount")
     )
 
 

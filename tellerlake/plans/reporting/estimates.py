@@ -64,7 +64,7 @@ def amount_quantiles(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 def approx_active_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one sketch per day, and estimate daily, weekly and monthly active accounts from them."""
+    """Estimate daily, weekly and monthly active accounts from one stored sketch per day."""
     sketches = daily_account_sketches(read_input(spark, data_dir, "src_transactions"))
     return active_accounts(publish(sketches, "daily_account_sketches", output_dir))
 

@@ -101,7 +101,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` on the executors for one block, with their size known, and leave nothing behind.
+    """Hold ``rows`` on the executors for one block, so that Spark knows their size.
 
     The lineage stays, so Spark computes again what a lost executor held.
     """

@@ -1,13 +1,15 @@
-"""Reading the tables of a data folder."""
+"""Reading the tables of a data folder.
+
+A warehouse's folder serves as one too, for the bronze tables and the load audit that it holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.feeds import FEEDS, Feed
-from tellerlake.session import SKEW_SETTINGS, use_defaults
-from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.schemas import INPUT_TABLES
+from tellerlake.sources.tables import Table
 
 # With less Parquet than this for each core, a table has too few row groups to occupy them all.
 BYTES_TO_OCCUPY_A_CORE = 16 * 2**20
@@ -19,15 +21,28 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def warehouse_table(spark: SparkSession, folder: str, table: str, data_dir: str | None) -> Table:
+    """A bronze table or the load audit of a warehouse, continuing that of ``data_dir`` if given."""
+    layer = "audit" if table == "load_audit" else "bronze"
+    seed = input_path(data_dir, table) if data_dir else None
+    return Table(spark, f"{folder}/{layer}/{table}", INPUT_TABLES[table], seed=seed)
+
+
+def input_table(spark: SparkSession, data_dir: str, table: str) -> Table:
+    """A table of a data folder. Its ``seed`` is its plain Parquet path, unless it has none."""
+    loaded = warehouse_table(spark, data_dir, table, data_dir=None)
+    return loaded if loaded.writes() else warehouse_table(spark, data_dir, table, data_dir)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema, and ready the session for its hot keys."""
-    use_defaults(spark, SKEW_SETTINGS)
-    return spark.read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+    """Read a table with its declared schema."""
+    # Compacted bronze has one folder per date, which Spark adds as a column.
+    return input_table(spark, data_dir, table).read().drop("ingestion_date")
 
 
 def input_size(spark: SparkSession, data_dir: str, table: str) -> int:
     """The stored size of a table in bytes."""
-    return Folder(spark, input_path(data_dir, table)).size_bytes()
+    return input_table(spark, data_dir, table).size_bytes()
 
 
 def spread_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:

@@ -108,7 +108,8 @@ class LandingFolder:
             self.spark, object_key=tables, size_bytes=pa.nulls(len(tables), pa.int64())
         )
         days = self._descend(tops, FOLDER_LEVELS_PER_DAY, recursive=False)
-        files = self._descend(self._spread(days), 1, recursive=True).dropna(subset="size_bytes")
+        dealt_out = days.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+        files = self._descend(dealt_out, 1, recursive=True).dropna(subset="size_bytes")
         # Files keep arriving, and every step of a load has to see the same ones.
         return stored(files)
 
@@ -139,12 +140,13 @@ class LandingFolder:
                 stayed = [not move(key) for key in batch["object_key"].to_pylist()]
                 yield batch.filter(pa.array(stayed, pa.bool_()))
 
-        keys = self._spread(files.select("object_key"))
-        if left_behind := keys.mapInArrow(move_all, "object_key string").count():
+        if left_behind := self._spread(files).mapInArrow(move_all, "object_key string").count():
             raise OSError(f"{left_behind} files could not be moved to {root}{ARCHIVE_PREFIX}")
 
-    def _spread(self, entries: DataFrame) -> DataFrame:
-        return entries.repartition(shuffle_partitions(self.spark), "object_key")
+    def _spread(self, files: DataFrame) -> DataFrame:
+        """Deal the keys out to tasks. Spark would go by their size, and give them all to one."""
+        tasks = max(1, min(files.count(), shuffle_partitions(self.spark)))
+        return files.select("object_key").repartition(tasks, "object_key")
 
     def _descend(self, entries: DataFrame, levels: int, recursive: bool) -> DataFrame:
         """Replace each folder, which is an entry without a size, by its contents."""
@@ -193,4 +195,4 @@ class LandingFolder:
                 for key in batch["object_key"].to_pylist():
                     yield from read_file(key).to_batches(max_chunksize=10_000)
 
-        return self._spread(files.select("object_key")).mapInArrow(read_all, schema)
+        return self._spread(files).mapInArrow(read_all, schema)

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tellerlake.sources.inputs import BYTES_WORTH_A_TASK, input_path, input_size, read_input
+from tellerlake.sources.inputs import BYTES_WORTH_A_TASK, input_table, read_input
 from tellerlake.sources.tables import Table
 
 DEFAULT_BATCHES = 3
@@ -28,14 +28,14 @@ def replay(
 ) -> DataFrame:
     """Stream all rows of a table, unchanged, in about ``batches`` micro-batches.
 
-    A file is the least that a batch can take. A table of many files is read where it lies. One
-    with too few is copied into enough of them under ``job_folder``, once, so a job can resume.
+    A file is the least that a batch can take. One folder of many files is read where it lies. Any
+    other table is copied into enough files under ``job_folder``, once, so that a job can resume.
     """
-    rows = read_input(spark, data_dir, table)
-    folder, files = input_path(data_dir, table), len(rows.inputFiles())
+    source, rows = input_table(spark, data_dir, table), read_input(spark, data_dir, table)
+    folder, files = source.seed, len(rows.inputFiles())
     copy = Table(spark, f"{job_folder}/replayed_{table}")
-    if files <= batches or copy.has("copy"):
-        worthwhile = input_size(spark, data_dir, table) // (batches * BYTES_WORTH_A_TASK)
+    if folder is None or files <= batches or copy.has("copy"):
+        worthwhile = source.size_bytes() // (batches * BYTES_WORTH_A_TASK)
         files = batches * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
         copy.replace(rows.repartition(files), "copy")
         folder = copy.path_of("copy")

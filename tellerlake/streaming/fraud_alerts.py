@@ -42,9 +42,9 @@ class FraudAlerts(StreamJob):
 
     def _affected(self, changes: DataFrame) -> DataFrame:
         """The standing transactions of the touched hours, and the changed ones that are in none."""
+        place = "account_id, transaction_date"
         entered_and_left = changes.selectExpr(
-            """stack(2, account_id, transaction_date, replaced.account_id, replaced.transaction_date)
-               AS (account_id, transaction_date)"""
+            f"stack(2, {place}, replaced.account_id, replaced.transaction_date) AS ({place})"
         )
         touched = with_hour(entered_and_left.dropna()).select(*ACCOUNT_HOUR).distinct()
         in_touched_hours = self.standing.read(

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.feeds import FEEDS, Feed
+from tellerlake.feeds import FEEDS
 from tellerlake.functions.times import time_literal
-from tellerlake.operators.frames import union_all
+from tellerlake.plans.per_feed import stack_feeds
 from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.runs import DEFAULT_RUNS, Clock, Run, first_seen_at, utc_now
 from tellerlake.session import work_folder
@@ -18,18 +18,14 @@ from tellerlake.sources.replay import read_file_stream
 from tellerlake.sources.schemas import BRONZE
 from tellerlake.streaming.job import StreamJob
 
-TAGGED_BRONZE = f"{BRONZE}, feed string"
-
-
-def tag_feeds(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The three bronze tables or streams as one, told apart by ``feed``."""
-    return union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in bronze.items())
+STACKED_BRONZE = f"table_name string, {BRONZE}"
 
 
 class WarehouseStream(StreamJob):
-    """Makes each batch of a `tag_feeds` stream one run of the warehouse under ``folder``.
+    """Makes each batch one run of the warehouse under ``folder``.
 
-    Unlike a scheduled run it parses only the new rows. Given the same batches, the two agree.
+    It takes the three bronze streams as one, from `stack_feeds`. Given the same batches, it leaves
+    the same warehouse as scheduled runs do.
     """
 
     def __init__(self, spark: SparkSession, folder: str, clock: Clock = utc_now):
@@ -39,7 +35,7 @@ class WarehouseStream(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         run = Run(self.clock(), name=label)
-        new_rows = {feed: batch.where(F.col("feed") == feed.name) for feed in FEEDS}
+        new_rows = {feed: batch.where(F.col("table_name") == feed.name) for feed in FEEDS}
         self.warehouse.extend_silver(new_rows, run)
         self.warehouse.publish_from_silver(run)
 
@@ -52,12 +48,12 @@ def stream_warehouse_refresh(
     The job stops after each batch and resumes from its checkpoint when the next has arrived.
     """
     inbox = work_folder(spark, "inbox")
-    bronze = tag_feeds(read_all_bronze(spark, data_dir))
+    bronze = stack_feeds(read_all_bronze(spark, data_dir))
     run_times = iter(run.time for run in runs)
     job = WarehouseStream(spark, work_folder(spark, "warehouse"), lambda: next(run_times))
     for run in runs:
         # Spark writes one file even for no rows, so an empty batch still brings its run.
         arrived = bronze.where(first_seen_at(runs) == time_literal(run.time))
         arrived.write.parquet(inbox, mode="append")
-        job.drain(read_file_stream(spark, inbox, TAGGED_BRONZE))
+        job.drain(read_file_stream(spark, inbox, STACKED_BRONZE))
     return job.warehouse.read("customer_summary")

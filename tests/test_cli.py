@@ -28,7 +28,7 @@ def tellerlake(*arguments):
     return cli.main([str(argument) for argument in arguments])
 
 
-def test_snapshot_land_and_refresh(spark, tmp_path, monkeypatch, capsys):
+def test_snapshot_land_refresh_compact_and_adopt(spark, tmp_path, monkeypatch, capsys):
     topics, landing, warehouse = (tmp_path / name for name in ("topics", "landing", "warehouse"))
 
     def read_database(spark, url, feed, connections, properties):
@@ -44,12 +44,18 @@ def test_snapshot_land_and_refresh(spark, tmp_path, monkeypatch, capsys):
     assert tellerlake("snapshot", "--jdbc-url", "jdbc:none", "--brokers", "broker.invalid") == 0
     assert tellerlake("land", "--messages", topics, "--landing", landing) == 0
 
-    refresh = ("refresh", "--warehouse", warehouse)
-    assert tellerlake(*refresh, "--landing", landing) == cli.CHECKS_FAILED
+    status = tellerlake("refresh", "--warehouse", warehouse, "--landing", landing)
+    assert status == cli.CHECKS_FAILED
     assert capsys.readouterr().out == "failed: accepted_values(fraud_monitoring.fraud_flag)\n"
-    assert tellerlake(*refresh, "--allow-fraud-flags") == 0
 
-    mart = Warehouse(spark, str(warehouse)).read("customer_summary")
+    in_place = ("--data", warehouse, "--tables", warehouse / "bronze")
+    assert tellerlake("run", "bronze_compaction", *in_place) == 0
+    assert list(warehouse.glob("bronze/bronze_accounts/*.replace.*/ingestion_date=*"))
+    successor = tmp_path / "successor"
+    adoption = ("--warehouse", successor, "--adopt", warehouse)
+    assert tellerlake("refresh", *adoption, "--allow-fraud-flags") == 0
+
+    mart = Warehouse(spark, str(successor)).read("customer_summary")
     assert tuples(mart, "first_name", "lifetime_transaction_amount") == [("Ana", 10_010)]
     assert not list(landing.glob("raw/**/*.parquet"))
 

@@ -89,7 +89,7 @@ def test_a_transfer_counts_for_its_sender_but_posts_to_both_sides(spark):
 
 def test_fraud_flags_at_their_thresholds(spark):
     def burst(name, account_id, minutes, amount="1"):
-        times = [None if minute is None else day(0) + timedelta(minutes=minute) for minute in minutes]
+        times = [None if n is None else day(0) + timedelta(minutes=n) for n in minutes]
         fields = {"account_id": account_id, "amount": Decimal(amount)}
         return [transaction(name, transaction_date=time, **fields) for time in times]
 

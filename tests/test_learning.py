@@ -63,7 +63,9 @@ def test_later_transactions_do_not_move_the_forecast(odd):
 
 
 def test_an_odd_amount_hour_or_pace_each_raise_the_anomaly_score(spark):
-    usual = [transaction("usual", transaction_date=day(n + 0.5), amount=9 + n % 3) for n in range(90)]
+    usual = [
+        transaction("usual", transaction_date=day(n + 0.5), amount=9 + n % 3) for n in range(90)
+    ]
     rows = [
         *usual,
         transaction("amount", transaction_date=day(91.5), amount=5_000),

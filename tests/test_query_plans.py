@@ -77,7 +77,8 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, plan_of):
     }
     for name, value in (SKEW_SETTINGS | scaled_down).items():
         session.conf.set(name, value)
-    rows = session.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    numbers = session.range(0, 90_000, 1, 8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.toArrow()) == 90_000
     assert "skew=true" in plan_of(joined)

@@ -89,7 +89,7 @@ def test_percentiles_are_exact(session):
 
 
 def test_as_of_join_takes_the_latest_state_up_to_the_moment(session):
-    states = [(1, day(1), "first"), (1, day(3), None), (1, None, "undated"), (None, day(0), "stray")]
+    states = [(1, day(1), "first"), (1, day(3), None), (1, None, "undated"), (None, day(0), "odd")]
     probes = [(0, 1, day(0)), (1, 1, day(1)), (2, 1, day(2)), (3, 1, day(4))]
     unmatched = [(4, 1, None), (5, 2, day(9)), (6, None, day(9))]
     joined = as_of_join(

@@ -125,7 +125,7 @@ def test_flows_are_taken_back_once_despite_a_stop_between_the_two_tables(feed, a
 
 
 def test_a_posting_is_matched_whichever_side_comes_first(feed):
-    schema = "transaction_id string, source_lsn bigint, account_id bigint, committed_at timestamp_ntz"
+    schema = "transaction_id string, source_lsn int, account_id int, committed_at timestamp_ntz"
 
     def event(transaction_id, lsn, seconds):
         return transaction_id, lsn, 1, day(0) + timedelta(seconds=seconds)

@@ -25,7 +25,7 @@ class Crash(Exception):
 
 @pytest.fixture(scope="module")
 def folder(spark, odd_dir, tmp_path_factory):
-    """A warehouse whose second run crashed in four stages, each time with a table all but written."""
+    """A warehouse whose second run crashed in four stages, each with a table all but written."""
     path = str(tmp_path_factory.mktemp("warehouse"))
     Warehouse(spark, path, odd_dir).refresh(FIRST)
     doomed = ["stg_accounts", "accounts_snapshot", "fact_transactions", "fraud_monitoring"]
