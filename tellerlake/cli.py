@@ -5,14 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.catalog import AREAS, JOBS
-from tellerlake.feeds import FEEDS
+from tellerlake.feeds import ACCOUNTS, FEEDS, TRANSACTIONS
 from tellerlake.functions.times import as_utc
+from tellerlake.plans.ingest.landing import as_if_loaded
 from tellerlake.plans.ingest.snapshot import snapshot_messages
 from tellerlake.plans.quality import suite
 from tellerlake.plans.warehouse.store import Warehouse
@@ -23,10 +24,20 @@ from tellerlake.sources.database import read_source_table
 from tellerlake.sources.landing_store import LandingFolder
 from tellerlake.sources.replay import read_file_stream
 from tellerlake.sources.schemas import BROKER_MESSAGE
+from tellerlake.streaming.account_state import AccountState
+from tellerlake.streaming.fraud_alerts import FraudAlerts
 from tellerlake.streaming.landing import LandingConsumer
+from tellerlake.streaming.net_flows import NetFlows
 
 SUCCEEDED, CHECKS_FAILED = 0, 3
 
+# The live tables that follow a single topic, and the feed of that topic.
+LIVE_TABLES = {
+    "accounts": (AccountState, ACCOUNTS),
+    "alerts": (FraudAlerts, TRANSACTIONS),
+    "flows": (NetFlows, TRANSACTIONS),
+}
+
 
 def snapshot(options: argparse.Namespace) -> int:
     """Publish every row of the source database to the change topics."""
@@ -42,12 +53,8 @@ def snapshot(options: argparse.Namespace) -> int:
 def land(options: argparse.Namespace) -> int:
     """Consume the change topics into hourly landing files."""
     spark = _session(options)
-    if options.brokers:
-        limits = (options.min_batch_rows, options.max_batch_rows)
-        messages = broker.read_topics(spark, broker.consumer_options(options.brokers, *limits))
-    else:
-        messages = read_file_stream(spark, options.messages, BROKER_MESSAGE)
-    LandingConsumer(spark, options.landing).start(messages, options.every).awaitTermination()
+    consumer = LandingConsumer(spark, options.landing)
+    consumer.start(_messages(spark, options), options.every).awaitTermination()
     return SUCCEEDED
 
 
@@ -60,12 +67,28 @@ def refresh(options: argparse.Namespace) -> int:
         warehouse.bronze.adopt(options.adopt)
     landing = LandingFolder(spark, options.landing) if options.landing else None
     now = as_utc(options.time) if options.time else utc_now()
-    outcome = warehouse.refresh(Run(now), landing, archive=not options.no_archive)
+    outcome = warehouse.refresh(Run(now), landing, options.archive)
     for check in outcome.failed_checks:
         print(f"failed: {check}")
     return SUCCEEDED if outcome.passed else CHECKS_FAILED
 
 
+def watch(options: argparse.Namespace) -> int:
+    """Keep a live table current straight from the change topics."""
+    spark = _session(options)
+    job, feed = LIVE_TABLES[options.table]
+    events = as_if_loaded(_messages(spark, options), feed)
+    job(spark, options.folder).start(events, options.every).awaitTermination()
+    return SUCCEEDED
+
+
+def sql(options: argparse.Namespace) -> int:
+    """Query the tables of a warehouse with Spark SQL."""
+    spark = _session(options)
+    Warehouse(spark, options.warehouse).create_views()
+    return _deliver(spark.sql(options.query), options)
+
+
 def run(options: argparse.Namespace) -> int:
     """Run one job on a data folder, and show or save its result."""
     job = JOBS[options.job]
@@ -73,12 +96,7 @@ def run(options: argparse.Namespace) -> int:
     given = {name: folder for name, folder in folders.items() if folder}
     if unused := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} has no {' or '.join(sorted(unused))}")
-    result = job(_session(options), options.data, **given)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=40)
-    return SUCCEEDED
+    return _deliver(job(_session(options), options.data, **given), options)
 
 
 def jobs(options: argparse.Namespace) -> int:
@@ -102,6 +120,21 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, dict(options.conf))
 
 
+def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.messages:
+        return read_file_stream(spark, options.messages, BROKER_MESSAGE, options.max_batch_files)
+    limits = (options.min_batch_rows, options.max_batch_rows)
+    return broker.read_topics(spark, broker.consumer_options(options.brokers, *limits))
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.show, truncate=40)
+    return SUCCEEDED
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -111,6 +144,26 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _stream_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka bootstrap servers")
+    source.add_argument("--messages", help="a folder of stored broker messages to read instead")
+    add = parser.add_argument
+    add("--every", type=_seconds, help="seconds between batches; without it, drain and stop")
+    add("--min-batch-rows", type=int, help="wait up to two minutes for this many from Kafka")
+    add("--max-batch-rows", type=int, help="take at most this many from Kafka per batch")
+    add("--max-batch-files", type=int, help="take at most this many stored files per batch")
+    return parser
+
+
+def _result_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--save", help="a new folder for the result, as Parquet")
+    parser.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser("tellerlake", description=__doc__)
@@ -118,42 +171,41 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", help="a Spark setting; may be repeated", **settings)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(command) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__, help=command.__doc__)
+    def add_command(command: Callable, *shared: argparse.ArgumentParser) -> Callable:
+        added = commands.add_parser(command.__name__, help=command.__doc__, parents=shared)
         added.set_defaults(command=command)
-        return added
+        return added.add_argument
 
-    add = add_command(snapshot).add_argument
+    add = add_command(snapshot)
     add("--jdbc-url", required=True, help="the source database")
     add("--jdbc-option", help="a connection property; may be repeated", **settings)
     add("--connections", type=int, default=8, help="key ranges to read side by side")
     add("--brokers", required=True, help="Kafka bootstrap servers")
 
-    landing = add_command(land)
-    source = landing.add_mutually_exclusive_group(required=True)
-    source.add_argument("--brokers", help="Kafka bootstrap servers")
-    source.add_argument("--messages", help="a folder of stored broker messages to read instead")
-    add = landing.add_argument
+    add = add_command(land, _stream_options())
     add("--landing", required=True, help="the landing folder")
-    add("--every", type=_seconds, help="seconds between batches; without it, drain and stop")
-    add("--min-batch-rows", type=int, help="wait up to two minutes for this many messages")
-    add("--max-batch-rows", type=int, help="leave further messages to the next batch")
 
-    add = add_command(refresh).add_argument
+    add = add_command(refresh)
     add("--warehouse", required=True, help="the warehouse folder")
     add("--landing", help="the landing folder to load from")
+    add("--archive", action="store_true", help="move loaded files from raw/ to processed/")
     add("--adopt", help="a data folder whose bronze tables and load audit are copied in first")
     add("--time", type=datetime.fromisoformat, help="the run's time; repeat it to resume a run")
-    add("--no-archive", action="store_true", help="leave loaded files under raw/")
     add("--allow-fraud-flags", action="store_true", help="let flagged transactions pass the checks")
 
-    add = add_command(run).add_argument
+    add = add_command(watch, _stream_options())
+    add("table", choices=LIVE_TABLES)
+    add("--folder", required=True, help="where the table and the stream's progress are kept")
+
+    add = add_command(sql, _result_options())
+    add("query")
+    add("--warehouse", required=True, help="the warehouse folder")
+
+    add = add_command(run, _result_options())
     add("job", choices=JOBS, metavar="job", help="one of those that the command 'jobs' lists")
     add("--data", required=True, help="a data folder, or a warehouse for its bronze tables")
     add("--tables", help="where a job that keeps tables keeps them")
     add("--warehouse", help="the warehouse that a quality listing examines")
-    add("--save", help="a new folder for the result, as Parquet")
-    add("--show", type=int, default=20, help="rows to print when the result is not saved")
 
     add_command(jobs)
     return parser

@@ -42,6 +42,11 @@ def from_epoch_millis(millis: Column) -> Column:
     return time_literal(EPOCH) + F.when(millis.between(first, last), millis) * F.lit(MILLISECOND)
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the zoneless one that holds its time in UTC."""
+    return time_literal(EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
+
+
 def whole_units(interval: Column, unit: timedelta) -> Column:
     """How many times ``unit`` fits into ``interval``, cut towards zero."""
     return F.call_function("div", interval, F.lit(unit))

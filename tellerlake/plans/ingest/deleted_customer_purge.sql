@@ -12,7 +12,7 @@ SELECT
     table_name,
     count(DISTINCT id) FILTER (purged) AS purged_ids,
     count(*) FILTER (purged) AS removed_rows,
-    count(*) FILTER (purged IS NOT TRUE) AS kept_rows
+    count(judged.table_name) FILTER (purged IS NOT TRUE) AS kept_rows
 FROM (VALUES ('customers'), ('accounts'), ('transactions')) AS feeds(table_name)
 LEFT JOIN judged USING (table_name)
 GROUP BY table_name

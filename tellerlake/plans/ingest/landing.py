@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.feeds import FEEDS, RAW_PREFIX
-from tellerlake.functions.times import EPOCH, as_utc, iso_text, time_literal
+from tellerlake.feeds import FEEDS, RAW_PREFIX, Feed
+from tellerlake.functions.times import EPOCH, as_utc, in_utc, iso_text, parse_iso_time, time_literal
 from tellerlake.functions.values import decode_utf8
 from tellerlake.operators.frames import named
 
@@ -32,6 +32,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def as_if_loaded(messages: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's messages as bronze rows, for a live table that cannot wait for the next load."""
+    now = in_utc(F.current_timestamp())
+    bronze_columns = {
+        "kafka_timestamp": parse_iso_time(F.col("kafka_timestamp")),
+        "ingestion_timestamp": now,
+        "source_file": F.lit(None).cast("string"),
+        "loaded_at": now,
+    }
+    of_feed = messages.where(F.col("kafka_topic") == feed.topic)
+    return decode_messages(of_feed).withColumns(bronze_columns)
+
+
 def stamp_and_route(decoded: DataFrame, now: datetime) -> DataFrame:
     """The rows of a landing file written at ``now``, each with the ``folder`` that it goes to."""
     now = as_utc(now)

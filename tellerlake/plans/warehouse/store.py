@@ -91,6 +91,18 @@ class Warehouse:
         """A dataset as it is published now."""
         return self.tables[name].read()
 
+    def create_views(self) -> None:
+        """Offer all that is published now to ``spark.sql``, each table under its own name."""
+        tables = {
+            **{f"bronze_{feed.name}": table for feed, table in self.bronze.tables.items()},
+            "load_audit": self.bronze.audit,
+            **self.tables,
+            "check_report": self.check_report,
+        }
+        for name, table in tables.items():
+            if (rows := table.read_if_written()) is not None:
+                rows.createOrReplaceTempView(name)
+
     def refresh(
         self, run: Run, landing: LandingStore | None = None, archive: bool = False
     ) -> Outcome:

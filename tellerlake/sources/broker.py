@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import FEEDS
-from tellerlake.functions.times import MILLISECOND, from_epoch_millis
+from tellerlake.functions.times import MILLISECOND, in_utc
 from tellerlake.operators.frames import named
 
 MAX_FLUSH_DELAY = timedelta(seconds=120)
@@ -47,7 +47,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
             kafka_offset="offset",
             kafka_key="key",
             kafka_value="value",
-            kafka_timestamp=from_epoch_millis(F.unix_millis("timestamp")),
+            kafka_timestamp=in_utc(F.col("timestamp")),
         )
     )
 

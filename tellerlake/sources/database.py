@@ -7,10 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from tellerlake.feeds import ID, SOURCE_SCHEMA, Feed
-from tellerlake.functions.times import EPOCH, MICROSECOND, time_literal
+from tellerlake.functions.times import in_utc
 
 
 def range_predicates(key: str, bounds: list[str]) -> list[str]:
@@ -44,10 +43,6 @@ def read_source_table(
 
     predicates = range_predicates(feed.key, bounds)
     rows = spark.read.jdbc(url, table, predicates=predicates, properties=properties)
-    in_utc = {
-        column.name: time_literal(EPOCH) + F.unix_micros(column.name) * F.lit(MICROSECOND)
-        for column in rows.schema
-        if column.dataType == TimestampType()
-    }
+    zoneless = {name: in_utc(F.col(name)) for name, kind in rows.dtypes if kind == "timestamp"}
     typed = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in feed.fields.items()]
-    return rows.withColumns(in_utc).selectExpr(*typed)
+    return rows.withColumns(zoneless).selectExpr(*typed)

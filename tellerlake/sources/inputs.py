@@ -29,7 +29,7 @@ def warehouse_table(spark: SparkSession, folder: str, table: str, data_dir: str
 
 
 def input_table(spark: SparkSession, data_dir: str, table: str) -> Table:
-    """A table of a data folder. Its ``seed`` is its plain Parquet path, unless it has none."""
+    """The table that a warehouse in ``data_dir`` has loaded, or else the plain Parquet one."""
     loaded = warehouse_table(spark, data_dir, table, data_dir=None)
     return loaded if loaded.writes() else warehouse_table(spark, data_dir, table, data_dir)
 

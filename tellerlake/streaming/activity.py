@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.values import money_total
-from tellerlake.operators.frames import named
+from tellerlake.operators.frames import lookup, named
 from tellerlake.operators.temporal import activity_spans, with_session_start
 from tellerlake.plans.warehouse.marts import hourly_activity
 from tellerlake.session import STREAM_STATE_SETTINGS, cached, use_defaults
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
-from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, among
+from tellerlake.sources.tables import RowFilter, Table, output_path
+from tellerlake.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -60,8 +60,7 @@ class AccountSessions(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         totals = named(transactions="count(*)", total_amount=money_total("amount"), is_new="true")
         spans = activity_spans(batch, ["account_id"], "transaction_date", self.gap, *totals)
-        touched = among(spans.select("account_id").distinct(), ["account_id"])
-        if (known := self.sessions.read_if_written(touched)) is None:
+        if (known := self.sessions.read_if_written(self._within_reach(spans))) is None:
             self.sessions.upsert(self._changed_sessions(spans), label)
             return
         with cached(spans):
@@ -73,6 +72,18 @@ class AccountSessions(StreamJob):
         names = {"first_time": "first_transaction", "last_time": "last_transaction"}
         return self.sessions.read().withColumnsRenamed(names)
 
+    def _within_reach(self, spans: DataFrame) -> RowFilter:
+        """Keeps the sessions near the time that their account's new ``spans`` stretch over."""
+        gap = F.lit(self.gap)
+        reach = spans.groupBy("account_id").agg(
+            *named(earliest=F.min("first_time") - gap, latest=F.max("last_time") + gap)
+        )
+        return lambda sessions: (
+            lookup(sessions, reach, ["account_id"], "inner")
+            .where("last_time >= earliest AND first_time <= latest")
+            .drop("earliest", "latest")
+        )
+
     def _changed_sessions(self, spans: DataFrame) -> DataFrame:
         # A span counts towards its session. A stored one that no longer starts it is absorbed too.
         absorbed = "IF(is_new OR first_time = session_start, NULL, true)"

@@ -13,7 +13,7 @@ from tellerlake.plans.warehouse.staging import LOG_ORDER, staged_events
 from tellerlake.session import cached
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, advance_standing
+from tellerlake.streaming.job import StreamJob, advance_standing, among
 
 ALERT_FIELDS = ("transaction_id", "account_id", "amount", "transaction_date")
 ACCOUNT_HOUR = ("account_id", "transaction_hour")
@@ -38,7 +38,7 @@ class FraudAlerts(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         changes = advance_standing(self.standing, batch, standing_order(), label)
         with cached(self._affected(changes)) as affected:
-            self.alerts.upsert(self._revisions(flag_transactions(affected)), label)
+            self.alerts.upsert(self._revisions(affected), label)
 
     def _affected(self, changes: DataFrame) -> DataFrame:
         """The standing transactions of the touched hours, and the changed ones that are in none."""
@@ -53,9 +53,10 @@ class FraudAlerts(StreamJob):
         in_no_hour = changes.where("account_id IS NULL OR transaction_date IS NULL")
         return in_touched_hours.select(*ALERT_FIELDS).union(in_no_hour.select(*ALERT_FIELDS))
 
-    def _revisions(self, flagged: DataFrame) -> DataFrame:
+    def _revisions(self, affected: DataFrame) -> DataFrame:
         """The raised alerts, and the normal rows that withdraw a stored one."""
-        if (alerts := self.alerts.read_if_written()) is None:
+        flagged = flag_transactions(affected)
+        if (alerts := self.alerts.read_if_written(among(affected, ["transaction_id"]))) is None:
             return flagged.where(RAISED)
         alerted = alerts.selectExpr("transaction_id", "true AS alerted")
         revised = flagged.join(alerted, "transaction_id", "left").where(f"alerted OR {RAISED}")

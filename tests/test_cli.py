@@ -5,10 +5,10 @@ import pytest
 from tellerlake import cli
 from tellerlake.catalog import JOBS
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.sources import broker
 from tellerlake.sources.schemas import BROKER_MESSAGE, INPUT_TABLES
-from tests.building import account, frame, transaction, write_file
+from tellerlake.streaming.fraud_alerts import FraudAlerts
+from tests.building import account, frame, payload, transaction, write_file
 from tests.comparing import assert_matches_definition, tuples
 
 # The customer and the addresses below are made up for the test.
@@ -44,7 +44,7 @@ def test_snapshot_land_refresh_compact_and_adopt(spark, tmp_path, monkeypatch, c
     assert tellerlake("snapshot", "--jdbc-url", "jdbc:none", "--brokers", "broker.invalid") == 0
     assert tellerlake("land", "--messages", topics, "--landing", landing) == 0
 
-    status = tellerlake("refresh", "--warehouse", warehouse, "--landing", landing)
+    status = tellerlake("refresh", "--warehouse", warehouse, "--landing", landing, "--archive")
     assert status == cli.CHECKS_FAILED
     assert capsys.readouterr().out == "failed: accepted_values(fraud_monitoring.fraud_flag)\n"
 
@@ -55,11 +55,23 @@ def test_snapshot_land_refresh_compact_and_adopt(spark, tmp_path, monkeypatch, c
     adoption = ("--warehouse", successor, "--adopt", warehouse)
     assert tellerlake("refresh", *adoption, "--allow-fraud-flags") == 0
 
-    mart = Warehouse(spark, str(successor)).read("customer_summary")
-    assert tuples(mart, "first_name", "lifetime_transaction_amount") == [("Ana", 10_010)]
+    query = "SELECT first_name, lifetime_transaction_amount FROM customer_summary"
+    assert tellerlake("sql", query, "--warehouse", successor, "--save", tmp_path / "answer") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [("Ana", 10_010)]
     assert not list(landing.glob("raw/**/*.parquet"))
 
 
+def test_watch_raises_alerts_from_the_transaction_topic_alone(spark, tmp_path):
+    messages = [
+        (feed.topic, 0, 0, None, payload(transaction(feed.name, amount=10_000)).encode())
+        for feed in (ACCOUNTS, TRANSACTIONS)
+    ]
+    topics = write_file(tmp_path / "topics" / "0.parquet", BROKER_MESSAGE, messages).parent
+    assert tellerlake("watch", "alerts", "--messages", topics, "--folder", tmp_path / "live") == 0
+    alerts = FraudAlerts(spark, str(tmp_path / "live")).alerts.read()
+    assert tuples(alerts, "transaction_id", "fraud_flag") == [("transactions", "HIGH_VALUE")]
+
+
 def test_run_saves_a_result(odd_dir, spark, tmp_path):
     assert tellerlake("run", "top_customers", "--data", odd_dir, "--save", tmp_path / "top") == 0
     assert_matches_definition(spark.read.parquet(str(tmp_path / "top")), "top_customers", odd_dir)

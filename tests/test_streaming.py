@@ -18,6 +18,7 @@ from tellerlake.streaming.fraud_alerts import FraudAlerts
 from tellerlake.streaming.landing import LandingConsumer
 from tellerlake.streaming.net_flows import NetFlows
 from tellerlake.streaming.posting_match import PostingMatch
+from tellerlake.streaming.warehouse import STACKED_BRONZE, WarehouseStream
 from tests.building import account, arrow_table, bronze_row, day, payload, transaction, write_file
 from tests.comparing import tuples
 
@@ -141,6 +142,16 @@ def test_a_posting_is_matched_whichever_side_comes_first(feed):
     ]
 
 
+def test_a_replayed_batch_is_one_run_of_the_warehouse(feed):
+    rows = [
+        bronze_row(payload(account()), table_name="accounts"),
+        bronze_row(payload(transaction()), table_name="transactions"),
+    ]
+    warehouse = feed(WarehouseStream, STACKED_BRONZE, rows, replayed=True).warehouse
+    assert {len(table.writes()) for table in warehouse.tables.values()} == {1}
+    assert tuples(warehouse.read("account_summary"), "account_id", "total_amount") == [(1, 10)]
+
+
 def test_a_repeat_is_recognised_after_a_restart(spark, tmp_path, arrive):
     for offsets in ([1, 1, 2], [2, 3]):
         stream = arrive(BROKER_MESSAGE, [("topic", 0, offset, None, b"") for offset in offsets])
