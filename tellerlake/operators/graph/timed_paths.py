@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.times import time_bucket
 from tellerlake.operators.frames import lookup, named, union_all
-from tellerlake.session import checkpointed
+from tellerlake.session import checkpointed, stored
 
 
 def earliest_arrivals(first_edges: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
@@ -18,6 +18,7 @@ def earliest_arrivals(first_edges: DataFrame, edges: DataFrame, max_hops: int) -
     Whatever can leave a vertex after a late arrival can leave it after an earlier one. So paths
     are never listed: each step keeps one time per vertex, and extends only those that improved.
     """
+    edges = stored(edges.select("src", "dst", "time").distinct())
     reached = first_edges.groupBy(*named(vertex="dst")).agg(
         *named(hops="1", reached_at="min(time)", improved="true")
     )

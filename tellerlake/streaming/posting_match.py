@@ -73,7 +73,7 @@ class PostingMatch(StreamJob):
         self.matches = Table(spark, f"{folder}/matches", keys=POSTING)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.events.append(batch, label)
+        self.events.append(batch.distinct(), label)
         cell = ["account_id", "cell"]
         touched = self._in_reached_cells(self.events.rows_of(label)).select(*cell).distinct()
         known = self.events.read()
