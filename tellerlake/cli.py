@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from tellerlake.plans.ingest.landing import as_if_loaded
 from tellerlake.plans.ingest.snapshot import snapshot_messages
 from tellerlake.plans.quality import suite
 from tellerlake.plans.warehouse.store import Warehouse
-from tellerlake.runs import Run, utc_now
+from tellerlake.runs import Run, runs_at, utc_now
 from tellerlake.session import build_session
 from tellerlake.sources import broker
 from tellerlake.sources.database import read_source_table
@@ -66,8 +66,7 @@ def refresh(options: argparse.Namespace) -> int:
     if options.adopt:
         warehouse.bronze.adopt(options.adopt)
     landing = LandingFolder(spark, options.landing) if options.landing else None
-    now = as_utc(options.time) if options.time else utc_now()
-    outcome = warehouse.refresh(Run(now), landing, options.archive)
+    outcome = warehouse.refresh(Run(options.time or utc_now()), landing, options.archive)
     for check in outcome.failed_checks:
         print(f"failed: {check}")
     return SUCCEEDED if outcome.passed else CHECKS_FAILED
@@ -92,19 +91,21 @@ def sql(options: argparse.Namespace) -> int:
 def run(options: argparse.Namespace) -> int:
     """Run one job on a data folder, and show or save its result."""
     job = JOBS[options.job]
-    folders = {"output_dir": options.tables, "warehouse_dir": options.warehouse}
-    given = {name: folder for name, folder in folders.items() if folder}
-    if unused := given.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{options.job} has no {' or '.join(sorted(unused))}")
-    return _deliver(job(_session(options), options.data, **given), options)
+    readers = _parameter_readers(job)
+    if unknown := dict(options.set).keys() - readers.keys():
+        raise SystemExit(f"{options.job} takes {sorted(readers)}, but not {sorted(unknown)}")
+    parameters = {name: readers[name](text) for name, text in options.set}
+    return _deliver(job(_session(options), options.data, **parameters), options)
 
 
 def jobs(options: argparse.Namespace) -> int:
-    """List the jobs and say what each is for."""
+    """List the jobs with their purposes and parameters."""
     for area, members in AREAS.items():
         print(area)
         for job in members:
             print(f"  {job.__name__:<32}{job.__doc__.splitlines()[0]}")
+            if parameters := _parameter_readers(job):
+                print(f"  {'':<32}--set {', '.join(parameters)}")
     return SUCCEEDED
 
 
@@ -144,6 +145,29 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _time(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
+def _parameter_readers(job: Callable) -> dict[str, Callable[[str], object]]:
+    """For each parameter of ``job`` that can be given as text, the function that reads it."""
+    by_type = {
+        "str": str,
+        "int": int,
+        "float": float,
+        "date": date.fromisoformat,
+        "datetime": _time,
+        "timedelta": _seconds,
+        "Sequence[int]": lambda text: [int(number) for number in text.split(",")],
+        "Sequence[Run]": lambda text: runs_at(*map(_time, text.split(","))),
+    }
+    return {
+        name: by_type[kind]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if name != "data_dir" and (kind := parameter.annotation.removesuffix(" | None")) in by_type
+    }
+
+
 def _stream_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     source = parser.add_mutually_exclusive_group(required=True)
@@ -190,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--landing", help="the landing folder to load from")
     add("--archive", action="store_true", help="move loaded files from raw/ to processed/")
     add("--adopt", help="a data folder whose bronze tables and load audit are copied in first")
-    add("--time", type=datetime.fromisoformat, help="the run's time; repeat it to resume a run")
+    add("--time", type=_time, help="the run's time; repeat it to resume a run")
     add("--allow-fraud-flags", action="store_true", help="let flagged transactions pass the checks")
 
     add = add_command(watch, _stream_options())
@@ -204,8 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     add = add_command(run, _result_options())
     add("job", choices=JOBS, metavar="job", help="one of those that the command 'jobs' lists")
     add("--data", required=True, help="a data folder, or a warehouse for its bronze tables")
-    add("--tables", help="where a job that keeps tables keeps them")
-    add("--warehouse", help="the warehouse that a quality listing examines")
+    add("--set", help="a parameter of the job, such as output_dir; may be repeated", **settings)
 
     add_command(jobs)
     return parser

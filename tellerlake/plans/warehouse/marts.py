@@ -173,17 +173,12 @@ def flag_transactions(
     return with_hourly_count(transactions).withColumn("fraud_flag", flag)
 
 
-def monitor_fraud(fact: DataFrame) -> DataFrame:
-    """Every transaction with its flag."""
-    return flag_transactions(fact.select(*MONITORED_COLUMNS))
-
-
 def build_marts(customers: DataFrame, accounts: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     """The three marts by name, from the two dimensions and the fact."""
     return {
         "account_summary": summarize_accounts(accounts, fact),
         "customer_summary": summarize_customers(customers, accounts, fact),
-        "fraud_monitoring": monitor_fraud(fact),
+        "fraud_monitoring": flag_transactions(fact.select(*MONITORED_COLUMNS)),
     }
 
 
@@ -227,8 +222,11 @@ def fraud_monitoring(
     spark: SparkSession,
     data_dir: str,
     runs: Sequence[Run] = DEFAULT_RUNS,
+    high_value: int = HIGH_VALUE_AMOUNT,
+    high_frequency: int = HIGH_FREQUENCY_COUNT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the fraud mart: every transaction as high value, high frequency or normal."""
     fact = checkpointed(rebuilt_fact(spark, data_dir, runs).select(*MONITORED_COLUMNS))
-    return publish(monitor_fraud(fact), "fraud_monitoring", output_dir)
+    flagged = flag_transactions(fact, high_value, high_frequency)
+    return publish(flagged, "fraud_monitoring", output_dir)

@@ -47,10 +47,12 @@ def first_seen_at(runs: Sequence[Run]) -> Column:
     return F.coalesce(*[F.when(run.sees(), time_literal(run.time)) for run in runs])
 
 
+def runs_at(*times: datetime) -> tuple[Run, ...]:
+    """Runs at ``times``. Each sees what was loaded before it, and the last sees everything."""
+    *earlier, last = sorted(times)
+    return (*[Run(time, loaded_before=time) for time in earlier], Run(last))
+
+
 # Jobs default to a fixed clock and schedule, so that the same input gives the same output.
 DEFAULT_TIME = datetime(2025, 5, 1)
-DEFAULT_RUNS = (
-    Run(datetime(2025, 2, 1), loaded_before=datetime(2025, 2, 1)),
-    Run(datetime(2025, 3, 1), loaded_before=datetime(2025, 3, 1)),
-    Run(DEFAULT_TIME),
-)
+DEFAULT_RUNS = runs_at(datetime(2025, 2, 1), datetime(2025, 3, 1), DEFAULT_TIME)

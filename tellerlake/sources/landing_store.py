@@ -31,6 +31,8 @@ INSPECTION = (
 # Year, month and day: the levels that are walked before the listing is dealt out to all tasks.
 FOLDER_LEVELS_PER_DAY = 3
 
+ROWS_PER_BATCH = 10_000
+
 
 class LandingStore(Protocol):
     """What the bronze load needs. ``files`` is always a frame with a unique ``object_key``."""
@@ -90,9 +92,9 @@ class LandingFolder:
     """A landing area of real files, which executors list, read and move.
 
     Spark's own scan cannot fail one file and go on with the rest: it skips empty files silently,
-    and ``ignoreCorruptFiles`` keeps the rows before the damage. So tasks read whole files with
-    Arrow. Pass ``filesystem`` where Arrow needs credentials or an endpoint; ``path`` is then a
-    path on that file system.
+    and ``ignoreCorruptFiles`` keeps the rows before the damage. So tasks read each file with Arrow.
+    Pass ``filesystem`` where Arrow needs credentials or an endpoint; ``path`` is then a path on
+    that file system.
     """
 
     def __init__(self, spark: SparkSession, path: str, filesystem: FileSystem | None = None):
@@ -171,28 +173,28 @@ class LandingFolder:
         return entries.mapInArrow(descend, entries.schema)
 
     def _read(self, files: DataFrame, schema: str) -> DataFrame:
-        """Read whole files. A bad one fails the task, unless ``schema`` has ``read_error``."""
+        """Read all of ``files``. A bad one fails the task unless ``schema`` has ``read_error``."""
         filesystem, root = self.filesystem, self.root
         declared = to_arrow_schema(StructType.fromDDL(LANDED_MESSAGE))
         wanted = to_arrow_schema(StructType.fromDDL(schema))
 
-        def read_file(key: str) -> pa.Table:
-            try:
-                with filesystem.open_input_file(root + key) as file:
-                    parquet = pq.ParquetFile(file, page_checksum_verification=True)
-                    rows = parquet.read(use_threads=False).select(declared.names).cast(declared)
-            except (OSError, KeyError, pa.ArrowException) as error:
-                if "read_error" not in wanted.names:
-                    raise
-                failure = {"object_key": key, "read_error": repr(error)}
-                return pa.Table.from_pylist([failure], wanted)
-            rows = rows.append_column("object_key", pa.repeat(key, len(rows)))
-            rows = rows.append_column("read_error", pa.nulls(len(rows), pa.string()))
-            return rows.select(wanted.names)
+        def read_file(key: str) -> Iterator[pa.RecordBatch]:
+            with filesystem.open_input_file(root + key) as file:
+                parquet = pq.ParquetFile(file, page_checksum_verification=True)
+                for batch in parquet.iter_batches(ROWS_PER_BATCH, use_threads=False):
+                    rows = batch.select(declared.names).cast(declared)
+                    rows = rows.append_column("object_key", pa.repeat(key, len(rows)))
+                    rows = rows.append_column("read_error", pa.nulls(len(rows), pa.string()))
+                    yield rows.select(wanted.names)
 
         def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for key in batch["object_key"].to_pylist():
-                    yield from read_file(key).to_batches(max_chunksize=10_000)
+            for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+                try:
+                    yield from read_file(key)
+                except (OSError, KeyError, pa.ArrowException) as error:
+                    if "read_error" not in wanted.names:
+                        raise
+                    failure = {"object_key": key, "read_error": repr(error)}
+                    yield pa.RecordBatch.from_pylist([failure], wanted)
 
         return self._spread(files).mapInArrow(read_all, schema)

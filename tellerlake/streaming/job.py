@@ -62,9 +62,18 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return triggered(writer, interval).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def drain(self, stream: DataFrame, after_batch: Callable[[], object] | None = None) -> None:
-        """Process all that the stream holds now, and stop."""
-        self.start(stream, after_batch=after_batch).awaitTermination()
+    def drain(
+        self,
+        stream: DataFrame,
+        interval: timedelta | None = None,
+        after_batch: Callable[[], object] | None = None,
+    ) -> None:
+        """Like `start`, but stop once all that the stream holds is processed."""
+        query = self.start(stream, interval, after_batch)
+        if interval is not None:
+            query.processAllAvailable()
+            query.stop()
+        query.awaitTermination()
 
 
 def among(batch: DataFrame, keys: Sequence[str]) -> RowFilter:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from datetime import datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
@@ -15,13 +16,14 @@ from tellerlake.plans.ingest.bronze import BronzeLoader
 from tellerlake.plans.ingest.landing import decode_messages, stamp_and_route, table_name
 from tellerlake.runs import DEFAULT_TIME, Clock, utc_now
 from tellerlake.sources.filesystem import Folder
+from tellerlake.sources.inputs import read_input
 from tellerlake.sources.landing_store import LandingFolder
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.schemas import LANDING_FILE
 from tellerlake.sources.tables import Table, output_path
 from tellerlake.streaming.job import StreamJob
 
-# The bronze load reads a landing file whole, so this also bounds the memory of its tasks.
+# One task loads one landing file, so this also bounds the work of the bronze load's tasks.
 ROWS_PER_FILE = 250_000
 
 
@@ -87,12 +89,21 @@ def stream_landing(
     spark: SparkSession,
     data_dir: str,
     now: datetime = DEFAULT_TIME,
-    batches: int = DEFAULT_BATCHES,
+    batch_rows: int | None = None,
+    interval: timedelta | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Land the stored broker messages as a stream, and return what the landing folder holds."""
+    """Land the stored broker messages as a stream, and return what the landing folder holds.
+
+    A batch of about ``batch_rows`` messages starts every ``interval``. By default there are a few
+    batches, one straight after the other.
+    """
+    batches = DEFAULT_BATCHES
+    if batch_rows:
+        stored_rows = read_input(spark, data_dir, "broker_messages").count()
+        batches = max(1, math.ceil(stored_rows / batch_rows))
     consumer = LandingConsumer(spark, output_path(spark, output_dir, "landing"), lambda: now)
-    consumer.drain(replay(spark, data_dir, "broker_messages", consumer.folder, batches))
+    consumer.drain(replay(spark, data_dir, "broker_messages", consumer.folder, batches), interval)
     return consumer.landed()
 
 

@@ -1,5 +1,8 @@
 """The command line, from source rows to marts."""
 
+import re
+from datetime import date
+
 import pytest
 
 from tellerlake import cli
@@ -9,7 +12,7 @@ from tellerlake.sources import broker
 from tellerlake.sources.schemas import BROKER_MESSAGE, INPUT_TABLES
 from tellerlake.streaming.fraud_alerts import FraudAlerts
 from tests.building import account, frame, payload, transaction, write_file
-from tests.comparing import assert_matches_definition, tuples
+from tests.comparing import assert_same, tuples
 
 # The customer and the addresses below are made up for the test.
 SOURCE_ROWS = {
@@ -48,7 +51,7 @@ def test_snapshot_land_refresh_compact_and_adopt(spark, tmp_path, monkeypatch, c
     assert status == cli.CHECKS_FAILED
     assert capsys.readouterr().out == "failed: accepted_values(fraud_monitoring.fraud_flag)\n"
 
-    in_place = ("--data", warehouse, "--tables", warehouse / "bronze")
+    in_place = ("--data", warehouse, "--set", f"output_dir={warehouse}/bronze")
     assert tellerlake("run", "bronze_compaction", *in_place) == 0
     assert list(warehouse.glob("bronze/bronze_accounts/*.replace.*/ingestion_date=*"))
     successor = tmp_path / "successor"
@@ -72,17 +75,19 @@ def test_watch_raises_alerts_from_the_transaction_topic_alone(spark, tmp_path):
     assert tuples(alerts, "transaction_id", "fraud_flag") == [("transactions", "HIGH_VALUE")]
 
 
-def test_run_saves_a_result(odd_dir, spark, tmp_path):
-    assert tellerlake("run", "top_customers", "--data", odd_dir, "--save", tmp_path / "top") == 0
-    assert_matches_definition(spark.read.parquet(str(tmp_path / "top")), "top_customers", odd_dir)
+def test_run_passes_parameters_on_and_saves_the_result(odd_dir, spark, tmp_path):
+    parameters = ("--set", "today=2025-04-10", "--set", "after_days=5")
+    saved = ("--save", tmp_path / "idle")
+    assert tellerlake("run", "dormant_accounts", "--data", odd_dir, *parameters, *saved) == 0
+    expected = JOBS["dormant_accounts"](spark, odd_dir, today=date(2025, 4, 10), after_days=5)
+    assert_same(spark.read.parquet(str(tmp_path / "idle")), expected)
 
 
-def test_run_refuses_a_folder_that_the_job_would_ignore(odd_dir, tmp_path):
-    with pytest.raises(SystemExit, match="output_dir"):
-        tellerlake("run", "top_customers", "--data", odd_dir, "--tables", tmp_path)
+def test_run_refuses_a_parameter_that_the_job_does_not_have(odd_dir):
+    with pytest.raises(SystemExit, match=r"takes \['places'\], but not \['output_dir'\]"):
+        tellerlake("run", "top_customers", "--data", odd_dir, "--set", "output_dir=anywhere")
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert tellerlake("jobs") == 0
-    lines = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]
-    assert [name for name, *purpose in lines if purpose] == list(JOBS)
+    assert re.findall(r"^  (\w+) +\w", capsys.readouterr().out, re.MULTILINE) == list(JOBS)

@@ -15,7 +15,7 @@ from tellerlake.streaming.account_state import AccountState
 from tellerlake.streaming.activity import AccountSessions, HourlyActivity
 from tellerlake.streaming.dedupe import start_deduplication
 from tellerlake.streaming.fraud_alerts import FraudAlerts
-from tellerlake.streaming.landing import LandingConsumer
+from tellerlake.streaming.landing import LandingConsumer, stream_landing
 from tellerlake.streaming.net_flows import NetFlows
 from tellerlake.streaming.posting_match import PostingMatch
 from tellerlake.streaming.warehouse import STACKED_BRONZE, WarehouseStream
@@ -194,6 +194,13 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path, arrive):
         query.stop()
 
 
+def test_the_batch_size_decides_how_many_files_land(spark, tmp_path):
+    messages = [(ACCOUNTS.topic, 0, offset) for offset in range(40)]
+    write_file(tmp_path / "broker_messages.parquet", BROKER_MESSAGE, messages)
+    landed = stream_landing(spark, str(tmp_path), batch_rows=10, interval=timedelta(seconds=0.1))
+    assert (landed.count(), len(landed.inputFiles())) == (40, 4)
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
     for number in range(files):
