@@ -9,7 +9,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from tellerlake.session import checkpointed
+from tellerlake.session import checkpointed, shuffle_partitions
 
 FOREST = {
     "numTrees": 30,
@@ -21,14 +21,19 @@ FOREST = {
 
 
 def fit_chance(
-    examples: DataFrame, features: Sequence[str], label: str, output: str
+    examples: DataFrame, key: str, features: Sequence[str], label: str, output: str
 ) -> PipelineModel:
     """A model that adds ``output``: the chance that the boolean column ``label`` is true.
 
     It is a random forest on labels of 0 and 1, so every prediction lies between the two. Unless
     both outcomes occur, the model gives every row the smoothed base rate.
+
+    The forest draws its samples by position. Examples are therefore laid out by their unique
+    ``key``, so that the same data gives the same model in whatever order it arrives.
     """
-    examples = checkpointed(examples.selectExpr(*features, f"double({label}) AS label"))
+    tasks = shuffle_partitions(examples.sparkSession)
+    laid_out = examples.repartition(tasks, key).sortWithinPartitions(key)
+    examples = checkpointed(laid_out.selectExpr(*features, f"double({label}) AS label"))
     count, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, count):
         base_rate = (positives + 1) / (count + 2)

@@ -18,12 +18,13 @@ from tellerlake.session import checkpointed
 from tellerlake.sources.inputs import read_input
 from tellerlake.sources.tables import output_path
 
+# Two are rounded, as they rest on sums of doubles whose last digits depend on the order of rows.
 FEATURES = {
     "log_amount": "log_amount",
-    "amount_z": "amount_z",
+    "amount_z": "rint(amount_z * 1000) / 1000",
     "hour_rarity": "hour_rarity",
     "nearby": "nearby",
-    "pace_surprise": "pace_surprise",
+    "pace_surprise": "rint(pace_surprise * 1000) / 1000",
     "is_deposit": "transaction_type = 'DEPOSIT'",
     "is_transfer": "transaction_type = 'TRANSFER'",
     "account_age_days": "nvl(datediff(transaction_date, created_at), -1)",
@@ -48,7 +49,7 @@ def known_examples(features: DataFrame, reviews: DataFrame, cutoff: datetime) ->
 def train_fraud_model(features: DataFrame, reviews: DataFrame, cutoff: datetime) -> PipelineModel:
     """Fit a model on the `known_examples`."""
     examples = known_examples(features, reviews, cutoff)
-    return fit_chance(examples, FEATURES, "is_fraud", "fraud_score")
+    return fit_chance(examples, "transaction_id", FEATURES, "is_fraud", "fraud_score")
 
 
 def score_fraud(model: PipelineModel, features: DataFrame) -> DataFrame:

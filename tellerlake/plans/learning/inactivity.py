@@ -65,7 +65,7 @@ def inactivity_scores(accounts: DataFrame, transactions: DataFrame, cutoff: date
         .join(stayed_active, "account_id", "left")
         .fillna(True, "fell_silent")
     )
-    model = fit_chance(examples, FEATURES, "fell_silent", "inactivity_score")
+    model = fit_chance(examples, "account_id", FEATURES, "fell_silent", "inactivity_score")
     scored = model.transform(activity_features(accounts, transactions, cutoff))
     return scored.select("account_id", "past_transactions", "inactivity_score")
 

@@ -15,8 +15,9 @@ from tellerlake.plans.learning.inactivity import inactivity_scores
 from tellerlake.plans.learning.segments import MEASURES, assign_segments
 from tellerlake.sources.inputs import read_input
 from tellerlake.sources.schemas import INPUT_TABLES
-from tests.building import day, frame, transaction
+from tests.building import day, frame, transaction, write_data_folder
 from tests.comparing import assert_same, tuples
+from tests.odd_bank import odd_tables
 
 CUTOFF = datetime(2025, 3, 10)
 
@@ -26,24 +27,39 @@ def odd(spark, odd_dir):
     return lambda table: read_input(spark, odd_dir, table)
 
 
-def before_cutoff(rows, time="transaction_date"):
-    return rows.where(F.col(time) < time_literal(CUTOFF))
+def before_cutoff(rows):
+    return rows.where(F.col("transaction_date") < time_literal(CUTOFF))
 
 
-def test_the_saved_fraud_model_knows_no_later_verdict(spark, odd, odd_dir, tmp_path):
-    scores = fraud_model.fraud_classifier(spark, odd_dir, CUTOFF, str(tmp_path))
+@pytest.fixture(scope="module")
+def fraud_run(spark, odd_dir, tmp_path_factory):
+    """The scores of one training, and the folder of its saved model."""
+    folder = tmp_path_factory.mktemp("models")
+    scores = fraud_model.fraud_classifier(spark, odd_dir, CUTOFF, str(folder)).toArrow()
+    (saved,) = (folder / "fraud_models").iterdir()
+    return scores, str(saved)
+
+
+def test_the_saved_fraud_model_scores_like_the_trained_one(odd, fraud_run):
+    scores, saved = fraud_run
     features = fraud_model.fraud_features(odd("src_accounts"), odd("src_transactions"))
     later = features.where(F.col("transaction_date") >= time_literal(CUTOFF))
+    assert_same(fraud_model.score_fraud(PipelineModel.load(saved), later), scores)
 
-    (saved,) = (tmp_path / "fraud_models").iterdir()
-    assert_same(fraud_model.score_fraud(PipelineModel.load(str(saved)), later), scores)
-    reviews = odd("fraud_reviews")
-    assert_same(
-        fraud_model.known_examples(features, reviews, CUTOFF),
-        fraud_model.known_examples(
-            before_cutoff(features), before_cutoff(reviews, "reviewed_at"), datetime.max
-        ),
-    )
+
+def test_neither_later_verdicts_nor_row_order_move_fraud_scores(harsh_spark, fraud_run, tmp_path):
+    tables = {name: rows[::-1] for name, rows in odd_tables().items()}
+    dates = {row["transaction_id"]: row["transaction_date"] for row in tables["src_transactions"]}
+
+    def was_known(*times):
+        return all(time and time < CUTOFF for time in times)
+
+    tables["fraud_reviews"] = [
+        (reviewed, verdict if was_known(time, dates[reviewed]) else not verdict, time)
+        for reviewed, verdict, time in tables["fraud_reviews"]
+    ]
+    altered = write_data_folder(tmp_path, **tables)
+    assert_same(fraud_model.fraud_classifier(harsh_spark, altered, CUTOFF), fraud_run[0])
 
 
 def test_later_transactions_do_not_move_inactivity_scores(odd):
@@ -79,7 +95,7 @@ def test_an_odd_amount_hour_or_pace_each_raise_the_anomaly_score(spark):
 
 def test_one_outcome_alone_gives_the_smoothed_base_rate(spark):
     examples = frame(spark, "size double, happened boolean", [(1.0, False), (2.0, False)])
-    model = fit_chance(examples, ["size"], "happened", "chance")
+    model = fit_chance(examples, "size", ["size"], "happened", "chance")
     assert tuples(model.transform(examples), "chance") == [(0.25,), (0.25,)]
 
 
