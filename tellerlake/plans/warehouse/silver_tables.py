@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.feeds import VERSIONED_FEEDS, Feed
 from tellerlake.functions.times import epoch_micros
-from tellerlake.functions.values import or_zero
+from tellerlake.operators.frames import named
 from tellerlake.plans.warehouse.staging import latest_state, stage
 from tellerlake.runs import Run
 from tellerlake.sources.inputs import spread_if_small
@@ -29,33 +29,48 @@ def rebuild(silver: Table, bronze: Table, feed: Feed, run: Run) -> None:
     bronze has just as many rows up to that time, only the later ones are parsed. After a purge, a
     compaction or a backdated load it has not, and everything is parsed anew.
     """
-    seen, load_time = bronze.read().where(run.sees()), epoch_micros(F.col("loaded_at"))
     old_rows, old_mark = _last_extent(silver)
-    is_old = load_time <= old_mark
-    rows, mark, still_old = seen.agg(
-        F.count("*"), or_zero(F.max(load_time)), F.count_if(is_old)
-    ).first()
-
-    to_parse = spread_if_small(seen, bronze.size_bytes())
-    if old_rows and still_old == old_rows:
-        contents = _combined(silver.read(), stage(to_parse.where(~is_old), feed), feed)
+    load_time = epoch_micros(F.col("loaded_at"))
+    is_new = load_time > old_mark
+    file_time = F.unix_millis("_metadata.file_modification_time")
+    seen = (
+        bronze.read(lambda files: files.withColumn("file_time", file_time))
+        .where(run.sees())
+        .agg(
+            *named(
+                rows="count(*)",
+                mark=F.max(load_time),
+                new_rows=F.count_if(is_new),
+                new_since=F.min(F.when(is_new, F.col("file_time"))),
+            )
+        )
+        .fillna(0)
+        .first()
+    )
+
+    if old_rows and old_rows == seen.rows - seen.new_rows:
+        # The filter on the files' age keeps Spark from opening those that hold only old rows.
+        to_parse = bronze.read(lambda files: files.where((file_time >= seen.new_since) & is_new))
+        previous = silver.read()
     else:
-        contents = stage(to_parse, feed)
-    silver.replace(contents, f"{run.label}_rows_{rows}_through_{mark}")
+        to_parse, previous = bronze.read(), None
+    staged = stage(spread_if_small(to_parse.where(run.sees()), bronze.size_bytes()), feed)
+    label = f"{run.label}_rows_{seen.rows}_through_{seen.mark}"
+    silver.replace(_combined(previous, staged, feed), label)
 
 
 def extend(silver: Table, new_rows: DataFrame, feed: Feed, run: Run) -> None:
     """Take bronze rows that ``silver`` has not seen into it."""
     staged = stage(new_rows, feed)
-    if feed not in VERSIONED_FEEDS:
-        silver.append(staged, run.label)
-    elif (previous := silver.read_if_written()) is None:
-        silver.replace(staged, run.label)
+    if feed in VERSIONED_FEEDS:
+        silver.replace(_combined(silver.read_if_written(), staged, feed), run.label)
     else:
-        silver.replace(_combined(previous, staged, feed), run.label)
+        silver.append(staged, run.label)
 
 
-def _combined(previous: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
+def _combined(previous: DataFrame | None, staged: DataFrame, feed: Feed) -> DataFrame:
+    if previous is None:
+        return staged
     events = previous.unionByName(staged)
     return latest_state(events, feed) if feed in VERSIONED_FEEDS else events
 

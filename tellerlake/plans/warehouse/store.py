@@ -172,8 +172,10 @@ class Warehouse:
 
     def merge_fact(self, run: Run) -> None:
         """Upsert the increment of silver transactions into the fact."""
-        staged, accounts = self.read("stg_transactions"), self.read("dim_accounts")
-        facts.merge_fact(self.tables["fact_transactions"], staged, accounts, run)
+        fact = self.tables["fact_transactions"]
+        facts.merge_fact(fact, self.read("stg_transactions"), self.read("dim_accounts"), run)
+        # The marts and checks are about to read all of it five times.
+        fact.settle()
 
     def rebuild_marts(self, run: Run) -> None:
         """Replace the three marts from the dimensions and the fact."""

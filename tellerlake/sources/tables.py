@@ -87,8 +87,8 @@ class Table:
     def read(self, only: RowFilter | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame.
 
-        ``only`` is applied before pending upserts are merged in. Catalyst does that by itself for
-        a condition, but would shuffle the whole table ahead of a semi join.
+        ``only`` is applied to the files' rows before pending upserts are merged in. Catalyst does
+        that by itself for a condition, but would shuffle the whole table ahead of a semi join.
         """
         rows = self.read_if_written(only)
         if rows is not None:
@@ -105,7 +105,7 @@ class Table:
         if not base:
             return None
         # The first folder is scanned on its own, as it may be partitioned and later ones are not.
-        rows = only(union_all(self._scan(paths) for paths in (base[:1], base[1:]) if paths))
+        rows = union_all(only(self._scan(paths)) for paths in (base[:1], base[1:]) if paths)
         if upserts := [self._path(write) for write in writes if write.mode == UPSERT]:
             changes = self._scan(upserts)
             untouched = without_keys(rows, changes, self.keys)
@@ -147,7 +147,12 @@ class Table:
         writes = self._current_writes()
         self._write(UPSERT if self._base_paths(writes) else REPLACE, changes, label)
         if len(writes) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read(), f"{label}-rewritten")
+            self.settle()
+
+    def settle(self) -> None:
+        """Rewrite the table with its pending upserts applied, which spares its readers the join."""
+        if pending := [write for write in self._current_writes() if write.mode == UPSERT]:
+            self.replace(self.read(), f"{pending[-1].label}-settled")
 
     def superseded_folders(self) -> list[str]:
         """Folders, finished or not, from before the last replacement. No new reader needs them."""

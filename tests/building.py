@@ -53,6 +53,15 @@ def write_file(path: Path, schema: str, rows: Iterable[dict | tuple]) -> Path:
     return path
 
 
+def damage(path: Path, column: str, row_group: int = 0) -> None:
+    """Overwrite one column of one row group with junk, and leave the rest of the file readable."""
+    metadata = pq.read_metadata(path)
+    chunk = metadata.row_group(row_group).column(metadata.schema.names.index(column))
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+
 def write_data_folder(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     for name, schema in INPUT_TABLES.items():

@@ -6,7 +6,7 @@ import pytest
 
 from tellerlake.plans.ingest.bronze import BronzeLoader
 from tellerlake.sources.landing_store import LandingFolder
-from tests.building import day
+from tests.building import damage, day
 from tests.comparing import tuples
 
 HOUR = "year=2025/month=04/day=02/hour=03"
@@ -48,13 +48,6 @@ def names_under(folder):
     return sorted(path.name for path in folder.rglob("*") if path.is_file())
 
 
-def damage_second_row_group(path):
-    chunk = pq.read_metadata(path).row_group(1).column(0)
-    with path.open("r+b") as file:
-        file.seek(chunk.dictionary_page_offset)
-        file.write(b"\xff" * chunk.total_compressed_size)
-
-
 def test_bad_files_fail_whole_and_are_retried_while_good_ones_load_once(
     land, landing, store, new_loader
 ):
@@ -63,7 +56,8 @@ def test_bad_files_fail_whole_and_are_retried_while_good_ones_load_once(
     land(f"raw/accounts/{HOUR}/bad_time.parquet", 4, time="2025-02-30T00:00:00+00:00")
     land(f"raw/accounts/{HOUR}/no_bytes.parquet").write_bytes(b"")
     land(f"raw/accounts/{HOUR}/no_columns.parquet")
-    damage_second_row_group(land(f"raw/transactions/{HOUR}/damaged.parquet", *range(100, 200)))
+    half_readable = land(f"raw/transactions/{HOUR}/damaged.parquet", *range(100, 200))
+    damage(half_readable, "payload", row_group=1)
     land(f"raw/accounts/{HOUR}/unfinished.tmp", 5)
     land("raw/accounts_old/other.parquet", 6)
 

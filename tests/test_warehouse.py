@@ -1,6 +1,7 @@
 """The stored warehouse: resuming runs, and parsing only what is new."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from tellerlake.runs import DEFAULT_RUNS, Run
 from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.schemas import BRONZE
 from tellerlake.sources.tables import Table
-from tests.building import bronze_row, day, frame, payload, transaction
+from tests.building import bronze_row, damage, day, frame, payload, transaction, write_file
 from tests.comparing import assert_same, run_sql, tuples
 
 FIRST, SECOND, _ = DEFAULT_RUNS
@@ -53,10 +54,14 @@ def test_a_run_that_crashed_ends_like_an_undisturbed_one(spark, odd_dir, folder)
 
 def test_repeating_a_run_writes_nothing_and_reports_the_same_failures(spark, odd_dir, folder):
     warehouse = Warehouse(spark, folder, odd_dir)
+    files_before = set(Path(folder).rglob("*"))
     outcome = warehouse.refresh(SECOND)
     assert not outcome.passed
     assert "accepted_values(fraud_monitoring.fraud_flag)" in outcome.failed_checks
-    assert [len(table.writes()) for table in warehouse.tables.values()] == [2] * len(DATASETS)
+    assert set(Path(folder).rglob("*")) == files_before
+    writes = {name: len(table.writes()) for name, table in warehouse.tables.items()}
+    one_per_run = dict.fromkeys(DATASETS, 2)
+    assert writes == one_per_run | {"fact_transactions": 3}, "only the fact is also settled"
 
 
 def test_listings_examine_an_existing_warehouse(spark, empty_dir, folder):
@@ -87,3 +92,16 @@ def test_silver_parses_old_rows_again_only_if_their_number_changed(spark, tmp_pa
     assert silver_after(2, not_read_again=1, b=2) == ["a", "b"]
     assert silver_after(3, a=1, backdated=1, b=2, c=3) == ["a", "b", "backdated", "c"]
     assert silver_after(4, b=2, d=4) == ["b", "d"]
+
+
+def test_silver_does_not_read_the_payloads_of_old_files_again(spark, tmp_path):
+    old_file = write_file(tmp_path / "old.parquet", BRONZE, [bronze_row(payload(transaction("a")))])
+    bronze = Table(spark, str(tmp_path / "bronze"), BRONZE, seed=str(old_file))
+    silver = Table(spark, str(tmp_path / "silver"))
+    silver_tables.rebuild(silver, bronze, TRANSACTIONS, Run(day(1)))
+
+    damage(old_file, "payload")
+    new_row = bronze_row(payload(transaction("b")), loaded_at=day(2))
+    bronze.append(frame(spark, BRONZE, [new_row]), "second")
+    silver_tables.rebuild(silver, bronze, TRANSACTIONS, Run(day(3)))
+    assert tuples(silver.read(), "transaction_id") == [("a",), ("b",)]
