@@ -100,12 +100,14 @@ def run(options: argparse.Namespace) -> int:
 
 def jobs(options: argparse.Namespace) -> int:
     """List the jobs with their purposes and parameters."""
+    lines = []
     for area, members in AREAS.items():
-        print(area)
+        lines.append(area)
         for job in members:
-            print(f"  {job.__name__:<32}{job.__doc__.splitlines()[0]}")
+            lines.append(f"  {job.__name__:<32}{job.__doc__.splitlines()[0]}")
             if parameters := _parameter_readers(job):
-                print(f"  {'':<32}--set {', '.join(parameters)}")
+                lines.append(f"  {'':<32}--set {', '.join(parameters)}")
+    print("\n".join(lines))
     return SUCCEEDED
 
 

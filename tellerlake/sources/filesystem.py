@@ -27,6 +27,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._system.exists(self._resolve(name))
+
     def size_bytes(self) -> int:
         """The size of everything under the path, which may also be a single file."""
         return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()

@@ -77,8 +77,14 @@ class Table:
         self.seed = seed
 
     def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        return [Write.from_name(name) for name in self.folder.find(f"*/{MARKER}")]
+        """The finished writes from the last replacement on, which make up the table now."""
+        newest_first = []
+        for write in reversed(self._attempts()):
+            if self.folder.exists(f"{write.name}/{MARKER}"):
+                newest_first.append(write)
+                if write.mode == REPLACE:
+                    break
+        return newest_first[::-1]
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
@@ -100,7 +106,7 @@ class Table:
     def read_if_written(self, only: RowFilter | None = None) -> DataFrame | None:
         """Like `read`, but ``None`` before the first write."""
         only = only or (lambda rows: rows)
-        writes = self._current_writes()
+        writes = self.writes()
         base = self._base_paths(writes)
         if not base:
             return None
@@ -124,7 +130,7 @@ class Table:
 
     def size_bytes(self) -> int:
         """The stored size of the table, not counting upserts that are still pending."""
-        paths = self._base_paths(self._current_writes())
+        paths = self._base_paths(self.writes())
         return sum(Folder(self.spark, path).size_bytes() for path in paths)
 
     def replace(
@@ -144,19 +150,19 @@ class Table:
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key, by writing just those rows."""
-        writes = self._current_writes()
+        writes = self.writes()
         self._write(UPSERT if self._base_paths(writes) else REPLACE, changes, label)
         if len(writes) >= MAX_PENDING_UPSERTS:
             self.settle()
 
     def settle(self) -> None:
         """Rewrite the table with its pending upserts applied, which spares its readers the join."""
-        if pending := [write for write in self._current_writes() if write.mode == UPSERT]:
+        if pending := [write for write in self.writes() if write.mode == UPSERT]:
             self.replace(self.read(), f"{pending[-1].label}-settled")
 
     def superseded_folders(self) -> list[str]:
         """Folders, finished or not, from before the last replacement. No new reader needs them."""
-        replaced = [write.number for write in self._current_writes() if write.mode == REPLACE]
+        replaced = [write.number for write in self.writes() if write.mode == REPLACE]
         first_needed = min(replaced, default=0)
         return [self._path(write) for write in self._attempts() if write.number < first_needed]
 
@@ -187,11 +193,6 @@ class Table:
     def _attempts(self) -> list[Write]:
         return [Write.from_name(name) for name in self.folder.find("[0-9]*.*.*")]
 
-    def _current_writes(self) -> list[Write]:
-        writes = self.writes()
-        start = max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0)
-        return writes[start:]
-
     def _base_paths(self, writes: Sequence[Write]) -> list[str]:
         seeded = self.seed and not any(write.mode == REPLACE for write in writes)
         paths = [self._path(write) for write in writes if write.mode != UPSERT]

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB computes over the same data folder."""
+"""Looking at results, and comparing them with what DuckDB computes over the same data folder."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tellerlake import definitions
 from tellerlake.sources.schemas import INPUT_TABLES
+from tellerlake.sources.tables import MARKER, Table
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -29,6 +30,11 @@ def records(data_dir: str, sql: str) -> list[dict]:
     return run_sql(data_dir, sql).to_pylist()
 
 
+def finished_writes(table: Table) -> int:
+    """How many writes a table has ever had, superseded ones included."""
+    return len(table.folder.find(f"*/{MARKER}"))
+
+
 def _arrow(table: pa.Table | DataFrame) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

@@ -20,7 +20,7 @@ from tellerlake.streaming.net_flows import NetFlows
 from tellerlake.streaming.posting_match import PostingMatch
 from tellerlake.streaming.warehouse import STACKED_BRONZE, WarehouseStream
 from tests.building import account, arrow_table, bronze_row, day, payload, transaction, write_file
-from tests.comparing import tuples
+from tests.comparing import finished_writes, tuples
 
 TRANSACTION = INPUT_TABLES["src_transactions"]
 
@@ -148,7 +148,7 @@ def test_a_replayed_batch_is_one_run_of_the_warehouse(feed):
         bronze_row(payload(transaction()), table_name="transactions"),
     ]
     warehouse = feed(WarehouseStream, STACKED_BRONZE, rows, replayed=True).warehouse
-    assert {len(table.writes()) for table in warehouse.tables.values()} == {1}
+    assert {finished_writes(table) for table in warehouse.tables.values()} == {1}
     assert tuples(warehouse.read("account_summary"), "account_id", "total_amount") == [(1, 10)]
 
 

@@ -15,7 +15,7 @@ from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.schemas import BRONZE
 from tellerlake.sources.tables import Table
 from tests.building import bronze_row, damage, day, frame, payload, transaction, write_file
-from tests.comparing import assert_same, run_sql, tuples
+from tests.comparing import assert_same, finished_writes, run_sql, tuples
 
 FIRST, SECOND, _ = DEFAULT_RUNS
 
@@ -59,7 +59,7 @@ def test_repeating_a_run_writes_nothing_and_reports_the_same_failures(spark, odd
     assert not outcome.passed
     assert "accepted_values(fraud_monitoring.fraud_flag)" in outcome.failed_checks
     assert set(Path(folder).rglob("*")) == files_before
-    writes = {name: len(table.writes()) for name, table in warehouse.tables.items()}
+    writes = {name: finished_writes(table) for name, table in warehouse.tables.items()}
     one_per_run = dict.fromkeys(DATASETS, 2)
     assert writes == one_per_run | {"fact_transactions": 3}, "only the fact is also settled"
 
