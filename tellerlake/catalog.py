@@ -8,7 +8,15 @@ from tellerlake.plans.monitoring import backlog, delivery, loads, payloads
 from tellerlake.plans.network import identities, transfers
 from tellerlake.plans.quality import constraints, intervals, reports
 from tellerlake.plans.reporting import accounts, customers, dashboards, estimates
-from tellerlake.plans.warehouse import dimensions, facts, marts, refresh, snapshots, staging
+from tellerlake.plans.warehouse import (
+    dimensions,
+    facts,
+    marts,
+    refresh,
+    rollups,
+    snapshots,
+    staging,
+)
 from tellerlake.streaming import (
     account_state,
     activity,
@@ -27,6 +35,7 @@ AREAS = {
         landing.stream_landing_restart,
         landing.stream_bronze_load,
         bronze.bronze_pending_files,
+        bronze.bronze_file_isolation,
         bronze.bronze_load,
         bronze.ingestion_audit,
         bronze.landing_archive,
@@ -49,6 +58,10 @@ AREAS = {
         facts.fact_incremental_merge,
         facts.fact_late_account_repair,
         facts.fact_rebuild_drift,
+        rollups.account_activity,
+        rollups.customer_activity,
+        rollups.customer_holdings,
+        rollups.hourly_activity,
         marts.account_summary,
         marts.customer_summary,
         marts.fraud_monitoring,

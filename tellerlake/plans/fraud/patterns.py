@@ -16,7 +16,7 @@ from tellerlake.operators.temporal import activity_spans, covering_totals, with_
 from tellerlake.plans.warehouse.marts import (
     HIGH_FREQUENCY_COUNT,
     HIGH_VALUE_AMOUNT,
-    hourly_activity,
+    activity_by_hour,
     with_hour,
 )
 from tellerlake.sources.inputs import read_input
@@ -35,7 +35,7 @@ def rolling_bursts(transactions: DataFrame, burst_size: int = HIGH_FREQUENCY_COU
     )
     pair_starts = "array(transaction_hour, transaction_hour - INTERVAL 1 HOUR)"
     busy_hours = (
-        hourly_activity(dated)
+        activity_by_hour(dated)
         .selectExpr("*", f"explode({pair_starts}) AS pair")
         .selectExpr(
             "account_id",

@@ -12,7 +12,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import FEEDS, Feed
@@ -69,29 +69,39 @@ def pending_files(listing: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, inspected: DataFrame) -> DataFrame:
-    """Give each file its status. It fails if it is unreadable, empty or holds an invalid time."""
-    invalid_times = [
-        F.when(F.isnotnull(name) & parse_iso_time(F.col(name)).isNull(), f"invalid {name}")
-        for name in TIME_COLUMNS
-    ]
-    contents = inspected.groupBy(*named(source_path="object_key")).agg(
-        *named(row_count="count(*)", problem=F.min(F.coalesce("read_error", *invalid_times)))
+def diagnose_files(files: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Add each file's ``row_count``, its ``bad_rows`` and its first ``problem``, if it has one."""
+    invalid_times = [_complaint_about(name) for name in TIME_COLUMNS]
+    contents = (
+        inspected.withColumn("problem", F.coalesce("read_error", *invalid_times))
+        .groupBy(*named(source_path="object_key"))
+        .agg(*named(row_count="count(*)", bad_rows="count(problem)", problem="min(problem)"))
     )
     return (
         files.join(contents, "source_path", "left")
         .withColumn("problem", F.expr("nvl2(row_count, problem, 'the file has no readable rows')"))
-        .selectExpr(
-            "table_name",
-            "file_name",
-            "source_path",
-            "IF(problem IS NULL, row_count, 0) AS rows_loaded",
-            "IF(problem IS NULL, 'SUCCESS', 'FAILED') AS status",
-            "problem AS error_message",
-        )
+        .fillna(0, ["row_count", "bad_rows"])
     )
 
 
+def judge_files(files: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Give each file its status. It fails if it is unreadable, empty or holds an invalid time."""
+    return diagnose_files(files, inspected).selectExpr(
+        "table_name",
+        "file_name",
+        "source_path",
+        "IF(problem IS NULL, row_count, 0) AS rows_loaded",
+        "IF(problem IS NULL, 'SUCCESS', 'FAILED') AS status",
+        "problem AS error_message",
+    )
+
+
+def _complaint_about(time: str) -> Column:
+    """Text that quotes the column ``time`` if it is neither null nor a valid time."""
+    quoted = F.concat(F.lit(f'invalid {time} "'), time, F.lit('"'))
+    return F.when(parse_iso_time(F.col(time)).isNull(), quoted)
+
+
 def to_bronze(records: DataFrame, loaded_at: datetime) -> DataFrame:
     """Landing rows as bronze rows: times parsed, and payloads that are not JSON set to null."""
     return records.select(
@@ -200,6 +210,21 @@ def bronze_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_files(listing, read_input(spark, data_dir, "load_audit"))
 
 
+def bronze_file_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without loading, which pending files would fail, why, and how many rows they hold."""
+    store, pending = LandingInventory(spark, data_dir), bronze_pending_files(spark, data_dir)
+    inspected = store.inspect(pending.selectExpr("source_path AS object_key"))
+    return (
+        diagnose_files(pending, inspected)
+        .dropna(subset="problem")
+        .select(
+            "table_name",
+            "source_path",
+            *named(error_message="problem", bad_rows="bad_rows", held_back_rows="row_count"),
+        )
+    )
+
+
 def bronze_load(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_TIME, output_dir: str | None = None
 ) -> DataFrame:

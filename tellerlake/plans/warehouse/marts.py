@@ -50,7 +50,7 @@ def activity_by(fact: DataFrame, key: str) -> DataFrame:
     )
 
 
-def customer_holdings(accounts: DataFrame) -> DataFrame:
+def holdings_by_customer(accounts: DataFrame) -> DataFrame:
     """The number of current accounts of each customer, and the sum of their balances."""
     return (
         current(accounts)
@@ -87,7 +87,7 @@ def summarize_customers(customers: DataFrame, accounts: DataFrame, fact: DataFra
     """Every current customer with holdings and activity, each totalled before it is joined."""
     return _customer_mart(
         current(customers)
-        .join(customer_holdings(accounts), "customer_id", "left")
+        .join(holdings_by_customer(accounts), "customer_id", "left")
         .join(activity_by(fact, "customer_id"), "customer_id", "left")
     )
 
@@ -133,7 +133,7 @@ def with_hour(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("transaction_hour", start_of_hour(F.col("transaction_date")))
 
 
-def hourly_activity(transactions: DataFrame, *aggregates: Column) -> DataFrame:
+def activity_by_hour(transactions: DataFrame, *aggregates: Column) -> DataFrame:
     """``transactions_per_hour``, and any further ``aggregates``, per account and calendar hour."""
     return (
         with_hour(transactions)
@@ -148,7 +148,7 @@ def with_hourly_count(transactions: DataFrame) -> DataFrame:
     A window would put a flooded hour into one task. Counting first does not, and as most hours
     hold a single transaction, only the others need to be joined back.
     """
-    busy_hours = hourly_activity(transactions).where("transactions_per_hour > 1")
+    busy_hours = activity_by_hour(transactions).where("transactions_per_hour > 1")
     count = F.expr(
         "IF(account_id IS NULL OR transaction_date IS NULL, NULL, nvl(transactions_per_hour, 1))"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.values import money_total
 from tellerlake.operators.frames import lookup, named
 from tellerlake.operators.temporal import activity_spans, with_session_start
-from tellerlake.plans.warehouse.marts import hourly_activity
+from tellerlake.plans.warehouse.marts import activity_by_hour
 from tellerlake.session import STREAM_STATE_SETTINGS, cached, use_defaults
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import RowFilter, Table, output_path
@@ -30,7 +30,7 @@ class HourlyActivity(StreamJob):
         self.hours = Table(spark, f"{folder}/hours", keys=["account_id", "transaction_hour"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return hourly_activity(stream, money_total("amount").alias("total_amount"))
+        return activity_by_hour(stream, money_total("amount").alias("total_amount"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.hours.has(label):

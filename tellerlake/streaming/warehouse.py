@@ -12,10 +12,10 @@ from tellerlake.functions.times import time_literal
 from tellerlake.plans.per_feed import stack_feeds
 from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.runs import DEFAULT_RUNS, Clock, Run, first_seen_at, utc_now
-from tellerlake.session import work_folder
 from tellerlake.sources.inputs import read_all_bronze
 from tellerlake.sources.replay import read_file_stream
 from tellerlake.sources.schemas import BRONZE
+from tellerlake.sources.tables import Table, output_path
 from tellerlake.streaming.job import StreamJob
 
 STACKED_BRONZE = f"table_name string, {BRONZE}"
@@ -41,19 +41,21 @@ class WarehouseStream(StreamJob):
 
 
 def stream_warehouse_refresh(
-    spark: SparkSession, data_dir: str, runs: Sequence[Run] = DEFAULT_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[Run] = DEFAULT_RUNS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Stream bronze into a new warehouse, one batch per run, and return the customer mart.
+    """Stream bronze into a warehouse, one batch per run, and return the customer mart.
 
-    The job stops after each batch and resumes from its checkpoint when the next has arrived.
+    The job stops after each batch and resumes from storage when the next has arrived.
     """
-    inbox = work_folder(spark, "inbox")
+    folder = output_path(spark, output_dir, "warehouse")
+    inbox = Table(spark, f"{folder}/inbox")
     bronze = stack_feeds(read_all_bronze(spark, data_dir))
-    run_times = iter(run.time for run in runs)
-    job = WarehouseStream(spark, work_folder(spark, "warehouse"), lambda: next(run_times))
     for run in runs:
         # Spark writes one file even for no rows, so an empty batch still brings its run.
-        arrived = bronze.where(first_seen_at(runs) == time_literal(run.time))
-        arrived.write.parquet(inbox, mode="append")
-        job.drain(read_file_stream(spark, inbox, STACKED_BRONZE))
+        inbox.append(bronze.where(first_seen_at(runs) == time_literal(run.time)), run.label)
+        job = WarehouseStream(spark, folder, clock=lambda now=run.time: now)
+        job.drain(read_file_stream(spark, f"{inbox.folder.path}/*", STACKED_BRONZE))
     return job.warehouse.read("customer_summary")
