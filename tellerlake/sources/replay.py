@@ -17,7 +17,8 @@ def read_file_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are in ``folder`` or appear there later, oldest first."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would silently skip a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from tellerlake import session
+from tests.building import write_file
+from tests.comparing import tuples
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -12,6 +14,19 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert file.startswith(f"file://{spark.conf.get('spark.checkpoint.dir')}/")
 
 
+@pytest.mark.parametrize("keep", [session.checkpointed, session.stored])
+def test_kept_rows_need_neither_their_source_nor_what_an_executor_held(spark, tmp_path, keep):
+    source = write_file(tmp_path / "rows.parquet", "key int", [(1,), (1,), (2,)])
+    counts = keep(spark.read.parquet(str(source)).groupBy("key").count())
+
+    source.write_bytes(b"")
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert tuples(counts) == [(1, 2), (2, 1)]
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -1,5 +1,6 @@
 """Streaming jobs fed batch by batch, each started anew from what is on storage."""
 
+import os
 from datetime import timedelta
 from decimal import Decimal
 
@@ -160,6 +161,14 @@ def test_a_repeat_is_recognised_after_a_restart(spark, tmp_path, arrive):
     assert tuples(unique, "kafka_offset", "kafka_value") == [(1, b""), (2, b""), (3, b"")]
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, arrive):
+    start_deduplication(arrive(BROKER_MESSAGE, [("topic", 0, 1)]), str(tmp_path)).awaitTermination()
+    stream = arrive(BROKER_MESSAGE, [("topic", 0, 2)])
+    os.utime(tmp_path / "inbox" / "1.parquet", (1, 1))
+    start_deduplication(stream, str(tmp_path)).awaitTermination()
+    assert tuples(spark.read.parquet(str(tmp_path / "messages")), "kafka_offset") == [(1,), (2,)]
+
+
 def test_a_batch_that_stopped_half_moved_lands_once(spark, tmp_path, arrive, monkeypatch):
     landing = tmp_path / "landing"
     stream = arrive(BROKER_MESSAGE, [(ACCOUNTS.topic, 0, 1), (CUSTOMERS.topic, 0, 2)])

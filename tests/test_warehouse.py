@@ -9,6 +9,7 @@ from tellerlake import definitions
 from tellerlake.feeds import TRANSACTIONS
 from tellerlake.plans.quality.reports import dq_unique
 from tellerlake.plans.warehouse import silver_tables
+from tellerlake.plans.warehouse.snapshots import customers_snapshot
 from tellerlake.plans.warehouse.store import DATASETS, Warehouse
 from tellerlake.runs import DEFAULT_RUNS, Run
 from tellerlake.sources.filesystem import Folder
@@ -75,6 +76,13 @@ def test_a_backfill_refuses_to_discard_history(spark, odd_dir, folder):
         Warehouse(spark, folder, odd_dir).backfill(DEFAULT_RUNS)
 
 
+def test_a_stored_history_is_continued_and_its_runs_are_not_merged_twice(spark, odd_dir, tmp_path):
+    customers_snapshot(spark, odd_dir, [FIRST, SECOND], str(tmp_path))
+    history = customers_snapshot(spark, odd_dir, DEFAULT_RUNS, str(tmp_path))
+    assert_same(history, run_sql(odd_dir, definitions.sql("customers_snapshot")))
+    assert finished_writes(Table(spark, str(tmp_path / "customers_snapshot"))) == len(DEFAULT_RUNS)
+
+
 def test_silver_parses_old_rows_again_only_if_their_number_changed(spark, tmp_path):
     bronze, silver = Table(spark, str(tmp_path / "bronze")), Table(spark, str(tmp_path / "silver"))
 
