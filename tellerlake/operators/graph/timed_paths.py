@@ -76,7 +76,7 @@ def timed_triangles(edges: DataFrame, within: timedelta) -> DataFrame:
     cycles = (
         along(cycles, windowed.where("bucket = window"), "out", "first")
         .withColumn("deadline", F.col("first.time") + F.lit(within))
-        .where("first.time < across.latest AND back.earliest <= deadline")
+        .where("first.time < least(across.latest, back.latest) AND back.earliest <= deadline")
     )
     cycles = along(cycles, windowed, "across", "second").where(
         "first.time < second.time AND second.time < least(back.latest, deadline)"
