@@ -30,7 +30,7 @@ def rolling_bursts(transactions: DataFrame, burst_size: int = HIGH_FREQUENCY_COU
     Sixty minutes touch at most two calendar hours. So hourly counts, which are cheap, rule out
     every hour that is not in a pair that busy, and only the rest are sorted and scanned.
     """
-    dated = transactions.where("transaction_date IS NOT NULL").select(
+    dated = transactions.dropna(subset=["account_id", "transaction_date"]).select(
         "transaction_id", "account_id", "transaction_date", "amount"
     )
     pair_starts = "array(transaction_hour, transaction_hour - INTERVAL 1 HOUR)"

@@ -8,6 +8,7 @@ import pytest
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tellerlake.operators.incremental import select_increment
 from tellerlake.operators.scd2 import merge_history
+from tellerlake.plans.fraud.patterns import rolling_bursts
 from tellerlake.plans.history.ledger import postings
 from tellerlake.plans.warehouse import facts, marts
 from tellerlake.plans.warehouse.dimensions import build_dimension
@@ -101,7 +102,8 @@ def test_fraud_flags_at_their_thresholds(spark):
         *burst("undated", 4, [None] * 10),
         *burst("without an account", None, range(10)),
     ]
-    flagged = marts.flag_transactions(frame(spark, INPUT_TABLES["src_transactions"], rows))
+    transactions = frame(spark, INPUT_TABLES["src_transactions"], rows)
+    flagged = marts.flag_transactions(transactions)
     assert set(tuples(flagged, "transaction_id", "transactions_per_hour", "fraud_flag")) == {
         ("just below", 1, "NORMAL"),
         ("large in a busy hour", 10, "HIGH_VALUE"),
@@ -110,3 +112,7 @@ def test_fraud_flags_at_their_thresholds(spark):
         ("undated", None, "NORMAL"),
         ("without an account", None, "NORMAL"),
     }
+    assert tuples(rolling_bursts(transactions), "transaction_id", "missed_by_hourly_rule") == [
+        ("across two hours", True),
+        ("small in a busy hour", False),
+    ]
