@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.sources.filesystem import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -42,6 +49,9 @@ STREAM_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -99,6 +109,28 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of finished jobs now. Spark waits for a garbage collection."""
+    spark._jvm.System.gc()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, wherever it was imported from."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _supplying:
+        # A package that is no folder came in an archive, which ``--py-files`` has shipped already.
+        if context in _supplied or not package.is_dir():
+            return
+        content, name = io.BytesIO(), f"{package.name}-{uuid.uuid4().hex}.zip"
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, work_folder(spark, "library"))
+        folder.write(name, content.getvalue())
+        context.addPyFile(f"{folder.uri}/{name}")
+        _supplied.add(context)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` on the executors for one block, so that Spark knows their size.

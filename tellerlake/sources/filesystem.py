@@ -4,8 +4,18 @@ from __future__ import annotations
 
 import re
 
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import SparkSession
 
+# Arrow's name for each of Hadoop's ``fs.s3a.`` settings that say where a store is and who asks.
+S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 
 class Folder:
     """A folder addressed through Hadoop. Names and patterns are relative to it."""
@@ -31,13 +41,25 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._resolve(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._system.getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def size_bytes(self) -> int:
         """The size of everything under the path, which may also be a single file."""
         return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def touch(self, name: str) -> None:
         """Create an empty file, and fail if it exists."""
-        self._system.create(self._resolve(name), False).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, and fail if it exists."""
+        file = self._system.create(self._resolve(name), False)
+        try:
+            file.write(content)
+        finally:
+            file.close()
 
     def move(self, name: str, new_path: str) -> None:
         """Move a file within the file system, creating the folders that it moves into."""
@@ -48,3 +70,21 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """``path`` as tasks open it through Arrow, with the endpoint and keys that Spark has for it."""
+    if on_s3 := re.fullmatch(r"s3a?://(([^/]+).*?)/*", path):
+        return S3FileSystem(**s3_options(spark, bucket=on_s3[2])), on_s3[1]
+    return FileSystem.from_uri(Folder(spark, path).uri)
+
+
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The ``fs.s3a.`` settings as Arrow names them. A bucket's own override the general ones."""
+    settings = spark._jsc.hadoopConfiguration()
+
+    def setting(name: str) -> str | None:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+
+    options = {option: value for name, option in S3_OPTIONS.items() if (value := setting(name))}
+    return options | {"scheme": "http" if setting("connection.ssl.enabled") == "false" else "https"}
