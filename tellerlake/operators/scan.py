@@ -116,10 +116,28 @@ def scan(
 
     ``order`` must tell the rows of a key apart. The input is checkpointed, to be read repeatedly.
     """
+    uncut_rows = int(rows.sparkSession.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))
+    return _scan(rows, keys, order, measures, uncut_rows)
+
+
+def sliced_scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """`scan` for rows so wide that even few of them are worth cutting."""
+    return _scan(rows, keys, order, measures, uncut_rows=0)
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    uncut_rows: int,
+) -> DataFrame:
     spark, size = rows.sparkSession, Observation()
     rows = checkpointed(rows.observe(size, F.count("*").alias("rows")))
     row_count = size.get["rows"]
-    if row_count <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))):
+    if row_count <= uncut_rows:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
 
