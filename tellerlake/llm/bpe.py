@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -69,9 +69,12 @@ def decode_ids(
 
 
 class BytePairCodec:
-    """The vocabulary and merges of a plain byte-level BPE file of the tokenizers library."""
+    """The vocabulary and merges of a plain byte-level BPE file of the tokenizers library.
 
-    def __init__(self, path: str):
+    ``markers`` are further special tokens, which get the ids after the file's last.
+    """
+
+    def __init__(self, path: str, markers: Sequence[str] = ()):
         file = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_level(file):
             raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
@@ -88,6 +91,8 @@ class BytePairCodec:
             for rank, (left, right) in enumerate(merges)
         }
         self._special = {token["content"].encode(): token["id"] for token in file["added_tokens"]}
+        new = [marker.encode() for marker in markers if marker.encode() not in self._special]
+        self._special |= dict(zip(new, count(max([*tokens, *self._special.values()]) + 1)))
         tokens |= {number: content for content, number in self._special.items()}
         # One empty token follows the last, and stands in for unknown ids.
         self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)])

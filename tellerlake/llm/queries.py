@@ -7,12 +7,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.llm.bpe import decode_ids, encode_texts
+from tellerlake.llm.chat import rotate_perspectives, with_token_masks
+from tellerlake.llm.embedding_dedup import group_near_vectors
 from tellerlake.llm.exact_dedup import group_exact_copies
+from tellerlake.llm.jaccard import JaccardJoin
+from tellerlake.llm.language_model import score_documents
+from tellerlake.llm.line_dedup import LineIndex
 from tellerlake.llm.packing import pack
+from tellerlake.llm.quality import RuleEnsemble, fit_rules
 from tellerlake.llm.tokens import STORED_ID, cut_into_pieces, tokenizer_file
 from tellerlake.llm.warc import WarcArchive
 from tellerlake.sources.filesystem import Folder
@@ -23,6 +29,12 @@ SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+MIN_QUALITY = 0.7
+
+# A document is held out if the CRC-32 of its id leaves this remainder by the number of folds.
+HELD_OUT_FOLD = 2
+QUALITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,6 +55,17 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def held_out(folds: int) -> Column:
+    """Whether ``doc_id`` is kept from training. A null id is not."""
+    return (F.crc32(F.expr("binary(string(doc_id))")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The quality classifier of a data folder, learned from the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(QUALITY_FOLDS))
+    return fit_rules(read_table(spark, data_dir, "documents"), labels)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -89,3 +112,50 @@ def warc_round_trip(
         "record_type",
         "refers_to",
     )
+
+
+def near_vectors(spark: SparkSession, data_dir: str, *, min_cosine: float = 0.93) -> DataFrame:
+    """Group the embeddings of each label that point almost the same way."""
+    return group_near_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
+
+
+def near_copies(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
+    """Group the documents that share most of their five-word shingles, directly or in a chain."""
+    join = JaccardJoin(read_for_all_cores(spark, data_dir, "documents"), threshold)
+    return join.components().select("doc_id", "n_shingles", "component_id")
+
+
+def chat_examples(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Render every conversation from the side of each participant, with ids and loss masks."""
+    dialogues = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return with_token_masks(dialogues, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+
+
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Add all documents to a line index, and drop each shared line from all but its first holder."""
+    docs = read_table(spark, data_dir, "documents")
+    index = LineIndex(spark, output_path(spark, output_dir, "line_index"))
+    index.insert(docs)
+    return index.apply(docs).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality rules from the labels, and score every document with them."""
+    docs = read_for_all_cores(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules(spark, data_dir).score(docs).select(
+        "doc_id",
+        held_out(QUALITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a recurrent language model on the documents, and give each its log-probability."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS))
