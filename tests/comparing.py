@@ -10,18 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tellerlake import definitions
-from tellerlake.sources.schemas import INPUT_TABLES
 from tellerlake.sources.tables import MARKER, Table
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql``, with each table of the data folder as a view."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
