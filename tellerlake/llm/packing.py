@@ -26,7 +26,7 @@ from tellerlake.session import stored
 # A task packs this much at a time. A bin's number is its task, its block and its place in that.
 BLOCK_BYTES = 32 * 2**20
 BLOCK_ITEMS = 2**18
-PLACE_BITS = BLOCK_BITS = 20
+BLOCK_BITS, PLACE_BITS = 14, 20
 
 PLACEMENT = "bin long, offset long, fill long"
 
@@ -103,8 +103,9 @@ def _placed(items: DataFrame, capacity: int, enough: int, fan_in: int, tasks: fl
 
     above = _placed(leftovers.repartition(tasks_above), capacity, enough, fan_in, tasks_above)
     moved = underfull.join(above.toDF("bin", "target", "shift"), "bin")
-    return final.select("item", "bin", "offset").union(
-        moved.selectExpr("item", "target", "shift + offset")
+    # Every level numbers its bins in the same way, so the last bit keeps the two apart.
+    return final.selectExpr("item", "2 * bin AS bin", "offset").union(
+        moved.selectExpr("item", "2 * target + 1", "shift + offset")
     )
 
 
