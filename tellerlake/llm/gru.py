@@ -157,7 +157,7 @@ class Gru:
         """The next state, followed by what backpropagation needs of this step."""
         hidden = len(state)
         recurrent = self.weights["from_state"] @ state
-        gates = 0.5 + 0.5 * np.tanh(drive[:-hidden] + recurrent[:-hidden])
+        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:-hidden] + recurrent[:-hidden]))
         keep, reset, recalled = gates[:hidden], gates[hidden:], recurrent[-hidden:]
         fresh = np.tanh(drive[-hidden:] + reset * recalled)
         return fresh + keep * (state - fresh), keep, reset, fresh, recalled
