@@ -49,6 +49,8 @@ STREAM_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _supplying = threading.Lock()
 
@@ -109,6 +111,21 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """`stored`, for a step so large that its shuffle files should not outlast it.
+
+    Spark would otherwise keep them until it next happens to collect its garbage.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return stored(rows)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return stored(rows)
+    finally:
+        settings.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Free the shuffle files of finished jobs now. Spark waits for a garbage collection."""
     spark._jvm.System.gc()
