@@ -22,7 +22,7 @@ from tellerlake.llm.tasks import ids_and_texts, text_of, unused_name
 from tellerlake.operators.frames import lookup, named, union_all
 from tellerlake.operators.graph.components import connected_components
 from tellerlake.operators.latest import earliest_by_key, nulls_greatest
-from tellerlake.session import release_shuffles, stored
+from tellerlake.session import stored, stored_freeing_shuffles
 
 # Spark picks up to this many rows per key on the map side. Further pivots wait for the next pass.
 MAX_PIVOTS_PER_PASS = 1000
@@ -44,12 +44,11 @@ class JaccardJoin:
             raise ValueError("the threshold must be above 0 and at most 1, and the width positive")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         texts = ids_and_texts(docs, id_column, text_column)
-        self._documents = stored(shingle_sets(texts, width, self._threshold))
-        release_shuffles(docs.sparkSession)
+        self._documents = stored_freeing_shuffles(shingle_sets(texts, width, self._threshold))
         # From here on, the row with the smallest id stands for all that have the same set.
         linkable = self._documents.where("fingerprint IS NOT NULL")
         first = [*nulls_greatest("doc_id"), "row"]
-        self._sets = stored(earliest_by_key(linkable, ["fingerprint"], first))
+        self._sets = stored_freeing_shuffles(earliest_by_key(linkable, ["fingerprint"], first))
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_hash``.
@@ -107,9 +106,8 @@ class JaccardJoin:
         while not postings.isEmpty():
             holders = Window.partitionBy("shingle").orderBy("members", F.desc("commonness"), "row")
             ranked = postings.where("leading").withColumn("place", F.row_number().over(holders))
-            pivots = stored(ranked.where(f"place <= {pivot_count}"))
-            links = stored(self._verified(self._candidates(postings, pivots)))
-            release_shuffles(links.sparkSession)
+            pivots = stored_freeing_shuffles(ranked.where(f"place <= {pivot_count}"))
+            links = stored_freeing_shuffles(self._verified(self._candidates(postings, pivots)))
             if not links.isEmpty():
                 found.append(links)
                 components = stored(connected_components(union_all(found)))
@@ -120,7 +118,7 @@ class JaccardJoin:
                 .agg(*named(open="min(component) < max(component) AND bool_or(`leading`)"))
                 .where("open")
             )
-            postings = stored(lookup(rest, unfinished, ["shingle"], "semi"))
+            postings = stored_freeing_shuffles(lookup(rest, unfinished, ["shingle"], "semi"))
             pivot_count = min(pivot_count * PIVOT_GROWTH, MAX_PIVOTS_PER_PASS)
         return components
 
