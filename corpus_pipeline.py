@@ -20,7 +20,7 @@ from tellerlake.llm.queries import (
     quality_rules,
     read_table,
 )
-from tellerlake.session import release_shuffles, stored
+from tellerlake.session import stored_freeing_shuffles
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to shared Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
+        docs = stored_freeing_shuffles(stage(spark, docs, sf_dir))
     return docs
