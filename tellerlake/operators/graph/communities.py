@@ -18,24 +18,52 @@ def undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(ties: DataFrame, iterations: int) -> DataFrame:
+def find_communities(ties: DataFrame) -> DataFrame:
     """A ``community`` label for each ``vertex`` of the stored `undirected` graph ``ties``.
 
     Every vertex starts alone and moves to the community to which it is tied most strongly, beyond
     what the two sides' sizes would give by chance. That last term keeps a hub's community from
-    swallowing the graph. Half of the vertices move at a time, so that neighbours do not keep
-    swapping labels. The result depends on the graph alone, not on its partitioning.
+    swallowing the graph. Rounds go on until one no longer raises the `modularity`, which must
+    happen, as there are only so many ways to split a graph. With whole weights, the result depends
+    on the graph alone and not on its partitioning.
     """
     members = stored(
         ties.groupBy(*named(vertex="src")).agg(*named(strength="sum(weight)", community="min(src)"))
     )
-    (total_strength,) = members.selectExpr("double(nvl(sum(strength), 1))").first()
-    for iteration in range(iterations):
-        # The halves are drawn anew for each pair of iterations.
-        moves = f"pmod(xxhash64(vertex, {iteration // 2}), 2) = {iteration % 2}"
+    reached = modularity(ties, members)
+    while (gained := modularity(ties, moved := after_one_round(ties, members))) > reached:
+        members, reached = moved, gained
+    return members
+
+
+def after_one_round(ties: DataFrame, members: DataFrame) -> DataFrame:
+    """Let every vertex move once. Half move at a time, so that neighbours do not swap labels.
+
+    The halves are drawn from the labels, so they change as long as anything does.
+    """
+    total_strength, draw = members.selectExpr(
+        "double(nvl(sum(strength), 1))", "nvl(bit_xor(hash(vertex, community)), 0)"
+    ).first()
+    for half in range(2):
+        moves = f"pmod(xxhash64(vertex, {draw}), 2) = {half}"
         moved = _best_communities(ties, members, moves, total_strength)
         members = stored(members.where(f"NOT {moves}").unionByName(moved))
-    return members.drop("strength")
+    return members
+
+
+def modularity(ties: DataFrame, members: DataFrame) -> float:
+    """The share of all weight that lies inside communities, less what chance would put there."""
+    inside = lookup(ties, members.selectExpr("vertex AS src", "community"), ["src"])
+    other_ends = members.selectExpr("vertex AS dst", "community")
+    inside = lookup(inside, other_ends, ["dst", "community"], "left_semi")
+    weight, volume, squares = (
+        union_all([inside, members])
+        .groupBy("community")
+        .agg(*named(weight="nvl(sum(weight), 0)", volume="CAST(sum(strength) AS decimal(19, 3))"))
+        .selectExpr("sum(weight)", "sum(volume)", "sum(volume * volume)")
+        .first()
+    )
+    return float(weight) / float(volume) - float(squares / volume**2) if volume else 0.0
 
 
 def _best_communities(

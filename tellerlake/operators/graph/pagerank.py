@@ -71,7 +71,7 @@ def _next_inflows(links: DataFrame, inflows: DataFrame, score: str) -> DataFrame
         "vertex AS src", "posexplode(array_repeat(inflow, int(shards))) AS (shard, inflow)"
     )
     return (
-        links.join(copies.hint("shuffle_hash"), ["src", "shard"], "left")
+        links.join(copies, ["src", "shard"], "left")
         .groupBy(*named(vertex="dst", shards="dst_shards"))
         .agg(F.expr(f"sum(share * {score}) AS inflow"))
     )

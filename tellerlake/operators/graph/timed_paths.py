@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.times import time_bucket
+from tellerlake.functions.times import epoch_micros, time_bucket
 from tellerlake.operators.frames import lookup, named, union_all
+from tellerlake.operators.temporal import as_of_join
 from tellerlake.session import checkpointed, stored
 
 
@@ -46,8 +47,9 @@ def timed_triangles(edges: DataFrame, within: timedelta) -> DataFrame:
     Returns the three whole edges as the structs ``first``, ``second`` and ``third``.
 
     Time is cut into overlapping windows twice as long as ``within``, and a cycle is found in the
-    one where it starts. Triangles are sought among distinct pairs of vertices, and only those that
-    close are expanded into their individual edges.
+    one where it starts. Triangles are sought among distinct pairs of vertices. Each middle edge
+    then looks at its nearest neighbours in time, and meets other edges only if those two close a
+    cycle. So every row that is joined ends up in the result.
     """
     bucket = time_bucket(F.col("time"), within)
     windowed = edges.where("src <> dst").select(
@@ -73,20 +75,35 @@ def timed_triangles(edges: DataFrame, within: timedelta) -> DataFrame:
         .selectExpr("window", rotations)
         .where("out.earliest < across.latest AND across.earliest < back.latest")
     )
-    cycles = (
-        along(cycles, windowed.where("bucket = window"), "out", "first")
-        .withColumn("deadline", F.col("first.time") + F.lit(within))
-        .where("first.time < least(across.latest, back.latest) AND back.earliest <= deadline")
-    )
-    cycles = along(cycles, windowed, "across", "second").where(
-        "first.time < second.time AND second.time < least(back.latest, deadline)"
-    )
-    cycles = along(cycles, windowed, "back", "third").where(
-        "second.time < third.time AND third.time <= deadline"
+    starting = windowed.where("bucket = window")
+    middles = along(cycles, windowed, "across", "second").where(
+        "out.earliest < second.time AND second.time < back.latest"
     )
+    middles = _with_nearest(middles, starting, "out", "latest_first", later=False)
+    middles = _with_nearest(middles, windowed, "back", "earliest_third", later=True)
+
+    def fits(start: str, end: str) -> Column:
+        return F.col(end) <= F.col(start) + F.lit(within)
+
+    cycles = along(middles.where(fits("latest_first", "earliest_third")), starting, "out", "first")
+    cycles = cycles.where(F.expr("first.time < second.time") & fits("first.time", "earliest_third"))
+    cycles = along(cycles, windowed, "back", "third")
+    cycles = cycles.where(F.expr("second.time < third.time") & fits("first.time", "third.time"))
     return cycles.select("first", "second", "third")
 
 
+def _with_nearest(
+    middles: DataFrame, legs: DataFrame, pair: str, name: str, later: bool
+) -> DataFrame:
+    """Add the time of the nearest edge along ``pair`` strictly before or after ``second``."""
+    keys, direction = ["window", "src", "dst"], -1 if later else 1
+    moment = direction * epoch_micros(F.col("edge.time"))
+    times = legs.select(*keys, moment.alias("moment"), F.col("edge.time").alias(name)).distinct()
+    just_off = direction * epoch_micros(F.col("second.time")) - 1
+    probes = middles.select("*", f"{pair}.src", f"{pair}.dst", just_off.alias("moment"))
+    return as_of_join(probes, times, keys, "moment", "second").drop("src", "dst", "moment")
+
+
 def _triangles(pairs: DataFrame) -> DataFrame:
     """Each directed triangle of a window once, as its three pairs ``p``, ``q`` and ``r``.
 

@@ -56,14 +56,14 @@ def account_ranks(edges: DataFrame, iterations: int, damping: float) -> DataFram
     return page_rank(weighted, iterations, damping).withColumnRenamed("vertex", "account_id")
 
 
-def account_communities(edges: DataFrame, iterations: int) -> DataFrame:
+def account_communities(edges: DataFrame) -> DataFrame:
     """Each linked account's community, named after its least account.
 
     Ties are weighted by the number of transfers, since a ring shows in repetition rather than in
     one large sum. ``cohesion`` is the share of the members' transfers that stay inside.
     """
     ties = stored(undirected(edges.selectExpr("src", "dst", "1 AS weight")))
-    members = find_communities(ties, iterations)
+    members = find_communities(ties).drop("strength")
     labelled = lookup(ties, members.selectExpr("vertex AS src", "community"), ["src"])
     labelled = lookup(labelled, members.selectExpr("vertex AS dst", "community AS other"), ["dst"])
     inside = "sum(IF(community = other, weight, 0))"
@@ -116,9 +116,9 @@ def transfer_rank(
     return account_ranks(_read_edges(spark, data_dir), iterations, damping)
 
 
-def transfer_communities(spark: SparkSession, data_dir: str, iterations: int = 8) -> DataFrame:
+def transfer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find close-knit groups of accounts. Small, cohesive ones are candidates for fraud rings."""
-    return account_communities(_read_edges(spark, data_dir), iterations)
+    return account_communities(_read_edges(spark, data_dir))
 
 
 def fraud_round_trips(

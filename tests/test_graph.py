@@ -6,7 +6,13 @@ from random import Random
 
 import pytest
 
-from tellerlake.operators.graph.communities import find_communities, undirected
+from tellerlake.operators.frames import lookup
+from tellerlake.operators.graph.communities import (
+    after_one_round,
+    find_communities,
+    modularity,
+    undirected,
+)
 from tellerlake.operators.graph.components import connected_components
 from tellerlake.operators.graph.pagerank import page_rank
 from tellerlake.operators.graph.timed_paths import earliest_arrivals, timed_triangles
@@ -43,12 +49,42 @@ def test_communities_are_the_planted_rings_despite_a_common_hub(spark):
     within = [(*pair, 3) for ring in rings for pair in combinations(ring, 2)]
     to_hub = [(member, 0, 1) for ring in rings for member in ring]
     edges = frame(spark, "src bigint, dst bigint, weight bigint", within + to_hub)
-    labels = dict(tuples(find_communities(stored(undirected(edges)), 8), "vertex", "community"))
+    labels = dict(tuples(find_communities(stored(undirected(edges))), "vertex", "community"))
     found = [{labels[member] for member in ring} for ring in rings]
     assert [len(ring_labels) for ring_labels in found] == [1] * len(rings)
     assert len(set().union(*found)) == len(rings)
 
 
+def test_one_more_round_gains_no_modularity(spark):
+    random = Random(3)
+    edges = [(random.randrange(60), random.randrange(60), 1) for _ in range(150)]
+    ties = stored(undirected(frame(spark, "src bigint, dst bigint, weight bigint", edges)))
+    members = find_communities(ties)
+    assert modularity(ties, after_one_round(ties, members)) <= modularity(ties, members)
+
+    label, weights = dict(tuples(members, "vertex", "community")), tuples(ties)
+    total = sum(weight for *_, weight in weights)
+    inside = sum(weight for src, dst, weight in weights if label[src] == label[dst])
+    volumes = [sum(w for src, _, w in weights if label[src] == own) for own in set(label.values())]
+    by_hand = inside / total - sum((volume / total) ** 2 for volume in volumes)
+    assert modularity(ties, members) == pytest.approx(by_hand) and by_hand > 0.25
+
+
+def test_a_busy_triangle_that_never_closes_pairs_none_of_its_edges(spark, monkeypatch):
+    sides = {(0, 1): 0.0, (1, 2): 1.0, (2, 0): 3.5}
+    edges = [(*ends, day(start + n / 10_000)) for ends, start in sides.items() for n in range(4000)]
+    joined = []
+
+    def recorded(*arguments):
+        joined.append(lookup(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr("tellerlake.operators.graph.timed_paths.lookup", recorded)
+    found = timed_triangles(frame(spark, TIMED, [*edges, (2, 0, day(0.5))]), timedelta(days=3))
+    assert found.isEmpty()
+    assert next(rows for rows in joined if {"first", "second"} <= set(rows.columns)).isEmpty()
+
+
 def test_the_earliest_arrival_may_take_more_hops_than_the_shortest(spark):
     first = frame(spark, TIMED, [(0, 1, day(5)), (0, 2, day(1))])
     onward = [(2, 1, day(2)), (1, 3, day(3)), (3, 4, day(4)), (2, 5, day(1))]
