@@ -15,19 +15,30 @@ EMPTY_TABLE_MARK = datetime(1900, 1, 1)
 
 
 def high_water_mark(target: DataFrame, time: str) -> Column:
-    """The greatest ``time`` in ``target``, as a scalar subquery."""
-    return target.select(F.coalesce(F.max(time), time_literal(EMPTY_TABLE_MARK))).scalar()
+    """The greatest ``time`` in ``target``, as a literal by which folders can be skipped."""
+    (mark,) = target.select(F.max(time).cast("string")).first()
+    return F.lit(mark).cast("timestamp_ntz") if mark else time_literal(EMPTY_TABLE_MARK)
 
 
 def select_increment(source: DataFrame, target: DataFrame, key: str, time: str) -> DataFrame:
-    """The source rows that are strictly above the target's high-water mark or have an unseen key.
+    """The source rows that lie strictly above the target's high-water mark or have a new key."""
+    return increment_above(high_water_mark(target, time), source, source, target, key, time)
+
+
+def increment_above(
+    mark: Column, recent: DataFrame, fresh: DataFrame, target: DataFrame, key: str, time: str
+) -> DataFrame:
+    """`select_increment` from parts of the source: all rows above ``mark`` are among ``recent``,
+    and all with an unseen key among ``fresh``.
 
     As ``NOT IN`` under an ``OR``, Spark would broadcast all of the target's keys into a nested
-    loop. Two branches give a filter and an ordinary anti join instead.
+    loop. Two branches give a filter and an anti join instead. The target's keys are first narrowed
+    to those of the late rows, so that they are not shuffled while Spark measures those as few.
     """
-    is_recent = F.coalesce(F.col(time) > high_water_mark(target, time), F.lit(False))
-    unseen = source.where(~is_recent).join(target.select(key), key, "left_anti")
-    return source.where(is_recent).unionByName(unseen)
+    is_recent = F.coalesce(F.col(time) > mark, F.lit(False))
+    late = fresh.where(~is_recent)
+    known = target.select(key).join(late, key, "left_semi")
+    return recent.where(is_recent).unionByName(late.join(known, key, "left_anti"))
 
 
 def without_keys(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,13 +12,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import time_literal
+from tellerlake.operators.frames import union_all
 from tellerlake.operators.latest import Order
 
 
 def merge_history(
     history: DataFrame | None, state: DataFrame, key: str, updated_at: str, run_time: datetime
 ) -> DataFrame:
-    """The history after one more run has seen ``state``, which has one row per key.
+    """The history after one more run has seen ``state``; see `history_changes`."""
+    changes = history_changes(history, state, key, updated_at, run_time)
+    if history is None:
+        return changes
+    still_open = history.where("valid_to IS NULL").join(changes, key, "left_anti")
+    return union_all([history.where("valid_to IS NOT NULL"), still_open, changes])
+
+
+def history_changes(
+    history: DataFrame | None, state: DataFrame, key: str, updated_at: str, run_time: datetime
+) -> DataFrame:
+    """The versions that a run closes and opens when it sees ``state``, which has one row per key.
 
     A key without an open version opens one at its ``updated_at``. A strictly later ``updated_at``
     closes the open version and opens the next. A key that left the state is closed at
@@ -44,10 +56,9 @@ def merge_history(
     old, new = F.col("old"), F.col("new")
     advanced = new["valid_from"] > old["valid_from"]
     closed_at = F.when(new.isNull(), time_literal(run_time)).when(advanced, new["valid_from"])
-    kept = old.withField("valid_to", closed_at).withField("closed_by_delete", new.isNull())
-    opened = F.when(old.isNull() | advanced, new)
-    merged = pairs.select(F.inline(F.array(kept, opened))).where(F.col(key).isNotNull())
-    return history.where(~is_open).unionByName(merged)
+    closed = old.withField("valid_to", closed_at).withField("closed_by_delete", new.isNull())
+    changed = pairs.where(old.isNull() | new.isNull() | advanced)
+    return changed.select(F.inline(F.array(closed, new))).where(F.col(key).isNotNull())
 
 
 def backfill_history(

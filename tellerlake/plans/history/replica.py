@@ -13,11 +13,11 @@ from tellerlake.operators.changes import change_events, drop_deletes, keep_delet
 from tellerlake.operators.frames import named, union_all
 from tellerlake.operators.latest import Order, latest_by_key
 from tellerlake.plans.ingest.landing import decode_messages
-from tellerlake.plans.warehouse.snapshots import arrivals_by_run, merge_runs
+from tellerlake.plans.warehouse.snapshots import arrivals_by_run, history_table, merge_runs
 from tellerlake.plans.warehouse.staging import LOG_ORDER, LOG_POSITION, read_events
 from tellerlake.runs import DEFAULT_RUNS, Run
 from tellerlake.sources.inputs import read_bronze_to_parse, read_input, read_spread
-from tellerlake.sources.tables import Table, output_path
+from tellerlake.sources.tables import output_path
 
 
 def replicate(events: DataFrame, feed: Feed, order: Order = LOG_ORDER) -> DataFrame:
@@ -76,7 +76,8 @@ def scd2_hard_deletes(
     events = keep_deletes(read_events(spark, data_dir, ACCOUNTS), ACCOUNTS).select(
         *ACCOUNTS.fields, "cdc_operation", *LOG_ORDER, "loaded_at"
     )
-    history = Table(spark, output_path(spark, output_dir, "accounts_history_with_deletes"))
+    folder = output_path(spark, output_dir, "accounts_history_with_deletes")
+    history = history_table(spark, folder, ACCOUNTS)
     arrivals = arrivals_by_run(events, ACCOUNTS, LOG_ORDER, runs)
     versions = merge_runs(history, arrivals, ACCOUNTS, LOG_ORDER, runs)
     return versions.drop("cdc_operation", *LOG_ORDER)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import PySparkException
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from tellerlake.feeds import FEEDS, Feed
 from tellerlake.functions.json_text import is_well_formed
 from tellerlake.functions.times import parse_iso_time, seconds_between, time_literal
-from tellerlake.operators.frames import named, tally, union_all
+from tellerlake.operators.frames import lookup, named, tally, union_all
 from tellerlake.runs import DEFAULT_TIME, utc_now
-from tellerlake.session import in_parallel
+from tellerlake.session import Keeper, in_parallel, scratch
 from tellerlake.sources.inputs import read_bronze, read_input, spread_if_small, warehouse_table
 from tellerlake.sources.landing_store import LandingInventory, LandingStore
 from tellerlake.sources.tables import Table, output_path
@@ -147,32 +148,27 @@ class BronzeLoader:
         self.audit.append(read_input(self.spark, data_dir, "load_audit"), "adopted")
 
     def load(self, store: LandingStore, now: datetime, archive: bool = False) -> str:
-        """Finish a load that stopped, then load every pending file. Returns this load's label."""
+        """Finish a load that stopped, then load every pending file. Returns this load's label.
+
+        Each file is read once. Its rows wait in a working copy until it has been judged.
+        """
         plans = self.plans.writes()
         if plans and not self.audit.has(plans[-1].label):
-            self._carry_out(store, plans[-1].label, now, archive)
-        label = self.plan(store)
-        self._carry_out(store, label, now, archive)
+            self.append_rows(store, plans[-1].label, now)
+            self._finish(store, plans[-1].label, archive)
+        with scratch(self.spark) as keep:
+            label, rows = self._plan(store, keep)
+            self._append(lambda files: lookup(rows, files, ["object_key"], "left_semi"), label, now)
+        self._finish(store, label, archive)
         return label
 
     def plan(self, store: LandingStore) -> str:
         """Judge the pending files and store the verdicts. Returns the label of the new load."""
-        label = f"load-{uuid.uuid4().hex}"
-        pending = pending_files(store.listing(), self.audit.read())
-        inspected = store.inspect(pending.selectExpr("source_path AS object_key"))
-        verdicts = judge_files(pending, inspected)
-        self.plans.replace(verdicts.withColumn("started_at", time_literal(utc_now())), label)
-        return label
+        return self._plan(store, keep=None)[0]
 
     def append_rows(self, store: LandingStore, label: str, now: datetime) -> None:
         """Append the rows of a load's good files to the bronze tables that lack them."""
-        good_files = self._good_files(label)
-
-        def append(feed: Feed) -> None:
-            files = good_files.where(F.col("table_name") == feed.bronze_table)
-            self.tables[feed].append(to_bronze(store.records(files), now), label)
-
-        in_parallel(self.spark, append, FEEDS)
+        self._append(store.records, label, now)
 
     def read(self, label: str | None = None) -> DataFrame:
         """All bronze rows, or those of one load, with their ``table_name``."""
@@ -194,8 +190,24 @@ class BronzeLoader:
         good = self.plans.rows_of(label).where("status = 'SUCCESS'")
         return good.selectExpr("table_name", "source_path AS object_key")
 
-    def _carry_out(self, store: LandingStore, label: str, now: datetime, archive: bool) -> None:
-        self.append_rows(store, label, now)
+    def _plan(self, store: LandingStore, keep: Keeper | None) -> tuple[str, DataFrame]:
+        label = f"load-{uuid.uuid4().hex}"
+        pending = pending_files(store.listing(), self.audit.read())
+        inspected = store.inspect(pending.selectExpr("source_path AS object_key"), keep)
+        verdicts = judge_files(pending, inspected)
+        self.plans.replace(verdicts.withColumn("started_at", time_literal(utc_now())), label)
+        return label, inspected
+
+    def _append(self, records: Callable[[DataFrame], DataFrame], label: str, now: datetime) -> None:
+        good_files = self._good_files(label)
+
+        def append(feed: Feed) -> None:
+            files = good_files.where(F.col("table_name") == feed.bronze_table)
+            self.tables[feed].append(to_bronze(records(files), now), label)
+
+        in_parallel(self.spark, append, FEEDS)
+
+    def _finish(self, store: LandingStore, label: str, archive: bool) -> None:
         self.audit.append(audit_rows(self.plans.rows_of(label), utc_now()), label)
         if archive:
             try:

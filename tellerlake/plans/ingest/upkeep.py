@@ -6,19 +6,22 @@ Both write new copies, which are verified as stored before readers can see them.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
-from tellerlake.operators.changes import change_events, is_delete, require_key
+from tellerlake.operators.changes import change_events, is_delete
 from tellerlake.operators.frames import lookup, named, tally, union_all
 from tellerlake.plans.per_feed import stack_feeds
-from tellerlake.plans.warehouse.staging import latest_state
+from tellerlake.plans.warehouse.staging import stage
 from tellerlake.session import in_parallel, shuffle_partitions, stored
-from tellerlake.sources.inputs import input_size, read_bronze, read_bronze_to_parse
-from tellerlake.sources.tables import publish
+from tellerlake.sources.inputs import input_size, read_all_bronze, read_bronze
+from tellerlake.sources.schemas import BRONZE
+from tellerlake.sources.tables import Table, output_path, publish
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -27,13 +30,6 @@ MESSAGE_KEY = ("kafka_partition", "kafka_offset")
 # Of the copies of a message, the one that is least in these columns is kept.
 FIRST_DELIVERY = ("loaded_at", "ingestion_timestamp", "source_file")
 
-# Per feed, what the purge has to know about an event besides its bronze columns and its id.
-_PURGE_FIELDS = {
-    CUSTOMERS: ("cdc_operation",),
-    ACCOUNTS: ("account_id", "customer_id", "updated_at", "source_lsn"),
-    TRANSACTIONS: ("transaction_id", "account_id"),
-}
-
 
 class VerificationError(RuntimeError):
     """A rewritten table is not what it should be, and was not published."""
@@ -110,23 +106,37 @@ def bronze_compaction(
     return union_all(in_parallel(spark, compact_feed, FEEDS))
 
 
-def ids_to_purge(events: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    """The ``row_id`` of each customer ever deleted, of their accounts and of their transactions."""
+def ids_to_purge(bronze: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+    """The ``row_id`` of each customer ever deleted, of their accounts and of their transactions.
+
+    Nothing but these ids is written to the working folder.
+    """
 
-    def ids_of(rows: DataFrame) -> DataFrame:
-        return stored(rows.select("row_id").dropna().distinct())
+    def ids_of(rows: DataFrame, key: str) -> DataFrame:
+        return stored(rows.selectExpr(f"{key} AS row_id").dropna().distinct())
 
     def owned(rows: DataFrame, owner: str, owners: DataFrame) -> DataFrame:
         return lookup(rows, owners.toDF(owner), [owner], "left_semi")
 
-    accounts = latest_state(require_key(events[ACCOUNTS], ACCOUNTS), ACCOUNTS)
-    transactions = require_key(events[TRANSACTIONS], TRANSACTIONS)
-    customer_ids = ids_of(events[CUSTOMERS].where(is_delete()))
-    account_ids = ids_of(owned(accounts, "customer_id", customer_ids))
-    transaction_ids = ids_of(owned(transactions, "account_id", account_ids))
+    deletes = change_events(bronze[CUSTOMERS], CUSTOMERS).where(is_delete())
+    accounts, transactions = (stage(bronze[feed], feed) for feed in (ACCOUNTS, TRANSACTIONS))
+    customer_ids = ids_of(deletes, "row_id")
+    account_ids = ids_of(owned(accounts, "customer_id", customer_ids), "account_id")
+    transaction_ids = ids_of(owned(transactions, "account_id", account_ids), "transaction_id")
     return {CUSTOMERS: customer_ids, ACCOUNTS: account_ids, TRANSACTIONS: transaction_ids}
 
 
+def purge(target: Table, bronze: DataFrame, feed: Feed, ids: DataFrame, label: str) -> None:
+    """Replace ``target`` by the rows of ``bronze`` whose own id is not among ``ids``."""
+
+    def verify(written: DataFrame) -> None:
+        if survivors := lookup(change_events(written, feed), ids, ["row_id"], "left_semi").count():
+            raise VerificationError(f"{survivors} purged rows remain in {target.folder.path}")
+
+    others = lookup(change_events(bronze, feed), ids, ["row_id"], "left_anti")
+    target.replace(others.select(*StructType.fromDDL(BRONZE).names), label, verify=verify)
+
+
 def deleted_customer_purge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -134,31 +144,19 @@ def deleted_customer_purge(
 
     Returns per table the number of purged ids, removed rows and kept rows.
     """
+    bronze = read_all_bronze(spark, data_dir)
+    doomed = ids_to_purge(bronze)
 
-    def identify(feed: Feed) -> DataFrame:
-        bronze = read_bronze_to_parse(spark, data_dir, feed)
-        columns = [*bronze.columns, "row_id", *_PURGE_FIELDS[feed]]
-        return stored(change_events(bronze, feed).select(*columns))
-
-    events = dict(zip(FEEDS, in_parallel(spark, identify, FEEDS)))
-    doomed = ids_to_purge(events)
-
-    def purge(feed: Feed) -> DataFrame:
-        name, ids = f"bronze_{feed.name}", doomed[feed]
-
-        def verify(written: DataFrame) -> None:
-            remaining = change_events(written, feed).select("row_id").distinct()
-            if survivors := remaining.join(ids, "row_id").count():
-                raise VerificationError(f"{survivors} purged ids remain in {name}")
-
-        others = lookup(events[feed], ids, ["row_id"], "left_anti")
-        return publish(others.drop("row_id", *_PURGE_FIELDS[feed]), name, output_dir, verify=verify)
+    def purged(feed: Feed) -> DataFrame:
+        target = Table(spark, output_path(spark, output_dir, f"bronze_{feed.name}"))
+        purge(target, bronze[feed], feed, doomed[feed], uuid.uuid4().hex)
+        return target.read()
 
-    kept = dict(zip(FEEDS, in_parallel(spark, purge, FEEDS)))
+    kept = dict(zip(FEEDS, in_parallel(spark, purged, FEEDS)))
     return tally(
         "table_name",
         [feed.name for feed in FEEDS],
         purged_ids=stack_feeds(doomed),
-        all_rows=stack_feeds(events),
+        all_rows=stack_feeds(bronze),
         kept_rows=stack_feeds(kept),
     ).selectExpr("table_name", "purged_ids", "all_rows - kept_rows AS removed_rows", "kept_rows")

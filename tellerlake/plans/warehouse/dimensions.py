@@ -11,9 +11,9 @@ from tellerlake.feeds import ACCOUNTS, CUSTOMERS, Feed
 from tellerlake.functions.times import fixed_width_text
 from tellerlake.functions.values import surrogate_key
 from tellerlake.operators.frames import named
-from tellerlake.plans.warehouse.snapshots import backfilled_history
+from tellerlake.plans.warehouse.snapshots import backfilled_history, history_table
 from tellerlake.runs import DEFAULT_RUNS, Run
-from tellerlake.sources.tables import publish
+from tellerlake.sources.tables import output_path, publish
 
 
 def build_dimension(history: DataFrame, feed: Feed) -> DataFrame:
@@ -41,9 +41,12 @@ def backfilled_dimension(
 def _publish_dimension(
     spark: SparkSession, data_dir: str, feed: Feed, runs: Sequence[Run], output_dir: str | None
 ) -> DataFrame:
-    history = backfilled_history(spark, data_dir, feed, runs)
-    stored_history = publish(history, feed.history, output_dir)
-    return publish(build_dimension(stored_history, feed), feed.dimension, output_dir)
+    """A history that is stored already is only read. ``runs`` build one if there is none."""
+    history = history_table(spark, output_path(spark, output_dir, feed.history), feed)
+    if not history.writes():
+        history.replace(backfilled_history(spark, data_dir, feed, runs), runs[-1].label)
+        history.count_as_written(run.label for run in runs[:-1])
+    return publish(build_dimension(history.read(), feed), feed.dimension, output_dir)
 
 
 def dim_customers(

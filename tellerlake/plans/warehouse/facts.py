@@ -7,6 +7,7 @@ it. So a merged fact drifts from a full build: `fact_rebuild_drift` shows where,
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -18,7 +19,7 @@ from tellerlake.functions.times import time_literal
 from tellerlake.functions.values import differing_fields, strict_cast, surrogate_key
 from tellerlake.operators.changes import drop_deletes
 from tellerlake.operators.frames import lookup, named
-from tellerlake.operators.incremental import high_water_mark, select_increment
+from tellerlake.operators.incremental import high_water_mark, increment_above, select_increment
 from tellerlake.operators.latest import latest_by_key, nulls_greatest
 from tellerlake.operators.scd2 import history_after
 from tellerlake.plans.warehouse.dimensions import backfilled_dimension, build_dimension, current
@@ -27,7 +28,7 @@ from tellerlake.plans.warehouse.staging import LOG_ORDER, read_silver, staged_ev
 from tellerlake.runs import DEFAULT_RUNS, DEFAULT_TIME, Run
 from tellerlake.session import in_parallel, stored
 from tellerlake.sources.inputs import read_bronze_to_parse
-from tellerlake.sources.tables import Table, output_path, publish
+from tellerlake.sources.tables import LAST_WEEK, Extent, Table, output_path, publish, week_of
 
 FACT_AMOUNT = "decimal(12,2)"
 
@@ -107,9 +108,26 @@ def next_increment(
     return build_fact(staged, accounts, run.time)
 
 
-def merge_fact(fact: Table, staged: DataFrame, accounts: DataFrame, run: Run) -> None:
-    """Upsert the `next_increment` into the stored fact."""
-    fact.upsert(next_increment(fact.read_if_written(), staged, accounts, run), run.label)
+def merge_fact(fact: Table, silver: Table, accounts: DataFrame, run: Run) -> None:
+    """Upsert the `next_increment` of a stored silver table, without reading its older rows.
+
+    Each merge notes how far silver reached. Only rows added since can have an unseen id, and only
+    the weeks from the high-water mark on can have a newly ingested row.
+    """
+    if fact.has(run.label):
+        return
+    reached, time = silver.extent(), "ingestion_timestamp"
+    if (previous := fact.read_if_written()) is None:
+        staged = silver.read()
+    else:
+        merged = Extent(*json.loads(note)) if (note := fact.last_note()) else None
+        only_added_to = merged is not None and merged.base == reached.base
+        fresh = silver.read_extent(reached, after=merged if only_added_to else None)
+        mark = high_water_mark(previous, time)
+        (week,) = fact.spark.range(1).select(week_of(mark)).first()
+        recent = silver.read(weeks=range(week, LAST_WEEK))
+        staged = increment_above(mark, recent, fresh, previous, "transaction_id", time)
+    fact.upsert(build_fact(staged, accounts, run.time), run.label, json.dumps(reached))
 
 
 def with_change(increment: DataFrame, previous: DataFrame | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,27 @@ from tellerlake.sources.landing_store import LandingInventory
 from tellerlake.sources.tables import output_path
 
 
+def after_each_run(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[Run],
+    output_dir: str | None,
+    warehouse_dir: str | None = None,
+) -> Iterator[tuple[Warehouse, Run]]:
+    """Refresh a warehouse at each of ``runs``, and pause after each for a job that follows it.
+
+    The warehouse in ``warehouse_dir`` is not refreshed, but offered once, with its latest run.
+    """
+    if warehouse_dir:
+        warehouse = Warehouse(spark, warehouse_dir)
+        yield warehouse, warehouse.last_run()
+        return
+    warehouse = Warehouse(spark, output_path(spark, output_dir, "warehouse"), data_dir)
+    for run in runs:
+        warehouse.refresh(run)
+        yield warehouse, run
+
+
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, now: datetime = DEFAULT_TIME, output_dir: str | None = None
 ) -> DataFrame:
@@ -31,13 +52,10 @@ def warehouse_incremental_refresh(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Refresh one warehouse at each of the runs, and return its control totals after each."""
-    warehouse = Warehouse(spark, output_path(spark, output_dir, "warehouse"), data_dir)
-    totals = []
-    for run in runs:
-        warehouse.refresh(run)
-        run_time = time_literal(run.time).alias("run_time")
-        totals.append(warehouse.control_totals().select(run_time, "*"))
-    return union_all(totals)
+    return union_all(
+        warehouse.control_totals().select(time_literal(run.time).alias("run_time"), "*")
+        for warehouse, run in after_each_run(spark, data_dir, runs, output_dir)
+    )
 
 
 def warehouse_refresh_restart(

@@ -1,81 +1,62 @@
 """Bringing a stored silver table up to date without parsing all of bronze again.
 
-Parsing is most of the cost of a refresh, and bronze only ever grows. Silver for old and new rows
-together follows from the old silver table and the new rows alone.
+Parsing is most of the cost of a refresh. Silver for old and new rows together follows from the old
+silver table and the new rows alone, so each write to silver notes which writes of bronze it has
+taken in, and up to which load time.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tellerlake.feeds import VERSIONED_FEEDS, Feed
-from tellerlake.functions.times import epoch_micros
-from tellerlake.operators.frames import named
 from tellerlake.plans.warehouse.staging import latest_state, stage
 from tellerlake.runs import Run
 from tellerlake.sources.inputs import spread_if_small
-from tellerlake.sources.tables import Table
+from tellerlake.sources.tables import Extent, Table
 
-_EXTENT = re.compile(r"_rows_(\d+)_through_(-?\d+)$")
 
+def rebuild(
+    silver: Table, bronze: Table, feed: Feed, run: Run, until: Extent | None = None
+) -> None:
+    """Make ``silver`` the silver table of all that ``run`` sees of ``bronze``, as far as ``until``.
 
-def rebuild(silver: Table, bronze: Table, feed: Feed, run: Run) -> None:
-    """Replace ``silver`` by the silver table of all that ``run`` sees of ``bronze``.
-
-    A write's label records how many bronze rows went into it and when the last was loaded. While
-    bronze has just as many rows up to that time, only the later ones are parsed. After a purge, a
-    compaction or a backdated load it has not, and everything is parsed anew.
+    Everything is parsed anew once bronze has been replaced, by a compaction, purge or repair.
     """
-    old_rows, old_mark = _last_extent(silver)
-    load_time = epoch_micros(F.col("loaded_at"))
-    is_new = load_time > old_mark
-    file_time = F.unix_millis("_metadata.file_modification_time")
-    seen = (
-        bronze.read(lambda files: files.withColumn("file_time", file_time))
-        .where(run.sees())
-        .agg(
-            *named(
-                rows="count(*)",
-                mark=F.max(load_time),
-                new_rows=F.count_if(is_new),
-                new_since=F.min(F.when(is_new, F.col("file_time"))),
-            )
-        )
-        .fillna(0)
-        .first()
-    )
-
-    if old_rows and old_rows == seen.rows - seen.new_rows:
-        # The filter on the files' age keeps Spark from opening those that hold only old rows.
-        to_parse = bronze.read(lambda files: files.where((file_time >= seen.new_since) & is_new))
-        previous = silver.read()
+    if silver.has(run.label):
+        return
+    until = until or bronze.extent()
+    note = json.dumps([until, run.loaded_before and run.loaded_before.isoformat()])
+    if (new_rows := _not_taken_in(silver, bronze, run, until)) is not None:
+        extend(silver, new_rows, feed, run, note)
     else:
-        to_parse, previous = bronze.read(), None
-    staged = stage(spread_if_small(to_parse.where(run.sees()), bronze.size_bytes()), feed)
-    label = f"{run.label}_rows_{seen.rows}_through_{seen.mark}"
-    silver.replace(_combined(previous, staged, feed), label)
+        seen = spread_if_small(bronze.read_extent(until).where(run.sees()), bronze.size_bytes())
+        silver.replace(stage(seen, feed), run.label, note=note)
 
 
-def extend(silver: Table, new_rows: DataFrame, feed: Feed, run: Run) -> None:
+def extend(silver: Table, new_rows: DataFrame, feed: Feed, run: Run, note: str = "") -> None:
     """Take bronze rows that ``silver`` has not seen into it."""
     staged = stage(new_rows, feed)
-    if feed in VERSIONED_FEEDS:
-        silver.replace(_combined(silver.read_if_written(), staged, feed), run.label)
+    if feed in VERSIONED_FEEDS and silver.writes() and not new_rows.isEmpty():
+        silver.replace(latest_state(silver.read().unionByName(staged), feed), run.label, note=note)
     else:
-        silver.append(staged, run.label)
-
-
-def _combined(previous: DataFrame | None, staged: DataFrame, feed: Feed) -> DataFrame:
-    if previous is None:
-        return staged
-    events = previous.unionByName(staged)
-    return latest_state(events, feed) if feed in VERSIONED_FEEDS else events
-
-
-def _last_extent(silver: Table) -> tuple[int, int]:
-    writes = silver.writes()
-    extent = writes and _EXTENT.search(writes[-1].label)
-    return (int(extent[1]), int(extent[2])) if extent else (0, 0)
+        silver.append(staged, run.label, note)
+
+
+def _not_taken_in(silver: Table, bronze: Table, run: Run, until: Extent) -> DataFrame | None:
+    """What ``run`` sees beyond the last run's input; ``None`` unless it sees all of that too."""
+    if not (note := silver.last_note()):
+        return None
+    writes, cutoff = json.loads(note)
+    taken, last_run = Extent(*writes), Run(run.time, cutoff and datetime.fromisoformat(cutoff))
+    sees_less = (run.loaded_before or datetime.max) < (last_run.loaded_before or datetime.max)
+    if sees_less or taken.last > until.last or not taken.base == until.base == bronze.extent().base:
+        return None
+    new_rows = bronze.read_extent(until, after=taken)
+    if run.loaded_before != last_run.loaded_before:
+        held_back = bronze.read_extent(taken).where(~last_run.sees())
+        new_rows = new_rows.unionByName(held_back, allowMissingColumns=True)
+    return new_rows.where(run.sees())

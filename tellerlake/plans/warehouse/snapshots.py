@@ -15,7 +15,7 @@ from tellerlake.feeds import ACCOUNTS, CUSTOMERS, Feed
 from tellerlake.functions.times import time_literal
 from tellerlake.operators.changes import drop_deletes, is_delete
 from tellerlake.operators.latest import Order, latest_by_key
-from tellerlake.operators.scd2 import backfill_history, history_after, merge_history
+from tellerlake.operators.scd2 import backfill_history, history_after, history_changes
 from tellerlake.plans.warehouse.staging import staged_events, state_order
 from tellerlake.runs import DEFAULT_RUNS, Run, first_seen_at
 from tellerlake.session import checkpointed
@@ -50,11 +50,16 @@ def backfilled_history(
     return history_after(versions_by_run(arrivals, feed), runs[-1].time)
 
 
+def history_table(spark: SparkSession, path: str, feed: Feed) -> Table:
+    """A stored history. Closed versions stay where they are, and a run replaces only open ones."""
+    return Table(spark, path, keys=[feed.key], final="valid_to IS NOT NULL")
+
+
 def merge_state(history: Table, state: DataFrame, feed: Feed, run: Run) -> None:
     """Merge one run's state, less its deleted rows, into the stored history."""
     previous = history.read_if_written()
-    merged = merge_history(previous, drop_deletes(state), feed.key, "updated_at", run.time)
-    history.replace(merged, run.label)
+    changes = history_changes(previous, drop_deletes(state), feed.key, "updated_at", run.time)
+    history.upsert(changes, run.label)
 
 
 def merge_runs(
@@ -71,7 +76,7 @@ def merge_runs(
 def _snapshot(
     spark: SparkSession, data_dir: str, feed: Feed, runs: Sequence[Run], output_dir: str | None
 ) -> DataFrame:
-    history = Table(spark, output_path(spark, output_dir, feed.history))
+    history = history_table(spark, output_path(spark, output_dir, feed.history), feed)
     arrivals = silver_arrivals(read_bronze_to_parse(spark, data_dir, feed), feed, runs)
     return merge_runs(history, arrivals, feed, state_order(), runs).drop("closed_by_delete")
 

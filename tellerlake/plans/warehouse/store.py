@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.feeds import FEEDS, VERSIONED_FEEDS, Feed
+from tellerlake.feeds import FEEDS, TRANSACTIONS, VERSIONED_FEEDS, Feed
 from tellerlake.functions.values import TOTAL, money_total
 from tellerlake.operators import checks
 from tellerlake.operators.frames import literal_table, named, union_all
@@ -18,14 +20,18 @@ from tellerlake.plans.warehouse import facts, silver_tables
 from tellerlake.plans.warehouse.backfill import backfilled_datasets
 from tellerlake.plans.warehouse.dimensions import build_dimension
 from tellerlake.plans.warehouse.marts import build_marts
-from tellerlake.plans.warehouse.snapshots import merge_state
-from tellerlake.runs import Run
+from tellerlake.plans.warehouse.snapshots import history_table, merge_state
+from tellerlake.runs import Run, utc_now
 from tellerlake.session import in_parallel
+from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.landing_store import LandingStore
-from tellerlake.sources.tables import Table
+from tellerlake.sources.tables import Extent, Table
 
 log = logging.getLogger(__name__)
 
+# The file that names the data folder whose bronze a warehouse continues, if there is one.
+CONTINUED_FOLDER = "continues"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -67,8 +73,9 @@ class Warehouse:
     """Bronze, the load audit, the eleven datasets and the report of their checks, under ``folder``.
 
     All state is on storage. Each stage writes under the label of its run and a table takes a label
-    only once, so a run that stopped anywhere is resumed by starting it again. With ``data_dir``,
-    bronze and the load audit continue the tables of that folder, which is only ever read.
+    only once, so a run that stopped anywhere is resumed by starting it again. It then has the time
+    and the input that it first had. With ``data_dir``, bronze and the load audit continue the
+    tables of that folder, which is only ever read.
     """
 
     def __init__(
@@ -80,25 +87,36 @@ class Warehouse:
     ):
         self.spark = spark
         self.suite = suite or warehouse_checks()
+        self.folder = Folder(spark, folder)
+        if data_dir or self.folder.exists(CONTINUED_FOLDER):
+            continued = self.folder.first_value(CONTINUED_FOLDER, data_dir)
+            data_dir = data_dir or continued
         self.bronze = BronzeLoader(spark, folder, data_dir)
-        self.tables = {
-            name: Table(spark, f"{folder}/{dataset.layer}/{name}", keys=[dataset.id_column])
-            for name, dataset in DATASETS.items()
-        }
+        self.tables = {name: _dataset_table(spark, folder, name) for name in DATASETS}
         self.check_report = Table(spark, f"{folder}/audit/check_report")
 
     def read(self, name: str) -> DataFrame:
         """A dataset as it is published now."""
         return self.tables[name].read()
 
+    def datasets(self) -> dict[str, DataFrame]:
+        """All eleven datasets as they are published now."""
+        return {name: self.read(name) for name in DATASETS}
+
+    def last_run(self) -> Run:
+        """The latest run that has finished."""
+        if not (reports := self.check_report.writes()):
+            raise FileNotFoundError(f"no run has finished in {self.folder.path}")
+        return self.begin(Run(utc_now(), name=reports[-1].label))
+
+    def begin(self, run: Run) -> Run:
+        """``run`` with the time that it had when it first began."""
+        time = self.folder.first_value(f"runs/{run.label}/time", run.time.isoformat())
+        return replace(run, time=datetime.fromisoformat(time))
+
     def create_views(self) -> None:
         """Offer all that is published now to ``spark.sql``, each table under its own name."""
-        tables = {
-            **{f"bronze_{feed.name}": table for feed, table in self.bronze.tables.items()},
-            "load_audit": self.bronze.audit,
-            **self.tables,
-            "check_report": self.check_report,
-        }
+        tables = self._tables_with_rows() | {"check_report": self.check_report}
         for name, table in tables.items():
             if (rows := table.read_if_written()) is not None:
                 rows.createOrReplaceTempView(name)
@@ -109,9 +127,11 @@ class Warehouse:
         """The entry point for first, later and resumed runs alike.
 
         Pending files of ``landing`` are loaded first, and moved away if ``archive`` is set. Each
-        stage starts only once the one before has succeeded.
+        stage starts only once the one before has succeeded. Files that land while a run is stopped
+        wait for the next one.
         """
-        if landing is not None:
+        run = self.begin(run)
+        if landing is not None and not self.folder.exists(_input_note(run)):
             self.bronze.load(landing, run.time, archive)
         self.rebuild_silver(run)
         return self.publish_from_silver(run)
@@ -130,6 +150,7 @@ class Warehouse:
         labels = {write.label for table in self.tables.values() for write in table.writes()}
         if labels - {last.label}:
             raise ValueError("a backfill would discard the history that this warehouse holds")
+        self.begin(last)
 
         def publish(name: str, rows: DataFrame) -> DataFrame:
             self.tables[name].replace(rows, last.label)
@@ -139,10 +160,14 @@ class Warehouse:
         return self.check(last)
 
     def rebuild_silver(self, run: Run) -> None:
-        """Replace the three silver tables from all that ``run`` sees of bronze."""
+        """Bring the silver tables to all that ``run`` saw of bronze when it first got here."""
+        bronze = self.bronze.tables
+        extents = json.dumps({feed.name: bronze[feed].extent() for feed in FEEDS})
+        pinned = json.loads(self.folder.first_value(_input_note(run), extents))
 
         def rebuild(feed: Feed) -> None:
-            silver_tables.rebuild(self.tables[feed.silver], self.bronze.tables[feed], feed, run)
+            until = Extent(*pinned[feed.name])
+            silver_tables.rebuild(self.tables[feed.silver], bronze[feed], feed, run, until)
 
         in_parallel(self.spark, rebuild, FEEDS)
 
@@ -172,10 +197,8 @@ class Warehouse:
 
     def merge_fact(self, run: Run) -> None:
         """Upsert the increment of silver transactions into the fact."""
-        fact = self.tables["fact_transactions"]
-        facts.merge_fact(fact, self.read("stg_transactions"), self.read("dim_accounts"), run)
-        # The marts and checks are about to read all of it five times.
-        fact.settle()
+        fact, silver = self.tables["fact_transactions"], self.tables["stg_transactions"]
+        facts.merge_fact(fact, silver, self.read("dim_accounts"), run)
 
     def rebuild_marts(self, run: Run) -> None:
         """Replace the three marts from the dimensions and the fact."""
@@ -194,6 +217,19 @@ class Warehouse:
             log.info("%s passed all %d checks", run.label, len(self.suite))
         return Outcome(run, tuple(names))
 
+    def settle(self) -> None:
+        """Upkeep between runs: rewrite each dataset that consists of several writes as one."""
+        in_parallel(self.spark, Table.settle, self.tables.values())
+
+    def superseded_folders(self, keep: int = 0) -> list[str]:
+        """The folders that no reader needs, if each table keeps ``keep`` replaced copies."""
+        tables = self._tables_with_rows().values()
+        return [folder for table in tables for folder in table.superseded_folders(keep)]
+
+    def expire(self, keep: int = 0) -> dict[str, int]:
+        """Remove the `superseded_folders` that this process wrote. Returns the bytes per table."""
+        return {name: table.expire(keep) for name, table in self._tables_with_rows().items()}
+
     def control_totals(self) -> DataFrame:
         """Per dataset, its rows, its distinct ids and the sum of its money, as stored now."""
         contents = [
@@ -213,8 +249,26 @@ class Warehouse:
         )
         return union_all([*contents, every_dataset]).groupBy("dataset").agg(*totals)
 
+    def _tables_with_rows(self) -> dict[str, Table]:
+        """All tables but the check reports, of which that of every run is kept."""
+        bronze = {f"bronze_{feed.name}": table for feed, table in self.bronze.tables.items()}
+        return bronze | {"load_audit": self.bronze.audit} | self.tables
+
     def _replace(self, datasets: Mapping[str, DataFrame], run: Run) -> None:
         def replace(name: str) -> None:
             self.tables[name].replace(datasets[name], run.label)
 
         in_parallel(self.spark, replace, datasets)
+
+
+def _dataset_table(spark: SparkSession, folder: str, name: str) -> Table:
+    path = f"{folder}/{DATASETS[name].layer}/{name}"
+    if name == TRANSACTIONS.silver:
+        return Table(spark, path, weekly="ingestion_timestamp")
+    if feed := next((feed for feed in VERSIONED_FEEDS if feed.history == name), None):
+        return history_table(spark, path, feed)
+    return Table(spark, path, keys=[DATASETS[name].id_column])
+
+
+def _input_note(run: Run) -> str:
+    return f"runs/{run.label}/bronze_writes"

@@ -21,6 +21,7 @@ from tellerlake.sources.filesystem import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Keeper = Callable[[DataFrame], DataFrame]
 
 # Settings that can only be chosen when a session starts. No result depends on them.
 STARTUP_SETTINGS = {
@@ -131,6 +132,24 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keeper]:
+    """A function like `stored`, whose copies are removed when the block ends."""
+    folders = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        folder = Folder(spark, work_folder(spark, "scratch"))
+        folders.append(folder)
+        folder.create_from(rows.write)
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    try:
+        yield keep
+    finally:
+        for folder in folders:
+            folder.remove_if_made_here()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package, wherever it was imported from."""
     package, context = Path(__file__).parent, spark.sparkContext

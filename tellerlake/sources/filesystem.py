@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from pyarrow.fs import FileSystem, S3FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 # Arrow's name for each of Hadoop's ``fs.s3a.`` settings that say where a store is and who asks.
 S3_OPTIONS = {
@@ -16,12 +18,16 @@ S3_OPTIONS = {
     "session.token": "session_token",
 }
 
+# The folders that this process has created. No other is ever removed.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder addressed through Hadoop. Names and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,9 +39,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order; none if the folder does not exist."""
         escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        found = self._system.globStatus(self._hadoop_path(f"{escaped}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        if not (found := self._system.globStatus(self._hadoop_path(f"{escaped}/{pattern}"))):
+            return []
+        # Joined in the JVM, as asking it for each name in turn takes far longer than the listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listed[1:-1]}".split(f",{root}/")[1:])
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
@@ -49,17 +59,30 @@ class Folder:
         """The size of everything under the path, which may also be a single file."""
         return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def write(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, which appears whole or not at all. Fails if it exists."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        draft = f"_draft-{uuid.uuid4().hex}" if content else name
+        with closing(self._system.create(self._resolve(draft), False)) as file:
+            file.write(content)
+        if draft != name:
+            self.move(draft, f"{self.path}/{name}")
+
     def touch(self, name: str) -> None:
         """Create an empty file, and fail if it exists."""
-        self.write(name, b"")
+        self.write(name)
 
-    def write(self, name: str, content: bytes) -> None:
-        """Create a small file, and fail if it exists."""
-        file = self._system.create(self._resolve(name), False)
-        try:
-            file.write(content)
-        finally:
-            file.close()
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._system.open(self._resolve(name))) as file:
+            return file.readAllBytes().decode()
+
+    def first_value(self, name: str, text: str) -> str:
+        """What the file holds, after writing ``text`` to it if it is new."""
+        if not self.exists(name):
+            self.write(name, text.encode())
+        return self.read(name)
 
     def move(self, name: str, new_path: str) -> None:
         """Move a file within the file system, creating the folders that it moves into."""
@@ -68,6 +91,20 @@ class Folder:
         if not self._system.rename(self._resolve(name), target):
             raise OSError(f"could not move {self.path}/{name} to {new_path}")
 
+    def create_from(self, writer: DataFrameWriter) -> None:
+        """Create the folder by writing Parquet to it, and fail if it exists."""
+        writer.parquet(self.path, mode="errorifexists", compression="snappy")
+        _made_here.add(self.path)
+
+    def remove_if_made_here(self) -> int:
+        """Remove the folder if `create_from` made it in this process. Returns the bytes freed."""
+        if self.path not in _made_here:
+            return 0
+        size = self.size_bytes()
+        self._system.delete(self._hadoop_path(self.path), True)
+        _made_here.discard(self.path)
+        return size
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

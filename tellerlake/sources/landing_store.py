@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from typing import Protocol
@@ -10,7 +9,7 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,15 +17,13 @@ from pyspark.sql.types import StructType
 from tellerlake.feeds import ARCHIVE_PREFIX, FEEDS, RAW_PREFIX
 from tellerlake.operators.frames import literal_table, lookup
 from tellerlake.operators.latest import latest_by_key
-from tellerlake.session import shuffle_partitions, stored
-from tellerlake.sources.filesystem import Folder
+from tellerlake.session import Keeper, shuffle_partitions, stored
+from tellerlake.sources.filesystem import arrow_location
 from tellerlake.sources.inputs import input_path, read_input
 from tellerlake.sources.schemas import INPUT_TABLES, LANDED_MESSAGE, LANDING_RECORD
 from tellerlake.sources.tables import Table, output_path
 
-INSPECTION = (
-    "object_key string, ingestion_timestamp string, kafka_timestamp string, read_error string"
-)
+INSPECTION = f"{LANDING_RECORD}, read_error string"
 
 # Year, month and day: the levels that are walked before the listing is dealt out to all tasks.
 FOLDER_LEVELS_PER_DAY = 3
@@ -40,8 +37,11 @@ class LandingStore(Protocol):
     def listing(self) -> DataFrame:
         """``object_key`` and ``size_bytes`` of at least every object under ``raw/<table>/``."""
 
-    def inspect(self, files: DataFrame) -> DataFrame:
-        """The two times of every row of at least ``files``, or a ``read_error`` for a bad file."""
+    def inspect(self, files: DataFrame, keep: Keeper | None = None) -> DataFrame:
+        """Every row of at least ``files``, or a ``read_error`` for a bad file.
+
+        With ``keep``, the result is cheap to read again.
+        """
 
     def records(self, files: DataFrame) -> DataFrame:
         """Every row of exactly ``files``, which have passed inspection."""
@@ -78,7 +78,7 @@ class LandingInventory:
     def listing(self) -> DataFrame:
         return self.objects.read().drop("moved_from")
 
-    def inspect(self, files: DataFrame) -> DataFrame:
+    def inspect(self, files: DataFrame, keep: Keeper | None = None) -> DataFrame:
         return self._records.withColumn("read_error", F.lit(None).cast("string"))
 
     def records(self, files: DataFrame) -> DataFrame:
@@ -93,57 +93,71 @@ class LandingFolder:
 
     Spark's own scan cannot fail one file and go on with the rest: it skips empty files silently,
     and ``ignoreCorruptFiles`` keeps the rows before the damage. So tasks read each file with Arrow.
-    Pass ``filesystem`` where Arrow needs credentials or an endpoint; ``path`` is then a path on
-    that file system.
+    It gets the endpoint and keys of an object store from Spark's ``fs.s3a.`` settings. Pass
+    ``filesystem`` for anything else; ``path`` is then a path on that file system.
     """
 
     def __init__(self, spark: SparkSession, path: str, filesystem: FileSystem | None = None):
         self.spark = spark
         if filesystem is None:
-            filesystem, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", Folder(spark, path).uri))
+            filesystem, path = arrow_location(spark, path)
         self.filesystem = filesystem
         self.root = path.rstrip("/") + "/"
 
     def listing(self) -> DataFrame:
-        tables = [feed.landing_prefix.rstrip("/") for feed in FEEDS]
-        tops = literal_table(
-            self.spark, object_key=tables, size_bytes=pa.nulls(len(tables), pa.int64())
-        )
+        tops = self._folders([feed.landing_prefix.rstrip("/") for feed in FEEDS])
         days = self._descend(tops, FOLDER_LEVELS_PER_DAY, recursive=False)
         dealt_out = days.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
         files = self._descend(dealt_out, 1, recursive=True).dropna(subset="size_bytes")
         # Files keep arriving, and every step of a load has to see the same ones.
         return stored(files)
 
-    def inspect(self, files: DataFrame) -> DataFrame:
-        return self._read(files, INSPECTION)
+    def inspect(self, files: DataFrame, keep: Keeper | None = None) -> DataFrame:
+        rows = self._read(files, INSPECTION)
+        return keep(rows) if keep else rows
 
     def records(self, files: DataFrame) -> DataFrame:
         return self._read(files, LANDING_RECORD)
 
     def archive(self, files: DataFrame) -> None:
         """A file whose archive key is taken stays where it is, so that nothing is overwritten."""
+        new_key = F.regexp_replace("object_key", f"^{RAW_PREFIX}", ARCHIVE_PREFIX)
+        self._move(self._spread(files), new_key)
+
+    def take_in(self, staged: str) -> None:
+        """Move each Parquet file under the key ``staged`` to the ``folder=`` that it lies in."""
+        entries = self._descend(self._folders([staged]), 1, recursive=True)
+        files = entries.where(F.col("object_key").endswith(".parquet"))
+        new_key = F.url_decode(F.regexp_extract("object_key", ".*/folder=(.*)", 1))
+        tasks = self.spark.sparkContext.defaultParallelism
+        self._move(files.repartition(tasks, "object_key"), new_key)
+
+    def _move(self, files: DataFrame, new_key: Column) -> None:
         filesystem, root = self.filesystem, self.root
 
-        def move(key: str) -> bool:
-            source, target = root + key, root + ARCHIVE_PREFIX + key.removeprefix(RAW_PREFIX)
+        def move(source: str, target: str) -> bool:
             try:
-                if filesystem.get_file_info(target).type != FileType.NotFound:
+                if filesystem.get_file_info(root + target).type != FileType.NotFound:
                     # A retried task finds the file moved already.
-                    return filesystem.get_file_info(source).type == FileType.NotFound
-                filesystem.create_dir(target.rpartition("/")[0])
-                filesystem.move(source, target)
+                    return filesystem.get_file_info(root + source).type == FileType.NotFound
+                filesystem.create_dir(root + target.rpartition("/")[0])
+                filesystem.move(root + source, root + target)
             except OSError:
                 return False
             return True
 
         def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                stayed = [not move(key) for key in batch["object_key"].to_pylist()]
+                stayed = [not move(**row) for row in batch.to_pylist()]
                 yield batch.filter(pa.array(stayed, pa.bool_()))
 
-        if left_behind := self._spread(files).mapInArrow(move_all, "object_key string").count():
-            raise OSError(f"{left_behind} files could not be moved to {root}{ARCHIVE_PREFIX}")
+        moves = files.select(F.col("object_key").alias("source"), new_key.alias("target"))
+        if left_behind := moves.mapInArrow(move_all, "source string, target string").count():
+            raise OSError(f"{left_behind} files could not be moved within {root}")
+
+    def _folders(self, keys: list[str]) -> DataFrame:
+        no_sizes = pa.nulls(len(keys), pa.int64())
+        return literal_table(self.spark, object_key=keys, size_bytes=no_sizes)
 
     def _spread(self, files: DataFrame) -> DataFrame:
         """Deal the keys out to tasks. Spark would go by their size, and give them all to one."""

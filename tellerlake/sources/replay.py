@@ -21,7 +21,7 @@ def read_file_stream(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay(
@@ -29,15 +29,19 @@ def replay(
 ) -> DataFrame:
     """Stream all rows of a table, unchanged, in about ``batches`` micro-batches.
 
-    A file is the least that a batch can take. One folder of many files is read where it lies. Any
-    other table is copied into enough files under ``job_folder``, once, so that a job can resume.
+    A file is the least that a batch can take. A table of many files is read where it lies, as it
+    was when the job first started. One of too few files is copied into enough of them under
+    ``job_folder``, once, so that a job can resume.
     """
     source, rows = input_table(spark, data_dir, table), read_input(spark, data_dir, table)
     folder, files = source.seed, len(rows.inputFiles())
     copy = Table(spark, f"{job_folder}/replayed_{table}")
-    if folder is None or files <= batches or copy.has("copy"):
+    if files <= batches or copy.has("copy"):
         worthwhile = source.size_bytes() // (batches * BYTES_WORTH_A_TASK)
         files = batches * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
         copy.replace(rows.repartition(files), "copy")
         folder = copy.path_of("copy")
+    elif folder is None:
+        finished = ",".join(write.name for write in source.writes() if not write.empty)
+        folder = f"{source.folder.path}/{{{copy.folder.first_value('writes', finished)}}}"
     return read_file_stream(spark, folder, rows.schema, math.ceil(files / batches))

@@ -1,24 +1,30 @@
 """Parquet tables that a job can write again after a crash.
 
-Every write goes to a new folder, ``<number>.<mode>.<label>``, and counts only once a marker file
-lies in it. So readers never see half a write, a failed write leaves the table as it was, and a job
-may read the table that it is about to replace. A label is written at most once, which makes a
-repeated run or a replayed micro-batch harmless. A table has one writer at a time.
+Every write goes to a new folder, ``<number>.<mode>.<label>``, and counts only once a marker of that
+name lies in ``_published``. So readers never see half a write, a failed write leaves the table as
+it was, and a job may read the table that it is about to replace. A label is written at most once,
+which makes a repeated run or a replayed micro-batch harmless. A table has one writer at a time.
 
-Nothing is ever deleted here; `Table.superseded_folders` tells a retention job what may go.
+The marker of a write that was replaced, or had no rows, moves on to ``_retired``. One short listing
+therefore describes a table of any age, and a label is still known when its files are gone.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Container, Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.functions.times import time_bucket
 from tellerlake.operators.frames import union_all
 from tellerlake.operators.incremental import without_keys
 from tellerlake.operators.latest import latest_by_key
@@ -27,36 +33,66 @@ from tellerlake.sources.filesystem import Folder
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-MARKER = "_PUBLISHED"
+PUBLISHED, RETIRED = "_published", "_retired"
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
-# Readers apply upserts on the fly. Once this many have piled up, the table is rewritten.
-MAX_PENDING_UPSERTS = 8
+# Earlier versions of the library put a marker of this name inside each write's folder.
+INNER_MARKER = "_PUBLISHED"
+
+# A write that is split by week notes its columns, for a reader who wants none of its files.
+SCHEMA_FILE = "_schema.json"
+
+# Readers apply upserts on the fly. If nobody has settled this many, the next one does.
+MAX_PENDING_UPSERTS = 100
+
+# The week of a null time, before all others, and one after all others.
+NO_WEEK, LAST_WEEK = -(10**8), 10**8
+
+
+def week_of(time: Column) -> Column:
+    """The number of the folder in which a table that is split by week keeps this time."""
+    return F.coalesce(time_bucket(time, timedelta(weeks=1)), F.lit(NO_WEEK))
 
 
 @dataclass(frozen=True)
 class Write:
-    """One write to a table, as its folder name describes it."""
+    """One write to a table, as the name of its folder or marker describes it."""
 
     number: int
     mode: str
     label: str
+    empty: bool = False
 
     @classmethod
     def from_name(cls, name: str) -> Write:
-        number, mode, label = name.partition("/")[0].split(".", 2)
-        return cls(int(number), mode, label)
+        number, mode, label, *empty = name.partition("/")[0].split(".")
+        return cls(int(number), mode, label, bool(empty))
 
     @property
     def name(self) -> str:
         return f"{self.number:010d}.{self.mode}.{self.label}"
 
+    @property
+    def marker(self) -> str:
+        return f"{PUBLISHED}/{self.name}{'.empty' if self.empty else ''}"
+
+
+class Extent(NamedTuple):
+    """Which writes a reader saw: the replacement or seed that they build on, and the last."""
+
+    base: str | None
+    last: int
+
 
 class Table:
     """A table in the folder ``path``.
 
     ``keys`` are what `upsert` matches on. An upserted row that fails the SQL condition ``live``
-    removes its key. ``seed`` names existing Parquet that the table starts from and never changes.
+    removes its key. A row that meets the condition ``final`` is never replaced. ``seed`` names
+    existing Parquet that the table starts from and never changes.
+
+    With ``weekly``, every write is split by the week of that time column, so that a reader can
+    leave out the others. If the table has keys, the column must be one of them.
     """
 
     def __init__(
@@ -67,6 +103,8 @@ class Table:
         keys: Sequence[str] = (),
         live: str | None = None,
         seed: str | None = None,
+        final: str | None = None,
+        weekly: str | None = None,
     ):
         use_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
@@ -75,63 +113,90 @@ class Table:
         self.keys = keys
         self.live = live
         self.seed = seed
+        self.final = final
+        self.weekly = weekly
 
     def writes(self) -> list[Write]:
         """The finished writes from the last replacement on, which make up the table now."""
-        newest_first = []
-        for write in reversed(self._attempts()):
-            if self.folder.exists(f"{write.name}/{MARKER}"):
-                newest_first.append(write)
-                if write.mode == REPLACE:
-                    break
-        return newest_first[::-1]
+        return _from_last_replacement(self._marked())
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
-        return bool(self.folder.find(f"*.{label}/{MARKER}"))
+        marked = (write.label for write in self._marked())
+        return label in marked or self.folder.exists(f"{RETIRED}/{label}")
 
-    def read(self, only: RowFilter | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame.
+    def read(self, only: RowFilter | None = None, weeks: Container[int] | None = None) -> DataFrame:
+        """The table as it is now, or just its ``weeks``. Later writes do not change the frame.
 
         ``only`` is applied to the files' rows before pending upserts are merged in. Catalyst does
         that by itself for a condition, but would shuffle the whole table ahead of a semi join.
         """
-        rows = self.read_if_written(only)
+        rows = self.read_if_written(only, weeks)
         if rows is not None:
             return rows
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
         return self._scan([])
 
-    def read_if_written(self, only: RowFilter | None = None) -> DataFrame | None:
+    def read_if_written(
+        self, only: RowFilter | None = None, weeks: Container[int] | None = None
+    ) -> DataFrame | None:
         """Like `read`, but ``None`` before the first write."""
         only = only or (lambda rows: rows)
         writes = self.writes()
         base = self._base_paths(writes)
         if not base:
             return None
-        # The first folder is scanned on its own, as it may be partitioned and later ones are not.
-        rows = union_all(only(self._scan(paths)) for paths in (base[:1], base[1:]) if paths)
-        if upserts := [self._path(write) for write in writes if write.mode == UPSERT]:
-            changes = self._scan(upserts)
+        rows = only(self._scan(base, weeks))
+        if upserts := self._paths(writes, UPSERT):
+            changes = self._scan(upserts, weeks)
             untouched = without_keys(rows, changes, self.keys)
             newest = changes if len(upserts) == 1 else self._newest(changes)
-            rows = untouched.unionByName(only(newest))
+            merged = untouched.unionByName(only(newest))
+            if self.final:
+                settled = rows.unionByName(only(changes)).where(self.final)
+                merged = merged.where(f"NOT ({self.final})").unionByName(settled)
+            rows = merged
         return rows.where(self.live) if self.live else rows
 
+    def extent(self) -> Extent:
+        """How far the table reaches now."""
+        writes = self.writes()
+        base = writes[0].name if writes and writes[0].mode == REPLACE else self.seed
+        return Extent(base, writes[-1].number if writes else 0)
+
+    def read_extent(self, until: Extent, after: Extent | None = None) -> DataFrame:
+        """The rows of a table without upserts as far as ``until``, less those up to ``after``.
+
+        If the table has been replaced since, the replacement stands in for all before it.
+        """
+        writes = [w for w in self.writes() if w.number <= until.last or w.mode == REPLACE]
+        if after is None:
+            return self._scan(self._base_paths(writes))
+        later = self._paths([write for write in writes if write.number > after.last], APPEND)
+        return self._scan(later) if later else self.read().limit(0)
+
+    def last_note(self) -> str:
+        """What the latest write noted about itself, if anything."""
+        writes = self.writes()
+        return self.folder.read(writes[-1].marker) if writes else ""
+
     def rows_of(self, label: str) -> DataFrame:
         """The rows of one write."""
         return self._scan([self.path_of(label)])
 
     def path_of(self, label: str) -> str:
         """The folder of one finished write."""
-        (marker,) = self.folder.find(f"*.{label}/{MARKER}")
-        return self._path(Write.from_name(marker))
+        marked = [write for write in self._marked() if write.label == label]
+        return self._path((marked or self._attempts(label))[-1])
+
+    def paths(self) -> list[str]:
+        """The seed and folders that hold the table, not counting upserts that are still pending."""
+        return self._base_paths(self.writes())
 
     def size_bytes(self) -> int:
-        """The stored size of the table, not counting upserts that are still pending."""
-        paths = self._base_paths(self.writes())
-        return sum(Folder(self.spark, path).size_bytes() for path in paths)
+        """The stored size of all `paths`."""
+        return sum(Folder(self.spark, path).size_bytes() for path in self.paths())
 
     def replace(
         self,
@@ -140,37 +205,59 @@ class Table:
         partition_by: Sequence[str] = (),
         rows_per_file: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
+        note: str = "",
     ) -> None:
         """Make ``rows`` the whole table. ``verify`` sees them as stored and may raise to veto."""
-        self._write(REPLACE, rows, label, partition_by, rows_per_file, verify)
+        self._write(REPLACE, rows, label, note, partition_by, rows_per_file, verify)
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, note: str = "") -> None:
         """Add ``rows`` to the table."""
-        self._write(APPEND, rows, label)
+        self._write(APPEND, rows, label, note)
 
-    def upsert(self, changes: DataFrame, label: str) -> None:
+    def upsert(self, changes: DataFrame, label: str, note: str = "") -> None:
         """Insert or replace one row per key, by writing just those rows."""
         writes = self.writes()
-        self._write(UPSERT if self._base_paths(writes) else REPLACE, changes, label)
+        self._write(UPSERT if self._base_paths(writes) else REPLACE, changes, label, note)
         if len(writes) >= MAX_PENDING_UPSERTS:
             self.settle()
 
-    def settle(self) -> None:
-        """Rewrite the table with its pending upserts applied, which spares its readers the join."""
-        if pending := [write for write in self.writes() if write.mode == UPSERT]:
-            self.replace(self.read(), f"{pending[-1].label}-settled")
+    def count_as_written(self, labels: Iterable[str]) -> None:
+        """Ignore writes with these labels from now on, because a backfill has covered them."""
+        for label in labels:
+            if not self.has(label):
+                self.folder.write(f"{RETIRED}/{label}")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders, finished or not, from before the last replacement. No new reader needs them."""
-        replaced = [write.number for write in self.writes() if write.mode == REPLACE]
-        first_needed = min(replaced, default=0)
-        return [self._path(write) for write in self._attempts() if write.number < first_needed]
+    def settle(self) -> None:
+        """Rewrite a table of several writes as one, which spares readers listings and a join."""
+        writes = self.writes()
+        if sum(not write.empty for write in writes) > 1:
+            self.replace(self.read(), f"{writes[-1].label}-settled", note=self.last_note())
+
+    def superseded_folders(self, keep: int = 0) -> list[str]:
+        """The folders, finished or not, that neither the table nor ``keep`` last copies need."""
+        writes, attempts = self.writes(), self._attempts()
+        if not writes:
+            return []
+        needed = {write.number for write in writes}
+        if keep:
+            older = [write for write in attempts if write.number < writes[0].number]
+            copies = {w.label: w.number for w in older if w.mode == REPLACE and self.has(w.label)}
+            oldest_kept = min(sorted(copies.values())[-keep:], default=0)
+            needed |= {write.number for write in older if write.number >= oldest_kept}
+        past = (write for write in attempts if write.number < writes[-1].number)
+        return [self._path(write) for write in past if write.number not in needed]
+
+    def expire(self, keep: int = 0) -> int:
+        """Remove those `superseded_folders` that this process wrote, and return the bytes freed."""
+        folders = (Folder(self.spark, path) for path in self.superseded_folders(keep))
+        return sum(folder.remove_if_made_here() for folder in folders)
 
     def _write(
         self,
         mode: str,
         rows: DataFrame,
         label: str,
+        note: str,
         partition_by: Sequence[str] = (),
         rows_per_file: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
@@ -180,38 +267,84 @@ class Table:
         self.schema = self.schema or rows.schema
         if self.has(label):
             return
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        write = Write(number, mode, label)
-        writer = rows.write.partitionBy(*partition_by)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self._path(write), compression="snappy")
+        earlier = self._marked()
+        numbers = count(earlier[-1].number + 1 if earlier else 1)
+        names = (Write(number, mode, label) for number in numbers)
+        write = next(unused for unused in names if not self.folder.exists(unused.name))
+        target = Folder(self.spark, self._path(write))
+        if self.weekly:
+            by_week = rows.withColumn("week", week_of(F.col(self.weekly)))
+            target.create_from(by_week.hint("rebalance", "week").write.partitionBy("week"))
+            target.write(SCHEMA_FILE, rows.schema.json().encode())
+        else:
+            writer = rows.write.partitionBy(*partition_by)
+            target.create_from(writer.option("maxRecordsPerFile", rows_per_file or 0))
         if verify:
-            verify(self._scan([self._path(write)]))
-        self.folder.touch(f"{write.name}/{MARKER}")
-
-    def _attempts(self) -> list[Write]:
-        return [Write.from_name(name) for name in self.folder.find("[0-9]*.*.*")]
+            verify(self._scan([target.path]))
+        if mode != REPLACE and earlier:
+            write = replace(write, empty=self._scan([target.path]).isEmpty())
+        self.folder.write(write.marker, note.encode())
+        for old in earlier:
+            if mode == REPLACE or old.empty:
+                self.folder.move(old.marker, f"{self.folder.path}/{RETIRED}/{old.label}")
+
+    def _marked(self) -> list[Write]:
+        if markers := self.folder.find(f"{PUBLISHED}/*"):
+            return [Write.from_name(marker.partition("/")[2]) for marker in markers]
+        inherited = [Write.from_name(name) for name in self.folder.find(f"*/{INNER_MARKER}")]
+        if inherited:
+            draft = f"_draft-{uuid.uuid4().hex}"
+            for write in inherited:
+                self.folder.write(f"{draft}/{write.name}")
+            self.folder.move(draft, f"{self.folder.path}/{PUBLISHED}")
+        return inherited
+
+    def _attempts(self, label: str = "*") -> list[Write]:
+        return [Write.from_name(name) for name in self.folder.find(f"[0-9]*.*.{label}")]
 
     def _base_paths(self, writes: Sequence[Write]) -> list[str]:
         seeded = self.seed and not any(write.mode == REPLACE for write in writes)
-        paths = [self._path(write) for write in writes if write.mode != UPSERT]
+        paths = self._paths(writes, REPLACE, APPEND)
         return [self.seed, *paths] if seeded else paths
 
+    def _paths(self, writes: Sequence[Write], *modes: str) -> list[str]:
+        return [self._path(write) for write in writes if write.mode in modes and not write.empty]
+
     def _newest(self, changes: DataFrame) -> DataFrame:
-        folder_and_file = "substring_index(_metadata.file_path, '/', -2)"
+        folder_and_file = f"substring_index(_metadata.file_path, '/', {-3 if self.weekly else -2})"
         number = F.expr(f"bigint(substring_index({folder_and_file}, '.', 1))")
-        numbered = changes.withColumn("_write", number)
-        return latest_by_key(numbered, self.keys, ["_write"]).drop("_write")
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*paths)
+        order = ["_write", F.expr(f"NOT ({self.final})")] if self.final else ["_write"]
+        return latest_by_key(changes.withColumn("_write", number), self.keys, order).drop("_write")
+
+    def _scan(self, paths: Sequence[str], weeks: Container[int] | None = None) -> DataFrame:
+        def scan(chosen: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*chosen, recursiveFileLookup=bool(self.weekly))
+
+        if not self.weekly:
+            # The first folder is scanned on its own, as it may be partitioned and later ones not.
+            apart = len(paths) > 1 and f".{REPLACE}." in paths[0]
+            return union_all(map(scan, [paths[:1], paths[1:]] if apart else [paths]))
+        if self.schema is None and (first := Folder(self.spark, paths[0])).exists(SCHEMA_FILE):
+            self.schema = StructType.fromJson(json.loads(first.read(SCHEMA_FILE)))
+        if weeks is None:
+            return scan(paths)
+        wanted = []
+        for path in paths:
+            names = Folder(self.spark, path).find("week=*")
+            chosen = [f"{path}/{name}" for name in names if int(name.partition("=")[2]) in weeks]
+            wanted += chosen if names else [path]
+        return scan(wanted)
 
     def _path(self, write: Write) -> str:
         return f"{self.folder.path}/{write.name}"
 
 
+def _from_last_replacement(writes: list[Write]) -> list[Write]:
+    replacements = [place for place, write in enumerate(writes) if write.mode == REPLACE]
+    return writes[max(replacements, default=0) :]
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job keeps ``name``: under ``output_dir``, or else in a new working folder."""
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else work_folder(spark, name)

@@ -8,21 +8,25 @@ from tellerlake.feeds import ACCOUNTS
 from tellerlake.plans.warehouse.staging import LOG_ORDER, staged_events, state_order
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, advance_standing
+from tellerlake.streaming.job import StreamJob, latest_events, upsert_updates
 
 
 class AccountState(StreamJob):
-    """Upserts a stream of bronze account rows into `state`, where they are newer than it."""
+    """Upserts into `state` the latest event of each account that a batch of bronze rows names."""
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.state = Table(spark, f"{folder}/state", keys=["account_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return staged_events(stream, ACCOUNTS).select(*ACCOUNTS.fields, "cdc_operation", *LOG_ORDER)
+        columns = [*ACCOUNTS.fields, "cdc_operation", *LOG_ORDER]
+        events = staged_events(stream, ACCOUNTS).select(*columns)
+        return latest_events(events, "account_id", state_order())
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        advance_standing(self.state, batch, state_order(), label)
+        upsert_updates(self.state, batch, label)
 
     def read(self) -> DataFrame:
         """The accounts as they stand."""

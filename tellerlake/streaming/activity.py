@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.values import money_total
@@ -13,8 +13,8 @@ from tellerlake.operators.temporal import activity_spans, with_session_start
 from tellerlake.plans.warehouse.marts import activity_by_hour
 from tellerlake.session import STREAM_STATE_SETTINGS, cached, use_defaults
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
-from tellerlake.sources.tables import RowFilter, Table, output_path
-from tellerlake.streaming.job import StreamJob
+from tellerlake.sources.tables import LAST_WEEK, RowFilter, Table, output_path, week_of
+from tellerlake.streaming.job import StreamJob, upsert_updates
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -33,18 +33,15 @@ class HourlyActivity(StreamJob):
         return activity_by_hour(stream, money_total("amount").alias("total_amount"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.hours.has(label):
-            # The state store advances only if a batch is computed, even one that is replayed.
-            batch.write.save(format="noop", mode="append")
-        else:
-            self.hours.upsert(batch, label)
+        upsert_updates(self.hours, batch, label)
 
 
 class AccountSessions(StreamJob):
     """Keeps `sessions`: an account's transactions that follow each other within ``gap``.
 
     A late transaction can extend a session backwards or join two. The sessions that it absorbs
-    are upserted without a size, which removes them.
+    are upserted without a size, which removes them. A batch opens no session that ended in a week
+    before its own earliest transaction.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
@@ -53,17 +50,21 @@ class AccountSessions(StreamJob):
         self.sessions = Table(
             spark,
             f"{folder}/sessions",
-            keys=["account_id", "first_time"],
+            keys=["account_id", "last_time"],
             live="transactions IS NOT NULL",
+            weekly="last_time",
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         totals = named(transactions="count(*)", total_amount=money_total("amount"), is_new="true")
         spans = activity_spans(batch, ["account_id"], "transaction_date", self.gap, *totals)
-        if (known := self.sessions.read_if_written(self._within_reach(spans))) is None:
+        if not self.sessions.writes():
             self.sessions.upsert(self._changed_sessions(spans), label)
             return
         with cached(spans):
+            first_week = F.min(week_of(F.col("first_time") - F.lit(self.gap)))
+            (week,) = spans.select(F.coalesce(first_week, F.lit(LAST_WEEK))).first()
+            known = self.sessions.read(self._within_reach(spans), range(week, LAST_WEEK))
             together = spans.unionByName(known.withColumn("is_new", F.lit(False)))
             self.sessions.upsert(self._changed_sessions(together), label)
 
@@ -85,17 +86,20 @@ class AccountSessions(StreamJob):
         )
 
     def _changed_sessions(self, spans: DataFrame) -> DataFrame:
-        # A span counts towards its session. A stored one that no longer starts it is absorbed too.
-        absorbed = "IF(is_new OR first_time = session_start, NULL, true)"
-        roles = f"stack(2, session_start, false, first_time, {absorbed}) AS (start, absorbed)"
+        # A span counts towards its session. A stored one that no longer ends it is absorbed too.
+        absorbed = "IF(is_new OR last_time = session_end, NULL, true)"
+        roles = f"stack(2, session_end, false, last_time, {absorbed}) AS (finish, absorbed)"
+        session = Window.partitionBy("account_id", "session_start")
         return (
             with_session_start(spans, ["account_id"], self.gap)
+            .withColumn("session_end", F.max("last_time").over(session))
             .selectExpr("*", roles)
             .dropna(subset="absorbed")
-            .groupBy("account_id", *named(first_time="start"), "absorbed")
+            .groupBy(
+                "account_id", *named(first_time="session_start", last_time="finish"), "absorbed"
+            )
             .agg(
                 *named(
-                    last_time="max(last_time)",
                     transactions="IF(absorbed, NULL, sum(transactions))",
                     total_amount=money_total("total_amount"),
                     grew="bool_or(is_new)",

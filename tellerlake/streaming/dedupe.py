@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerlake.functions.times import MILLISECOND
 from tellerlake.session import STREAM_STATE_SETTINGS, use_defaults
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.schemas import BROKER_MESSAGE
@@ -17,14 +19,28 @@ MESSAGE_IDENTITY = ["kafka_topic", "kafka_partition", "kafka_offset"]
 
 
 def start_deduplication(
-    messages: DataFrame, folder: str, interval: timedelta | None = None
+    messages: DataFrame,
+    folder: str,
+    interval: timedelta | None = None,
+    remember: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each message's first delivery to ``<folder>/messages``.
 
-    The state store remembers identities only, and for good, as a repeat may come at any time.
+    The state store remembers identities only. By default it does so for good, as a repeat may come
+    at any time. Set ``remember`` to the broker's retention, after which none can, to bound it; that
+    time runs from a message's arrival, so an old message is never dropped for its age.
     """
     use_defaults(messages.sparkSession, STREAM_STATE_SETTINGS)
-    writer = messages.dropDuplicates(MESSAGE_IDENTITY).writeStream.format("parquet")
+    if remember is None:
+        firsts = messages.dropDuplicates(MESSAGE_IDENTITY)
+    else:
+        firsts = (
+            messages.withColumn("arrived_at", F.current_timestamp())
+            .withWatermark("arrived_at", f"{remember // MILLISECOND} milliseconds")
+            .dropDuplicatesWithinWatermark(MESSAGE_IDENTITY)
+            .drop("arrived_at")
+        )
+    writer = firsts.writeStream.format("parquet")
     return triggered(writer, interval).start(
         f"{folder}/messages", checkpointLocation=f"{folder}/checkpoint"
     )

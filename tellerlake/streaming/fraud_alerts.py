@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerlake.feeds import TRANSACTIONS
 from tellerlake.operators.changes import drop_deletes
 from tellerlake.operators.frames import lookup
+from tellerlake.operators.latest import latest_by_key
 from tellerlake.plans.warehouse.facts import standing_order
 from tellerlake.plans.warehouse.marts import flag_transactions, with_hour
 from tellerlake.plans.warehouse.staging import LOG_ORDER, staged_events
 from tellerlake.session import cached
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, advance_standing, among
+from tellerlake.streaming.job import Standing, StreamJob, among
 
 ALERT_FIELDS = ("transaction_id", "account_id", "amount", "transaction_date")
+DATED_TRANSACTION = ("transaction_id", "transaction_date")
 ACCOUNT_HOUR = ("account_id", "transaction_hour")
 RAISED = "fraud_flag <> 'NORMAL'"
 
@@ -27,40 +30,44 @@ class FraudAlerts(StreamJob):
     leaves, so all transactions of those hours are flagged again, and no others.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.standing = Table(spark, f"{folder}/standing", keys=["transaction_id"])
-        self.alerts = Table(spark, f"{folder}/alerts", keys=["transaction_id"], live=RAISED)
+        key, time = DATED_TRANSACTION
+        self.standing = Standing(spark, f"{folder}/standing", key, standing_order(), time)
+        self.alerts = Table(spark, f"{folder}/alerts", keys=[key, time], live=RAISED, weekly=time)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_deletes(staged_events(stream, TRANSACTIONS)).select(*ALERT_FIELDS, *LOG_ORDER)
+        events = drop_deletes(staged_events(stream, TRANSACTIONS))
+        return self.standing.track(events.select(*ALERT_FIELDS, *LOG_ORDER))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changes = advance_standing(self.standing, batch, standing_order(), label)
-        with cached(self._affected(changes)) as affected:
-            self.alerts.upsert(self._revisions(affected), label)
+        changes, weeks = self.standing.advance(batch, label)
+        with cached(self._affected(changes, weeks)) as affected:
+            self.alerts.upsert(self._revisions(affected, weeks), label)
 
-    def _affected(self, changes: DataFrame) -> DataFrame:
+    def _affected(self, changes: DataFrame, weeks: set[int]) -> DataFrame:
         """The standing transactions of the touched hours, and the changed ones that are in none."""
         place = "account_id, transaction_date"
         entered_and_left = changes.selectExpr(
             f"stack(2, {place}, replaced.account_id, replaced.transaction_date) AS ({place})"
         )
         touched = with_hour(entered_and_left.dropna()).select(*ACCOUNT_HOUR).distinct()
-        in_touched_hours = self.standing.read(
-            lambda rows: lookup(with_hour(rows), touched, ACCOUNT_HOUR, "left_semi")
+        in_touched_hours = self.standing.table.read(
+            lambda rows: lookup(with_hour(rows), touched, ACCOUNT_HOUR, "left_semi"), weeks
         )
         in_no_hour = changes.where("account_id IS NULL OR transaction_date IS NULL")
         return in_touched_hours.select(*ALERT_FIELDS).union(in_no_hour.select(*ALERT_FIELDS))
 
-    def _revisions(self, affected: DataFrame) -> DataFrame:
-        """The raised alerts, and the normal rows that withdraw a stored one."""
-        flagged = flag_transactions(affected)
-        if (alerts := self.alerts.read_if_written(among(affected, ["transaction_id"]))) is None:
-            return flagged.where(RAISED)
-        alerted = alerts.selectExpr("transaction_id", "true AS alerted")
-        revised = flagged.join(alerted, "transaction_id", "left").where(f"alerted OR {RAISED}")
-        return revised.drop("alerted")
+    def _revisions(self, affected: DataFrame, weeks: set[int]) -> DataFrame:
+        """The raised alerts, and a normal row for each stored one that is withdrawn."""
+        raised = flag_transactions(affected).where(RAISED)
+        alerts = self.alerts.read_if_written(among(affected, ["transaction_id"]), weeks)
+        if alerts is None:
+            return raised
+        both = raised.unionByName(alerts.withColumn("fraud_flag", F.lit("NORMAL")))
+        return latest_by_key(both, DATED_TRANSACTION, [F.expr(RAISED)])
 
 
 def stream_fraud_alerts(

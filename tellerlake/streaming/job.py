@@ -6,15 +6,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tellerlake.functions.times import MILLISECOND
-from tellerlake.operators.frames import lookup, named
-from tellerlake.operators.latest import Order, latest_by_key
-from tellerlake.session import cached
-from tellerlake.sources.tables import RowFilter, Table
+from tellerlake.operators.frames import lookup, named, union_all
+from tellerlake.operators.latest import Order
+from tellerlake.session import STREAM_STATE_SETTINGS, cached, use_defaults
+from tellerlake.sources.tables import RowFilter, Table, week_of
 
 
 def triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStreamWriter:
@@ -24,6 +24,11 @@ def triggered(writer: DataStreamWriter, interval: timedelta | None) -> DataStrea
     return writer.trigger(processingTime=f"{interval // MILLISECOND} milliseconds")
 
 
+def batch_label(batch_id: int) -> str:
+    """The label under which a micro-batch writes."""
+    return f"batch-{batch_id}"
+
+
 class StreamJob(ABC):
     """A job that applies each micro-batch to tables under ``folder``.
 
@@ -55,7 +60,7 @@ class StreamJob(ABC):
         """Start or resume the job. ``after_batch`` runs before a batch's progress is saved."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch, f"batch-{batch_id}")
+            self.apply(batch, batch_label(batch_id))
             if after_batch:
                 after_batch()
 
@@ -84,21 +89,66 @@ def among(batch: DataFrame, keys: Sequence[str]) -> RowFilter:
     return lambda rows: lookup(rows, batch.select(*keys), keys, "left_semi")
 
 
-def advance_standing(standing: Table, events: DataFrame, order: Order, label: str) -> DataFrame:
-    """Upsert the events that overtake their key's standing row, and return them as stored.
+def upsert_updates(table: Table, batch: DataFrame, label: str) -> None:
+    """Store what a streaming aggregate has changed."""
+    if table.has(label):
+        # The state store advances only if a batch is computed, even one that is replayed.
+        batch.write.save(format="noop", mode="append")
+    else:
+        table.upsert(batch, label)
+
+
+def weeks_in(rows: DataFrame, weeks: Column) -> set[int]:
+    """All weeks in the array ``weeks`` of any row. The calendar bounds their number."""
+    return {week for (week,) in rows.select(F.explode(weeks)).distinct().collect()}
+
 
-    Each keeps the row that it ``replaced``, if any. So a replayed batch finds the same changes,
-    however much of the work that follows from them was done before the stop.
+def latest_events(stream: DataFrame, key: str, order: Order, *aggregates: Column) -> DataFrame:
+    """Each key's greatest event so far, kept in Spark's state store. To be output as updates."""
+    use_defaults(stream.sparkSession, STREAM_STATE_SETTINGS)
+    event = F.max_by(F.struct(*stream.columns), F.struct(*order)).alias("event")
+    latest = stream.groupBy(key).agg(event, *aggregates)
+    return latest.select("event.*", *latest.columns[2:])
+
+
+class Standing:
+    """Tells a job which events overtake their key's standing one, and what they replace.
+
+    The state store finds each key's latest event, but an update from it does not say what stood
+    before. So the standing events are also kept in `table`, split by the week of their ``time``.
+    The state remembers the weeks of all a key's events, and a batch opens no others.
     """
-    keys, rank = list(standing.keys), F.struct(*order)
-    latest = latest_by_key(events, keys, order)
-    holders = standing.read_if_written(among(latest, keys))
-    if holders is None:
-        standing.upsert(latest.withColumn("replaced", F.lit(None).cast(events.schema)), label)
-    elif not standing.has(label):
-        to_beat = holders.select(*keys, *named(replaced=F.struct(*events.columns), _rank=rank))
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Order, time: str):
+        self.key, self.order, self.time = key, order, time
+        self.table = Table(spark, path, keys=[key, time], live="stands", weekly=time)
+
+    def track(self, events: DataFrame) -> DataFrame:
+        """The stream whose batches `advance` takes."""
+        weeks = F.collect_set(week_of(F.col(self.time))).alias("weeks")
+        return latest_events(events, self.key, self.order, weeks)
+
+    def advance(self, batch: DataFrame, label: str) -> tuple[DataFrame, set[int]]:
+        """Store the events that overtake. Returns them as stored, and the weeks of their keys.
+
+        Each keeps the row that it ``replaced``, if any. So a replayed batch finds the same changes,
+        however much of the work that follows from them was done before the stop.
+        """
+        # The state store advances only if a batch is computed, even one that is replayed.
+        with cached(batch):
+            weeks = weeks_in(batch, F.col("weeks"))
+            self.table.upsert(self._changes(batch.drop("weeks"), weeks), label)
+        return self.table.rows_of(label).where("stands").drop("stands"), weeks
+
+    def _changes(self, latest: DataFrame, weeks: set[int]) -> DataFrame:
+        holders = self.table.read_if_written(among(latest, [self.key]), weeks)
+        if holders is None:
+            nothing = F.lit(None).cast(latest.schema.toNullable())
+            return latest.select("*", *named(replaced=nothing, stands="true"))
+        rank = F.struct(*self.order)
+        to_beat = holders.select(self.key, *named(replaced=F.struct(*latest.columns), _rank=rank))
         overtakes = F.isnull("replaced") | (rank > F.col("_rank"))
-        with cached(latest):
-            contests = latest.join(to_beat, keys, "left")
-            standing.upsert(contests.where(overtakes).drop("_rank"), label)
-    return standing.rows_of(label)
+        winners = latest.join(to_beat, self.key, "left").where(overtakes).drop("_rank")
+        moved = winners.where(f"replaced IS NOT NULL AND NOT replaced.{self.time} <=> {self.time}")
+        vacated = moved.selectExpr("replaced.*", "false AS stands")
+        return union_all([winners.selectExpr("*", "true AS stands"), vacated])

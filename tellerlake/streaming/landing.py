@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timedelta
-from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +29,8 @@ ROWS_PER_FILE = 250_000
 class LandingConsumer(StreamJob):
     """Lands a stream of broker messages under ``<landing_dir>/raw/``, each exactly once.
 
-    A batch is staged outside ``raw/`` and moved in only when it is complete. If it is replayed,
-    the staged write is not repeated and only the files that were left behind are moved.
+    A batch is staged outside ``raw/`` and tasks move it in only when it is complete. If it is
+    replayed, the staged write is not repeated and only the files that were left behind are moved.
     """
 
     def __init__(
@@ -43,6 +42,7 @@ class LandingConsumer(StreamJob):
     ):
         super().__init__(spark, f"{landing_dir}/consumer")
         self.landing_dir = landing_dir
+        self.files = LandingFolder(spark, landing_dir)
         self.clock = clock
         self.rows_per_file = rows_per_file
 
@@ -53,9 +53,7 @@ class LandingConsumer(StreamJob):
         staging = Table(self.spark, f"{self.folder}/staging/{label}")
         rows = stamp_and_route(batch, self.clock())
         staging.replace(rows, label, partition_by=["folder"], rows_per_file=self.rows_per_file)
-        staged = Folder(self.spark, staging.path_of(label))
-        for name in staged.find("folder=*/*.parquet"):
-            staged.move(name, f"{self.landing_dir}/{unquote(name.removeprefix('folder='))}")
+        self.files.take_in(staging.path_of(label).removeprefix(f"{self.landing_dir}/"))
 
     def landed(self) -> DataFrame:
         """The messages under ``raw/``, with their ``table_name`` and the ``folder`` they lie in."""
@@ -147,10 +145,9 @@ def stream_bronze_load(
     """Carry messages through landing files into bronze, auditing and archiving after each batch."""
     landing_dir = output_path(spark, output_dir, "landing")
     consumer = LandingConsumer(spark, landing_dir, lambda: now)
-    files = LandingFolder(spark, landing_dir)
     loader = BronzeLoader(spark, output_path(spark, output_dir, "warehouse"))
     consumer.drain(
         replay(spark, data_dir, "broker_messages", consumer.folder, batches),
-        after_batch=lambda: loader.load(files, now, archive=True),
+        after_batch=lambda: loader.load(consumer.files, now, archive=True),
     )
     return loader.read().drop("loaded_at")

@@ -13,7 +13,7 @@ from tellerlake.plans.history.ledger import postings
 from tellerlake.plans.warehouse.staging import LOG_POSITION
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob, advance_standing, among
+from tellerlake.streaming.job import Standing, StreamJob, among
 
 
 class NetFlows(StreamJob):
@@ -23,23 +23,27 @@ class NetFlows(StreamJob):
     subtracted. So a batch never sums up an account's past, however long that is.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.standing = Table(spark, f"{folder}/standing", keys=["transaction_id"])
+        self.standing = Standing(
+            spark, f"{folder}/standing", "transaction_id", LOG_POSITION, "ingestion_timestamp"
+        )
         self.totals = Table(spark, f"{folder}/totals", keys=["account_id"], live="postings > 0")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         key = F.coalesce("transaction_id", F.when(is_delete(), F.col("before_id")))
-        return (
+        return self.standing.track(
             change_events(stream, TRANSACTIONS)
             .withColumn("transaction_id", key)
             .dropna(subset=["transaction_id", "source_lsn"])
-            .select(*TRANSACTIONS.fields, "cdc_operation", *LOG_POSITION)
+            .select(*TRANSACTIONS.fields, "cdc_operation", *LOG_POSITION, "ingestion_timestamp")
             .drop("transaction_date")
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changes = advance_standing(self.standing, batch, LOG_POSITION, label)
+        changes, _ = self.standing.advance(batch, label)
         self.totals.upsert(self._changed_totals(changes), label)
 
     def read(self) -> DataFrame:

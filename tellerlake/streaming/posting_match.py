@@ -13,8 +13,8 @@ from tellerlake.operators.changes import change_events
 from tellerlake.operators.frames import lookup, union_all
 from tellerlake.operators.temporal import activity_spans, covering_totals, with_session_start
 from tellerlake.sources.replay import DEFAULT_BATCHES, replay
-from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob
+from tellerlake.sources.tables import Table, output_path, week_of
+from tellerlake.streaming.job import StreamJob, weeks_in
 
 TOLERANCE = timedelta(seconds=1)
 TOLERANCES_PER_CELL = 60
@@ -63,26 +63,31 @@ class PostingMatch(StreamJob):
 
     A stream-stream join would hold unmatched postings back until a watermark, and would emit every
     pair of a busy account. Here each account's time is cut into cells, and a batch recounts the
-    postings of the cells that its events reach.
+    postings of the cells that its events reach. It opens only the stored weeks that hold those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = TOLERANCE):
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        self.events = Table(spark, f"{folder}/events")
+        self.events = Table(spark, f"{folder}/events", weekly="committed_at")
         self.matches = Table(spark, f"{folder}/matches", keys=POSTING)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.events.append(batch.distinct(), label)
         cell = ["account_id", "cell"]
         touched = self._in_reached_cells(self.events.rows_of(label)).select(*cell).distinct()
-        known = self.events.read()
+        known = self.events.read(weeks=self._reached_weeks(self.events.rows_of(label)))
         own_cell = self._cell(F.col("committed_at"))
         postings = lookup(_postings(known).withColumn("cell", own_cell), touched, cell, "left_semi")
         updates = lookup(self._in_reached_cells(_updates(known)), touched, cell, "left_semi")
         recounted = match_postings(postings.drop("cell").distinct(), updates, self.tolerance)
         self.matches.upsert(recounted, label)
 
+    def _reached_weeks(self, events: DataFrame) -> set[int]:
+        """An event reaches a cell, whose far end an update may reach from the other side."""
+        time, reach = F.col("committed_at"), F.lit(self.tolerance * (TOLERANCES_PER_CELL + 2))
+        return weeks_in(events, F.sequence(week_of(time - reach), week_of(time + reach)))
+
     def _cell(self, time: Column) -> Column:
         return time_bucket(time, self.tolerance * TOLERANCES_PER_CELL)
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import FEEDS
-from tellerlake.functions.times import time_literal
+from tellerlake.operators.frames import literal_table, union_all
 from tellerlake.plans.per_feed import stack_feeds
 from tellerlake.plans.warehouse.store import Warehouse
-from tellerlake.runs import DEFAULT_RUNS, Clock, Run, first_seen_at, utc_now
+from tellerlake.runs import DEFAULT_RUNS, Clock, Run, utc_now
 from tellerlake.sources.inputs import read_all_bronze
 from tellerlake.sources.replay import read_file_stream
 from tellerlake.sources.schemas import BRONZE
 from tellerlake.sources.tables import Table, output_path
-from tellerlake.streaming.job import StreamJob
+from tellerlake.streaming.job import StreamJob, batch_label
 
 STACKED_BRONZE = f"table_name string, {BRONZE}"
 
@@ -25,7 +25,7 @@ class WarehouseStream(StreamJob):
     """Makes each batch one run of the warehouse under ``folder``.
 
     It takes the three bronze streams as one, from `stack_feeds`. Given the same batches, it leaves
-    the same warehouse as scheduled runs do.
+    the same warehouse as scheduled runs do. A replayed batch keeps the time that it first had.
     """
 
     def __init__(self, spark: SparkSession, folder: str, clock: Clock = utc_now):
@@ -34,7 +34,7 @@ class WarehouseStream(StreamJob):
         self.warehouse = Warehouse(spark, folder)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        run = Run(self.clock(), name=label)
+        run = self.warehouse.begin(Run(self.clock(), name=label))
         new_rows = {feed: batch.where(F.col("table_name") == feed.name) for feed in FEEDS}
         self.warehouse.extend_silver(new_rows, run)
         self.warehouse.publish_from_silver(run)
@@ -51,11 +51,15 @@ def stream_warehouse_refresh(
     The job stops after each batch and resumes from storage when the next has arrived.
     """
     folder = output_path(spark, output_dir, "warehouse")
+    batch = F.coalesce(*[F.when(run.sees(), number) for number, run in enumerate(runs)])
+    bronze = stack_feeds(read_all_bronze(spark, data_dir)).withColumn("batch", batch)
+    # A row that belongs to no feed makes sure that even an empty batch brings its run.
+    blanks = literal_table(spark, batch=list(range(len(runs))))
     inbox = Table(spark, f"{folder}/inbox")
-    bronze = stack_feeds(read_all_bronze(spark, data_dir))
-    for run in runs:
-        # Spark writes one file even for no rows, so an empty batch still brings its run.
-        inbox.append(bronze.where(first_seen_at(runs) == time_literal(run.time)), run.label)
-        job = WarehouseStream(spark, folder, clock=lambda now=run.time: now)
-        job.drain(read_file_stream(spark, f"{inbox.folder.path}/*", STACKED_BRONZE))
+    inbox.replace(union_all([bronze, blanks]), "batches", partition_by=["batch"])
+    for number, run in enumerate(runs):
+        job = WarehouseStream(spark, folder)
+        job.warehouse.begin(Run(run.time, name=batch_label(number)))
+        arrived = f"{inbox.path_of('batches')}/batch={{{','.join(map(str, range(number + 1)))}}}"
+        job.drain(read_file_stream(spark, arrived, STACKED_BRONZE))
     return job.warehouse.read("customer_summary")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tellerlake import definitions
-from tellerlake.sources.tables import MARKER, Table
+from tellerlake.sources.tables import PUBLISHED, RETIRED, Table
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -29,7 +29,7 @@ def records(data_dir: str, sql: str) -> list[dict]:
 
 def finished_writes(table: Table) -> int:
     """How many writes a table has ever had, superseded ones included."""
-    return len(table.folder.find(f"*/{MARKER}"))
+    return len(table.folder.find(f"{{{PUBLISHED},{RETIRED}}}/*"))
 
 
 def _arrow(table: pa.Table | DataFrame) -> pa.Table:

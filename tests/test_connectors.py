@@ -13,6 +13,7 @@ from tellerlake.feeds import ACCOUNTS, TRANSACTIONS
 from tellerlake.operators.frames import union_all
 from tellerlake.sources import broker
 from tellerlake.sources.database import read_source_table
+from tellerlake.sources.filesystem import s3_options
 from tests.comparing import tuples
 
 MOMENT = datetime(2025, 3, 9, 2, 30)
@@ -68,3 +69,20 @@ def test_key_ranges_read_every_row_once_and_share_the_work(harsh_spark, monkeypa
     assert dict(rows.dtypes) == feed.fields
     assert tuples(rows, feed.key, time) == [(key, MOMENT) for key in keys]
     assert [part.count() for part in ranges] == [10] * 4
+
+
+def test_tasks_reach_an_object_store_with_the_settings_that_spark_has(spark):
+    settings = spark._jsc.hadoopConfiguration()
+    # Endpoint and keys are made up for the test.
+    own = {"endpoint": "store.example:9000", "endpoint.region": "here"}
+    own |= {"access.key": "a", "secret.key": "b"}
+    for name, value in (own | {"connection.ssl.enabled": "false"}).items():
+        settings.set(f"fs.s3a.bucket.made-up.{name}", value)
+    assert s3_options(spark, "made-up") == {
+        "endpoint_override": "store.example:9000",
+        "region": "here",
+        "access_key": "a",
+        "secret_key": "b",
+        "scheme": "http",
+    }
+    assert s3_options(spark, "another") == {"scheme": "https"}

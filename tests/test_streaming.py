@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tellerlake import definitions
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS
+from tellerlake.plans.warehouse.store import DATASETS, Warehouse
 from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.replay import read_file_stream, replay
 from tellerlake.sources.schemas import BROKER_MESSAGE, BRONZE, INPUT_TABLES, LANDING_FILE
@@ -19,11 +21,12 @@ from tellerlake.streaming.fraud_alerts import FraudAlerts
 from tellerlake.streaming.landing import LandingConsumer, stream_landing
 from tellerlake.streaming.net_flows import NetFlows
 from tellerlake.streaming.posting_match import PostingMatch
-from tellerlake.streaming.warehouse import STACKED_BRONZE, WarehouseStream
+from tellerlake.streaming.warehouse import STACKED_BRONZE, WarehouseStream, stream_warehouse_refresh
 from tests.building import account, arrow_table, bronze_row, day, payload, transaction, write_file
-from tests.comparing import finished_writes, tuples
+from tests.comparing import assert_same, finished_writes, run_sql, tuples
 
 TRANSACTION = INPUT_TABLES["src_transactions"]
+MATCHABLE = "transaction_id string, source_lsn int, account_id int, committed_at timestamp_ntz"
 
 
 def crash(*arguments):
@@ -127,15 +130,13 @@ def test_flows_are_taken_back_once_despite_a_stop_between_the_two_tables(feed, a
 
 
 def test_a_posting_is_matched_whichever_side_comes_first(feed):
-    schema = "transaction_id string, source_lsn int, account_id int, committed_at timestamp_ntz"
-
     def event(transaction_id, lsn, seconds):
         return transaction_id, lsn, 1, day(0) + timedelta(seconds=seconds)
 
-    feed(PostingMatch, schema, [event("early", None, 59.5), event(None, 1, 300)])
+    feed(PostingMatch, MATCHABLE, [event("early", None, 59.5), event(None, 1, 300)])
     late = [event("late", None, 299), event("alone", None, 301.001)]
     updates = [event(None, 2, 60.5), event(None, 2, 59), event(None, 3, 60), event(None, 4, 60.501)]
-    job = feed(PostingMatch, schema, late + updates, replayed=True)
+    job = feed(PostingMatch, MATCHABLE, late + updates, replayed=True)
     assert tuples(job.matches.read(), "transaction_id", "balance_updates", "matched") == [
         ("alone", 0, False),
         ("early", 2, True),
@@ -153,10 +154,55 @@ def test_a_replayed_batch_is_one_run_of_the_warehouse(feed):
     assert tuples(warehouse.read("account_summary"), "account_id", "total_amount") == [(1, 10)]
 
 
-def test_a_repeat_is_recognised_after_a_restart(spark, tmp_path, arrive):
+def test_a_stream_that_stopped_twice_leaves_an_undisturbed_warehouse(spark, odd_dir, tmp_path):
+    stops, write = [("inbox", "batches"), ("dim_accounts", "batch-1")], Folder.write
+
+    def write_or_crash(folder, name, *content):
+        if stops and folder.path.endswith(stops[0][0]) and name.endswith(stops[0][1]):
+            crash(stops.pop(0))
+        write(folder, name, *content)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write", write_or_crash)
+        while stops:
+            with pytest.raises(Exception, match="made-up outage"):
+                stream_warehouse_refresh(spark, odd_dir, output_dir=str(tmp_path))
+    stream_warehouse_refresh(spark, odd_dir, output_dir=str(tmp_path))
+
+    expected = {name: definitions.sql(name) for name in DATASETS}
+    expected["fact_transactions"] = definitions.sql("fact_incremental_merge")
+    for mart in ("account_summary", "customer_summary", "fraud_monitoring"):
+        marts = definitions.sql(f"{mart.partition('_')[0]}_marts")
+        last_merged = "build = 'merged' AND run = 3"
+        expected[mart] = f"SELECT * EXCLUDE (build, run) FROM ({marts}) WHERE {last_merged}"
+    for name, rows in Warehouse(spark, str(tmp_path / "warehouse")).datasets().items():
+        assert_same(rows, run_sql(odd_dir, expected[name]))
+
+
+@pytest.mark.parametrize("job_class", [FraudAlerts, NetFlows, PostingMatch, AccountSessions])
+def test_a_batch_opens_no_state_of_distant_days(feed, tmp_path, job_class):
+    def batch_on(number):
+        row = transaction(f"t{number}", transaction_date=day(number), amount=10_000)
+        if job_class is PostingMatch:
+            return MATCHABLE, [(f"t{number}", None, 1, day(number))]
+        if job_class is AccountSessions:
+            return TRANSACTION, [row]
+        return BRONZE, [bronze_row(payload(row, lsn=1), ingestion_timestamp=day(number))]
+
+    feed(job_class, *batch_on(0))
+    feed(job_class, *batch_on(100))
+    old_files = list(tmp_path.glob("job/*/*.batch-0/week=*/*.parquet"))
+    assert old_files
+    for file in old_files:
+        file.write_bytes(b"made unreadable for the test")
+    feed(job_class, *batch_on(100.01))
+
+
+@pytest.mark.parametrize("remember", [None, timedelta(days=7)])
+def test_a_repeat_is_recognised_after_a_restart(spark, tmp_path, arrive, remember):
     for offsets in ([1, 1, 2], [2, 3]):
         stream = arrive(BROKER_MESSAGE, [("topic", 0, offset, None, b"") for offset in offsets])
-        start_deduplication(stream, str(tmp_path / "job")).awaitTermination()
+        start_deduplication(stream, str(tmp_path / "job"), remember=remember).awaitTermination()
     unique = spark.read.parquet(str(tmp_path / "job" / "messages"))
     assert tuples(unique, "kafka_offset", "kafka_value") == [(1, b""), (2, b""), (3, b"")]
 
@@ -169,17 +215,13 @@ def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, arrive):
     assert tuples(spark.read.parquet(str(tmp_path / "messages")), "kafka_offset") == [(1,), (2,)]
 
 
-def test_a_batch_that_stopped_half_moved_lands_once(spark, tmp_path, arrive, monkeypatch):
+def test_a_batch_that_stopped_half_moved_lands_once(spark, tmp_path, arrive):
     landing = tmp_path / "landing"
     stream = arrive(BROKER_MESSAGE, [(ACCOUNTS.topic, 0, 1), (CUSTOMERS.topic, 0, 2)])
-    move = Folder.move
-
-    def move_only_accounts(folder, name, new_path):
-        (move if "accounts" in name else crash)(folder, name, new_path)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Folder, "move", move_only_accounts)
+    in_the_way = write_file(landing / "raw" / "customers", BROKER_MESSAGE, [])
+    with pytest.raises(StreamingQueryException, match="1 files could not be moved"):
         LandingConsumer(spark, str(landing), lambda: minute(65)).drain(stream)
+    in_the_way.unlink()
     LandingConsumer(spark, str(landing), lambda: day(1)).drain(stream)
     LandingConsumer(spark, str(landing), lambda: day(2)).drain(arrive(BROKER_MESSAGE, []))
 

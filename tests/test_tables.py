@@ -6,7 +6,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.sources.tables import MAX_PENDING_UPSERTS, Table
+from tellerlake.sources import tables
+from tellerlake.sources.tables import Table
 from tests.building import frame, write_file
 from tests.comparing import tuples
 
@@ -78,9 +79,10 @@ def test_a_seed_is_continued_but_never_changed(spark, tmp_path, rows):
     assert seed.read_bytes() == contents
 
 
-def test_upserts_act_like_a_dict_also_across_a_rewrite(table, rows):
+def test_upserts_act_like_a_dict_also_across_a_rewrite(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 8)
     random, expected = Random(1), {}
-    for step in range(MAX_PENDING_UPSERTS + 3):
+    for step in range(tables.MAX_PENDING_UPSERTS + 3):
         keys = random.sample([None, 1, 2, 3, 4, 5], 3)
         changes = {key: random.choice([step, step, None]) for key in keys}
         table.upsert(rows(*changes.items()), f"step-{step}")
@@ -95,3 +97,31 @@ def test_a_filtered_read_does_not_bring_a_replaced_row_back(table, rows):
     table.upsert(rows((1, 2), (4, 1)), "second")
     table.upsert(rows((2, 2), (4, 2), (5, 1)), "third")
     assert tuples(table.read(lambda found: found.where("value = 1"))) == [(3, 1), (5, 1)]
+
+
+def test_only_the_writes_that_matter_stay_in_the_listing(table, rows):
+    table.replace(rows((1, 1)), "old")
+    table.replace(rows((2, 2)), "new")
+    for step in range(3):
+        table.append(rows(), f"idle-{step}")
+    assert len(table.folder.find(f"{tables.PUBLISHED}/*")) == 2
+    assert all(map(table.has, ["old", "idle-0", "idle-2"])) and tuples(table.read()) == [(2, 2)]
+
+
+def test_expiry_keeps_what_it_is_told_to_and_a_replayed_label_stays_harmless(table, rows):
+    for step in range(3):
+        table.replace(rows((1, step)), f"step-{step}")
+    oldest, older = Path(table.path_of("step-0")), Path(table.path_of("step-1"))
+    assert table.expire(keep=1) > 0 and (oldest.exists(), older.exists()) == (False, True)
+    assert table.expire() > 0 and table.expire() == 0
+    table.replace(rows((1, 0)), "step-0")
+    assert tuples(table.read()) == [(1, 2)] and not table.superseded_folders()
+
+
+def test_a_table_of_an_earlier_process_is_continued_and_never_removed(table, rows):
+    inherited = Path(table.folder.path, "0000000001.replace.first")
+    write_file(inherited / "part.parquet", SCHEMA, [(1, 1)])
+    (inherited / tables.INNER_MARKER).touch()
+    assert table.has("first") and tuples(table.read()) == [(1, 1)]
+    table.replace(rows((2, 2)), "second")
+    assert table.expire() == 0 and table.superseded_folders() == [str(inherited)]
