@@ -32,6 +32,13 @@ def is_well_formed(text: str) -> Column:
     return _is_intact(_sealed_variant(text), text)
 
 
+def is_json(text: str) -> Column:
+    """Like `is_well_formed`, but a member name may be repeated."""
+    parsed = F.array(_parsed_in_wrapper(text, "string"))
+    is_one_value = F.exists(parsed, lambda wrapper: _holds_one_value(wrapper, text))
+    return is_one_value.eqNullSafe(True)
+
+
 def member_text(text: str, member: str) -> Column:
     """One member of a small JSON object, as text."""
     return F.when(is_well_formed(text), F.from_json(text, f"`{member}` string")[member])
@@ -44,21 +51,37 @@ def exact_amount_text(parsed: Column, text: str, path: str) -> Column:
     one that comes out with an exponent or as half a cent, so only those are read a second time.
     """
     in_doubt = parsed.contains("E") | (F.substring(parsed, -4, 1) == ".")
+    return _read_again(parsed, text, path, in_doubt)
+
+
+def exact_integer_text(parsed: Column, text: str, path: str) -> Column:
+    """Like `exact_amount_text`, for a number that is about to be rounded to a whole one."""
+    return _read_again(parsed, text, path, parsed.contains("E") | parsed.endswith(".5"))
+
+
+def _read_again(parsed: Column, text: str, path: str, in_doubt: Column) -> Column:
     exact = F.try_variant_get(F.try_parse_json(text), f"$.{path}", "string")
     return F.coalesce(F.when(in_doubt, exact), parsed)
 
 
+def _parsed_in_wrapper(text: str, schema: str) -> Column:
+    wrapped = F.expr(f"""concat('{{"values":[', {text}, '],"seal":', xxhash64({text}), '}}')""")
+    return F.from_json(wrapped, f"values array<{schema}>, seal bigint, rejected string", _STRICT)
+
+
+def _holds_one_value(wrapper: Column, text: str) -> Column:
+    return (wrapper["seal"] == F.xxhash64(text)) & (F.size(wrapper["values"]) == 1)
+
+
 def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the column ``text``, parsed once into the struct type ``schema``, as ``name``.
 
     It is null unless the text is one JSON object. A member of the wrong shape is null on its own.
     """
-    wrapped = F.expr(f"""concat('{{"values":[', {text}, '],"seal":', xxhash64({text}), '}}')""")
-    parsed = F.from_json(wrapped, f"values array<{schema}>, seal bigint, rejected string", _STRICT)
-    is_one_value = F.expr(f"{name}.seal = xxhash64({text}) AND size({name}.values) = 1")
+    is_one_value = _holds_one_value(F.col(name), text)
     # Spark rejects bad syntax and wrong shapes alike; only those few rows are parsed again.
     has_good_syntax = F.isnull(f"{name}.rejected") | is_well_formed(text)
-    return rows.withColumn(name, evaluated_once(parsed)).withColumn(
+    return rows.withColumn(name, evaluated_once(_parsed_in_wrapper(text, schema))).withColumn(
         name, F.when(is_one_value & has_good_syntax, F.expr(f"get({name}.values, 0)"))
     )
 

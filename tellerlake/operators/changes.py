@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import ID, MONEY, Feed
-from tellerlake.functions.json_text import exact_amount_text, member_text, with_json_object
+from tellerlake.functions.json_text import (
+    exact_amount_text,
+    exact_integer_text,
+    member_text,
+    with_json_object,
+)
 from tellerlake.functions.times import from_epoch_millis
 from tellerlake.functions.values import lenient_cast
 
@@ -42,10 +47,17 @@ def after_text(name: str) -> Column:
 
 def after_value(name: str, data_type: str) -> Column:
     """A member of the envelope's ``after`` in its column's type; null if it does not convert."""
-    text = after_text(name)
-    if data_type == MONEY:
-        text = exact_amount_text(text, "payload", f"after.{name}")
-    return lenient_cast(text, data_type)
+    return _typed(after_text(name), "payload", f"after.{name}", data_type)
+
+
+def _envelope_value(path: str, data_type: str) -> Column:
+    return _typed(F.col(f"envelope.{path}"), "payload", path, data_type)
+
+
+def _typed(parsed: Column, json_column: str, path: str, data_type: str) -> Column:
+    if exact_text := {MONEY: exact_amount_text, ID: exact_integer_text}.get(data_type):
+        parsed = exact_text(parsed, json_column, path)
+    return lenient_cast(parsed, data_type)
 
 
 def change_events(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -63,13 +75,13 @@ def _typed_columns(feed: Feed) -> dict[str, Column]:
     """Cached because each operator costs a call into the JVM, and streams ask on every batch."""
     key_type = feed.fields[feed.key]
     fields = {name: after_value(name, kind) for name, kind in feed.fields.items()}
-    before_id = lenient_cast(F.col(f"envelope.before.{feed.key}"), key_type)
-    message_id = lenient_cast(member_text("kafka_key", feed.key), key_type)
+    before_id = _envelope_value(f"before.{feed.key}", key_type)
+    message_id = _typed(member_text("kafka_key", feed.key), "kafka_key", feed.key, key_type)
     metadata = {
         "cdc_operation": F.col("envelope.op"),
         "snapshot_flag": F.col("envelope.source.snapshot"),
-        "source_lsn": lenient_cast(F.col("envelope.source.lsn"), ID),
-        feed.database_transaction: lenient_cast(F.col("envelope.source.txId"), ID),
+        "source_lsn": _envelope_value("source.lsn", ID),
+        feed.database_transaction: _envelope_value("source.txId", ID),
         "source_table": F.col("envelope.source.table"),
         "source_schema": F.col("envelope.source.schema"),
         "committed_at": from_epoch_millis(lenient_cast(F.col("envelope.source.ts_ms"), ID)),

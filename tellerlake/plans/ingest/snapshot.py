@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS, FEEDS, MONEY, SOURCE_SCHEMA, TRANSACTIONS, Feed
+from tellerlake.functions.times import EPOCH, MILLISECOND, as_utc
 from tellerlake.operators.changes import change_events
 from tellerlake.operators.frames import named, union_all
+from tellerlake.runs import DEFAULT_TIME
 from tellerlake.session import in_parallel
 from tellerlake.sources.inputs import read_spread
 from tellerlake.sources.tables import publish
@@ -25,9 +29,21 @@ _READ_BACK = {
 }
 
 
-def snapshot_messages(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One message per row of a source table: its topic, its key and an event with ``op`` r."""
-    source = f"struct('true' AS snapshot, '{SOURCE_SCHEMA}' AS schema, '{feed.name}' AS table)"
+def snapshot_messages(rows: DataFrame, feed: Feed, taken_at: datetime, lsn: int = 0) -> DataFrame:
+    """One message per row of a source table: its topic, its key and an event with ``op`` r.
+
+    ``taken_at`` and ``lsn`` place the snapshot in time and in the database log. By default it lies
+    before every logged change, so that any of them overtakes it.
+    """
+    source = F.struct(
+        *named(
+            snapshot="'true'",
+            schema=F.lit(SOURCE_SCHEMA),
+            table=F.lit(feed.name),
+            lsn=F.lit(lsn),
+            ts_ms=F.lit((as_utc(taken_at) - EPOCH) // MILLISECOND),
+        )
+    )
     envelope = F.struct(
         *named(before="string(NULL)", after=F.struct(*rows.columns), source=source, op="'r'")
     )
@@ -41,12 +57,17 @@ def snapshot_messages(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def cdc_initial_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = DEFAULT_TIME,
+    lsn: int = 0,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the three source tables as snapshot events, topic by topic, and read them back."""
 
     def publish_topic(feed: Feed) -> DataFrame:
-        messages = snapshot_messages(read_spread(spark, data_dir, f"src_{feed.name}"), feed)
+        rows = read_spread(spark, data_dir, f"src_{feed.name}")
+        messages = snapshot_messages(rows, feed, now, lsn)
         money, row_time = _READ_BACK[feed]
         return change_events(publish(messages, feed.topic, output_dir), feed).selectExpr(
             "kafka_topic",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.feeds import TEXT, Feed
-from tellerlake.functions.json_text import is_well_formed, json_type, with_json_member
+from tellerlake.functions.json_text import is_json, json_type, with_json_member
 from tellerlake.operators.changes import (
     after_text,
     after_value,
@@ -19,19 +19,23 @@ from tellerlake.plans.per_feed import for_each_feed
 from tellerlake.sources.tables import publish
 
 
-def rejected_events(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The bronze rows whose ``after`` gives no usable key, each with the first reason why."""
-    reason = (
+def rejection_reason() -> Column:
+    """The first reason why a change event has no usable key."""
+    return (
         F.when(F.isnull("payload"), "no_payload")
         .when(F.col("has_after"), "bad_key")
         .when(is_delete(), "delete")
-        .when(is_well_formed("payload"), "no_after")
+        .when(is_json("payload"), "no_after")
         .otherwise("malformed")
     )
+
+
+def rejected_events(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """The bronze rows whose ``after`` gives no usable key, each with its `rejection_reason`."""
     return (
         change_events(bronze, feed)
         .where(F.isnull(feed.key))
-        .withColumn("reason", reason)
+        .withColumn("reason", rejection_reason())
         .select("reason", "kafka_partition", "kafka_offset", "kafka_key", "source_file", "payload")
     )
 

@@ -11,8 +11,8 @@ SELECT
             ::DECIMAL(30, 0)
         * 0.000001
     )::DECIMAL(16, 6) AS avg_transaction,
-    (sum(amount) FILTER (transaction_type = 'DEPOSIT'))::DECIMAL(22, 2) AS deposits,
-    (sum(amount) FILTER (transaction_type = 'WITHDRAWAL'))::DECIMAL(22, 2) AS withdrawals,
+    sum(if(transaction_type = 'DEPOSIT', amount, 0))::DECIMAL(22, 2) AS deposits,
+    sum(if(transaction_type = 'WITHDRAWAL', amount, 0))::DECIMAL(22, 2) AS withdrawals,
     max(transaction_date) AS last_transaction
 FROM fact_transactions
 GROUP BY GROUPING SETS (account_id, customer_id)

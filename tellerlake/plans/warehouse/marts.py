@@ -43,8 +43,8 @@ def activity_by(fact: DataFrame, key: str) -> DataFrame:
             total_transactions="count(*)",
             total_amount="sum(amount)",
             avg_transaction="avg(amount)",
-            deposits="sum(amount) FILTER (WHERE transaction_type = 'DEPOSIT')",
-            withdrawals="sum(amount) FILTER (WHERE transaction_type = 'WITHDRAWAL')",
+            deposits="sum(IF(transaction_type = 'DEPOSIT', amount, 0))",
+            withdrawals="sum(IF(transaction_type = 'WITHDRAWAL', amount, 0))",
             last_transaction="max(transaction_date)",
         )
     )

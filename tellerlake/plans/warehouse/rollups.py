@@ -27,7 +27,7 @@ def customer_activity(
     spark: SparkSession, data_dir: str, runs: Sequence[Run] = DEFAULT_RUNS
 ) -> DataFrame:
     """Total the transactions of each owner, and under a null one those that have none."""
-    return activity_by(rebuilt_fact(spark, data_dir, runs), "customer_id")
+    return activity_by(rebuilt_fact(spark, data_dir, runs), "customer_id").drop("avg_transaction")
 
 
 def customer_holdings(

@@ -10,6 +10,9 @@ from tellerlake.operators.incremental import select_increment
 from tellerlake.operators.scd2 import merge_history
 from tellerlake.plans.fraud.patterns import rolling_bursts
 from tellerlake.plans.history.ledger import postings
+from tellerlake.plans.ingest.snapshot import snapshot_messages
+from tellerlake.plans.monitoring.payloads import rejected_events
+from tellerlake.plans.reporting import dashboards
 from tellerlake.plans.warehouse import facts, marts
 from tellerlake.plans.warehouse.dimensions import build_dimension
 from tellerlake.plans.warehouse.staging import stage
@@ -29,6 +32,10 @@ def staged(spark, *rows):
     return stage(bronze(spark, *map(payload, rows)), TRANSACTIONS)
 
 
+def merge(fact, events, accounts, run):
+    fact.upsert(facts.next_increment(fact.read_if_written(), events, accounts, run), run.label)
+
+
 def test_a_row_at_the_high_water_mark_is_taken_only_if_its_key_is_new(spark):
     schema = "key string, time timestamp_ntz"
     target = frame(spark, schema, [("known", day(2))])
@@ -42,8 +49,8 @@ def test_a_row_at_the_high_water_mark_is_taken_only_if_its_key_is_new(spark):
 def test_a_late_account_is_missing_from_the_merged_fact_until_it_is_repaired(spark, tmp_path):
     fact = Table(spark, str(tmp_path), keys=["transaction_id"])
     events, accounts = staged(spark, transaction()), dimension(spark, ACCOUNTS, account())
-    facts.merge_fact(fact, events, accounts.limit(0), Run(day(1)))
-    facts.merge_fact(fact, events, accounts, Run(day(2)))
+    merge(fact, events, accounts.limit(0), Run(day(1)))
+    merge(fact, events, accounts, Run(day(2)))
     assert tuples(fact.read(), "customer_id", "gold_load_timestamp") == [(None, day(1))]
 
     fact.upsert(facts.late_account_repairs(fact.read(), accounts, day(3)), "repair")
@@ -55,10 +62,10 @@ def test_an_amount_too_large_fails_the_merge_unless_it_was_corrected(spark, tmp_
     fact = Table(spark, str(tmp_path), keys=["transaction_id"])
     accounts = dimension(spark, ACCOUNTS, account())
     corrected = staged(spark, transaction(amount=10**10), transaction(amount=5))
-    facts.merge_fact(fact, corrected, accounts, Run(day(1)))
+    merge(fact, corrected, accounts, Run(day(1)))
     with pytest.raises(Exception, match="does not fit"):
         too_large = staged(spark, transaction("other", amount=10**10))
-        facts.merge_fact(fact, too_large, accounts, Run(day(2)))
+        merge(fact, too_large, accounts, Run(day(2)))
     assert tuples(fact.read(), "transaction_id", "amount") == [("t", 5)]
 
 
@@ -116,3 +123,43 @@ def test_fraud_flags_at_their_thresholds(spark):
         ("across two hours", True),
         ("small in a busy hour", False),
     ]
+
+
+def test_an_account_that_only_transfers_has_no_deposits_rather_than_unknown_ones(spark):
+    transfers = [transaction(f"t{n}", transaction_type="TRANSFER", amount=n) for n in (1, 4)]
+    fact = facts.fact_rows(staged(spark, *transfers, transaction("paid in", account_id=2)))
+    assert tuples(marts.activity_by(fact, "account_id")) == [
+        (1, 2, 5, Decimal("2.5"), 0, 0, day(0)),
+        (2, 1, 10, 10, 10, 0, day(0)),
+    ]
+
+
+def test_a_logged_change_overtakes_the_snapshot_of_its_row(spark):
+    schema = INPUT_TABLES["src_transactions"]
+    pending = frame(spark, schema, [transaction(transaction_status="PENDING")])
+    ((snapshot,),) = tuples(snapshot_messages(pending, TRANSACTIONS, day(0)), "payload")
+    events = stage(bronze(spark, snapshot, payload(transaction(), lsn=1)), TRANSACTIONS)
+    assert tuples(facts.fact_rows(events), "transaction_status") == [("COMPLETED",)]
+
+
+def test_trends_add_up_calendar_days_and_not_rows(spark):
+    rows = [transaction(f"t{n}", transaction_date=day(n), amount=n) for n in (24, 25, 31)]
+    rows.append(transaction("lost", transaction_date=day(31), transaction_status="FAILED"))
+    fact = facts.build_fact(staged(spark, *rows), dimension(spark, ACCOUNTS, account()), day(40))
+    assert [row[3:] for row in tuples(dashboards.transaction_trends(fact))] == [
+        (1, 0, 24, 24, 24, 0),
+        (1, 0, 25, 49, 49, 0),
+        (2, 1, 31, 56, 31, 24),
+    ]
+
+
+def test_fractional_ids_are_rounded_from_their_exact_digits(spark):
+    numbers = ("9007199254740993.0", "12.49999999999999999999", "12.5")
+    events = bronze(spark, *[f'{{"after": {{"account_id": {number}}}}}' for number in numbers])
+    assert tuples(stage(events, ACCOUNTS), "account_id") == [(12,), (13,), (9007199254740993,)]
+
+
+def test_a_repeated_member_name_does_not_make_a_payload_malformed(spark):
+    events = bronze(spark, '{"op":"u","op":"u"}', "7", "null", '{"op":"u"} x', "1,2", "", "{'a':1}")
+    reasons = tuples(rejected_events(events, ACCOUNTS), "kafka_offset", "reason")
+    assert [reason for _, reason in reasons] == ["no_after"] * 3 + ["malformed"] * 4
