@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import time_bucket
 from tellerlake.functions.values import histogram
 from tellerlake.operators.frames import lookup, named
+from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.inputs import read_input
 
 # An account's profile starts from the bank's, which counts like this many of its own transactions.
@@ -21,42 +24,67 @@ PACE_SLOT = timedelta(minutes=20)
 SLOTS_PER_DAY = timedelta(days=1) // PACE_SLOT
 
 
-def with_departures(transactions: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Profiles:
+    """What is usual: one row for the ``bank``, and one for each of the ``accounts``."""
+
+    bank: Row
+    accounts: DataFrame
+
+    @classmethod
+    def learn(cls, transactions: DataFrame) -> Profiles:
+        """The usual amounts, hours and pace in ``transactions``."""
+        measured = _measured(transactions)
+        bank = measured.select(
+            *named(
+                mean="nvl(avg(log_amount), 0)",
+                variance="greatest(var_pop(log_amount), 1e-6)",
+                # The length of an evenly filled period with this spread, which a stray date
+                # barely moves.
+                days=f"greatest(sqrt(12 * var_pop(slot)) / {SLOTS_PER_DAY}, 1)",
+                by_hour=histogram("hour_of_day", 24),
+            )
+        ).first()
+        accounts = measured.groupBy("account_id").agg(
+            *named(
+                mean=_shrunk("avg(log_amount)", bank.mean, PRIOR_FOR_MEAN),
+                variance=_shrunk("var_pop(log_amount)", bank.variance, PRIOR_FOR_VARIANCE),
+                per_day=f"count(*) / {bank.days!r}D",
+            )
+        )
+        return cls(bank, accounts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Profiles:
+        """The profiles that `save` wrote."""
+        bank = Row(**json.loads(Folder(spark, path).read("bank.json")))
+        return cls(bank, spark.read.parquet(f"{path}/accounts"))
+
+    def save(self, path: str) -> None:
+        """Write the profiles to a new folder."""
+        self.accounts.write.parquet(f"{path}/accounts")
+        bank = json.dumps(self.bank.asDict()).encode()
+        Folder(self.accounts.sparkSession, path).write("bank.json", bank)
+
+
+def with_departures(transactions: DataFrame, profiles: Profiles) -> DataFrame:
     """Add how unusual each transaction is. None of the new columns is ever null or infinite.
 
     ``amount_z`` is the distance of ``log_amount`` from the account's usual one, in standard
     deviations. ``hour_rarity`` is the log ratio of the bank's busiest hour of the day to this one.
     ``nearby`` counts the account's other transactions in the hour around this one, and
     ``pace_surprise`` is their Poisson deviance from the account's own rate at that time of day.
+
+    Beyond ``profiles``, a row's figures rest only on the transactions within 40 minutes of it. An
+    account without a profile has the bank's amounts and the pace of a single transaction.
     """
-    measured = transactions.withColumns(
-        {
-            "log_amount": F.expr("ln(greatest(abs(amount), 0.01))"),
-            "hour_of_day": F.hour("transaction_date"),
-            "slot": time_bucket(F.col("transaction_date"), PACE_SLOT),
-        }
-    )
-    bank = measured.select(
-        *named(
-            mean="nvl(avg(log_amount), 0)",
-            variance="greatest(var_pop(log_amount), 1e-6)",
-            # The length of an evenly filled period with this spread; a stray date barely moves it.
-            days=f"greatest(sqrt(12 * var_pop(slot)) / {SLOTS_PER_DAY}, 1)",
-            by_hour=histogram("hour_of_day", 24),
-        )
-    ).first()
-    accounts = measured.groupBy("account_id").agg(
-        *named(
-            mean=_shrunk("avg(log_amount)", bank.mean, PRIOR_FOR_MEAN),
-            variance=_shrunk("var_pop(log_amount)", bank.variance, PRIOR_FOR_VARIANCE),
-            per_day=f"count(*) / {bank.days!r}D",
-        )
-    )
+    measured, bank = _measured(transactions), profiles.bank
     smoothed = [(count or 0) + 1 for count in bank.by_hour]
     shares = [count / sum(smoothed) for count in smoothed]
     paced = lookup(measured, _crowded_slots(measured), ["account_id", "slot"])
     return (
-        lookup(paced, accounts, ["account_id"])
+        lookup(paced, profiles.accounts, ["account_id"])
+        .fillna({"mean": bank.mean, "variance": bank.variance, "per_day": 1 / bank.days})
         .withColumn("hour_share", F.get(F.lit(shares), "hour_of_day"))
         .withColumn("expected", F.expr("per_day * hour_share"))
         .selectExpr(
@@ -71,6 +99,16 @@ def with_departures(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _measured(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumns(
+        {
+            "log_amount": F.expr("ln(greatest(abs(amount), 0.01))"),
+            "hour_of_day": F.hour("transaction_date"),
+            "slot": time_bucket(F.col("transaction_date"), PACE_SLOT),
+        }
+    )
+
+
 def _shrunk(own: str, bank: float, prior: int) -> str:
     return f"(count(*) * {own} + {prior} * {bank!r}D) / (count(*) + {prior})"
 
@@ -90,7 +128,7 @@ def _crowded_slots(measured: DataFrame) -> DataFrame:
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """The three departures as one score, each like a heavy-tailed negative log likelihood."""
     score = "2 * log1p(amount_z * amount_z / 3) + hour_rarity + 2 * log1p(pace_surprise / 3)"
-    return with_departures(transactions).selectExpr(
+    return with_departures(transactions, Profiles.learn(transactions)).selectExpr(
         "transaction_id", "account_id", f"{score} AS anomaly_score"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.times import time_literal
 from tellerlake.operators.frames import lookup, named
 from tellerlake.plans.fraud.verdicts import verdicts
-from tellerlake.plans.learning.behaviour import with_departures
+from tellerlake.plans.learning.behaviour import Profiles, with_departures
 from tellerlake.plans.learning.classifier import fit_chance
 from tellerlake.session import checkpointed
 from tellerlake.sources.inputs import read_input
@@ -31,10 +31,10 @@ FEATURES = {
 }
 
 
-def fraud_features(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def fraud_features(accounts: DataFrame, transactions: DataFrame, profiles: Profiles) -> DataFrame:
     """`FEATURES` of every transaction, whether or not its account is known. No verdict is read."""
     openings = accounts.select("account_id", "created_at")
-    return lookup(with_departures(transactions), openings, ["account_id"]).select(
+    return lookup(with_departures(transactions, profiles), openings, ["account_id"]).select(
         "transaction_id", "account_id", "transaction_date", *named(**FEATURES)
     )
 
@@ -57,6 +57,12 @@ def score_fraud(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select("transaction_id", "account_id", "fraud_score")
 
 
+def score_with_saved_model(folder: str, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Score any stretch of transactions, such as one day, with a saved forest and its profiles."""
+    profiles = Profiles.load(accounts.sparkSession, f"{folder}/profiles")
+    return score_fraud(PipelineModel.load(folder), fraud_features(accounts, transactions, profiles))
+
+
 def fraud_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -66,8 +72,11 @@ def fraud_classifier(
     """Train on the verdicts before a cutoff, save the model, and score all later transactions."""
     accounts = read_input(spark, data_dir, "src_accounts")
     transactions = read_input(spark, data_dir, "src_transactions")
-    features = checkpointed(fraud_features(accounts, transactions))
+    profiles = Profiles.learn(transactions)
+    features = checkpointed(fraud_features(accounts, transactions, profiles))
     model = train_fraud_model(features, read_input(spark, data_dir, "fraud_reviews"), cutoff)
     version = f"{cutoff:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    model.save(f"{output_path(spark, output_dir, 'fraud_models')}/{version}")
+    folder = f"{output_path(spark, output_dir, 'fraud_models')}/{version}"
+    model.save(folder)
+    profiles.save(f"{folder}/profiles")
     return score_fraud(model, features.where(F.col("transaction_date") >= time_literal(cutoff)))

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import time_literal
@@ -40,11 +39,14 @@ def fraud_run(spark, odd_dir, tmp_path_factory):
     return scores, str(saved)
 
 
-def test_the_saved_fraud_model_scores_like_the_trained_one(odd, fraud_run):
+def test_the_saved_fraud_model_scores_a_few_days_alone_like_the_trained_one(odd, fraud_run):
     scores, saved = fraud_run
-    features = fraud_model.fraud_features(odd("src_accounts"), odd("src_transactions"))
-    later = features.where(F.col("transaction_date") >= time_literal(CUTOFF))
-    assert_same(fraud_model.score_fraud(PipelineModel.load(saved), later), scores)
+    day_of_row = F.col("transaction_date").cast("date")
+    days = odd("src_transactions").where(day_of_row.between("2025-03-11", "2025-03-16"))
+    inner = days.where("day(transaction_date) BETWEEN 12 AND 15").select("transaction_id")
+    rescored = fraud_model.score_with_saved_model(saved, odd("src_accounts"), days)
+    found = tuples(rescored.join(inner, "transaction_id"))
+    assert found and set(found) <= set(tuples(scores))
 
 
 def test_neither_later_verdicts_nor_row_order_move_fraud_scores(harsh_spark, fraud_run, tmp_path):
