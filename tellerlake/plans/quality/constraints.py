@@ -15,6 +15,7 @@ from tellerlake.operators.checks import duplicate_keys, orphans
 from tellerlake.operators.frames import lookup, union_all
 from tellerlake.plans.warehouse.facts import fact_rows
 from tellerlake.plans.warehouse.staging import read_silver
+from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.session import in_parallel, stored
 
 
@@ -85,10 +86,14 @@ def broken_constraints(replicas: Mapping[Feed, DataFrame], feed: Feed) -> DataFr
     return union_all(found)
 
 
-def dq_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_source_constraints(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the replicated customers, accounts and transactions that the source would reject."""
 
     def replicate(feed: Feed) -> DataFrame:
+        if warehouse_dir:
+            return Warehouse(spark, warehouse_dir).read(SOURCE_CONSTRAINTS[feed].dataset)
         silver = read_silver(spark, data_dir, feed)
         return stored((fact_rows(silver) if feed is TRANSACTIONS else silver).select(*feed.fields))
 

@@ -15,6 +15,7 @@ from tellerlake.feeds import VERSIONED_FEEDS, Feed
 from tellerlake.functions.times import time_literal
 from tellerlake.operators.frames import union_all
 from tellerlake.plans.warehouse.dimensions import backfilled_dimension
+from tellerlake.plans.warehouse.store import Warehouse
 
 
 def broken_intervals(dimension: DataFrame, feed: Feed) -> DataFrame:
@@ -44,9 +45,14 @@ def broken_intervals(dimension: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def dq_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_history_integrity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the dimension versions that would make a join by time lose or double rows."""
-    return union_all(
-        broken_intervals(backfilled_dimension(spark, data_dir, feed), feed)
-        for feed in VERSIONED_FEEDS
-    )
+
+    def dimension(feed: Feed) -> DataFrame:
+        if warehouse_dir:
+            return Warehouse(spark, warehouse_dir).read(feed.dimension)
+        return backfilled_dimension(spark, data_dir, feed)
+
+    return union_all(broken_intervals(dimension(feed), feed) for feed in VERSIONED_FEEDS)

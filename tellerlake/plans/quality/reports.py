@@ -57,8 +57,7 @@ def _findings(
 def _datasets(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Datasets:
     if warehouse_dir is None:
         return backfilled_datasets(read_all_bronze(spark, data_dir), DEFAULT_RUNS)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return {name: warehouse.read(name) for name in warehouse.tables}
+    return Warehouse(spark, warehouse_dir).datasets()
 
 
 def _violations(datasets: Datasets, chosen: Sequence[Check]) -> DataFrame:
@@ -71,11 +70,16 @@ def dq_report(
     accepted: suite.AcceptedValues = suite.ACCEPTED_VALUES,
     runs: Sequence[Run] = DEFAULT_RUNS,
     output_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Publish a warehouse, run all 56 checks on it, and say of each how often it fails.
+    """Run all 56 checks on a warehouse, and say of each how often it fails.
 
-    A run with a failing check is logged as failed, and its report is returned all the same.
+    The one in ``warehouse_dir`` is only read. Without it, one is published first; if a check fails,
+    that run is logged as failed, and its report is returned all the same.
     """
+    if warehouse_dir:
+        datasets = Warehouse(spark, warehouse_dir).datasets()
+        return checks.report(datasets, suite.warehouse_checks(accepted))
     folder = output_path(spark, output_dir, "warehouse")
     warehouse = Warehouse(spark, folder, data_dir, suite.warehouse_checks(accepted))
     warehouse.backfill(runs)

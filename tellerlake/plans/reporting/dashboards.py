@@ -1,4 +1,8 @@
-"""The figures behind the dashboard's four pages: customers, accounts, transactions and fraud."""
+"""The figures behind the dashboard's four pages: customers, accounts, transactions and fraud.
+
+Each job reports on the warehouse in ``warehouse_dir`` as it is published. Without one, it builds
+what it needs from the bronze tables in ``data_dir``.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +22,7 @@ from tellerlake.plans.warehouse.marts import (
     rebuilt_customer_summary,
 )
 from tellerlake.plans.warehouse.staging import read_silver
+from tellerlake.plans.warehouse.store import Warehouse
 from tellerlake.session import checkpointed
 from tellerlake.sources.inputs import read_input
 
@@ -134,25 +139,41 @@ def fraud_metrics(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_customer_kpis(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Report customers' numbers, holdings and activity by the month in which they joined."""
+    if warehouse_dir:
+        return customer_kpis(Warehouse(spark, warehouse_dir).read("customer_summary"))
     return customer_kpis(rebuilt_customer_summary(spark, data_dir))
 
 
-def dashboard_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_account_activity(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Report accounts by type, status and currency, with all subtotals."""
+    if warehouse_dir:
+        return account_cube(Warehouse(spark, warehouse_dir).read("account_summary"))
     return account_cube(rebuilt_account_summary(spark, data_dir))
 
 
-def dashboard_transaction_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_transaction_trends(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Report daily volume and failures, with weekly and month-to-date totals."""
+    if warehouse_dir:
+        return transaction_trends(Warehouse(spark, warehouse_dir).read("fact_transactions"))
     return transaction_trends(rebuilt_fact(spark, data_dir))
 
 
-def dashboard_fraud_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_fraud_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Report the daily volume of each fraud flag, and how often analysts confirmed it."""
+    reviews = read_input(spark, data_dir, "fraud_reviews")
+    if warehouse_dir:
+        return fraud_metrics(Warehouse(spark, warehouse_dir).read("fraud_monitoring"), reviews)
     transactions = fact_rows(read_silver(spark, data_dir, TRANSACTIONS)).select(
         "transaction_id", "account_id", "amount", "transaction_date"
     )
-    reviews = read_input(spark, data_dir, "fraud_reviews")
     return fraud_metrics(flag_transactions(checkpointed(transactions)), reviews)

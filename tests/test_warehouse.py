@@ -1,21 +1,25 @@
 """The stored warehouse: resuming runs, and parsing only what is new."""
 
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tellerlake import definitions
 from tellerlake.feeds import TRANSACTIONS
-from tellerlake.plans.quality.reports import dq_unique
+from tellerlake.plans.quality.constraints import dq_source_constraints
+from tellerlake.plans.quality.intervals import dq_history_integrity
+from tellerlake.plans.quality.reports import dq_report, dq_unique
+from tellerlake.plans.reporting.dashboards import dashboard_customer_kpis
 from tellerlake.plans.warehouse import silver_tables
+from tellerlake.plans.warehouse.dimensions import dim_customers
 from tellerlake.plans.warehouse.snapshots import customers_snapshot
 from tellerlake.plans.warehouse.store import DATASETS, Warehouse
 from tellerlake.runs import DEFAULT_RUNS, Run
 from tellerlake.sources.filesystem import Folder
-from tellerlake.sources.schemas import BRONZE
+from tellerlake.sources.landing_store import LandingFolder
+from tellerlake.sources.schemas import BRONZE, LANDED_MESSAGE
 from tellerlake.sources.tables import Table
-from tests.building import bronze_row, damage, day, frame, payload, transaction, write_file
+from tests.building import account, bronze_row, damage, day, frame, payload, transaction, write_file
 from tests.comparing import assert_same, finished_writes, run_sql, tuples
 
 FIRST, SECOND, _ = DEFAULT_RUNS
@@ -31,15 +35,15 @@ def folder(spark, odd_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("warehouse"))
     Warehouse(spark, path, odd_dir).refresh(FIRST)
     doomed = ["stg_accounts", "accounts_snapshot", "fact_transactions", "fraud_monitoring"]
-    publish = Folder.touch
+    publish = Folder.write
 
-    def publish_or_crash(table_folder, marker):
+    def publish_or_crash(table_folder, *marker):
         if doomed and table_folder.path.endswith(doomed[0]):
             raise Crash(doomed.pop(0))
-        publish(table_folder, marker)
+        publish(table_folder, *marker)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "touch", publish_or_crash)
+        patch.setattr(Folder, "write", publish_or_crash)
         while doomed:
             with pytest.raises(Crash):
                 Warehouse(spark, path, odd_dir).refresh(SECOND)
@@ -61,8 +65,7 @@ def test_repeating_a_run_writes_nothing_and_reports_the_same_failures(spark, odd
     assert "accepted_values(fraud_monitoring.fraud_flag)" in outcome.failed_checks
     assert set(Path(folder).rglob("*")) == files_before
     writes = {name: finished_writes(table) for name, table in warehouse.tables.items()}
-    one_per_run = dict.fromkeys(DATASETS, 2)
-    assert writes == one_per_run | {"fact_transactions": 3}, "only the fact is also settled"
+    assert writes == dict.fromkeys(DATASETS, 2)
 
 
 def test_listings_examine_an_existing_warehouse(spark, empty_dir, folder):
@@ -71,6 +74,16 @@ def test_listings_examine_an_existing_warehouse(spark, empty_dir, folder):
     assert dq_unique(spark, empty_dir, warehouse_dir=folder).count() == failures > 0
 
 
+def test_reports_read_an_existing_warehouse_and_leave_it_alone(spark, empty_dir, folder):
+    warehouse, files_before = Warehouse(spark, folder), set(Path(folder).rglob("*"))
+    assert_same(dq_report(spark, empty_dir, warehouse_dir=folder), warehouse.check_report.read())
+    months = tuples(dashboard_customer_kpis(spark, empty_dir, folder), "customers")
+    assert sum(count for (count,) in months) == warehouse.read("customer_summary").count() > 0
+    assert not dq_source_constraints(spark, empty_dir, folder).isEmpty()
+    assert not dq_history_integrity(spark, empty_dir, folder).isEmpty()
+    assert set(Path(folder).rglob("*")) == files_before
+
+
 def test_a_backfill_refuses_to_discard_history(spark, odd_dir, folder):
     with pytest.raises(ValueError, match="history"):
         Warehouse(spark, folder, odd_dir).backfill(DEFAULT_RUNS)
@@ -83,23 +96,59 @@ def test_a_stored_history_is_continued_and_its_runs_are_not_merged_twice(spark,
     assert finished_writes(Table(spark, str(tmp_path / "customers_snapshot"))) == len(DEFAULT_RUNS)
 
 
-def test_silver_parses_old_rows_again_only_if_their_number_changed(spark, tmp_path):
+def test_a_dimension_is_built_from_the_stored_history_and_leaves_it_alone(spark, odd_dir, tmp_path):
+    versions = customers_snapshot(spark, odd_dir, [FIRST], str(tmp_path)).count()
+    assert dim_customers(spark, odd_dir, output_dir=str(tmp_path)).count() == versions
+    assert finished_writes(Table(spark, str(tmp_path / "customers_snapshot"))) == 1
+
+
+def test_silver_follows_bronze_through_rewrites_and_backdated_loads(spark, tmp_path):
     bronze, silver = Table(spark, str(tmp_path / "bronze")), Table(spark, str(tmp_path / "silver"))
 
-    def silver_after(run_day, **loaded_on):
-        rows = [
-            bronze_row(payload(transaction(name)), loaded_at=day(number))
-            for name, number in loaded_on.items()
-        ]
-        run = Run(day(run_day) + timedelta(hours=1))
-        bronze.replace(frame(spark, BRONZE, rows), run.label)
-        silver_tables.rebuild(silver, bronze, TRANSACTIONS, run)
+    def loaded(*names):
+        return frame(spark, BRONZE, [bronze_row(payload(transaction(name))) for name in names])
+
+    def silver_on(run_day):
+        silver_tables.rebuild(silver, bronze, TRANSACTIONS, Run(day(run_day)))
         return [name for (name,) in tuples(silver.read(), "transaction_id")]
 
-    assert silver_after(1, a=1) == ["a"]
-    assert silver_after(2, not_read_again=1, b=2) == ["a", "b"]
-    assert silver_after(3, a=1, backdated=1, b=2, c=3) == ["a", "b", "backdated", "c"]
-    assert silver_after(4, b=2, d=4) == ["b", "d"]
+    bronze.append(loaded("a", "a"), "first")
+    assert silver_on(1) == ["a", "a"]
+    bronze.replace(loaded("a"), "compacted")
+    bronze.append(loaded("b"), "backdated")
+    assert silver_on(2) == ["a", "b"]
+    bronze.replace(loaded("corrected", "b"), "of_equal_size")
+    assert silver_on(3) == ["b", "corrected"]
+    bronze.append(loaded("d"), "backdated_too")
+    assert silver_on(4) == ["b", "corrected", "d"]
+
+
+def test_a_resumed_run_keeps_its_input_and_later_runs_write_only_their_increment(spark, tmp_path):
+    def land(name, account_id):
+        paid = transaction(name, account_id=account_id)
+        rows = {"accounts": account(account_id), "transactions": paid}
+        for table, row in rows.items():
+            message = bronze_row(payload(row), ingestion_timestamp=day(0).isoformat())
+            write_file(tmp_path / f"landing/raw/{table}/{name}.parquet", LANDED_MESSAGE, [message])
+
+    def written_by(run):
+        names = ("stg_transactions", "accounts_snapshot", "fact_transactions")
+        return [warehouse.tables[name].rows_of(run.label).count() for name in names]
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    stopped, following, idle = (Run(day(number)) for number in (1, 2, 3))
+    land("before", 1)
+    warehouse.bronze.load(landing, stopped.time)
+    warehouse.rebuild_silver(stopped)
+    warehouse.merge_histories(stopped)
+
+    land("meanwhile", 2)
+    for run, rows in {stopped: 1, following: 1, idle: 0}.items():
+        warehouse.refresh(run, landing)
+        assert written_by(run) == [rows] * 3
+    matched = warehouse.read("fact_transactions").where("account_sk IS NOT NULL")
+    assert tuples(matched, "transaction_id") == [("before",), ("meanwhile",)]
 
 
 def test_silver_does_not_read_the_payloads_of_old_files_again(spark, tmp_path):
