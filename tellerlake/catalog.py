@@ -6,12 +6,15 @@ from tellerlake.plans.ingest import bronze, snapshot, upkeep
 from tellerlake.plans.learning import behaviour, forecast, fraud_model, inactivity, segments
 from tellerlake.plans.monitoring import backlog, delivery, loads, payloads
 from tellerlake.plans.network import identities, transfers
-from tellerlake.plans.quality import constraints, intervals, reports
-from tellerlake.plans.reporting import accounts, customers, dashboards, estimates
+from tellerlake.plans.quality import constraints, intervals, reports, tracking
+from tellerlake.plans.reporting import accounts, customers, dashboards, estimates, headlines
 from tellerlake.plans.warehouse import (
     dimensions,
+    erasure,
+    expiry,
     facts,
     marts,
+    quarantine,
     refresh,
     rollups,
     snapshots,
@@ -20,6 +23,7 @@ from tellerlake.plans.warehouse import (
 from tellerlake.streaming import (
     account_state,
     activity,
+    catch_up,
     dedupe,
     fraud_alerts,
     landing,
@@ -69,6 +73,10 @@ AREAS = {
         refresh.warehouse_incremental_refresh,
         refresh.warehouse_refresh_restart,
         warehouse.stream_warehouse_refresh,
+        catch_up.warehouse_catch_up,
+        quarantine.cdc_quarantine_replay,
+        erasure.warehouse_customer_erasure,
+        expiry.warehouse_expiry,
     ),
     "Data quality": (
         reports.dq_report,
@@ -79,6 +87,7 @@ AREAS = {
         reports.dq_business_rules,
         constraints.dq_source_constraints,
         intervals.dq_history_integrity,
+        tracking.dq_violation_tracking,
         replica.source_reconciliation,
         replica.source_reconciliation_summary,
     ),
@@ -113,6 +122,7 @@ AREAS = {
         dashboards.dashboard_account_activity,
         dashboards.dashboard_transaction_trends,
         dashboards.dashboard_fraud_metrics,
+        headlines.dashboard_refresh,
         customers.top_customers,
         customers.customer_cohort_retention,
         accounts.account_statement,

@@ -16,7 +16,7 @@ from tellerlake.functions.times import as_utc
 from tellerlake.plans.ingest.landing import as_if_loaded
 from tellerlake.plans.ingest.snapshot import snapshot_messages
 from tellerlake.plans.quality import suite
-from tellerlake.plans.warehouse.store import Warehouse
+from tellerlake.plans.warehouse.store import Outcome, Warehouse
 from tellerlake.runs import Run, runs_at, utc_now
 from tellerlake.session import build_session
 from tellerlake.sources import broker
@@ -25,6 +25,7 @@ from tellerlake.sources.landing_store import LandingFolder
 from tellerlake.sources.replay import read_file_stream
 from tellerlake.sources.schemas import BROKER_MESSAGE
 from tellerlake.streaming.account_state import AccountState
+from tellerlake.streaming.catch_up import catch_up
 from tellerlake.streaming.fraud_alerts import FraudAlerts
 from tellerlake.streaming.landing import LandingConsumer
 from tellerlake.streaming.net_flows import NetFlows
@@ -46,7 +47,7 @@ def snapshot(options: argparse.Namespace) -> int:
         rows = read_source_table(
             spark, options.jdbc_url, feed, options.connections, properties=dict(options.jdbc_option)
         )
-        broker.write_topics(snapshot_messages(rows, feed), options.brokers)
+        broker.write_topics(snapshot_messages(rows, feed, utc_now(), options.lsn), options.brokers)
     return SUCCEEDED
 
 
@@ -60,16 +61,25 @@ def land(options: argparse.Namespace) -> int:
 
 def refresh(options: argparse.Namespace) -> int:
     """Load what has landed, then rebuild, merge and check the warehouse."""
-    spark = _session(options)
-    accepted = suite.WITH_RAISED_FLAGS if options.allow_fraud_flags else suite.ACCEPTED_VALUES
-    warehouse = Warehouse(spark, options.warehouse, suite=suite.warehouse_checks(accepted))
-    if options.adopt:
-        warehouse.bronze.adopt(options.adopt)
-    landing = LandingFolder(spark, options.landing) if options.landing else None
-    outcome = warehouse.refresh(Run(options.time or utc_now()), landing, options.archive)
-    for check in outcome.failed_checks:
-        print(f"failed: {check}")
-    return SUCCEEDED if outcome.passed else CHECKS_FAILED
+    warehouse = _warehouse(options)
+    landing = LandingFolder(warehouse.spark, options.landing) if options.landing else None
+    return _verdict(warehouse.refresh(Run(options.time or utc_now()), landing, options.archive))
+
+
+def catchup(options: argparse.Namespace) -> int:
+    """Land, load and archive what waits in the broker, and then refresh the warehouse."""
+    warehouse = _warehouse(options)
+    messages, now = _messages(warehouse.spark, options), options.time or utc_now()
+    return _verdict(catch_up(warehouse, messages, options.landing, Run(now)))
+
+
+def settle(options: argparse.Namespace) -> int:
+    """Rewrite the datasets that runs have added to, and list the folders that no reader needs."""
+    warehouse = Warehouse(_session(options), options.warehouse)
+    warehouse.settle()
+    for folder in warehouse.superseded_folders(options.keep):
+        print(folder)
+    return SUCCEEDED
 
 
 def watch(options: argparse.Namespace) -> int:
@@ -123,6 +133,21 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, dict(options.conf))
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    accepted = suite.WITH_RAISED_FLAGS if options.allow_fraud_flags else suite.ACCEPTED_VALUES
+    checks = suite.warehouse_checks(accepted)
+    warehouse = Warehouse(_session(options), options.warehouse, suite=checks)
+    if options.adopt:
+        warehouse.bronze.adopt(options.adopt)
+    return warehouse
+
+
+def _verdict(outcome: Outcome) -> int:
+    for check in outcome.failed_checks:
+        print(f"failed: {check}")
+    return SUCCEEDED if outcome.passed else CHECKS_FAILED
+
+
 def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.messages:
         return read_file_stream(spark, options.messages, BROKER_MESSAGE, options.max_batch_files)
@@ -176,13 +201,22 @@ def _stream_options() -> argparse.ArgumentParser:
     source.add_argument("--brokers", help="Kafka bootstrap servers")
     source.add_argument("--messages", help="a folder of stored broker messages to read instead")
     add = parser.add_argument
-    add("--every", type=_seconds, help="seconds between batches; without it, drain and stop")
     add("--min-batch-rows", type=int, help="wait up to two minutes for this many from Kafka")
     add("--max-batch-rows", type=int, help="take at most this many from Kafka per batch")
     add("--max-batch-files", type=int, help="take at most this many stored files per batch")
     return parser
 
 
+def _run_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("--warehouse", required=True, help="the warehouse folder")
+    add("--adopt", help="a data folder whose bronze tables and load audit are copied in first")
+    add("--time", type=_time, help="the run's time; repeat it to resume a run")
+    add("--allow-fraud-flags", action="store_true", help="let flagged transactions pass the checks")
+    return parser
+
+
 def _result_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--save", help="a new folder for the result, as Parquet")
@@ -192,6 +226,7 @@ def _result_options() -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    interval = {"type": _seconds, "help": "seconds between batches; without it, drain and stop"}
     parser = argparse.ArgumentParser("tellerlake", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, unless spark-submit decides")
     parser.add_argument("--conf", help="a Spark setting; may be repeated", **settings)
@@ -206,21 +241,27 @@ def _parser() -> argparse.ArgumentParser:
     add("--jdbc-url", required=True, help="the source database")
     add("--jdbc-option", help="a connection property; may be repeated", **settings)
     add("--connections", type=int, default=8, help="key ranges to read side by side")
+    add("--lsn", type=int, default=0, help="the position in the database log that it reflects")
     add("--brokers", required=True, help="Kafka bootstrap servers")
 
     add = add_command(land, _stream_options())
     add("--landing", required=True, help="the landing folder")
+    add("--every", **interval)
 
-    add = add_command(refresh)
-    add("--warehouse", required=True, help="the warehouse folder")
+    add = add_command(refresh, _run_options())
     add("--landing", help="the landing folder to load from")
     add("--archive", action="store_true", help="move loaded files from raw/ to processed/")
-    add("--adopt", help="a data folder whose bronze tables and load audit are copied in first")
-    add("--time", type=_time, help="the run's time; repeat it to resume a run")
-    add("--allow-fraud-flags", action="store_true", help="let flagged transactions pass the checks")
+
+    add = add_command(catchup, _stream_options(), _run_options())
+    add("--landing", required=True, help="the landing folder")
+
+    add = add_command(settle)
+    add("--warehouse", required=True, help="the warehouse folder")
+    add("--keep", type=int, default=1, help="replaced copies of each table to leave off the list")
 
     add = add_command(watch, _stream_options())
     add("table", choices=LIVE_TABLES)
+    add("--every", **interval)
     add("--folder", required=True, help="where the table and the stream's progress are kept")
 
     add = add_command(sql, _result_options())

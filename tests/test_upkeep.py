@@ -1,10 +1,22 @@
 """What compaction and the purge leave on storage."""
 
 from collections import Counter
-from pathlib import PurePosixPath
+from pathlib import Path, PurePosixPath
+
+import pyarrow.parquet as pq
+import pytest
 
 from tellerlake.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
 from tellerlake.plans.ingest.upkeep import compact, deleted_customer_purge
+from tellerlake.plans.warehouse.erasure import erase_deleted_customers
+from tellerlake.plans.warehouse.quarantine import (
+    cdc_quarantine_replay,
+    quarantine_table,
+    replay_quarantine,
+)
+from tellerlake.plans.warehouse.store import DATASETS, Warehouse
+from tellerlake.runs import Run
+from tellerlake.session import shared_folder
 from tellerlake.sources.schemas import BRONZE
 from tellerlake.sources.tables import Table
 from tests.building import (
@@ -17,7 +29,7 @@ from tests.building import (
     transaction,
     write_data_folder,
 )
-from tests.comparing import assert_same
+from tests.comparing import assert_same, tuples
 
 
 def test_only_a_busy_day_is_split_over_many_files(spark, tmp_path):
@@ -53,6 +65,68 @@ def test_the_purge_leaves_all_other_rows_unchanged(spark, tmp_path):
         ],
     }
     tables = {name: kept[name] + purged[name] for name in kept}
+    working = Path(shared_folder(spark))
+    files_before = set(working.rglob("*.parquet"))
     deleted_customer_purge(spark, write_data_folder(tmp_path / "data", **tables), str(tmp_path))
     for name in (f"bronze_{feed.name}" for feed in FEEDS):
         assert_same(Table(spark, str(tmp_path / name)).read(), arrow_table(BRONZE, kept[name]))
+    working_copies = set(working.rglob("*.parquet")) - files_before
+    assert {name for file in working_copies for name in pq.read_schema(file).names} == {"row_id"}
+
+
+def test_a_replay_recovers_wrapped_and_keyless_events_once(spark, tmp_path):
+    # The payloads are damaged on purpose.
+    wrapped = f'{{"schema": null, "payload": {payload(account(2, balance=7.5), lsn=4)}}}'
+    accounts = [
+        bronze_row(payload(account(1), lsn=1), 0),
+        *[bronze_row(wrapped, 1)] * 2,
+        bronze_row(
+            payload(account("junk", balance=9), "c", lsn=5), 2, kafka_key='{"account_id":1}'
+        ),
+        bronze_row(payload(account(None)), 3, kafka_key='{"ACCOUNT_ID":3}'),
+        bronze_row('{"payload": {"after": {}}}', 4, kafka_key='{"account_id":4}'),
+        bronze_row(wrapped[:-1], 5),
+        bronze_row(payload(None, "d", {"account_id": 1}), 6, kafka_key='{"account_id":1}'),
+    ]
+    keyless = bronze_row('{"after": {"amount": 1e3}}', 7, kafka_key='{"transaction_id":"t"}')
+    tables = {"bronze_accounts": accounts, "bronze_transactions": [keyless]}
+    data = write_data_folder(tmp_path / "data", **tables)
+    recovered = cdc_quarantine_replay(spark, data, output_dir=str(tmp_path))
+    assert tuples(recovered.drop("kafka_partition", "source_file")) == [
+        ("accounts", "rekeyed", 2, "1", "c", 5, 9, False),
+        *[("accounts", "unwrapped", 1, "2", "u", 4, 7.5, True)] * 2,
+        ("transactions", "rekeyed", 7, "t", None, None, 1000, True),
+    ]
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert replay_quarantine(warehouse, day(200)).isEmpty()
+    assert tuples(warehouse.read("stg_accounts"), "account_id", "balance") == [(1, 9), (2, 7.5)]
+    assert warehouse.bronze.read().count() == len(accounts) + 1
+    unrecovered = [(row["kafka_offset"], row["payload"]) for row in accounts[4:]]
+    assert tuples(quarantine_table(warehouse).read(), "kafka_offset", "payload") == unrecovered
+
+
+def test_an_erasure_that_stopped_is_finished_and_leaves_no_trace(spark, tmp_path, monkeypatch):
+    customers = [{"customer_id": 1, "email": "gone@example.org"}, {"customer_id": 2}]
+    events = {
+        "bronze_customers": [*map(payload, customers), payload(None, "d", {"customer_id": 1})],
+        "bronze_accounts": map(payload, [account(10, currency="gone"), account(20, customer_id=2)]),
+        "bronze_transactions": [
+            payload(transaction("erased", account_id=10, transaction_type="gone")),
+            payload(transaction("kept", account_id=20, related_account_id=10)),
+        ],
+    }
+    tables = {name: map(bronze_row, payloads) for name, payloads in events.items()}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.bronze.adopt(write_data_folder(tmp_path / "data", **tables))
+    warehouse.refresh(Run(day(1)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(warehouse, "rebuild_marts", None)
+        erase_deleted_customers(warehouse)
+
+    counts = {name: tuple(figures) for name, *figures in tuples(erase_deleted_customers(warehouse))}
+    assert counts == dict.fromkeys(DATASETS, (1, 0)) | {"fact_transactions": (1, 1)}
+    for file in (tmp_path / "warehouse").rglob("*.parquet"):
+        assert "gone" not in str(pq.ParquetFile(file).read().to_pylist()), file
+    again = erase_deleted_customers(warehouse)
+    assert set(tuples(again, "removed_rows", "cleared_rows")) == {(0, 0)}
