@@ -18,6 +18,7 @@ from tellerlake.llm.tasks import bounds_of, places_within, run_starts
 END = 0
 
 TOKENS_PER_SCORING_WINDOW = 8192
+SAFE_EXPONENT = 70
 
 # Training reads a block as up to this many parallel lanes, but in no fewer updates than this.
 MAX_LANES = 384
@@ -77,7 +78,8 @@ class Gru:
         lanes = min(max(len(units) // (window * MIN_UPDATES), 1), MAX_LANES)
         # The last lane is filled up from the start, so that every token is learned.
         padded = np.resize(units, lanes * math.ceil(len(units) / lanes))
-        inputs, targets = (row.reshape(lanes, -1).T for row in (np.append(END, padded[:-1]), padded))
+        inputs = np.append(END, padded[:-1]).reshape(lanes, -1).T
+        targets = padded.reshape(lanes, -1).T
         state = np.zeros((self.settings.hidden, lanes), self.numbers.dtype)
         weights, squares = self.numbers
         for start in range(0, len(inputs), window):
@@ -92,31 +94,37 @@ class Gru:
         """The gradient of the loss over a window of steps by lanes, and the state after it."""
         flat = np.zeros_like(self.numbers[0])
         gradients, weights, hidden = self._named(flat), self.weights, self.settings.hidden
-        embedded, driven = self._read(inputs.ravel())
-        continues, steps = inputs != END, []
-        for drive, same_document in zip(np.hsplit(driven, len(inputs)), continues):
-            before = state * same_document
-            state, *inner = self._step(drive, before)
-            steps.append((state, before, *inner))
-        states, befores = (np.hstack([step[part] for step in steps]) for part in (0, 1))
-        from_output = self._predict(states, targets.ravel(), gradients)[1][:, :hidden].T.copy()
-
-        d_drive, d_recurrent, d_state = [], [], 0
-        by_step = zip(steps, np.hsplit(from_output, len(inputs)), continues)
-        for (_, before, keep, reset, fresh, recalled), d_output, same_document in [*by_step][::-1]:
-            d_state = d_state + d_output
-            d_fresh = d_state * (1 - keep) * (1 - fresh**2)
-            d_keep = d_state * (before - fresh) * keep * (1 - keep)
-            d_reset = d_fresh * recalled * reset * (1 - reset)
-            d_drive.append(np.vstack([d_keep, d_reset, d_fresh]))
-            d_recurrent.append(np.vstack([d_keep, d_reset, d_fresh * reset]))
-            d_state = (d_state * keep + weights["from_state"].T @ d_recurrent[-1]) * same_document
-        d_drive = np.hstack(d_drive[::-1])
-        gradients["from_state"] += np.hstack(d_recurrent[::-1]) @ befores.T
-        gradients["from_input"] += d_drive @ embedded
-        gradients["gate_bias"] += d_drive.sum(axis=1, keepdims=True)
+        embedded = weights["embedding"].take(inputs, axis=0)
+        continues, steps = (inputs != END).astype(flat.dtype), []
+        features = np.ones((*inputs.shape, hidden + 1), flat.dtype)
+        for step in range(len(inputs)):
+            before = state * continues[step]
+            state, *inner = self._step(self._drive(embedded[step]), before)
+            features[step, :, :-1] = state.T
+            steps.append((before, *inner))
+        _, d_features = self._predict(features.reshape(inputs.size, -1), targets.ravel(), gradients)
+        d_features = d_features.reshape(features.shape)
+
+        d_state, d_embedded = np.zeros_like(state), np.empty_like(embedded)
+        d_gates = np.empty((3 * hidden, state.shape[1]), flat.dtype)
+        d_keep, d_reset, d_fresh = np.split(d_gates, 3)
+        for step, (before, keep, reset, fresh, recalled, retained) in [*enumerate(steps)][::-1]:
+            d_state += d_features[step, :, :-1].T
+            d_before = d_state * keep
+            d_state -= d_before
+            np.multiply(d_state, retained, out=d_keep)
+            np.multiply(d_state, 1 - fresh * fresh, out=d_fresh)
+            d_recalled = d_fresh * reset
+            np.multiply(d_fresh - d_recalled, recalled, out=d_reset)
+            gradients["from_input"] += d_gates @ embedded[step]
+            gradients["gate_bias"] += d_gates @ features[step, :, -1:]
+            np.matmul(d_gates.T, weights["from_input"], out=d_embedded[step])
+            # The state reaches the last third of the gates only through the reset gate.
+            d_fresh[:] = d_recalled
+            gradients["from_state"] += d_gates @ before.T
+            d_state = (d_before + weights["from_state"].T @ d_gates) * continues[step]
         cells = (inputs.reshape(-1, 1) * hidden + np.arange(hidden)).ravel()
-        np.add.at(gradients["embedding"].ravel(), cells, (d_drive.T @ weights["from_input"]).ravel())
+        np.add.at(gradients["embedding"].ravel(), cells, d_embedded.ravel())
         return flat, state
 
     def log_probabilities(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -137,11 +145,12 @@ class Gru:
         windows = run_starts(step_bounds[:-1] // TOKENS_PER_SCORING_WINDOW)
         for first, last in pairwise([*windows, len(step_bounds) - 1]):
             tokens = slice(step_bounds[first], step_bounds[last])
-            driven, states = self._read(inputs[tokens])[1], []
+            driven = self._drive(self.weights["embedding"].take(inputs[tokens], axis=0))
+            features = np.ones((driven.shape[1], len(state) + 1), state.dtype)
             for start, end in pairwise((step_bounds[first : last + 1] - tokens.start).tolist()):
                 state = self._step(driven[:, start:end], state[:, : end - start])[0]
-                states.append(state)
-            found[tokens] = self._predict(np.concatenate(states, axis=1), targets[tokens])[0]
+                features[start:end, :-1] = state.T
+            found[tokens] = self._predict(features, targets[tokens])[0]
         return found[place]
 
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -149,46 +158,60 @@ class Gru:
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()]))
         return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
-    def _read(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        embedded = self.weights["embedding"].take(inputs, axis=0)
-        return embedded, self.weights["from_input"] @ embedded.T + self.weights["gate_bias"]
+    def _drive(self, embedded: np.ndarray) -> np.ndarray:
+        """What the inputs add to the three gates, with one column per token."""
+        drive = self.weights["from_input"] @ embedded.T
+        drive += self.weights["gate_bias"]
+        return drive
 
     def _step(self, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, followed by what backpropagation needs of this step."""
         hidden = len(state)
         recurrent = self.weights["from_state"] @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:-hidden] + recurrent[:-hidden]))
-        keep, reset, recalled = gates[:hidden], gates[hidden:], recurrent[-hidden:]
-        fresh = np.tanh(drive[-hidden:] + reset * recalled)
-        return fresh + keep * (state - fresh), keep, reset, fresh, recalled
+        gates = recurrent[:-hidden]
+        gates += drive[:-hidden]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        keep, reset = gates[:hidden], gates[hidden:]
+        recalled = reset * recurrent[-hidden:]
+        fresh = np.tanh(drive[-hidden:] + recalled)
+        retained = keep * (state - fresh)
+        return fresh + retained, keep, reset, fresh, recalled, retained
 
     def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The targets' log-probabilities and, if there are ``gradients`` to add to, the states'."""
-        classes, members = np.divmod(targets, self.settings.class_size)
+        self, features: np.ndarray, targets: np.ndarray, gradients: dict | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The targets' log-probabilities and, with ``gradients`` to fill in, the features' own."""
+        classes, members = np.divmod(targets.astype(np.int32), self.settings.class_size)
         order = np.argsort(classes.astype(np.int16), kind="stable")
-        features = np.ones((len(targets), len(states) + 1), states.dtype)
-        features[:, :-1] = states.T
         features, classes, members = features.take(order, axis=0), classes[order], members[order]
-        found, d_features = np.zeros(len(targets), states.dtype), np.zeros_like(features)
-
-        def softmax(layer: str, part: int | slice, rows: slice, chosen: np.ndarray) -> None:
-            weights, picked = self.weights[layer][part], (chosen, np.arange(len(chosen)))
-            scores = weights @ features[rows].T
-            scores -= scores.max(axis=0)
-            found[rows] += scores[picked]
-            total = np.exp(scores, out=scores).sum(axis=0)
-            found[rows] -= np.log(total)
+        bounds = pairwise([*run_starts(classes).tolist(), len(classes)])
+        layers = {
+            "to_class": (classes, [(..., ...)]),
+            "to_unit": (members, [(classes[start], slice(start, end)) for start, end in bounds]),
+        }
+        found, d_features = 0, np.empty((len(layers), *features.shape), features.dtype)
+        for (name, (chosen, groups)), d_layer in zip(layers.items(), d_features):
+            weights = self.weights[name]
+            scores = np.empty((len(chosen), weights.shape[-2]), features.dtype)
+            for part, rows in groups:
+                np.dot(features[rows], weights[part].T, out=scores[rows])
+            # No feature exceeds 1, so small weights prove that no exponential can overflow.
+            if np.abs(weights).sum(axis=-1).max() > SAFE_EXPONENT:
+                scores -= scores.max(axis=1, keepdims=True)
+            picked = np.arange(0, scores.size, scores.shape[1]) + chosen
+            found += scores.take(picked)
+            total = np.exp(scores, out=scores) @ np.ones(scores.shape[1], scores.dtype)
+            found -= np.log(total)
             if gradients:
-                scores /= total
-                scores[picked] -= 1
-                gradients[layer][part] += scores @ features[rows]
-                d_features[rows] += scores.T @ weights
-
-        softmax("to_class", slice(None), slice(None), classes)
-        for start, end in pairwise([*run_starts(classes), len(classes)]):
-            softmax("to_unit", classes[start], slice(start, end), members[start:end])
+                scores.ravel()[picked] -= total
+                scaled = features / total[:, None]
+                for part, rows in groups:
+                    np.dot(scores[rows].T, scaled[rows], out=gradients[name][part])
+                    np.dot(scores[rows], weights[part], out=d_layer[rows])
+                d_layer /= total[:, None]
         restore = np.empty_like(order)
         restore[order] = np.arange(len(order))
-        return found[restore], d_features.take(restore, axis=0)
+        return found[restore], np.add(*d_features).take(restore, axis=0) if gradients else None

@@ -26,7 +26,7 @@ from tellerlake.llm.gru import END, Gru, GruSettings
 from tellerlake.llm.tasks import Batches, bounds_of, map_batches, text_of
 from tellerlake.llm.word_blocks import SHAPES, Block, CorpusCounts, word_blocks
 from tellerlake.operators.frames import named
-from tellerlake.session import release_shuffles, stored
+from tellerlake.session import stored_freeing_shuffles
 
 WAVE_GROWTH = 8
 
@@ -73,12 +73,11 @@ def score_documents(
     blocks = word_blocks(docs.select(*named(doc=doc, text=text_of(text_column), counted=~held_out)))
     training = blocks.where("counted")
 
-    vocabulary = stored(CorpusCounts(training, _token_counts).table())
+    vocabulary = stored_freeing_shuffles(CorpusCounts(training, _token_counts).table())
     frequent = vocabulary.orderBy(F.desc("count"), "key").limit(settings.units - SHAPES - 1)
     units = Units(frequent.toArrow()["key"].combine_chunks())
     unit_counts = _summed(training, partial(_count_units, units, settings), settings.units)
     network = _trained(training, units, Gru.from_counts(settings, unit_counts))
-    release_shuffles(docs.sparkSession)
 
     score = partial(_scores, units, unit_counts, vocabulary.count(), settings, network.numbers)
     return CorpusCounts(blocks, _token_counts).revisit(score, SCORE)
@@ -126,7 +125,8 @@ def _trained(blocks: DataFrame, units: Units, network: Gru) -> Gru:
         train = partial(_train_copy, units, network.settings, network.numbers)
         sums = _summed(wave, train, network.numbers.size + 1)
         if sums[-1]:
-            network = Gru(network.settings, (sums[:-1] / sums[-1]).astype(np.float32).reshape(2, -1))
+            average = (sums[:-1] / sums[-1]).astype(np.float32)
+            network = Gru(network.settings, average.reshape(network.numbers.shape))
         start, width = start + width, width * WAVE_GROWTH
     return network
 
