@@ -64,7 +64,11 @@ def decode_ids(
     """
     codec = rows.sparkSession.sparkContext.broadcast(BytePairCodec(tokenizer_path))
     return with_computed(
-        rows, text_column, lambda ids: codec.value.decode(listed_ids(ids)), F.col(ids_column), "string"
+        rows,
+        text_column,
+        lambda ids: codec.value.decode(listed_ids(ids)),
+        F.col(ids_column),
+        "string",
     )
 
 
@@ -80,7 +84,8 @@ class BytePairCodec:
             raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
         vocabulary, byte_of = file["model"]["vocab"], _byte_alphabet()
         tokens = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items()}
-        merges = (pair.split() if isinstance(pair, str) else pair for pair in file["model"]["merges"])
+        listed = file["model"]["merges"]
+        merges = (pair.split() if isinstance(pair, str) else pair for pair in listed)
 
         self.joinable = np.zeros((256, 256), bool)
         for pair in {pair for token in tokens.values() for pair in pairwise(token)}:

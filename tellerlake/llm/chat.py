@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.bpe import BytePairCodec
-from tellerlake.llm.tasks import bounds_of, cut_lists, places_within, prepare, text_of, with_computed
+from tellerlake.llm.tasks import (
+    bounds_of,
+    cut_lists,
+    places_within,
+    prepare,
+    text_of,
+    with_computed,
+)
 from tellerlake.operators.frames import lookup, named
 from tellerlake.operators.scan import running_sum, sliced_scan
 
@@ -47,8 +54,8 @@ def rotate_perspectives(
     messages, so its parts in order are the whole of it and no row grows with its length.
 
     Messages are ordered by turn, null first, then by speaker and the text's MD5. Repeated rows
-    count once, and a null text is empty. A message without a speaker is from the user `NAMELESS`, who
-    like the system gets no perspective; a dialogue of only those two gives no rows. The rows
+    count once, and a null text is empty. A message without a speaker is from the user `NAMELESS`,
+    who like the system gets no perspective; a dialogue of only those two gives no rows. The rows
     without a conversation id form one dialogue. Markers inside texts or names are defused, and line
     breaks in names become spaces. Other columns are ignored, and no rows give no rows.
     """
@@ -68,7 +75,8 @@ def rotate_perspectives(
     size = F.length(F.concat_ws("", F.lit(START + END), "speaker", "text"))
     order = ["turn", "speaker", "tie"]
     parts = (
-        sliced_scan(messages.withColumn("tie", F.md5("text")), ["conv_id"], order, chars=running_sum(size))
+        messages.withColumn("tie", F.md5("text"))
+        .transform(sliced_scan, ["conv_id"], order, chars=running_sum(size))
         .groupBy("conv_id", F.floor((F.col("chars") - size) / part_chars).alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("messages"))
     )
@@ -95,7 +103,8 @@ def with_token_masks(dialogues: DataFrame, tokenizer_path: str) -> DataFrame:
     The two markers get the ids after those of the byte-level tokenizer. No token crosses the edge
     of a span, so the masked tokens spell exactly what the assistant says.
     """
-    codec = dialogues.sparkSession.sparkContext.broadcast(BytePairCodec(tokenizer_path, [START, END]))
+    context = dialogues.sparkSession.sparkContext
+    codec = context.broadcast(BytePairCodec(tokenizer_path, [START, END]))
 
     def tokenize(rows: pa.StructArray) -> pa.StructArray:
         stretches, counts = [], []
@@ -112,7 +121,8 @@ def with_token_masks(dialogues: DataFrame, tokenizer_path: str) -> DataFrame:
 
     kind = "struct<input_ids: array<int>, loss_mask: array<boolean>>"
     encoded = with_computed(dialogues, "input_ids", tokenize, F.struct("text", "loss_spans"), kind)
-    return encoded.withColumns({name: F.col("input_ids")[name] for name in ("input_ids", "loss_mask")})
+    both = F.col("input_ids")
+    return encoded.withColumns({"input_ids": both.input_ids, "loss_mask": both.loss_mask})
 
 
 def _defused(text: Column) -> Column:
@@ -139,5 +149,6 @@ def _loss_spans(messages: Column) -> Column:
         spans = F.when(message.own, longer).otherwise(so_far.spans)
         return F.struct(*named(chars=end + 1, spans=spans))
 
-    nothing = F.expr("struct(0 AS chars, CAST(array() AS array<struct<start int, end int>>) AS spans)")
+    no_spans = F.array().cast("array<struct<start int, end int>>")
+    nothing = F.struct(*named(chars="0", spans=no_spans))
     return F.aggregate(messages, nothing, advance, lambda so_far: so_far.spans)

@@ -125,7 +125,9 @@ def _fitted(
     return Quantizer.fit(_indexed(vectors, width), lists, subspace_width, cosine, recall)
 
 
-def _searched(distinct: DataFrame, quantizer: Quantizer, cosine: float, tile_rows: int) -> DataFrame:
+def _searched(
+    distinct: DataFrame, quantizer: Quantizer, cosine: float, tile_rows: int
+) -> DataFrame:
     """Per tile and linked ``vertex``: its ``links`` there, and the ``leader`` that they lead to."""
     index = distinct.sparkSession.sparkContext.broadcast(quantizer)
     plain = distinct.select("space", "vertex", "copies", "vector")
@@ -135,7 +137,8 @@ def _searched(distinct: DataFrame, quantizer: Quantizer, cosine: float, tile_row
     members = coded.drop("visits").withColumn("list", F.col("home"))
     grids = visitors.groupBy("space", "list").agg(
         *named(
-            across=f"ceil(count_if(home = list) / {tile_rows})", down=f"ceil(count(*) / {tile_rows})"
+            across=f"ceil(count_if(home = list) / {tile_rows})",
+            down=f"ceil(count(*) / {tile_rows})",
         )
     )
     grids = stored(grids.where("across > 0"))

@@ -144,7 +144,7 @@ class LineIndex:
                 raise RuntimeError(f"the update labelled {write.label} must be repeated first")
 
     def _recounted(self, moves: DataFrame) -> DataFrame:
-        """The new ``holders`` and ``owner`` of each key that ``moves`` touch, and its count ``before``."""
+        """Each touched key's new ``holders`` and ``owner``, and its count ``before``."""
         touched = moves.groupBy("key").agg(
             *named(
                 gain="sum(IF(held, 1, -1))",
@@ -184,17 +184,18 @@ class LineIndex:
         if overflowed.isEmpty():
             return changed
         contents = self._hashed(self._repeated()).join(overflowed, "shard", "semi")
-        rebuilt = contents.select("shard", "hash").groupBy("shard").applyInArrow(_new_filter, FILTER)
+        rebuilt = contents.groupBy("shard").applyInArrow(_new_filter, FILTER)
         return changed.where("slots IS NOT NULL").union(rebuilt)
 
     def _repeated(self) -> DataFrame:
         return self.counts.read().where(F.col("holders") >= self.min_holders)
 
     def _hashed(self, keys: DataFrame) -> DataFrame:
-        return keys.select("*", *named(shard=f"pmod(hash(key), {self.shards})", hash="xxhash64(key)"))
+        shard = f"pmod(hash(key), {self.shards})"
+        return keys.select("*", *named(shard=shard, hash="xxhash64(key)"))
 
     def _lines(self, texts: DataFrame) -> DataFrame:
-        """The ``key`` of each ``line`` that is long enough. ``version`` tells an id's texts apart."""
+        """The ``key`` of each ``line`` long enough. ``version`` tells one id's texts apart."""
         return map_batches(
             texts.withColumn("version", F.xxhash64("text")),
             partial(_keyed_lines, self.min_length),

@@ -56,7 +56,7 @@ def pack(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: its ``ids``, ``doc_ids``, ``offsets`` and ``length``."""
+    """Per sequence of packed pieces: its ``ids``, ``doc_ids``, ``offsets`` and ``length``."""
     pieces = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     return (
         placed.groupBy("sequence_id")
@@ -95,7 +95,8 @@ def _placed(items: DataFrame, capacity: int, enough: int, fan_in: int, tasks: fl
     placed = stored(map_batches(items, partial(_pack_blocks, capacity), schema))
     final, underfull = placed.where(f"fill >= {enough}"), placed.where(f"fill < {enough}")
     leftovers = underfull.where("offset = 0").selectExpr("bin AS item", "fill AS size")
-    count, blocks = leftovers.selectExpr("count(*)", f"count(DISTINCT item >> {PLACE_BITS})").first()
+    block = F.shiftright("item", PLACE_BITS)
+    count, blocks = leftovers.select(F.count("*"), F.count_distinct(block)).first()
     # No task gets more than a block of leftovers, so the tree may end in several roots.
     tasks_above = max(math.ceil(blocks / fan_in), math.ceil(count / BLOCK_ITEMS))
     if tasks_above >= min(blocks, tasks):

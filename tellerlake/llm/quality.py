@@ -64,7 +64,10 @@ class RuleEnsemble:
 
     def probability(self, statistics: Column) -> Column:
         """The score as an expression over a struct of statistics."""
-        terms = (F.when(_holds(rule, statistics), w).otherwise(0.0) for rule, w in self.weights.items())
+        terms = (
+            F.when(_holds(rule, statistics), weight).otherwise(0.0)
+            for rule, weight in self.weights.items()
+        )
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def score(self, docs: DataFrame, text_column: str = "text", name: str = "score") -> DataFrame:
@@ -113,7 +116,8 @@ def fit_rules(
     example is bad, every text scores 1, so that nothing is rejected without evidence. If all are
     bad, every text scores 0.
     """
-    examples = _examples(ids_and_texts(docs, id_column, text_column), labels, id_column, label_column, max_examples)
+    texts = ids_and_texts(docs, id_column, text_column)
+    examples = _examples(texts, labels, id_column, label_column, max_examples)
     good, bad = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not good or not bad:
         return RuleEnsemble(-math.inf if bad else math.inf, {})

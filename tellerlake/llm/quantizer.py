@@ -24,13 +24,14 @@ class Quantizer:
     def fit(
         cls, sample: np.ndarray, lists: int, subspace_width: int, cosine: float, recall: float
     ) -> Quantizer:
-        """Fit to unit vectors, with enough probes to find the share ``recall`` of pairs at ``cosine``."""
+        """Fit to unit vectors, with probes for the share ``recall`` of the pairs at ``cosine``."""
         random = np.random.default_rng(0)
         centroids = _k_means(sample, lists, random)
         residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.hsplit(residuals, sample.shape[1] // subspace_width)
         codebooks = np.array([_k_means(part, CODEWORDS, random) for part in parts])
-        return cls(centroids, codebooks, _sufficient_probes(sample, centroids, cosine, recall, random))
+        probes = _sufficient_probes(sample, centroids, cosine, recall, random)
+        return cls(centroids, codebooks, probes)
 
     @property
     def width(self) -> int:
@@ -49,7 +50,7 @@ class Quantizer:
         return codes.T.copy(), np.linalg.norm(residuals - spelled, axis=1)
 
     def distances(self, codes: np.ndarray, in_list: int, queries: np.ndarray) -> np.ndarray:
-        """From each coded member of a list to each exact query, by one table lookup per subspace."""
+        """From each coded member of a list to each exact query, by a table lookup per subspace."""
         parts = np.hsplit(queries - self.centroids[in_list], len(self.codebooks))
         squared = np.zeros((len(codes), len(queries)), np.float32)
         for book, part, code in zip(self.codebooks, parts, codes.T):

@@ -136,7 +136,7 @@ def chat_examples(
 def deduplicated_lines(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Add all documents to a line index, and drop each shared line from all but its first holder."""
+    """Add all documents to a line index, and leave each shared line only to its first holder."""
     docs = read_table(spark, data_dir, "documents")
     index = LineIndex(spark, output_path(spark, output_dir, "line_index"))
     index.insert(docs)

@@ -38,7 +38,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
     ``segments`` holds the ranks of the shared shingles in rising order, fragment by fragment, and
     ``fingerprint`` identifies the whole set. A set that shares too little to reach ``threshold``
-    with any other has neither. ``commonness`` is the mean class of frequency, and ``row`` is unique.
+    with any other has neither. ``commonness`` is the mean class of frequency; ``row`` is unique.
     """
     rows = docs.selectExpr(
         "struct(doc_id, xxhash64(doc_id, text) AS row_hash) AS doc", "text", "true AS counted"

@@ -124,7 +124,8 @@ class WarcArchive:
             shuffle_partitions(self.spark), "file", "offset", F.xxhash64(*places.columns)
         ).sortWithinPartitions("file", "offset")
         schema = StructType([*places.schema, *StructType.fromDDL("headers string, payload binary")])
-        read = map_batches(in_file_order, partial(_read_ranges, self.filesystem, self.files), schema)
+        task = partial(_read_ranges, self.filesystem, self.files)
+        read = map_batches(in_file_order, task, schema)
         return read.withColumn("headers", F.str_to_map("headers", F.lit(LINE_END), F.lit(": ")))
 
 
@@ -155,7 +156,8 @@ def _captures(pages: DataFrame) -> DataFrame:
     return (
         pages.select(*named(page_id="bigint(page_id)", url=text_of("url"), html=text_of("html")))
         .selectExpr("page_id", f"nullif({url}, '') AS url", "binary(html) AS payload")
-        .select("*", *named(payload_digest="sha1(payload)", payload_bytes="bigint(length(payload))"))
+        .withColumn("payload_digest", F.sha1("payload"))
+        .withColumn("payload_bytes", F.length("payload").cast("long"))
         .withColumn("record_id", F.expr(f"regexp_replace({name}, {layout})"))
     )
 

@@ -45,7 +45,7 @@ SHAPES = 3 * 171
 ENDINGS = {b",;:": 1, b".!?": 2}
 
 ARRAYS = {"lengths": np.int64, "codes": np.int32, "hashes": np.uint64, "shapes": np.int16}
-BLOCK = "block long, task int, counted boolean, size long, " + ", ".join(f"{n} binary" for n in ARRAYS)
+BLOCK = f"block long, task int, counted boolean, size long, {' binary, '.join(ARRAYS)} binary"
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,8 @@ class CorpusCounts:
             return use(Block.read(block), totals.view(np.int64))
 
         answers = self._shards.applyInArrow(answer, "block long, shard long, totals binary")
-        return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(visit, schema)
+        answered = self._blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return answered.applyInArrow(visit, schema)
 
 
 def _coded_blocks(batches: Batches) -> Batches:

@@ -11,6 +11,7 @@ from tellerlake.llm.tokens import ID_LISTS, listed_ids
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 AWKWARD_PARTS = [*" \n\t  '.1é😀", "s", "re", "ll", "aaa", "<|endoftext|>", "<|", "the"]
+TEXTS = st.lists(st.sampled_from(AWKWARD_PARTS) | st.characters(codec="utf-8")).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def library(byte_tokenizer):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS) | st.characters(codec="utf-8")).map("".join)))
+@given(st.lists(TEXTS))
 def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == expected

@@ -17,7 +17,8 @@ def results(session, docs, data_dir):
 @pytest.fixture(scope="module")
 def clean(sample_dir):
     good = "FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND n_chars > 3000"
-    return [row["text"] for row in records(sample_dir, f"SELECT min(text) AS text {good} GROUP BY lang")]
+    one_per_language = f"SELECT min(text) AS text {good} GROUP BY lang ORDER BY lang"
+    return [row["text"] for row in records(sample_dir, one_per_language)]
 
 
 def test_each_stage_removes_its_own_kind_of_row(session, sample_dir, clean):

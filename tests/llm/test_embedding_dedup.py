@@ -60,7 +60,7 @@ def test_odd_rows_have_defined_results(session):
     alone = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     alone += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2)]
     alone += [(23, [1.0, 2.0, 0.0], 1), (24, [-1.0, -2.0], 1)]
-    close = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e200, 2e200], 1), (None, [1.0, 2.1], 1)]
+    close = [(30, [1.0, 2.0], 1)] * 2 + [(31, [1e200, 2e200], 1), (None, [1.0, 2.1], 1)]
     long = [(40, [1.0] * 900, 1), (41, [2.0] * 900, 1)]
     found = group_near_vectors(documents(session, alone + close + long, EMBEDDING)).collect()
     expected = [(vec_id, 0, vec_id, True) for vec_id, *_ in alone]

@@ -65,7 +65,8 @@ def test_the_filter_suspects_all_repeated_rows_and_few_others(session):
     rows = session.range(0, 60_000, numPartitions=4).selectExpr(f"{value} AS value")
     hashed = F.xxhash64("value")
     suspects, others = BloomFilter.of_repeated(rows, hashed).split(rows, hashed)
-    repeated, mistaken = suspects.selectExpr("count_if(value < 300)", "count_if(value >= 300)").first()
+    counts = suspects.selectExpr("count_if(value < 300)", "count_if(value >= 300)")
+    repeated, mistaken = counts.first()
     assert repeated == 20_000 + 400 and mistaken < 0.01 * (60_000 - repeated)
     assert others.count() == 60_000 - repeated - mistaken
     assert "Exchange hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()

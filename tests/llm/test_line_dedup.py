@@ -23,7 +23,7 @@ FIRST = [
     (None, "shared footer\nonly in five"),
     (9, MANY_LINES),
 ]
-SECOND = [(1, "only in five\nshared footer"), (7, "seven was rewritten"), (10, MANY_LINES + "\nend")]
+SECOND = [(1, "only in five\nshared footer"), (7, "seven, rewritten"), (10, MANY_LINES + "\nend")]
 
 
 def deduplicated(rows):
@@ -98,6 +98,7 @@ def test_sql_finds_what_a_filter_holds_and_not_what_it_forgot(session):
     hashes = [draw.randrange(-(2**63), 2**63) for _ in range(900)]
     cuckoo = CuckooFilter([EMPTY] * 1024)
     assert all(map(cuckoo.insert, hashes)) and all(map(cuckoo.delete, hashes[:400]))
-    probes = session.createDataFrame([(cuckoo.slots, hashes)], "slots array<short>, all array<long>")
+    schema = "slots array<short>, all array<long>"
+    probes = session.createDataFrame([(cuckoo.slots, hashes)], schema)
     held = probes.selectExpr("slots", "explode(`all`) AS hash").where(may_hold("slots", "hash"))
     assert [row.hash for row in held.select("hash").collect()] == hashes[400:]

@@ -34,7 +34,7 @@ def test_job_matches_its_definition(spark, sample_dir, job):
     assert_matches_definition(getattr(queries, job)(spark, sample_dir), job, sample_dir)
 
 
-def test_pieces_carry_the_ids_of_the_library_in_the_fewest_sequences(spark, sample_dir, texts, word_tokenizer):
+def test_pieces_carry_the_right_ids_in_few_sequences(spark, sample_dir, texts, word_tokenizer):
     pieces, ids = queries.packed_pieces(spark, sample_dir).collect(), encoded(word_tokenizer, texts)
     for row in pieces:
         part = np.array([*ids[row.doc_id], 1][row.start :][:4096], STORED_ID)
