@@ -21,9 +21,9 @@ from tellerlake.runs import DEFAULT_RUNS, Run
 def rows_on_storage(warehouse: Warehouse) -> DataFrame:
     """Per dataset, the ``stored_rows`` in all of its files, whether or not they are published."""
     files = union_all(
-        warehouse.spark.read.parquet(table.folder.path, recursiveFileLookup=True).selectExpr(
-            f"'{name}' AS dataset"
-        )
+        warehouse.spark.read.schema(table.read().schema)
+        .parquet(table.folder.path, recursiveFileLookup=True)
+        .selectExpr(f"'{name}' AS dataset")
         for name, table in warehouse.tables.items()
     )
     return tally("dataset", list(DATASETS), stored_rows=files)

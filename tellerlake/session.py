@@ -127,11 +127,6 @@ def stored_freeing_shuffles(rows: DataFrame) -> DataFrame:
         settings.unset(SHUFFLE_CLEANUP_SETTING)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the shuffle files of finished jobs now. Spark waits for a garbage collection."""
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keeper]:
     """A function like `stored`, whose copies are removed when the block ends."""

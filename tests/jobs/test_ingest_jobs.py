@@ -27,7 +27,13 @@ def test_snapshot_events_decode_to_the_source_rows(result, data_dir):
             event = {
                 "before": None,
                 "after": {name: as_published(value) for name, value in row.items()},
-                "source": {"snapshot": "true", "schema": "public", "table": feed.name},
+                "source": {
+                    "snapshot": "true",
+                    "schema": "public",
+                    "table": feed.name,
+                    "lsn": 0,
+                    "ts_ms": 1_746_057_600_000,
+                },
                 "op": "r",
             }
             money = row.get("balance", row.get("amount"))
