@@ -87,10 +87,18 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
 
 
 def with_json_member(rows: DataFrame, name: str, text: str, member: str) -> DataFrame:
-    """Add one top-level member of the column ``text`` as the variant ``name``, in any shape."""
+    """Add one top-level member of the column ``text`` as the variant ``name``, in any shape.
+
+    Of members with the same name the last counts, as it does in `with_json_object`.
+    """
     value = F.try_variant_get(name, f"$[0].{member}", "variant")
+    # The variant parser refuses repeated names, so those few rows are read as a map instead.
+    entries = f"map_entries(from_json({text}, '`{member}` map<string, variant>').`{member}`)"
+    is_last = "NOT array_contains(slice(found.key, place + 2, size(found)), entry.key)"
+    once = f"found -> map_from_entries(filter(found, (entry, place) -> {is_last}))"
+    despite_repeats = F.expr(f"to_variant_object(transform(array({entries}), {once})[0])")
     return rows.withColumn(name, evaluated_once(F.expr(_sealed_variant(text)))).withColumn(
-        name, F.when(_is_intact(name, text), value)
+        name, F.when(_is_intact(name, text), value).when(is_json(text), despite_repeats)
     )
 
 

@@ -11,7 +11,7 @@ from tellerlake.operators.scd2 import merge_history
 from tellerlake.plans.fraud.patterns import rolling_bursts
 from tellerlake.plans.history.ledger import postings
 from tellerlake.plans.ingest.snapshot import snapshot_messages
-from tellerlake.plans.monitoring.payloads import rejected_events
+from tellerlake.plans.monitoring.payloads import observed_members, rejected_events
 from tellerlake.plans.reporting import dashboards
 from tellerlake.plans.warehouse import facts, marts
 from tellerlake.plans.warehouse.dimensions import build_dimension
@@ -163,3 +163,9 @@ def test_a_repeated_member_name_does_not_make_a_payload_malformed(spark):
     events = bronze(spark, '{"op":"u","op":"u"}', "7", "null", '{"op":"u"} x', "1,2", "", "{'a':1}")
     reasons = tuples(rejected_events(events, ACCOUNTS), "kafka_offset", "reason")
     assert [reason for _, reason in reasons] == ["no_after"] * 3 + ["malformed"] * 4
+
+
+def test_schema_drift_counts_the_last_of_two_members_with_one_name(spark):
+    events = bronze(spark, '{"after": {"a": 1, "b": null, "a": "x"}}', '{"after": {"a": 1, "a": 2}')
+    found = tuples(observed_members(events, ACCOUNTS), "member_name", "json_type", "event_rows")
+    assert found == [("a", "string", 1), ("b", "null", 1)]
