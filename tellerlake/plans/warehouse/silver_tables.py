@@ -57,6 +57,7 @@ def _not_taken_in(silver: Table, bronze: Table, run: Run, until: Extent) -> Data
         return None
     new_rows = bronze.read_extent(until, after=taken)
     if run.loaded_before != last_run.loaded_before:
-        held_back = bronze.read_extent(taken).where(~last_run.sees())
+        held_back = bronze.read_extent(taken).where(run.sees() & ~last_run.sees())
+        held_back = spread_if_small(held_back, bronze.size_bytes())
         new_rows = new_rows.unionByName(held_back, allowMissingColumns=True)
     return new_rows.where(run.sees())

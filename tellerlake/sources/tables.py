@@ -15,7 +15,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Container, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 from itertools import count
 from typing import NamedTuple
@@ -271,7 +271,7 @@ class Table:
         numbers = count(earlier[-1].number + 1 if earlier else 1)
         names = (Write(number, mode, label) for number in numbers)
         write = next(unused for unused in names if not self.folder.exists(unused.name))
-        target = Folder(self.spark, self._path(write))
+        target = Folder(self.spark, path := self._path(write))
         if self.weekly:
             by_week = rows.withColumn("week", week_of(F.col(self.weekly)))
             target.create_from(by_week.hint("rebalance", "week").write.partitionBy("week"))
@@ -280,9 +280,10 @@ class Table:
             writer = rows.write.partitionBy(*partition_by)
             target.create_from(writer.option("maxRecordsPerFile", rows_per_file or 0))
         if verify:
-            verify(self._scan([target.path]))
+            verify(self._scan([path]))
         if mode != REPLACE and earlier:
-            write = replace(write, empty=self._scan([target.path]).isEmpty())
+            filled = target.find("week=*") if self.weekly else not self._scan([path]).isEmpty()
+            write = Write(write.number, mode, label, empty=not filled)
         self.folder.write(write.marker, note.encode())
         for old in earlier:
             if mode == REPLACE or old.empty:

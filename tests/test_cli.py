@@ -91,3 +91,19 @@ def test_run_refuses_a_parameter_that_the_job_does_not_have(odd_dir):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert tellerlake("jobs") == 0
     assert re.findall(r"^  (\w+) +\w", capsys.readouterr().out, re.MULTILINE) == list(JOBS)
+
+
+def test_catchup_goes_from_messages_to_marts_and_settle_lists_old_copies(tmp_path, capsys):
+    warehouse = ("--warehouse", tmp_path / "warehouse")
+    sources = ("--messages", tmp_path / "topics", "--landing", tmp_path / "landing")
+    for number in range(2):
+        message = (TRANSACTIONS.topic, 0, number, None, payload(transaction(f"t{number}")).encode())
+        write_file(tmp_path / "topics" / f"{number}.parquet", BROKER_MESSAGE, [message])
+        assert tellerlake("catchup", *warehouse, *sources) == cli.CHECKS_FAILED
+    assert len(list(tmp_path.glob("landing/processed/**/*.parquet"))) == 2
+
+    capsys.readouterr()
+    assert tellerlake("settle", *warehouse, "--keep", 0) == 0
+    assert capsys.readouterr().out.count("gold/fact_transactions") == 2
+    assert tellerlake("sql", "SELECT count(*) n FROM fact_transactions", *warehouse) == 0
+    assert "|  2|" in capsys.readouterr().out

@@ -176,7 +176,7 @@ def test_a_stream_that_stopped_twice_leaves_an_undisturbed_warehouse(spark, odd_
         last_merged = "build = 'merged' AND run = 3"
         expected[mart] = f"SELECT * EXCLUDE (build, run) FROM ({marts}) WHERE {last_merged}"
     for name, rows in Warehouse(spark, str(tmp_path / "warehouse")).datasets().items():
-        assert_same(rows, run_sql(odd_dir, expected[name]))
+        assert_same(rows.drop("closed_by_delete"), run_sql(odd_dir, expected[name]))
 
 
 @pytest.mark.parametrize("job_class", [FraudAlerts, NetFlows, PostingMatch, AccountSessions])
