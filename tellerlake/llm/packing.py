@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellerlake.llm.tasks import Batches, map_batches, regrouped
+from tellerlake.llm.tasks import Batches, ids_and_texts, map_batches, regrouped
+from tellerlake.llm.tokens import PIECE, piece_cutter
 from tellerlake.operators.frames import named
 from tellerlake.session import stored
 
@@ -27,6 +28,10 @@ from tellerlake.session import stored
 BLOCK_BYTES = 32 * 2**20
 BLOCK_ITEMS = 2**18
 BLOCK_BITS, PLACE_BITS = 14, 20
+ROWS_PER_SLICE = 512
+
+NEARLY_FULL = 0.99
+FAN_IN = 16
 
 PLACEMENT = "bin long, offset long, fill long"
 
@@ -35,8 +40,8 @@ def pack(
     items: DataFrame,
     capacity: int,
     length_column: str = "length",
-    nearly_full: float = 0.99,
-    fan_in: int = 16,
+    nearly_full: float = NEARLY_FULL,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Add to every row its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
@@ -51,8 +56,32 @@ def pack(
     sized = items.drop("sequence_id", "offset").select(
         F.struct("*").alias("item"), F.col(length_column).cast("long").alias("size")
     )
-    placed = _placed(sized, capacity, math.ceil(nearly_full * capacity), fan_in, math.inf)
-    return placed.select("item.*", F.col("bin").alias("sequence_id"), "offset")
+    return _sequences(_packed_locally(sized, capacity), capacity, nearly_full, fan_in)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    nearly_full: float = NEARLY_FULL,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """`cut_into_pieces` and `pack` in one, so that a task needs a single Python worker."""
+    cut = piece_cutter(docs.sparkSession, tokenizer_path, capacity, end_id)
+
+    def cut_and_pack(batches: Batches) -> Batches:
+        items = (
+            pa.record_batch({"item": pieces.to_struct_array(), "size": pieces["length"]})
+            for pieces in cut(batches)
+        )
+        return _pack_blocks(capacity, items)
+
+    texts = ids_and_texts(docs, id_column, text_column)
+    placed = map_batches(texts, cut_and_pack, f"item struct<{PIECE}>, size long, {PLACEMENT}")
+    return _sequences(placed, capacity, nearly_full, fan_in)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -89,10 +118,19 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _placed(items: DataFrame, capacity: int, enough: int, fan_in: int, tasks: float) -> DataFrame:
-    """Each ``item`` with its final ``bin`` and ``offset``, after this level and all above it."""
+def _packed_locally(items: DataFrame, capacity: int) -> DataFrame:
     schema = StructType([*items.schema, *StructType.fromDDL(PLACEMENT)])
-    placed = stored(map_batches(items, partial(_pack_blocks, capacity), schema))
+    return map_batches(items, partial(_pack_blocks, capacity), schema)
+
+
+def _sequences(placed: DataFrame, capacity: int, nearly_full: float, fan_in: int) -> DataFrame:
+    merged = _merged(placed, capacity, math.ceil(nearly_full * capacity), fan_in, math.inf)
+    return merged.select("item.*", F.col("bin").alias("sequence_id"), "offset")
+
+
+def _merged(placed: DataFrame, capacity: int, enough: int, fan_in: int, tasks: float) -> DataFrame:
+    """Each ``item`` of one level with its final ``bin`` and ``offset``, after all levels above."""
+    placed = stored(placed)
     final, underfull = placed.where(f"fill >= {enough}"), placed.where(f"fill < {enough}")
     leftovers = underfull.where("offset = 0").selectExpr("bin AS item", "fill AS size")
     block = F.shiftright("item", PLACE_BITS)
@@ -102,7 +140,8 @@ def _placed(items: DataFrame, capacity: int, enough: int, fan_in: int, tasks: fl
     if tasks_above >= min(blocks, tasks):
         return placed.select("item", "bin", "offset")
 
-    above = _placed(leftovers.repartition(tasks_above), capacity, enough, fan_in, tasks_above)
+    above = _packed_locally(leftovers.repartition(tasks_above), capacity)
+    above = _merged(above, capacity, enough, fan_in, tasks_above)
     moved = underfull.join(above.toDF("bin", "target", "shift"), "bin")
     # Every level numbers its bins in the same way, so the last bit keeps the two apart.
     return final.selectExpr("item", "2 * bin AS bin", "offset").union(
@@ -118,7 +157,9 @@ def _pack_blocks(capacity: int, batches: Batches) -> Batches:
             raise ValueError(f"every length must be between 1 and {capacity}")
         bins, offsets = best_fit(sizes, capacity)
         fills = np.bincount(bins, sizes).astype(np.int64)
-        yield pa.record_batch(
+        placed = pa.record_batch(
             [*batch.columns, (block << PLACE_BITS) + bins, offsets, fills[bins]],
             ["item", "size", "bin", "offset", "fill"],
         )
+        # In slices, as the worker and the executor would each hold another copy of a whole block.
+        yield from pa.table(placed).to_batches(ROWS_PER_SLICE)

@@ -48,13 +48,6 @@ def read_for_all_cores(spark: SparkSession, data_dir: str, table: str) -> DataFr
     return spread_if_small(rows, folder.size_bytes()) if folder.is_file() else rows
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as pieces that fit a sequence, with their ``ids`` and ``ids_crc32``."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
 def held_out(folds: int) -> Column:
     """Whether ``doc_id`` is kept from training. A null id is not."""
     return (F.crc32(F.expr("binary(string(doc_id))")) % folds).eqNullSafe(HELD_OUT_FOLD)
@@ -70,9 +63,12 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into training sequences, and say where each piece of them lies."""
-    pieces = document_pieces(read_for_all_cores(spark, data_dir, "documents"), tokenizer_dir)
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     # Without their ids the rows are tiny, and fewer, larger partitions pack more tightly.
-    return pack(pieces.drop("ids").hint("rebalance"), SEQUENCE_LENGTH)
+    return pack(digests.hint("rebalance"), SEQUENCE_LENGTH)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` in a prepared session."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from task(batches)
+        # The worker lives on, and its next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def with_computed(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tellerlake.llm.tasks import (
@@ -108,12 +109,11 @@ class TextEncoder:
         )
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        words, ids = words.cast(pa.string()).to_pylist(), []
-        lengths = np.zeros(len(words), np.int64)
+        ids, lengths = array("i"), np.zeros(len(words), np.int64)
         for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
+            some = words.slice(first, WORDS_PER_CALL).view(pa.string()).to_pylist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
+            ids.extend(encoded.ids)
             np.add.at(lengths, first + np.array(encoded.word_ids, np.int64), 1)
         return cut_lists(bounds_of(lengths), np.array(ids, np.int32))
 
@@ -133,7 +133,15 @@ def cut_into_pieces(
     empty or blank text is the end id alone. Every row is cut, also a repeated one or one without
     an id, and other columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
+    cut = piece_cutter(docs.sparkSession, tokenizer_path, max_length, end_id)
+    return map_batches(ids_and_texts(docs, id_column, text_column), cut, PIECE)
+
+
+def piece_cutter(
+    spark: SparkSession, tokenizer_path: str, max_length: int, end_id: int
+) -> Callable[[Batches], Batches]:
+    """What the tasks of `cut_into_pieces` do to batches of ``doc_id`` and ``text``."""
+    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def cut(batches: Batches) -> Batches:
         for batch in regrouped(batches, max_bytes=10 * 2**20, max_rows=2**17):
@@ -153,4 +161,4 @@ def cut_into_pieces(
                 }
             )
 
-    return map_batches(ids_and_texts(docs, id_column, text_column), cut, PIECE)
+    return cut

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from tellerlake.llm.packing import assemble_sequences, best_fit, pack
+from tellerlake.llm.packing import assemble_sequences, best_fit, pack, pack_documents
 from tellerlake.llm.tokens import STORED_ID, TextEncoder, cut_into_pieces
 from tests.llm.corpora import ODD_TEXTS, by_null_last, documents, prose
 
@@ -49,7 +49,7 @@ def test_the_encoder_gives_the_ids_of_the_library(kind, request):
 def test_sequences_hold_every_id_of_every_row_once(session, word_tokenizer):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (30, "twice"), (30, "twice")]
     rows += [(31, "a " * 63), (32, "a " * 64), (33, prose(0, 20_000))]
-    placed = pack(cut_into_pieces(documents(session, rows), word_tokenizer, 64, end_id=1), 64)
+    placed = pack_documents(documents(session, rows), word_tokenizer, 64, end_id=1)
     pieces = placed.collect()
 
     library, expected = Tokenizer.from_file(word_tokenizer), []
