@@ -9,17 +9,20 @@ rows give no rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerlake.llm.exact_dedup import drop_exact_copies
 from tellerlake.llm.jaccard import drop_near_copies
-from tellerlake.llm.packing import pack
+from tellerlake.llm.packing import pack_documents
 from tellerlake.llm.queries import (
+    END_OF_DOCUMENT,
     MIN_QUALITY,
     SEQUENCE_LENGTH,
-    document_pieces,
+    WORD_TOKENIZER,
     quality_rules,
     read_table,
 )
+from tellerlake.llm.tokens import tokenizer_file
 from tellerlake.session import stored_freeing_shuffles
 
 
@@ -43,7 +46,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its token ``ids``, its sequence and its offset there."""
-    return pack(document_pieces(docs), SEQUENCE_LENGTH)
+    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
