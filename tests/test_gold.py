@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from tellerlake.functions.times import EPOCH, MILLISECOND
 from tellerlake.operators.incremental import select_increment
 from tellerlake.operators.scd2 import merge_history
 from tellerlake.plans.fraud.patterns import rolling_bursts
 from tellerlake.plans.history.ledger import postings
+from tellerlake.plans.history.versions import account_daily_balances
 from tellerlake.plans.ingest.snapshot import snapshot_messages
 from tellerlake.plans.monitoring.payloads import observed_members, rejected_events
 from tellerlake.plans.reporting import dashboards
@@ -19,7 +21,16 @@ from tellerlake.plans.warehouse.staging import stage
 from tellerlake.runs import Run
 from tellerlake.sources.schemas import INPUT_TABLES
 from tellerlake.sources.tables import Table
-from tests.building import account, bronze, day, frame, payload, transaction
+from tests.building import (
+    account,
+    bronze,
+    bronze_row,
+    day,
+    frame,
+    payload,
+    transaction,
+    write_data_folder,
+)
 from tests.comparing import tuples
 
 
@@ -169,3 +180,18 @@ def test_schema_drift_counts_the_last_of_two_members_with_one_name(spark):
     events = bronze(spark, '{"after": {"a": 1, "b": null, "a": "x"}}', '{"after": {"a": 1, "a": 2}')
     found = tuples(observed_members(events, ACCOUNTS), "member_name", "json_type", "event_rows")
     assert found == [("a", "string", 1), ("b", "null", 1)]
+
+
+def test_a_closing_balance_is_carried_over_quiet_days_until_the_account_is_deleted(spark, tmp_path):
+    def change(lsn, at, after, op="u"):
+        millis = (day(at) - EPOCH) // MILLISECOND
+        return bronze_row(payload(after, op, {"account_id": 1}, lsn=lsn, ts_ms=millis), lsn)
+
+    changes = [change(1, 1.2, account(balance=5)), change(2, 1.9, account(balance=7))]
+    changes += [change(3, 3, account(balance=9)), change(4, 4.5, None, "d")]
+    days = account_daily_balances(spark, write_data_folder(tmp_path, bronze_accounts=changes))
+    assert tuples(days, "balance_date", "closing_balance", "changes") == [
+        (day(1).date(), 7, 2),
+        (day(2).date(), 7, 0),
+        (day(3).date(), 9, 1),
+    ]
