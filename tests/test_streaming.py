@@ -3,6 +3,7 @@
 import os
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from tellerlake import definitions
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS
 from tellerlake.plans.warehouse.store import DATASETS, Warehouse
 from tellerlake.sources.filesystem import Folder
+from tellerlake.sources.inputs import warehouse_table
 from tellerlake.sources.replay import read_file_stream, replay
 from tellerlake.sources.schemas import BROKER_MESSAGE, BRONZE, INPUT_TABLES, LANDING_FILE
 from tellerlake.streaming.account_state import AccountState
@@ -22,7 +24,16 @@ from tellerlake.streaming.landing import LandingConsumer, stream_landing
 from tellerlake.streaming.net_flows import NetFlows
 from tellerlake.streaming.posting_match import PostingMatch
 from tellerlake.streaming.warehouse import STACKED_BRONZE, WarehouseStream, stream_warehouse_refresh
-from tests.building import account, arrow_table, bronze_row, day, payload, transaction, write_file
+from tests.building import (
+    account,
+    arrow_table,
+    bronze_row,
+    day,
+    frame,
+    payload,
+    transaction,
+    write_file,
+)
 from tests.comparing import assert_same, finished_writes, run_sql, tuples
 
 TRANSACTION = INPUT_TABLES["src_transactions"]
@@ -264,3 +275,15 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
     delivered = [row for batch in batches for row in batch]
     assert len(batches) == 3
     assert len(delivered) == len(set(delivered)) == 30 * files
+
+
+def test_a_warehouse_table_is_replayed_where_it_lies_without_its_failed_writes(spark, tmp_path):
+    table = warehouse_table(spark, str(tmp_path), "bronze_accounts", None)
+    for offset in range(4):
+        table.append(frame(spark, BRONZE, [bronze_row("{}", offset)]), f"load-{offset}")
+    write_file(Path(table.folder.path, "0000000005.append.failed/part.parquet"), BRONZE, [{}])
+    stream, rows = replay(spark, str(tmp_path), "bronze_accounts", str(tmp_path / "job")), []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: rows.extend(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert sorted(row.kafka_offset for row in rows) == [0, 1, 2, 3]
+    assert not list(tmp_path.glob("job/**/*.parquet"))
