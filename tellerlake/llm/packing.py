@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from functools import partial
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -134,9 +135,9 @@ def _merged(placed: DataFrame, capacity: int, enough: int, fan_in: int, tasks: f
     final, underfull = placed.where(f"fill >= {enough}"), placed.where(f"fill < {enough}")
     leftovers = underfull.where("offset = 0").selectExpr("bin AS item", "fill AS size")
     block = F.shiftright("item", PLACE_BITS)
-    count, blocks = leftovers.select(F.count("*"), F.count_distinct(block)).first()
+    bins, blocks = leftovers.select(F.count("*"), F.count_distinct(block)).first()
     # No task gets more than a block of leftovers, so the tree may end in several roots.
-    tasks_above = max(math.ceil(blocks / fan_in), math.ceil(count / BLOCK_ITEMS))
+    tasks_above = max(math.ceil(blocks / fan_in), math.ceil(bins / BLOCK_ITEMS))
     if tasks_above >= min(blocks, tasks):
         return placed.select("item", "bin", "offset")
 
@@ -150,16 +151,21 @@ def _merged(placed: DataFrame, capacity: int, enough: int, fan_in: int, tasks: f
 
 
 def _pack_blocks(capacity: int, batches: Batches) -> Batches:
-    first_block = TaskContext.get().partitionId() << BLOCK_BITS
-    for block, batch in enumerate(regrouped(batches, BLOCK_BYTES, BLOCK_ITEMS), first_block):
-        sizes = batch["size"].fill_null(0).to_numpy()
-        if sizes.min() < 1 or sizes.max() > capacity:
-            raise ValueError(f"every length must be between 1 and {capacity}")
-        bins, offsets = best_fit(sizes, capacity)
-        fills = np.bincount(bins, sizes).astype(np.int64)
-        placed = pa.record_batch(
-            [*batch.columns, (block << PLACE_BITS) + bins, offsets, fills[bins]],
-            ["item", "size", "bin", "offset", "fill"],
-        )
-        # In slices, as the worker and the executor would each hold another copy of a whole block.
-        yield from pa.table(placed).to_batches(ROWS_PER_SLICE)
+    numbers = count(TaskContext.get().partitionId() << BLOCK_BITS)
+    blocks = regrouped(batches, BLOCK_BYTES, BLOCK_ITEMS)
+    # Chained, so that a finished block is freed before the next one is gathered.
+    return chain.from_iterable(map(partial(_pack_block, capacity), numbers, blocks))
+
+
+def _pack_block(capacity: int, number: int, items: pa.RecordBatch) -> Batches:
+    sizes = items["size"].fill_null(0).to_numpy()
+    if sizes.min() < 1 or sizes.max() > capacity:
+        raise ValueError(f"every length must be between 1 and {capacity}")
+    bins, offsets = best_fit(sizes, capacity)
+    fills = np.bincount(bins, sizes).astype(np.int64)
+    placed = pa.table(
+        [*items.columns, (number << PLACE_BITS) + bins, offsets, fills[bins]],
+        ["item", "size", "bin", "offset", "fill"],
+    )
+    # In slices, as the worker and the executor would each hold another copy of a whole block.
+    yield from placed.to_batches(ROWS_PER_SLICE)

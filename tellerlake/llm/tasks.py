@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -22,6 +24,9 @@ WHITESPACE = " \t\n\v\f\r"
 # A task needs some tens of times the size of a batch of text while it works on it.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 
+# Only the GNU C library has this function.
+_TRIM_HEAP = sys.platform == "linux" and getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 
 def prepare(spark: SparkSession) -> None:
     """Ready a session for Python tasks over texts, and for joins on keys that may be hot."""
@@ -37,8 +42,7 @@ def map_batches(
 
     def tidily(batches: Batches) -> Batches:
         yield from task(batches)
-        # The worker lives on, and its next task may need the memory for NumPy instead.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(tidily, schema)
 
@@ -77,14 +81,28 @@ def unused_name(purpose: str) -> str:
 def regrouped(batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int) -> Batches:
     """Join consecutive batches as long as they stay within both limits. None is empty."""
     held, size, rows = [], 0, 0
+
+    def joined() -> pa.RecordBatch:
+        whole = pa.concat_batches(held)
+        held.clear()
+        release_memory()
+        return whole
+
     for batch in filter(len, batches):
         if held and (size + batch.nbytes > max_bytes or rows + len(batch) > max_rows):
-            yield pa.concat_batches(held)
-            held, size, rows = [], 0, 0
+            yield joined()
+            size, rows = 0, 0
         held.append(batch)
         size, rows = size + batch.nbytes, rows + len(batch)
     if held:
-        yield pa.concat_batches(held)
+        yield joined()
+
+
+def release_memory() -> None:
+    """Hand back what has been freed. Arrow and the C library would each keep theirs in reserve."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM_HEAP:
+        _TRIM_HEAP(0)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from tellerlake.llm.tasks import (
     ids_and_texts,
     map_batches,
     places_within,
-    regrouped,
+    release_memory,
     split_words,
 )
 
@@ -73,6 +73,7 @@ class IdMemo:
         """The ids of all ``parts`` between each two ``bounds``."""
         known = len(self._parts)
         coded = pa.concat_arrays([self._parts, parts.cast(pa.binary())]).dictionary_encode()
+        release_memory()
         ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
         self._parts, self._ids = coded.dictionary[:REMEMBERED_PARTS], ids[:REMEMBERED_PARTS]
         in_order = ids.take(coded.indices[known:])
@@ -144,7 +145,7 @@ def piece_cutter(
     encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def cut(batches: Batches) -> Batches:
-        for batch in regrouped(batches, max_bytes=10 * 2**20, max_rows=2**17):
+        for batch in batches:
             encoded = encoder.value.encode(batch["text"])
             lengths = encoded.value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
