@@ -57,7 +57,7 @@ class JaccardJoin:
         none of those rows has an id. Exactly one row of each component is ``kept``, and it has
         that id. ``row_hash`` is the xxhash64 of id and text.
         """
-        sets = self._with_components(self._sets.select("row", "doc_id", "fingerprint"), self._linked())
+        sets = self._with_components(self._sets.drop("segments"), self._linked())
         first = "min(struct(isnull(doc_id) AS anonymous, doc_id, row))"
         firsts = lookup(sets, sets.groupBy("component").agg(*named(first=first)), ["component"])
         documents = self._documents.drop("segments")
@@ -88,7 +88,8 @@ class JaccardJoin:
         postings = self._with_components(self._postings(), None)
         links = self._verified(self._candidates(postings, postings.where("leading")))
         for end in ("src", "dst"):
-            links = lookup(links, self._sets.selectExpr(f"row AS {end}", f"doc_id AS {end}_id"), [end])
+            ids = self._sets.selectExpr(f"row AS {end}", f"doc_id AS {end}_id")
+            links = lookup(links, ids, [end])
         return links.selectExpr(
             "least(src_id, dst_id) AS left_id", "greatest(src_id, dst_id) AS right_id", "similarity"
         )
@@ -98,28 +99,36 @@ class JaccardJoin:
 
         In each pass a few pivots of every shingle are compared with its other holders, and then
         leave. A shingle is finished once its holders lie in one component, so near copies of one
-        text need one comparison each. Pivots come from the smallest components and grow in number
-        until all shingles are finished: a pair is skipped only if links connect it already.
+        text need one comparison each. Later pivots are the holders outside a shingle's largest
+        component, in growing numbers, until all shingles are finished. So a pair is skipped only
+        if links connect it already.
         """
         postings = self._with_components(self._postings(), None)
-        found, components, pivot_count = [], None, 1
+        found, components, pivot_count, eligible = [], None, 1, "leading"
         while not postings.isEmpty():
             holders = Window.partitionBy("shingle").orderBy("members", F.desc("commonness"), "row")
-            ranked = postings.where("leading").withColumn("place", F.row_number().over(holders))
+            ranked = postings.where(eligible).withColumn("place", F.row_number().over(holders))
             pivots = stored_freeing_shuffles(ranked.where(f"place <= {pivot_count}"))
             links = stored_freeing_shuffles(self._verified(self._candidates(postings, pivots)))
             if not links.isEmpty():
                 found.append(links)
                 components = stored(connected_components(union_all(found)))
-            rest = postings.join(pivots, ["shingle", "row"], "anti").drop("component", "members")
-            rest = self._with_components(rest, components)
+            rest = postings.join(pivots, ["shingle", "row"], "anti")
+            rest = self._with_components(rest.drop("component", "members", "largest"), components)
             unfinished = (
                 rest.groupBy("shingle")
-                .agg(*named(open="min(component) < max(component) AND bool_or(`leading`)"))
+                .agg(
+                    *named(
+                        largest="max_by(component, (members, component))",
+                        open="min(component) < max(component) AND bool_or(`leading`)",
+                    )
+                )
                 .where("open")
+                .drop("open")
             )
-            postings = stored_freeing_shuffles(lookup(rest, unfinished, ["shingle"], "semi"))
+            postings = stored_freeing_shuffles(lookup(rest, unfinished, ["shingle"], "inner"))
             pivot_count = min(pivot_count * PIVOT_GROWTH, MAX_PIVOTS_PER_PASS)
+            eligible = "component != largest"
         return components
 
     def _enough(self, overlap: str, sizes: str) -> str:
@@ -176,7 +185,8 @@ class JaccardJoin:
             "row", f"shiftright(segment[0], {FRAGMENT_SHIFT})", "segment"
         )
         halves = lookup(pairs, segments.toDF("src", "fragment", "ours"), ["src"], "inner")
-        both = lookup(halves, segments.toDF("dst", "fragment", "theirs"), ["dst", "fragment"], "inner")
+        theirs = segments.toDF("dst", "fragment", "theirs")
+        both = lookup(halves, theirs, ["dst", "fragment"], "inner")
         return (
             both.groupBy("src", "dst", "sizes")
             .agg(*named(overlap="sum(size(array_intersect(ours, theirs)))"))
