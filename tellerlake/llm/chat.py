@@ -7,6 +7,9 @@ Everybody else is a user under their own name, and system messages stay what the
     Is it raining?<|im_end|>
     <|im_start|>assistant
     Not yet.<|im_end|>
+
+A first pass adds up the length of each dialogue. One that fits into a single example is gathered by
+one shuffle. Only the longer ones, found through a Bloom filter, are cut by a sliced running sum.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.llm.bloom import BloomFilter
 from tellerlake.llm.bpe import BytePairCodec
 from tellerlake.llm.tasks import (
     bounds_of,
@@ -29,6 +33,7 @@ from tellerlake.llm.tasks import (
 )
 from tellerlake.operators.frames import lookup, named
 from tellerlake.operators.scan import running_sum, sliced_scan
+from tellerlake.session import stored
 
 # The ChatML markers around a message.
 START, END = "<|im_start|>", "<|im_end|>"
@@ -36,6 +41,8 @@ MARKER_PATTERN = r"<\|im_(start|end)\|>"
 
 NAMELESS = "unknown"
 
+MESSAGE_ORDER = ["turn", "speaker", "tie"]
+
 
 def rotate_perspectives(
     turns: DataFrame,
@@ -67,22 +74,19 @@ def rotate_perspectives(
             speaker=F.nullif(text_of(speaker_column), F.lit("")),
             text=text_of(text_column),
         )
-    ).distinct()
-    participants = turns.select(
-        *named(conv_id=F.col(conversation_column), perspective=text_of(speaker_column))
-    ).where(~F.col("perspective").isin("", system_speaker))
-
-    size = F.length(F.concat_ws("", F.lit(START + END), "speaker", "text"))
-    order = ["turn", "speaker", "tie"]
-    parts = (
-        messages.withColumn("tie", F.md5("text"))
-        .transform(sliced_scan, ["conv_id"], order, chars=running_sum(size))
-        .groupBy("conv_id", F.floor((F.col("chars") - size) / part_chars).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("messages"))
     )
+    size = F.length(F.concat_ws("", F.lit(START + END), "speaker", "text"))
+    dialogue = F.xxhash64("conv_id")
+    lengths = messages.groupBy(dialogue.alias("dialogue")).agg(F.sum(size).alias("chars"))
+    overlong = stored(lengths.where(F.col("chars") > part_chars))
+    long, short = BloomFilter.of_all(overlong, F.col("dialogue")).split(messages, dialogue)
+    parts = _whole_dialogues(short)
+    if not overlong.isEmpty():
+        parts = parts.unionByName(_cut_dialogues(long, size, part_chars))
+
     seen = F.transform("messages", lambda message: _seen_by(message, system_speaker))
     return (
-        lookup(parts, participants.distinct(), ["conv_id"], "inner")
+        parts.where(F.col("perspective") != system_speaker)
         .withColumn("messages", seen)
         .select(
             "conv_id",
@@ -125,6 +129,30 @@ def with_token_masks(dialogues: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumns({"input_ids": both.input_ids, "loss_mask": both.loss_mask})
 
 
+def _whole_dialogues(messages: DataFrame) -> DataFrame:
+    """Per short dialogue and speaker, its only ``part`` with all its ``messages`` in order."""
+    with_tie = "struct(m.turn AS turn, m.speaker AS speaker, md5(m.text) AS tie, m.text AS text)"
+    return (
+        messages.groupBy("conv_id")
+        .agg(*named(found="collect_set(struct(turn, speaker, text))"))
+        .selectExpr("conv_id", f"sort_array(transform(found, m -> {with_tie})) AS messages")
+        .selectExpr("*", "0L AS part", "explode(array_distinct(messages.speaker)) AS perspective")
+    )
+
+
+def _cut_dialogues(messages: DataFrame, size: Column, part_chars: int) -> DataFrame:
+    """Like `_whole_dialogues` for dialogues of any length, none of which meets in one task."""
+    speakers = messages.selectExpr("conv_id", "speaker AS perspective").distinct()
+    parts = (
+        messages.distinct()
+        .withColumn("tie", F.md5("text"))
+        .transform(sliced_scan, ["conv_id"], MESSAGE_ORDER, chars=running_sum(size))
+        .groupBy("conv_id", F.floor((F.col("chars") - size) / part_chars).alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct(*MESSAGE_ORDER, "text"))).alias("messages"))
+    )
+    return lookup(parts, speakers, ["conv_id"], "inner")
+
+
 def _defused(text: Column) -> Column:
     return F.regexp_replace(text, MARKER_PATTERN, "<|im $1|>")
 

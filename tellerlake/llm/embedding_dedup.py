@@ -5,14 +5,17 @@ visits the lists near it. There, table lookups give its distance to each member'
 ruled out only if that exceeds the linking distance by more than the member's own coding error, so
 the codes lose no link. The rest are reranked by their exact cosine in double precision.
 
-Identical vectors are indexed once. A crowded list is cut into tiles of bounded size, and a tile
+Identical vectors are indexed once. Neighbouring lists form a shard, and a vector travels once to
+each shard in which it probes a list. A crowded shard is cut into tiles of bounded size, and a tile
 returns one count and one edge per vector, never its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +34,18 @@ from tellerlake.llm.tasks import (
     map_batches,
     places_within,
 )
-from tellerlake.operators.frames import lookup, named, union_all
+from tellerlake.operators.frames import lookup, named
 from tellerlake.operators.graph.components import connected_components
-from tellerlake.session import stored
+from tellerlake.session import stored, stored_freeing_shuffles
 
-CODED = "home long, codes binary, error float, visits array<long>"
+CODED = "home int, codes binary, error float, visits array<int>"
 
 SAMPLE_ROWS_PER_LIST = 8
 ROUNDING_MARGIN = 0.005
 
+# The vectors on each side of one matrix of distances.
+BLOCK_ROWS = 1024
+
 
 def group_near_vectors(
     vectors: DataFrame,
@@ -50,7 +56,7 @@ def group_near_vectors(
     recall: float = 0.999,
     sample_rows: int = 32_768,
     subspace_width: int = 4,
-    tile_rows: int = 1024,
+    tile_rows: int = 16_384,
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -78,16 +84,24 @@ def group_near_vectors(
         "xxhash64(label, size(vector)) AS space",
         "array(xxhash64(label, vector), xxhash64(vector, label)) AS content",
     )
-    distinct = stored(
+    distinct = stored_freeing_shuffles(
         comparable.groupBy("space", "content")
         .agg(*named(vector="first(vector)", copies="count(*)", least_id="min(vec_id)"))
         .withColumn("vertex", F.monotonically_increasing_id())
     )
-    if distinct.isEmpty():
+    sizes = distinct.groupBy("space").agg(*named(n="double(count(*))"))
+    total, rivals = sizes.selectExpr("sum(n)", "sum(n * n) / sum(n)").first()
+    if total is None:
         found = distinct.selectExpr("vertex", "0L AS links", "vertex AS leader")
     else:
-        quantizer = _fitted(distinct, sample_rows, subspace_width, min_cosine, recall)
-        found = stored(_searched(distinct, quantizer, min_cosine, tile_rows))
+        sample = _sample(distinct, total, sample_rows, subspace_width)
+        # A vector has ``rivals`` others of its label on average. The lists are as many as the root
+        # of that, and the members of a shard fill about half a tile.
+        lists = math.ceil(min(math.sqrt(rivals), len(sample) / SAMPLE_ROWS_PER_LIST))
+        shards = min(math.ceil(2 * rivals / tile_rows), lists)
+        quantizer = Quantizer.fit(sample, lists, subspace_width, min_cosine, recall)
+        searched = _searched(distinct, quantizer, min_cosine, shards, tile_rows)
+        found = stored_freeing_shuffles(searched)
 
     components = connected_components(found.selectExpr("vertex AS src", "leader AS dst"))
     linked = stored(
@@ -109,53 +123,59 @@ def group_near_vectors(
     )
 
 
-def _fitted(
-    distinct: DataFrame, sample_rows: int, subspace_width: int, cosine: float, recall: float
-) -> Quantizer:
-    """As many lists as the root of the number of vectors that a vector is compared with."""
-    sizes = distinct.groupBy("space").agg(*named(n="double(count(*))"))
-    total, rivals = sizes.selectExpr("sum(n)", "sum(n * n) / sum(n)").first()
+def _sample(distinct: DataFrame, total: float, sample_rows: int, subspace_width: int) -> np.ndarray:
+    """At most ``sample_rows`` unit vectors, in whole subspaces of about their usual length."""
     drawn = distinct.where(f"pmod(content[0], {math.ceil(total / sample_rows)}) = 0")
     sample = drawn.orderBy("content").limit(sample_rows).select("vector").toArrow()
     if not len(sample):
         sample = distinct.limit(1).toArrow()
     vectors = sample["vector"].combine_chunks()
     width = subspace_width * math.ceil(np.median(vectors.value_lengths()) / subspace_width)
-    lists = math.ceil(min(math.sqrt(rivals), len(vectors) / SAMPLE_ROWS_PER_LIST))
-    return Quantizer.fit(_indexed(vectors, width), lists, subspace_width, cosine, recall)
+    return _indexed(vectors, width)
 
 
 def _searched(
-    distinct: DataFrame, quantizer: Quantizer, cosine: float, tile_rows: int
+    distinct: DataFrame, quantizer: Quantizer, cosine: float, shards: int, tile_rows: int
 ) -> DataFrame:
-    """Per tile and linked ``vertex``: its ``links`` there, and the ``leader`` that they lead to."""
+    """Per tile and linked ``vertex``: its ``links`` there, and the ``leader`` that they lead to.
+
+    A shard is a grid of tiles. A member goes to one column of it, and a visitor to one row.
+    """
     index = distinct.sparkSession.sparkContext.broadcast(quantizer)
     plain = distinct.select("space", "vertex", "copies", "vector")
     schema = StructType([*plain.schema, *StructType.fromDDL(CODED)])
-    coded = stored(map_batches(plain, partial(_encode, index), schema))
-    visitors = coded.select(*plain.columns, "home", F.explode("visits").alias("list"))
-    members = coded.drop("visits").withColumn("list", F.col("home"))
-    grids = visitors.groupBy("space", "list").agg(
+    shard_of = f"* {shards}L div {len(quantizer.centroids)}"
+    # Coding the vectors again for the second reader costs less than storing another copy of them.
+    arrivals = (
+        map_batches(plain, partial(_encode, index), schema)
+        .selectExpr("*", f"explode(array_distinct(transform(visits, v -> v {shard_of}))) AS shard")
+        .withColumn("visits", F.expr(f"filter(visits, v -> v {shard_of} = shard)"))
+        .withColumn("resident", F.expr(f"home {shard_of} = shard"))
+    )
+    grids = arrivals.groupBy("space", "shard").agg(
         *named(
-            across=f"ceil(count_if(home = list) / {tile_rows})",
-            down=f"ceil(count(*) / {tile_rows})",
+            across=f"ceil(count_if(resident) / {tile_rows})", down=f"ceil(count(*) / {tile_rows})"
         )
     )
-    grids = stored(grids.where("across > 0"))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, grids, ["space", "list"], "inner").selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64(vertex), {own}) AS tile_{own}",
-            f"explode(sequence(0, {other} - 1)) AS tile_{other}",
-        )
+    in_row = "sequence(own_row * across, (own_row + 1) * across - 1)"
+    in_column = "IF(resident, sequence(own_column, across * down - 1, across), array())"
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(index.value, cosine, tile)
 
     return (
-        union_all([dealt(members, "across", "down"), dealt(visitors, "down", "across")])
-        .groupBy("space", "list", "tile_across", "tile_down")
+        lookup(arrivals, stored(grids.where("across > 0")), ["space", "shard"], "inner")
+        .withColumn("own_column", F.expr("pmod(xxhash64(vertex, 0), across)"))
+        .withColumn("own_row", F.expr("pmod(xxhash64(vertex, 1), down)"))
+        .withColumn("tile", F.expr(f"explode(array_union({in_row}, {in_column}))"))
+        .selectExpr(
+            *schema.names,
+            "shard",
+            "tile",
+            "resident AND tile % across = own_column AS member",
+            "tile div across = own_row AS visitor",
+        )
+        .groupBy("space", "shard", "tile")
         .applyInArrow(search, "vertex long, links long, leader long")
     )
 
@@ -177,9 +197,10 @@ def _indexed(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 def _encode(index: Broadcast[Quantizer], batches: Batches) -> Batches:
     for whole in batches:
-        for batch in (whole.slice(start, 1024) for start in range(0, len(whole), 1024)):
+        for start in range(0, len(whole), BLOCK_ROWS):
+            batch = whole.slice(start, BLOCK_ROWS)
             vectors = _indexed(batch["vector"], index.value.width)
-            lists = index.value.nearest_lists(vectors)
+            lists = index.value.nearest_lists(vectors).astype(np.int32)
             codes, errors = index.value.encode(vectors, lists[:, 0])
             # A pair is met once, in the later of its two lists.
             visited = lists >= lists[:, :1]
@@ -193,33 +214,51 @@ def _encode(index: Broadcast[Quantizer], batches: Batches) -> Batches:
 
 
 def _search_tile(quantizer: Quantizer, cosine: float, tile: pa.Table) -> pa.Table:
-    column = {name: tile[name].combine_chunks() for name in tile.column_names}
-    vertex, copies, home = (column[name].to_numpy() for name in ("vertex", "copies", "home"))
-    coded, in_list = column["codes"].is_valid().to_numpy(False), column["list"][0].as_py()
-    members, visitors = np.flatnonzero(coded), np.flatnonzero(~coded)
-
-    codes = as_bytes(column["codes"].drop_null())[1].reshape(-1, len(quantizer.codebooks))
-    queries = _indexed(column["vector"], quantizer.width)[visitors]
-    reach = math.sqrt(2 - 2 * cosine) + column["error"].drop_null().to_numpy() + ROUNDING_MARGIN
-    close = quantizer.distances(codes, in_list, queries) <= reach[:, None]
-    close &= (home[visitors] != in_list) | (vertex[visitors] < vertex[members, None])
-
-    some, others = close.any(axis=1), close.any(axis=0)
-    members, visitors, close = members[some], visitors[others], close[np.ix_(some, others)]
-    exact = _unit_vectors(column["vector"], len(column["vector"][0]))
-    left, right = np.nonzero(close & (exact[members] @ exact[visitors].T >= cosine))
-    left, right = members[left], visitors[right]
-
-    vertices, number = np.unique(vertex, return_inverse=True)
-    ends, partners = number[np.append(left, right)], np.append(right, left)
-    links = np.bincount(ends, copies[partners], len(vertices)).astype(np.int64)
-    leaders = vertices[_leaders(number[left], number[right], len(vertices))]
-    return pa.table({"vertex": vertices, "links": links, "leader": leaders}).filter(links > 0)
-
-
-def _leaders(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` numbers, the least that the edges connect it with."""
-    leader = np.arange(count)
+    tile = tile.sort_by("vertex").combine_chunks()
+    vertex, copies = tile["vertex"].to_numpy(), tile["copies"].to_numpy()
+    compared = tile.select(["vertex", "vector", "home", "codes", "error"])
+    links, leader = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for members, visitors in _meetings(tile):
+        left, right = _links(quantizer, cosine, compared.take(members), compared.take(visitors))
+        left, right = members[left], visitors[right]
+        np.add.at(links, np.append(left, right), copies[np.append(right, left)])
+        leader = _merged(leader, left, right)
+    return pa.table({"vertex": vertex, "links": links, "leader": vertex[leader]}).filter(links > 0)
+
+
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of each list's members and of its visitors, block by block."""
+    home, visits = tile["home"].to_numpy(), tile["visits"].combine_chunks()
+    members = np.flatnonzero(tile["member"].to_numpy())
+    visitors, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+    here = tile["visitor"].to_numpy()[visitors]
+    for in_list in np.intersect1d(home[members], visited[here]):
+        sides = members[home[members] == in_list], visitors[here & (visited == in_list)]
+        yield from product(*(np.array_split(s, math.ceil(len(s) / BLOCK_ROWS)) for s in sides))
+
+
+def _links(
+    quantizer: Quantizer, cosine: float, members: pa.Table, visitors: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of both ends of each link between some members of one list and its visitors."""
+    in_list, queries = members["home"][0].as_py(), visitors["vector"].combine_chunks()
+    codes = as_bytes(members["codes"].combine_chunks())[1].reshape(len(members), -1)
+    distances = quantizer.distances(codes, in_list, _indexed(queries, quantizer.width))
+    reach = math.sqrt(2 - 2 * cosine) + members["error"].to_numpy() + ROUNDING_MARGIN
+    earlier = visitors["vertex"].to_numpy() < members["vertex"].to_numpy()[:, None]
+    close = (distances <= reach[:, None]) & (earlier | (visitors["home"].to_numpy() != in_list))
+
+    some, others = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    if not len(some):
+        return some, others
+    ours = _unit_vectors(members["vector"].combine_chunks().take(some), len(queries[0]))
+    theirs = _unit_vectors(queries.take(others), len(queries[0]))
+    left, right = np.nonzero(close[np.ix_(some, others)] & (ours @ theirs.T >= cosine))
+    return some[left], others[right]
+
+
+def _merged(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number, the least that it reaches through its ``leader`` and these further edges."""
     while (apart := leader[left] != leader[right]).any():
         left, right = leader[left[apart]], leader[right[apart]]
         np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))

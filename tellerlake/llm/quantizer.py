@@ -14,7 +14,10 @@ TRIAL_PAIRS = 4000
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The ``centroids`` of the lists, one of ``codebooks`` per subspace, and how many to probe."""
+    """The ``centroids`` of the lists, one of ``codebooks`` per subspace, and how many to probe.
+
+    Lists with close numbers tend to lie close together.
+    """
 
     centroids: np.ndarray
     codebooks: np.ndarray
@@ -26,7 +29,7 @@ class Quantizer:
     ) -> Quantizer:
         """Fit to unit vectors, with probes for the share ``recall`` of the pairs at ``cosine``."""
         random = np.random.default_rng(0)
-        centroids = _k_means(sample, lists, random)
+        centroids = _neighbours_together(_k_means(sample, lists, random))
         residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.hsplit(residuals, sample.shape[1] // subspace_width)
         codebooks = np.array([_k_means(part, CODEWORDS, random) for part in parts])
@@ -78,6 +81,15 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
     return centroids
 
 
+def _neighbours_together(points: np.ndarray) -> np.ndarray:
+    """Order points by halving them again and again along the direction in which they vary most."""
+    if len(points) <= 2:
+        return points
+    along = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[0][:, 0]
+    halves = np.array_split(points[np.argsort(along)], 2)
+    return np.vstack([_neighbours_together(half) for half in halves])
+
+
 def _sufficient_probes(
     sample: np.ndarray,
     centroids: np.ndarray,

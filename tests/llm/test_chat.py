@@ -83,6 +83,19 @@ def test_a_long_dialogue_is_cut_into_bounded_parts_and_loses_nothing(session):
     assert "".join(row.text for row in own) == whole
 
 
+def test_a_dialogue_reads_the_same_whether_or_not_it_is_cut(session, examples):
+    parts = rotate_perspectives(documents(session, TURNS, TURN), part_chars=40)
+    joined = dict.fromkeys(examples, "")
+    for row in sorted(parts.collect(), key=lambda row: row.part):
+        joined[row.conv_id, row.perspective] += row.text
+    assert joined == {side: row.text for side, row in examples.items()}
+
+
+def test_short_dialogues_are_shuffled_once(session, capsys):
+    rotate_perspectives(session.createDataFrame(TURNS[:-1], TURN)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_give_no_examples(session, byte_tokenizer):
     dialogues = rotate_perspectives(documents(session, [], TURN))
     assert with_token_masks(dialogues, byte_tokenizer).collect() == []

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tellerlake.llm.embedding_dedup import group_near_vectors
+from tellerlake.llm.embedding_dedup import BLOCK_ROWS, group_near_vectors
 from tests.llm.corpora import by_null_last, documents
 
 EMBEDDING = "vec_id long, embedding array<double>, label int"
@@ -39,7 +39,8 @@ def test_recall_is_high_for_pairs_that_only_just_link(session):
     assert found.n_links.sum() / true_links.sum() >= 0.98
 
 
-def test_crowds_copies_and_chains_are_counted_exactly_over_many_tiles(session):
+@pytest.mark.parametrize("tile_rows", [32, 128])
+def test_crowds_copies_and_chains_are_counted_exactly_over_many_tiles(session, tile_rows):
     random = np.random.default_rng(1)
     bases = unit(random.normal(size=(200, 30)))
     crowd = turned(np.repeat(bases[:1], 150, axis=0), 0.995, random)
@@ -48,13 +49,22 @@ def test_crowds_copies_and_chains_are_counted_exactly_over_many_tiles(session):
         chain.append(turned(chain[-1], 0.96, random))
     vectors = np.vstack([bases, crowd, crowd[:20], 7 * bases[:5], *chain])
     labels = (np.arange(len(vectors)) % 3 == 0) & (np.arange(len(vectors)) < 370)
-    found, linked = searched(session, vectors, labels.astype(int), tile_rows=32, recall=1.0)
+    found, linked = searched(session, vectors, labels.astype(int), tile_rows=tile_rows, recall=1.0)
     assert found.n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
     reachable = np.linalg.matrix_power(linked.astype(float), 16) > 0
     assert found.component_id.tolist() == reachable.argmax(axis=1).tolist()
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_crowd_of_several_blocks_in_one_tile_is_counted_exactly(session):
+    random = np.random.default_rng(2)
+    centre = unit(random.normal(size=(1, 16)))
+    vectors = turned(np.repeat(centre, 2 * BLOCK_ROWS + 100, axis=0), 0.9, random)
+    found, linked = searched(session, vectors, np.zeros(len(vectors), int), sample_rows=8)
+    assert found.n_links.sum() > len(vectors)
+    assert found.n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_odd_rows_have_defined_results(session):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
