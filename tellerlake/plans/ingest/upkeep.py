@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from tellerlake.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.operators.changes import change_events, is_delete
-from tellerlake.operators.frames import lookup, named, tally, union_all
+from tellerlake.operators.frames import literal_table, lookup, named, tally, union_all
 from tellerlake.plans.per_feed import stack_feeds
 from tellerlake.plans.warehouse.staging import stage
-from tellerlake.session import in_parallel, shuffle_partitions, stored
+from tellerlake.session import in_parallel, stored
 from tellerlake.sources.inputs import input_size, read_all_bronze, read_bronze
 from tellerlake.sources.schemas import BRONZE
 from tellerlake.sources.tables import Table, output_path, publish
@@ -52,17 +53,17 @@ def compact(
 ) -> DataFrame:
     """Publish a bronze table without redeliveries, in one folder per ingestion date.
 
-    Tasks take equal ranges of date and offset, so a busy day is split over as many files as it
-    needs and a quiet day gets one.
+    A busy day is split over as many files as it needs and a quiet day gets one. Each file has a
+    task of its own, so no task sorts the rows of several days.
     """
-    row_count = bronze.count()
-    files = max(1, math.ceil(size_bytes / target_file_bytes))
-    layout = ("ingestion_date", *MESSAGE_KEY)
-    messages = first_deliveries(bronze)
-    if files == 1:
-        arranged = messages.repartition(shuffle_partitions(bronze.sparkSession), "ingestion_date")
-    else:
-        arranged = messages.repartitionByRange(files, *layout)
+    day = F.expr("unix_date(date(ingestion_timestamp))")
+    day_rows = dict(bronze.groupBy(day).count().collect())
+    row_count = sum(day_rows.values())
+    day_files = {
+        number: max(1, math.ceil(size_bytes * rows / (row_count * target_file_bytes)))
+        for number, rows in day_rows.items()
+    }
+    arranged = _one_task_per_file(first_deliveries(bronze), day_files)
 
     def verify(written: DataFrame) -> None:
         (copies,) = written.selectExpr("coalesce(sum(copies), 0)").first()
@@ -70,7 +71,7 @@ def compact(
             raise VerificationError(f"{name} accounts for {copies} of {row_count} rows")
 
     return publish(
-        arranged.sortWithinPartitions(*layout),
+        arranged.sortWithinPartitions("ingestion_date", *MESSAGE_KEY),
         name,
         output_dir,
         partition_by=["ingestion_date"],
@@ -78,6 +79,20 @@ def compact(
     )
 
 
+def _one_task_per_file(messages: DataFrame, day_files: Mapping[int | None, int]) -> DataFrame:
+    """Deal each day's messages out to its number of files. Days are counted from the epoch."""
+    if not day_files:
+        return messages
+    *firsts, total = accumulate(day_files.values(), initial=0)
+    days = literal_table(
+        messages.sparkSession, _day=list(day_files), _first=firsts, _files=list(day_files.values())
+    )
+    dated = messages.withColumn("_day", F.unix_date("ingestion_date"))
+    task = (F.col("_first") + F.pmod(F.xxhash64(*MESSAGE_KEY), "_files")).cast("int")
+    placed = lookup(dated, F.broadcast(days), ["_day"]).repartitionById(total, task)
+    return placed.select(*messages.columns)
+
+
 def bronze_compaction(
     spark: SparkSession,
     data_dir: str,

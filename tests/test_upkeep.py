@@ -46,6 +46,16 @@ def test_only_a_busy_day_is_split_over_many_files(spark, tmp_path):
     assert files_per_day(2_500) == {quiet: 1, busy: 4}
 
 
+@pytest.mark.parametrize("target_file_bytes", [10_000, 5_000])
+def test_no_task_of_a_compaction_holds_more_than_one_file(spark, tmp_path, target_file_bytes):
+    times = [None, *map(day, range(11))]
+    rows = [bronze_row("{}", n, ingestion_timestamp=times[n % 12]) for n in range(120)]
+    compacted = compact(frame(spark, BRONZE, rows), 10_000, "all", target_file_bytes, str(tmp_path))
+    tasks = [PurePosixPath(file).name.split("-")[1] for file in compacted.inputFiles()]
+    assert len(set(tasks)) == len(tasks) == len(times)
+    assert tuples(compacted, "kafka_offset") == [(n,) for n in range(120)]
+
+
 def test_the_purge_leaves_all_other_rows_unchanged(spark, tmp_path):
     kept = {
         "bronze_customers": [bronze_row(payload({"customer_id": 2}), 0, CUSTOMERS)],
