@@ -18,6 +18,14 @@ def undirected(edges: DataFrame) -> DataFrame:
     )
 
 
+def kept_on_executors(table: DataFrame) -> DataFrame:
+    """Have a table with a row per vertex or community joined by a shuffle, however small it looks.
+
+    A broadcast would carry it through the driver, again for every join of every round.
+    """
+    return table.hint("shuffle_hash")
+
+
 def find_communities(ties: DataFrame) -> DataFrame:
     """A ``community`` label for each ``vertex`` of the stored `undirected` graph ``ties``.
 
@@ -53,8 +61,10 @@ def after_one_round(ties: DataFrame, members: DataFrame) -> DataFrame:
 
 def modularity(ties: DataFrame, members: DataFrame) -> float:
     """The share of all weight that lies inside communities, less what chance would put there."""
-    inside = lookup(ties, members.selectExpr("vertex AS src", "community"), ["src"])
-    other_ends = members.selectExpr("vertex AS dst", "community")
+    pairs = ties.where("src < dst").selectExpr("src", "dst", "2 * weight AS weight")
+    ends = kept_on_executors(members.selectExpr("vertex AS src", "community"))
+    other_ends = kept_on_executors(members.selectExpr("vertex AS dst", "community"))
+    inside = lookup(pairs, ends, ["src"])
     inside = lookup(inside, other_ends, ["dst", "community"], "left_semi")
     weight, volume, squares = (
         union_all([inside, members])
@@ -70,21 +80,20 @@ def _best_communities(
     ties: DataFrame, members: DataFrame, moves: str, total_strength: float
 ) -> DataFrame:
     volumes = members.groupBy("community").agg(*named(volume="sum(strength)"))
-    placed = lookup(members, volumes, ["community"])
-    own = placed.where(moves).selectExpr("*", "true AS is_own")
+    placed = lookup(members, kept_on_executors(volumes), ["community"])
+    own = placed.where(moves).selectExpr("vertex", "community", "volume", "true AS is_own")
     neighbouring = lookup(
         ties.withColumnRenamed("src", "vertex").where(moves),
-        placed.selectExpr("vertex AS dst", "community", "volume"),
+        kept_on_executors(placed.selectExpr("vertex AS dst", "community", "volume")),
         ["dst"],
     )
+    # The join's shuffle by vertex serves both groupings, unless Spark has to split a hub.
     options = (
         union_all([own, neighbouring])
-        .groupBy("vertex", "community", "volume")
+        .join(kept_on_executors(members.where(moves).select("vertex", "strength")), "vertex")
+        .groupBy("vertex", "strength", "community", "volume")
         .agg(*named(weight="nvl(sum(weight), 0)", is_own="count(is_own) > 0"))
     )
     gain = f"weight - strength * (volume - IF(is_own, strength, 0)) / {total_strength!r}D"
-    return (
-        lookup(options, members.select("vertex", "strength"), ["vertex"])
-        .groupBy("vertex", "strength")
-        .agg(*named(community=f"max_by(community, struct({gain}, is_own, community))"))
-    )
+    best = named(community=f"max_by(community, struct({gain}, is_own, community))")
+    return options.groupBy("vertex", "strength").agg(*best)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.functions.values import money_total
 from tellerlake.operators.frames import lookup, named
-from tellerlake.operators.graph.communities import find_communities, undirected
+from tellerlake.operators.graph.communities import find_communities, kept_on_executors, undirected
 from tellerlake.operators.graph.components import connected_components
 from tellerlake.operators.graph.pagerank import page_rank
 from tellerlake.operators.graph.timed_paths import earliest_arrivals, timed_triangles
@@ -64,8 +64,9 @@ def account_communities(edges: DataFrame) -> DataFrame:
     """
     ties = stored(undirected(edges.selectExpr("src", "dst", "1 AS weight")))
     members = find_communities(ties).drop("strength")
-    labelled = lookup(ties, members.selectExpr("vertex AS src", "community"), ["src"])
-    labelled = lookup(labelled, members.selectExpr("vertex AS dst", "community AS other"), ["dst"])
+    senders = kept_on_executors(members.selectExpr("vertex AS src", "community"))
+    receivers = kept_on_executors(members.selectExpr("vertex AS dst", "community AS other"))
+    labelled = lookup(lookup(ties, senders, ["src"]), receivers, ["dst"])
     inside = "sum(IF(community = other, weight, 0))"
     profiles = labelled.groupBy("community").agg(
         *named(
@@ -75,7 +76,7 @@ def account_communities(edges: DataFrame) -> DataFrame:
             cohesion=f"{inside} / sum(weight)",
         )
     )
-    described = lookup(members, profiles, ["community"]).drop("community")
+    described = lookup(members, kept_on_executors(profiles), ["community"]).drop("community")
     return described.withColumnRenamed("vertex", "account_id")
 
 

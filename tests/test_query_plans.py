@@ -7,9 +7,11 @@ import pytest
 
 from tellerlake.feeds import ACCOUNTS
 from tellerlake.operators.frames import lookup
+from tellerlake.operators.graph import communities
 from tellerlake.operators.incremental import select_increment
 from tellerlake.operators.scan import UNCUT_ROWS, previous_row, scan
 from tellerlake.plans.monitoring.loads import audit_reconciliation
+from tellerlake.plans.network.transfers import account_communities
 from tellerlake.plans.reporting.customers import top_customers
 from tellerlake.plans.warehouse.facts import rebuilt_fact
 from tellerlake.plans.warehouse.marts import flag_transactions, rebuilt_customer_summary
@@ -44,6 +46,21 @@ def test_nothing_is_broadcast_by_force_or_leaves_the_jvm(harsh_spark, odd_dir, p
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Arrow", plan)
 
 
+def test_no_round_of_finding_communities_sends_a_table_through_the_driver(
+    spark, plan_of, monkeypatch
+):
+    steps, store = [], communities.stored
+
+    def recorded(rows):
+        steps.append(rows)
+        return rows
+
+    monkeypatch.setattr(communities, "lookup", lambda *arguments: recorded(lookup(*arguments)))
+    monkeypatch.setattr(communities, "stored", lambda rows: store(recorded(rows)))
+    found = account_communities(spark.range(3).selectExpr("id AS src", "(id + 1) % 3 AS dst"))
+    assert steps and not any("Broadcast" in plan_of(rows) for rows in [*steps, found])
+
+
 def test_hourly_counts_and_increments_need_no_window_or_nested_loop(spark, odd_dir, plan_of):
     rows = read_input(spark, odd_dir, "src_transactions")
     increment = select_increment(rows, rows.limit(5), "transaction_id", "transaction_date")
