@@ -81,9 +81,10 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: str) -> Data
     is_one_value = _holds_one_value(F.col(name), text)
     # Spark rejects bad syntax and wrong shapes alike; only those few rows are parsed again.
     has_good_syntax = F.isnull(f"{name}.rejected") | is_well_formed(text)
-    return rows.withColumn(name, evaluated_once(_parsed_in_wrapper(text, schema))).withColumn(
-        name, F.when(is_one_value & has_good_syntax, F.expr(f"get({name}.values, 0)"))
-    )
+    value = F.when(is_one_value & has_good_syntax, F.expr(f"get({name}.values, 0)"))
+    wrapped = rows.withColumn(name, evaluated_once(_parsed_in_wrapper(text, schema)))
+    # Copied into a filter, these tests make a method that is too long for the JVM to compile.
+    return wrapped.withColumn(name, evaluated_once(value))
 
 
 def with_json_member(rows: DataFrame, name: str, text: str, member: str) -> DataFrame:

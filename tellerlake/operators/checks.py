@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.values import or_zero
-from tellerlake.operators.frames import literal_table, union_all
+from tellerlake.operators.frames import literal_table, named, union_all
 
 Datasets = Mapping[str, DataFrame]
 
@@ -84,21 +84,22 @@ def datasets_read_by(checks: Sequence[Check]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
-def violations(datasets: Datasets, checks: Sequence[Check]) -> DataFrame:
+def violations(
+    datasets: Datasets, checks: Sequence[Check], tally: DataFrame | None = None
+) -> DataFrame:
     """One row per check and offending value: ``bad_value`` as text, and its ``row_count``."""
-    tally = _offending_values(datasets, checks)
+    tally = offending_values(datasets, checks) if tally is None else tally
     return tally.join(F.broadcast(_catalog(tally.sparkSession, checks)), "check").select(
         "check_name", "dataset", "column_name", "bad_value", "row_count"
     )
 
 
-def report(datasets: Datasets, checks: Sequence[Check]) -> DataFrame:
+def report(
+    datasets: Datasets, checks: Sequence[Check], tally: DataFrame | None = None
+) -> DataFrame:
     """One row per check, passing ones included, with its ``failures`` and whether it ``passed``."""
-    totals = (
-        _offending_values(datasets, checks)
-        .groupBy("check")
-        .agg(F.count("*").alias("bad_values"), F.sum("row_count").alias("bad_rows"))
-    )
+    tally = offending_values(datasets, checks) if tally is None else tally
+    totals = tally.groupBy("check").agg(*named(bad_values="count(*)", bad_rows="sum(row_count)"))
     failures = or_zero(F.expr("IF(counts_values, bad_values, bad_rows)"))
     return (
         _catalog(totals.sparkSession, checks)
@@ -134,7 +135,8 @@ def _catalog(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _offending_values(datasets: Datasets, checks: Sequence[Check]) -> DataFrame:
+def offending_values(datasets: Datasets, checks: Sequence[Check]) -> DataFrame:
+    """The ``tally`` behind `report` and `violations`, to be stored by a job that wants both."""
     votes = union_all(
         datasets[name].select(F.inline(F.array(*_votes(name, checks))))
         for name in datasets_read_by(checks)

@@ -17,7 +17,7 @@ from tellerlake.operators.frames import literal_table, named, union_all
 from tellerlake.plans.quality.reports import business_rule_violations
 from tellerlake.plans.quality.suite import BUSINESS_RULES
 from tellerlake.plans.warehouse.refresh import after_each_run
-from tellerlake.plans.warehouse.store import Warehouse
+from tellerlake.plans.warehouse.store import Outcome, Warehouse
 from tellerlake.runs import DEFAULT_RUNS, Run
 from tellerlake.session import scratch
 from tellerlake.sources.tables import Table
@@ -27,22 +27,36 @@ OFFENDER = (*CHECK, "offender")
 CASE = f"{' string, '.join(OFFENDER)} string, opened_at timestamp_ntz, resolved_at timestamp_ntz"
 
 
+class TrackedWarehouse(Warehouse):
+    """A warehouse whose runs track their offenders from the same pass that gives their report."""
+
+    def check(self, run: Run, tally: DataFrame | None = None) -> Outcome:
+        if self.check_report.has(run.label):
+            return super().check(run)
+        with scratch(self.spark) as keep:
+            if tally is None:
+                tally = keep(checks.offending_values(self.datasets(), self.suite))
+            outcome = super().check(run, tally)
+            track_violations(self, run, tally)
+        return outcome
+
+
 def offender_table(warehouse: Warehouse) -> Table:
     """One row per case, with the times of the runs that opened it and, if any, resolved it."""
     path = f"{warehouse.folder.path}/audit/offenders"
     return Table(warehouse.spark, path, CASE, OFFENDER, final="resolved_at IS NOT NULL")
 
 
-def track_violations(warehouse: Warehouse, run: Run) -> DataFrame:
+def track_violations(warehouse: Warehouse, run: Run, tally: DataFrame | None = None) -> DataFrame:
     """Check what ``run`` has published, and return the figures of all runs tracked so far.
 
-    Tracking the same run again changes nothing.
+    Tracking the same run again changes nothing. ``tally`` is as for `Warehouse.check`.
     """
     figures = Table(warehouse.spark, f"{warehouse.folder.path}/audit/violations_by_run")
     if not figures.has(run.label):
         cases, now = offender_table(warehouse), time_literal(run.time)
         with scratch(warehouse.spark) as keep:
-            found = keep(_offences(warehouse))
+            found = keep(_offences(warehouse, tally))
             changes = (
                 union_all([found, cases.read().where("resolved_at IS NULL")])
                 .groupBy(*OFFENDER)
@@ -56,13 +70,15 @@ def track_violations(warehouse: Warehouse, run: Run) -> DataFrame:
     return figures.read()
 
 
-def _offences(warehouse: Warehouse) -> DataFrame:
+def _offences(warehouse: Warehouse, tally: DataFrame | None) -> DataFrame:
     """Each check's offenders, with the ``failures`` that they account for."""
     datasets = warehouse.datasets()
     declared = [check for check in warehouse.suite if check not in BUSINESS_RULES]
     counts_values = F.col("check_name").isin([c.name for c in declared if c.counts_values])
     failures = F.when(counts_values, 1).otherwise(F.col("row_count"))
-    by_value = checks.violations(datasets, declared)
+    rules = [f"{c.name} {c.dataset} {c.column}" for c in warehouse.suite if c in BUSINESS_RULES]
+    listed_by_row = F.concat_ws(" ", *CHECK).isin(rules)
+    by_value = checks.violations(datasets, warehouse.suite, tally).where(~listed_by_row)
     return by_value.select(*CHECK, *named(offender="bad_value", failures=failures)).union(
         business_rule_violations(datasets).selectExpr(*CHECK, "row_id", "1")
     )
@@ -91,6 +107,7 @@ def dq_violation_tracking(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Count after each run how many offenders of each check are new, still open or resolved."""
-    for warehouse, run in after_each_run(spark, data_dir, runs, output_dir, warehouse_dir):
+    refreshes = after_each_run(spark, data_dir, runs, output_dir, warehouse_dir, TrackedWarehouse)
+    for warehouse, run in refreshes:
         figures = track_violations(warehouse, run)
     return figures

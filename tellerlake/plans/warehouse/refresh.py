@@ -21,16 +21,17 @@ def after_each_run(
     runs: Sequence[Run],
     output_dir: str | None,
     warehouse_dir: str | None = None,
+    kind: type[Warehouse] = Warehouse,
 ) -> Iterator[tuple[Warehouse, Run]]:
     """Refresh a warehouse at each of ``runs``, and pause after each for a job that follows it.
 
     The warehouse in ``warehouse_dir`` is not refreshed, but offered once, with its latest run.
     """
     if warehouse_dir:
-        warehouse = Warehouse(spark, warehouse_dir)
+        warehouse = kind(spark, warehouse_dir)
         yield warehouse, warehouse.last_run()
         return
-    warehouse = Warehouse(spark, output_path(spark, output_dir, "warehouse"), data_dir)
+    warehouse = kind(spark, output_path(spark, output_dir, "warehouse"), data_dir)
     for run in runs:
         warehouse.refresh(run)
         yield warehouse, run

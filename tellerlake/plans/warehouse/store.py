@@ -205,10 +205,13 @@ class Warehouse:
         gold = [self.read(name) for name in ("dim_customers", "dim_accounts", "fact_transactions")]
         self._replace(build_marts(*gold), run)
 
-    def check(self, run: Run) -> Outcome:
-        """Run the checks on the published datasets, store their report and log the verdict."""
+    def check(self, run: Run, tally: DataFrame | None = None) -> Outcome:
+        """Run the checks on the published datasets, store their report and log the verdict.
+
+        ``tally`` is their `checks.offending_values`, if the caller has them already.
+        """
         datasets = {name: self.read(name) for name in checks.datasets_read_by(self.suite)}
-        self.check_report.replace(checks.report(datasets, self.suite), run.label)
+        self.check_report.replace(checks.report(datasets, self.suite, tally), run.label)
         failed = self.check_report.rows_of(run.label).where("NOT passed").take(len(self.suite))
         names = sorted(f"{row.check_name}({row.dataset}.{row.column_name})" for row in failed)
         if names:

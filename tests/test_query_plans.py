@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from tellerlake.feeds import ACCOUNTS
+from tellerlake.feeds import ACCOUNTS, FEEDS
 from tellerlake.operators.frames import lookup
 from tellerlake.operators.graph import communities
 from tellerlake.operators.incremental import select_increment
@@ -19,6 +19,9 @@ from tellerlake.plans.warehouse.staging import read_silver
 from tellerlake.session import SKEW_SETTINGS
 from tellerlake.sources.inputs import read_input
 
+# HotSpot only ever interprets a method with more bytes than this.
+LONGEST_COMPILED_METHOD = 8_000
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -40,6 +43,15 @@ def test_silver_parses_each_payload_once_and_reduces_before_the_shuffle(spark, o
     ]
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_the_code_that_parses_a_feed_is_short_enough_to_be_compiled(spark, odd_dir, capsys, feed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    read_silver(session, odd_dir, feed).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("build", [rebuilt_fact, rebuilt_customer_summary, top_customers])
 def test_nothing_is_broadcast_by_force_or_leaves_the_jvm(harsh_spark, odd_dir, plan_of, build):
     plan = plan_of(build(harsh_spark, odd_dir))

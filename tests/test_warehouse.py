@@ -6,9 +6,11 @@ import pytest
 
 from tellerlake import definitions
 from tellerlake.feeds import TRANSACTIONS
+from tellerlake.operators import checks
 from tellerlake.plans.quality.constraints import dq_source_constraints
 from tellerlake.plans.quality.intervals import dq_history_integrity
 from tellerlake.plans.quality.reports import dq_report, dq_unique
+from tellerlake.plans.quality.tracking import CHECK, dq_violation_tracking
 from tellerlake.plans.reporting.dashboards import dashboard_customer_kpis
 from tellerlake.plans.warehouse import silver_tables
 from tellerlake.plans.warehouse.dimensions import dim_customers
@@ -84,6 +86,21 @@ def test_reports_read_an_existing_warehouse_and_leave_it_alone(spark, empty_dir,
     assert set(Path(folder).rglob("*")) == files_before
 
 
+def test_a_tracked_run_examines_each_dataset_once(spark, odd_dir, tmp_path, monkeypatch):
+    examined, votes = [], checks._votes
+
+    def recorded(dataset, suite):
+        examined.append(dataset)
+        return votes(dataset, suite)
+
+    monkeypatch.setattr(checks, "_votes", recorded)
+    figures = dq_violation_tracking(spark, odd_dir, [FIRST], str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert examined == checks.datasets_read_by(warehouse.suite)
+    report = warehouse.check_report.read()
+    assert tuples(figures, *CHECK, "failures") == tuples(report, *CHECK, "failures")
+
+
 def test_a_backfill_refuses_to_discard_history(spark, odd_dir, folder):
     with pytest.raises(ValueError, match="history"):
         Warehouse(spark, folder, odd_dir).backfill(DEFAULT_RUNS)
