@@ -9,7 +9,7 @@ datasets, and hot values are combined before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,26 @@ def datasets_read_by(checks: Sequence[Check]) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def screened(datasets: Datasets, checks: Sequence[Check]) -> list[Check]:
+    """``checks``, of which those on ``datasets`` that find no hash twice suspect no row any more.
+
+    No value can repeat if no hash does, so the outcome is the same, and a column that is unique
+    costs a shuffle of eight bytes a row instead of one of its text.
+    """
+    hashes = {
+        number: datasets[check.dataset]
+        .where(check.suspect)
+        .selectExpr(f"{number} AS check", f"xxhash64(CAST({check.reported} AS string)) AS hash")
+        for number, check in enumerate(checks)
+        if check.tolerated_rows > 0 and check.dataset in datasets
+    }
+    if not hashes:
+        return list(checks)
+    repeated = union_all(hashes.values()).groupBy("check", "hash").count().where("count > 1")
+    passed = hashes.keys() - {number for (number,) in repeated.select("check").distinct().collect()}
+    return [replace(c, suspect="false") if n in passed else c for n, c in enumerate(checks)]
+
+
 def violations(
     datasets: Datasets, checks: Sequence[Check], tally: DataFrame | None = None
 ) -> DataFrame:

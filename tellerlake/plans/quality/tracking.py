@@ -35,7 +35,7 @@ class TrackedWarehouse(Warehouse):
             return super().check(run)
         with scratch(self.spark) as keep:
             if tally is None:
-                tally = keep(checks.offending_values(self.datasets(), self.suite))
+                tally = keep(self.offending_values(self.datasets()))
             outcome = super().check(run, tally)
             track_violations(self, run, tally)
         return outcome

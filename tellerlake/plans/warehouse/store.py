@@ -22,7 +22,7 @@ from tellerlake.plans.warehouse.dimensions import build_dimension
 from tellerlake.plans.warehouse.marts import build_marts
 from tellerlake.plans.warehouse.snapshots import history_table, merge_state
 from tellerlake.runs import Run, utc_now
-from tellerlake.session import in_parallel
+from tellerlake.session import broadcast_limit, in_parallel
 from tellerlake.sources.filesystem import Folder
 from tellerlake.sources.landing_store import LandingStore
 from tellerlake.sources.tables import Extent, Table
@@ -196,9 +196,15 @@ class Warehouse:
         self._replace(dimensions, run)
 
     def merge_fact(self, run: Run) -> None:
-        """Upsert the increment of silver transactions into the fact."""
+        """Upsert the increment of silver transactions into the fact.
+
+        Upserts that are too large to broadcast would make each mart and check shuffle the whole
+        fact to merge them in, so that is done once here.
+        """
         fact, silver = self.tables["fact_transactions"], self.tables["stg_transactions"]
         facts.merge_fact(fact, silver, self.read("dim_accounts"), run)
+        if fact.pending_bytes() > broadcast_limit(self.spark):
+            fact.settle()
 
     def rebuild_marts(self, run: Run) -> None:
         """Replace the three marts from the dimensions and the fact."""
@@ -208,10 +214,12 @@ class Warehouse:
     def check(self, run: Run, tally: DataFrame | None = None) -> Outcome:
         """Run the checks on the published datasets, store their report and log the verdict.
 
-        ``tally`` is their `checks.offending_values`, if the caller has them already.
+        ``tally`` is their `offending_values`, if the caller has them already.
         """
-        datasets = {name: self.read(name) for name in checks.datasets_read_by(self.suite)}
-        self.check_report.replace(checks.report(datasets, self.suite, tally), run.label)
+        if not self.check_report.has(run.label):
+            datasets = {name: self.read(name) for name in checks.datasets_read_by(self.suite)}
+            tally = self.offending_values(datasets) if tally is None else tally
+            self.check_report.replace(checks.report(datasets, self.suite, tally), run.label)
         failed = self.check_report.rows_of(run.label).where("NOT passed").take(len(self.suite))
         names = sorted(f"{row.check_name}({row.dataset}.{row.column_name})" for row in failed)
         if names:
@@ -220,6 +228,12 @@ class Warehouse:
             log.info("%s passed all %d checks", run.label, len(self.suite))
         return Outcome(run, tuple(names))
 
+    def offending_values(self, datasets: checks.Datasets) -> DataFrame:
+        """The suite's tally of the published ``datasets``, the large ones `checks.screened`."""
+        small = broadcast_limit(self.spark)
+        large = {n: rows for n, rows in datasets.items() if self.tables[n].size_bytes() > small}
+        return checks.offending_values(datasets, checks.screened(large, self.suite))
+
     def settle(self) -> None:
         """Upkeep between runs: rewrite each dataset that consists of several writes as one."""
         in_parallel(self.spark, Table.settle, self.tables.values())

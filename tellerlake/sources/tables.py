@@ -198,6 +198,11 @@ class Table:
         """The stored size of all `paths`."""
         return sum(Folder(self.spark, path).size_bytes() for path in self.paths())
 
+    def pending_bytes(self) -> int:
+        """The stored size of the upserts that every reader has to merge in."""
+        upserts = self._paths(self.writes(), UPSERT)
+        return sum(Folder(self.spark, path).size_bytes() for path in upserts)
+
     def replace(
         self,
         rows: DataFrame,

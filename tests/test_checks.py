@@ -48,6 +48,14 @@ def test_the_report_counts_rows_or_values_and_lists_passing_checks(family):
     ]
 
 
+def test_screening_spares_only_unique_columns_and_changes_no_outcome(family):
+    screened = checks.screened(family, CHECKS)
+    assert screened[:-1] == CHECKS[:-1] and screened[-1].suspect == "false"
+    assert tuples(checks.report(family, screened)) == tuples(checks.report(family, CHECKS))
+    null_twice = [checks.unique("children", "kind", among="id > 3")]
+    assert checks.screened(family, null_twice) == null_twice
+
+
 def test_the_suite_has_all_56_checks():
     kinds = Counter(check.name for check in suite.warehouse_checks())
     assert kinds.total() == 56

@@ -168,6 +168,26 @@ def test_a_resumed_run_keeps_its_input_and_later_runs_write_only_their_increment
     assert tuples(matched, "transaction_id") == [("before",), ("meanwhile",)]
 
 
+@pytest.mark.parametrize("limit, modes", [("1k", ["replace"]), ("10MB", ["replace", "upsert"])])
+def test_an_increment_too_large_to_broadcast_is_merged_in_once(spark, tmp_path, limit, modes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    warehouse = Warehouse(session, str(tmp_path))
+    columns = "account_sk string, customer_id bigint, account_type string, currency string"
+    accounts = frame(session, f"account_id bigint, is_current boolean, {columns}", [(1, True)])
+    warehouse.tables["dim_accounts"].replace(accounts, "given")
+    for number, names in enumerate(["ab", "bc"], 1):
+        events = [payload(transaction(name, amount=number)) for name in names]
+        rows = [bronze_row(event, ingestion_timestamp=day(number)) for event in events]
+        run, silver = Run(day(number)), warehouse.tables["stg_transactions"]
+        silver_tables.extend(silver, frame(session, BRONZE, rows), TRANSACTIONS, run)
+        warehouse.merge_fact(run)
+    warehouse.merge_fact(run)
+    fact = warehouse.tables["fact_transactions"]
+    assert [write.mode for write in fact.writes()] == modes
+    assert tuples(fact.read(), "transaction_id", "amount") == [("a", 1), ("b", 2), ("c", 2)]
+
+
 def test_silver_does_not_read_the_payloads_of_old_files_again(spark, tmp_path):
     old_file = write_file(tmp_path / "old.parquet", BRONZE, [bronze_row(payload(transaction("a")))])
     bronze = Table(spark, str(tmp_path / "bronze"), BRONZE, seed=str(old_file))
