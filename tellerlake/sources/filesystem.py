@@ -91,9 +91,9 @@ class Folder:
         if not self._system.rename(self._resolve(name), target):
             raise OSError(f"could not move {self.path}/{name} to {new_path}")
 
-    def create_from(self, writer: DataFrameWriter) -> None:
+    def create_from(self, writer: DataFrameWriter, compression: str = "snappy") -> None:
         """Create the folder by writing Parquet to it, and fail if it exists."""
-        writer.parquet(self.path, mode="errorifexists", compression="snappy")
+        writer.parquet(self.path, mode="errorifexists", compression=compression)
         _made_here.add(self.path)
 
     def remove_if_made_here(self) -> int:

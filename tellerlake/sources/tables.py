@@ -93,6 +93,8 @@ class Table:
 
     With ``weekly``, every write is split by the week of that time column, so that a reader can
     leave out the others. If the table has keys, the column must be one of them.
+
+    Much of a table is ids and hashes as text, which Zstandard shrinks and Snappy does not.
     """
 
     def __init__(
@@ -105,6 +107,7 @@ class Table:
         seed: str | None = None,
         final: str | None = None,
         weekly: str | None = None,
+        compression: str = "zstd",
     ):
         use_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
@@ -115,6 +118,7 @@ class Table:
         self.seed = seed
         self.final = final
         self.weekly = weekly
+        self.compression = compression
 
     def writes(self) -> list[Write]:
         """The finished writes from the last replacement on, which make up the table now."""
@@ -279,11 +283,12 @@ class Table:
         target = Folder(self.spark, path := self._path(write))
         if self.weekly:
             by_week = rows.withColumn("week", week_of(F.col(self.weekly)))
-            target.create_from(by_week.hint("rebalance", "week").write.partitionBy("week"))
+            by_week = by_week.hint("rebalance", "week")
+            target.create_from(by_week.write.partitionBy("week"), self.compression)
             target.write(SCHEMA_FILE, rows.schema.json().encode())
         else:
-            writer = rows.write.partitionBy(*partition_by)
-            target.create_from(writer.option("maxRecordsPerFile", rows_per_file or 0))
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file or 0)
+            target.create_from(writer.partitionBy(*partition_by), self.compression)
         if verify:
             verify(self._scan([path]))
         if mode != REPLACE and earlier:

@@ -50,7 +50,7 @@ class LandingConsumer(StreamJob):
         return decode_messages(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        staging = Table(self.spark, f"{self.folder}/staging/{label}")
+        staging = Table(self.spark, f"{self.folder}/staging/{label}", compression="snappy")
         rows = stamp_and_route(batch, self.clock())
         staging.replace(rows, label, partition_by=["folder"], rows_per_file=self.rows_per_file)
         self.files.take_in(staging.path_of(label).removeprefix(f"{self.landing_dir}/"))

@@ -1,13 +1,14 @@
 """What compaction and the purge leave on storage."""
 
 from collections import Counter
+from hashlib import md5
 from pathlib import Path, PurePosixPath
 
 import pyarrow.parquet as pq
 import pytest
 
 from tellerlake.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
-from tellerlake.plans.ingest.upkeep import compact, deleted_customer_purge
+from tellerlake.plans.ingest.upkeep import compact, deleted_customer_purge, purge
 from tellerlake.plans.warehouse.erasure import erase_deleted_customers
 from tellerlake.plans.warehouse.quarantine import (
     cdc_quarantine_replay,
@@ -84,6 +85,15 @@ def test_the_purge_leaves_all_other_rows_unchanged(spark, tmp_path):
     assert {name for file in working_copies for name in pq.read_schema(file).names} == {"row_id"}
 
 
+def test_a_purged_table_takes_less_room_than_the_text_of_its_ids(spark, tmp_path):
+    ids = [md5(str(n).encode()).hexdigest() for n in range(5_000)]
+    bronze = frame(spark, BRONZE, [bronze_row(payload(transaction(name))) for name in ids])
+    target, gone = Table(spark, str(tmp_path)), frame(spark, "row_id string", [(ids[0],)])
+    purge(target, bronze.coalesce(1), TRANSACTIONS, gone, "purged")
+    assert target.read().count() == len(ids) - 1
+    assert target.size_bytes() < sum(map(len, ids))
+
+
 def test_a_replay_recovers_wrapped_and_keyless_events_once(spark, tmp_path):
     # The payloads are damaged on purpose.
     wrapped = f'{{"schema": null, "payload": {payload(account(2, balance=7.5), lsn=4)}}}'
