@@ -237,10 +237,14 @@ class Table:
                 self.folder.write(f"{RETIRED}/{label}")
 
     def settle(self) -> None:
-        """Rewrite a table of several writes as one, which spares readers listings and a join."""
+        """Rewrite a table of several writes as one, which spares readers listings and a join.
+
+        Without upserts to merge in, rows that are split by week are copied without a shuffle.
+        """
         writes = self.writes()
         if sum(not write.empty for write in writes) > 1:
-            self.replace(self.read(), f"{writes[-1].label}-settled", note=self.last_note())
+            label, arranged = f"{writes[-1].label}-settled", not self._paths(writes, UPSERT)
+            self._write(REPLACE, self.read(), label, self.last_note(), arranged=arranged)
 
     def superseded_folders(self, keep: int = 0) -> list[str]:
         """The folders, finished or not, that neither the table nor ``keep`` last copies need."""
@@ -270,6 +274,7 @@ class Table:
         partition_by: Sequence[str] = (),
         rows_per_file: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
+        arranged: bool = False,
     ) -> None:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label is made of letters, digits, - and _, unlike {label!r}")
@@ -283,7 +288,7 @@ class Table:
         target = Folder(self.spark, path := self._path(write))
         if self.weekly:
             by_week = rows.withColumn("week", week_of(F.col(self.weekly)))
-            by_week = by_week.hint("rebalance", "week")
+            by_week = by_week if arranged else by_week.hint("rebalance", "week")
             target.create_from(by_week.write.partitionBy("week"), self.compression)
             target.write(SCHEMA_FILE, rows.schema.json().encode())
         else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.sources import tables
 from tellerlake.sources.tables import Table
-from tests.building import frame, write_file
+from tests.building import day, frame, write_file
 from tests.comparing import tuples
 
 SCHEMA = "key int, value int"
@@ -99,6 +99,21 @@ def test_a_filtered_read_does_not_bring_a_replaced_row_back(table, rows):
     assert tuples(table.read(lambda found: found.where("value = 1"))) == [(3, 1), (5, 1)]
 
 
+def test_appends_that_are_split_by_week_are_settled_without_a_shuffle(spark, tmp_path):
+    table, times = Table(spark, str(tmp_path), weekly="time"), [(None,), (day(0),), (day(10),)]
+    for label in ("first", "second"):
+        table.append(frame(spark, "time timestamp_ntz", times), label)
+    before, context = tuples(table.read()), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "settling")
+    table.settle()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("settling"))
+    assert [len(job.stageIds) for job in jobs] == [1]
+    (folder,) = table.paths()
+    assert len(list(Path(folder).glob("week=*"))) == 3 and tuples(table.read()) == before
+
+
 def test_only_the_writes_that_matter_stay_in_the_listing(table, rows):
     table.replace(rows((1, 1)), "old")
     table.replace(rows((2, 2)), "new")
